@@ -1,0 +1,76 @@
+"""The one definition of each duration and KPI, over the lifecycle's columns.
+
+Durations are whole microseconds taken from the timestamps, so that their sums are exact. Dwell,
+transit and fulfilment follow the scans; breach and lead time follow the shipment record.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from laneledger.functions.clock import DAY, HOUR, elapsed
+from laneledger.functions.exact import mean_duration, percent, rounded
+
+
+def dwell() -> Column:
+    """Time in the warehouse."""
+    return elapsed("ordered_ts", "shipped_ts")
+
+
+def transit() -> Column:
+    """Time on the road."""
+    return elapsed("shipped_ts", "delivered_ts")
+
+
+def fulfilment() -> Column:
+    """Time in the warehouse and on the road."""
+    return elapsed("ordered_ts", "delivered_ts")
+
+
+def breach() -> Column:
+    """Time past the promise; negative for an early delivery."""
+    return elapsed("promised_delivery_ts", "actual_delivery_ts")
+
+
+def lead_time() -> Column:
+    """Time that the customer waited."""
+    return elapsed("order_ts", "actual_delivery_ts")
+
+
+def allowance() -> Column:
+    """Time that the customer was told to expect."""
+    return elapsed("order_ts", "promised_delivery_ts")
+
+
+def baseline() -> Column:
+    """Time that the lane is planned to take."""
+    return (F.col("baseline_transit_days") * DAY).cast("bigint")
+
+
+def on_time_pct(scale: int = 2) -> Column:
+    """Aggregate: 100 times the mean on-time flag."""
+    return percent(F.sum("on_time_flag"), F.count("on_time_flag"), scale)
+
+
+def avg_dwell_hours(scale: int = 2) -> Column:
+    """Aggregate: the mean dwell of the rows that have one."""
+    return mean_duration(dwell(), HOUR, scale)
+
+
+def avg_transit_days() -> Column:
+    """Aggregate: the mean transit time."""
+    return mean_duration(transit(), DAY)
+
+
+def shipping_spend(scale: int = 2) -> Column:
+    """Aggregate: shipping cost without penalties."""
+    return rounded(F.sum("shipping_cost"), scale)
+
+
+def penalties(scale: int = 2) -> Column:
+    """Aggregate: late penalties as billed."""
+    return rounded(F.sum("late_penalty_cost"), scale)
+
+
+def total_cost() -> Column:
+    """Aggregate: shipping cost plus penalties, unrounded."""
+    return F.sum("shipping_cost") + F.sum("late_penalty_cost")
