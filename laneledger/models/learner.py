@@ -71,6 +71,10 @@ class Features:
             return None
         encoder = CountVectorizer(inputCol="tokens", outputCol="indicators")
         assembler = VectorAssembler(inputCols=["indicators", *self.numbers], outputCol="features")
+        # A fitted model carries its training session into every scoring task, and Spark 4.1 can't
+        # serialize a session that has used an Observation. So train in a fresh one.
+        fresh = cells.sparkSession.newSession()
+        cells = fresh.read.schema(cells.schema).parquet(*cells.inputFiles())
         return Pipeline(stages=[encoder, assembler, *stages]).fit(cells)
 
 
