@@ -11,7 +11,7 @@ from laneledger.operators.quality import repair_flags
 from laneledger.sources import schema
 from laneledger.sources.network import Network
 
-_TABLES = {
+TABLES = {
     table.name: table
     for table in (
         *schema.DIMENSIONS,
@@ -34,7 +34,7 @@ class Dataset:
 
     def read(self, name: str) -> DataFrame:
         """Scan one table with its declared schema."""
-        return self._spark.read.schema(_TABLES[name].schema).parquet(
+        return self._spark.read.schema(TABLES[name].schema).parquet(
             f"{self._data_dir}/{name}.parquet"
         )
 

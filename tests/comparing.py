@@ -1,6 +1,8 @@
 """Comparing Spark's results with each other and with DuckDB's."""
 
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -26,6 +28,13 @@ def by_key(frame: DataFrame, key: str, *columns: str) -> dict:
     return found
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; once the rows have been fetched, as adaptive execution left it."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each Parquet table in the folder."""
     connection = duckdb.connect()
