@@ -1,17 +1,17 @@
-"""Anomaly scores for shipments that pass the quality rules and still look wrong.
+"""Anomaly scores for shipments that may pass the quality rules and still look wrong.
 
-This is the histogram-based outlier score of Goldstein and Dengel (2012), taken among peers. It
-needs one counting pass and no distances, and each score splits into named signals.
+This builds on the histogram-based outlier score of Goldstein and Dengel (2012). It takes one
+counting pass, compares no pairs of shipments, and each score splits into named signals.
 """
 
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laneledger.functions import measures
 from laneledger.functions.clock import DAY, HOUR, elapsed
-from laneledger.functions.delivery import PenaltyTerms, rated_cost
+from laneledger.functions.delivery import PenaltyTerms, dollars, rated_cost
 from laneledger.operators.journeys import MILESTONES, pivot_journeys, time_of
 from laneledger.operators.orders import join_orders
 from laneledger.operators.quality import breaks_shipment_rule
@@ -19,46 +19,25 @@ from laneledger.sources.network import Network
 from laneledger.sources.scratch import materialize
 
 
-class _Signal(NamedTuple):
-    """Something to judge a shipment by: its histogram bin, and the column that names its peers."""
-
-    bin: Column
-    peers: str = "carrier_id"
-
-
 def journey_anomaly_scores(
     shipments: DataFrame, orders: DataFrame, events: DataFrame, network: Network
 ) -> DataFrame:
     """Score every shipment, whether or not it is clean enough for the lifecycle.
 
-    A signal's surprise is how many bits rarer the shipment's bin is than its peers' commonest.
-    ``anomaly_score`` adds these up, so several mild oddities can outweigh a glaring one, and
-    ``main_signal`` names the largest. ``caught_by_rules`` marks what the quality rules report.
+    ``anomaly_score`` adds up the bits of surprise of all signals, so several mild oddities can
+    outweigh a glaring one. ``main_signal`` names the largest, and ``caught_by_rules`` marks the
+    shipments that the quality rules already report.
     """
     signals = _signals()
-    binned = materialize(
-        _described(shipments, orders, events, network).select(
-            "shipment_id",
-            (breaks_shipment_rule() | F.col("out_of_order").eqNullSafe(True)).alias("caught_by_rules"),
-            *(
-                F.struct(F.col(peers).alias("peers"), bin.cast("bigint").alias("bin")).alias(name)
-                for name, (bin, peers) in signals.items()
-            ),
-        )
-    )
-    commonest = F.max("count").over(Window.partitionBy("signal", "cell.peers"))
-    surprises = materialize(
-        binned.unpivot([], list(signals), "signal", "cell")
-        .groupBy("signal", "cell")
-        .count()
-        .withColumn("bits", F.log2(commonest / F.col("count")))
-    )
-    scored = binned
+    cells = [cell.alias(name) for name, cell in signals.items()]
+    described = _described(shipments, orders, events, network)
+    scored = materialize(described.select("shipment_id", "caught_by_rules", *cells))
+    surprises = materialize(_surprises(scored, list(signals)))
     for name in signals:
         of_signal = surprises.where(F.col("signal") == name).select("cell", "bits")
-        scored = scored.join(of_signal.toDF(name, f"{name}_bits"), name)
+        scored = scored.join(of_signal.toDF(name, f"{name}_bits"), name, "left")
 
-    bits = {name: F.col(f"{name}_bits") for name in signals}
+    bits = {name: F.zeroifnull(f"{name}_bits") for name in signals}
     main = F.greatest(
         *(F.struct(value.alias("bits"), F.lit(name).alias("name")) for name, value in bits.items())
     )
@@ -74,30 +53,55 @@ def journey_anomaly_scores(
 def _described(
     shipments: DataFrame, orders: DataFrame, events: DataFrame, network: Network
 ) -> DataFrame:
+    """Every shipment with whatever is known of its journey, order, lane and carrier."""
     out_of_order = F.min(time_of("DELIVERED")) < F.max(time_of("SHIPPED"))
     journeys = pivot_journeys(events, out_of_order.alias("out_of_order"))
+    caught = breaks_shipment_rule() | F.col("out_of_order").eqNullSafe(True)
     return (
         join_orders(shipments.join(journeys, "shipment_id", "left"), orders, "left")
         .join(network.lanes.drop("dest_region"), "lane_id", "left")
         .join(network.carriers, "carrier_id", "left")
+        .withColumn("caught_by_rules", caught)
     )
 
 
-def _signals() -> dict[str, _Signal]:
-    penalty_gap = F.col("late_penalty_cost") - PenaltyTerms().cents_due(measures.breach()) / 100
+def _signals() -> dict[str, Column]:
+    """What a shipment is judged by. A signal that can't be measured for it adds nothing."""
+    overbilled = F.col("late_penalty_cost") - dollars(PenaltyTerms().cents_due(measures.breach()))
     return {
-        "scan_count": _Signal(_log_bin(F.zeroifnull("event_count") - len(MILESTONES))),
-        "missing_stages": _Signal(sum(F.isnull(name).cast("int") for name in MILESTONES.values())),
-        "dwell": _Signal(_log_bin(measures.dwell() / HOUR), peers="warehouse_id"),
-        "transit": _Signal(_log_bin(F.try_divide(measures.transit(), measures.baseline()) * 100)),
-        "order_clock": _Signal(_log_bin(elapsed("order_ts", "ordered_ts") / DAY), "warehouse_id"),
-        "delivery_clock": _Signal(_log_bin(elapsed("actual_delivery_ts", "delivered_ts") / DAY)),
-        "promise": _Signal(_log_bin(measures.allowance() / DAY - F.col("sla_days"))),
-        "charge": _Signal(_log_bin(F.try_divide("shipping_cost", rated_cost()) * 100)),
-        "penalty": _Signal(_log_bin(F.round(penalty_gap / 10, 2))),
+        "scan_count": _cell(F.zeroifnull("event_count") - len(MILESTONES)),
+        "missing_stages": _cell(_nulls_among(*MILESTONES.values())),
+        "unknown_ids": _cell(_nulls_among("order_ts", "baseline_transit_days"), peers=None),
+        "dwell": _cell(measures.dwell() / HOUR, peers="warehouse_id"),
+        "transit": _cell(F.try_divide(measures.transit(), measures.baseline()) * 100),
+        "order_clock": _cell(elapsed("order_ts", "ordered_ts") / DAY, peers="warehouse_id"),
+        "delivery_clock": _cell(elapsed("actual_delivery_ts", "delivered_ts") / DAY),
+        "promise": _cell(measures.allowance() / DAY - F.col("sla_days")),
+        "charge": _cell(F.try_divide("shipping_cost", rated_cost().cast("double")) * 100),
+        "penalty": _cell(overbilled.cast("double") / 10),
     }
 
 
-def _log_bin(value: Column) -> Column:
-    """Bins that double in width away from 0, which has its own. So has null."""
-    return F.signum(value) * F.ceil(F.log2(1 + F.abs(value)))
+def _cell(value: Column, peers: str | None = "carrier_id") -> Column:
+    """A value's place in its peers' histogram. Bins double in width away from 0's own."""
+    place = F.signum(value) * F.ceil(F.log2(1 + F.abs(value)))
+    group = F.col(peers) if peers else F.lit("all")
+    return F.struct(group.alias("peers"), place.cast("int").alias("bin"))
+
+
+def _nulls_among(*columns: str) -> Column:
+    return sum(F.isnull(name).cast("int") for name in columns)
+
+
+def _surprises(cells: DataFrame, signals: Sequence[str]) -> DataFrame:
+    """How many ``bits`` rarer each bin is than its peers' commonest, plus one per bin between."""
+    peers = Window.partitionBy("signal", "cell.peers")
+    commonest = F.max(F.struct("count", "cell.bin")).over(peers)
+    rarity = F.log2(commonest["count"] / F.col("count"))
+    return (
+        cells.unpivot([], signals, "signal", "cell")
+        .where(F.col("cell.bin").isNotNull())
+        .groupBy("signal", "cell")
+        .count()
+        .withColumn("bits", rarity + F.abs(F.col("cell.bin") - commonest["bin"]))
+    )

@@ -18,6 +18,7 @@ from laneledger.operators.orders import join_orders
 
 # Carriers revise their terms, so a shipment counts half as much for every this many days of age.
 _HALF_LIFE_DAYS = 120
+_LEAST_WEIGHT = 0.01
 
 
 class CarrierModel(TrainedModel):
@@ -25,15 +26,16 @@ class CarrierModel(TrainedModel):
 
     @classmethod
     def train(cls, shipments: DataFrame, cutoff: date) -> CarrierModel:
+        """Learn from the shipments that have a carrier and were ordered before the cut-off."""
+        known, features = shipments.where(_is_training_row(cutoff)), _features()
         age = F.datediff(F.lit(cutoff), date_of("order_ts"))
-        pipeline = _features().fit_classifier(
-            shipments.where(_is_training_row(cutoff)),
-            F.col("carrier_id"),
+        weight = F.greatest(F.pow(0.5, age / _HALF_LIFE_DAYS), F.lit(_LEAST_WEIGHT))
+        stages = [
             StringIndexer(inputCol="label", outputCol="carrier", stringOrderType="alphabetAsc"),
             NaiveBayes(labelCol="carrier", weightCol="weight", smoothing=0.1),
-            weight=F.greatest(F.pow(0.5, age / _HALF_LIFE_DAYS), F.lit(0.01)),
-        )
-        return cls(pipeline)
+        ]
+        examples = features.class_examples(known, F.col("carrier_id"), weight)
+        return cls(features.fit(examples, lambda _: stages))
 
     def score(self, shipments: DataFrame, *keep: Column | str) -> DataFrame:
         """The columns to ``keep``, the likeliest carrier and its probability; null if untrained."""

@@ -7,7 +7,9 @@ when the prediction is due, so it works on shipments that are still under way.
 from __future__ import annotations
 
 from datetime import date
+from typing import Any
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -33,8 +35,8 @@ MODEL_COLUMNS = (
     "actual_delivery_ts",
 )
 
-# A light ridge penalty, which pulls rarely used lanes towards their baseline.
-_SHRINKAGE = 0.01
+# A ridge penalty worth this many shipments, which pulls rarely used lanes towards their baseline.
+_PRIOR_SHIPMENTS = 1.0
 
 
 class LateRiskModel(TrainedModel):
@@ -42,11 +44,10 @@ class LateRiskModel(TrainedModel):
 
     @classmethod
     def train(cls, lifecycle: DataFrame, cutoff: date) -> LateRiskModel:
-        learner = LogisticRegression(
-            family="binomial", weightCol="weight", regParam=0.001, maxIter=40, tol=1e-4
-        )
-        known = lifecycle.where(before("actual_delivery_ts", cutoff))
-        return cls(cls._features().fit_classifier(known, is_late().cast("double"), learner))
+        """Learn from the shipments delivered before the cut-off."""
+        known, features = lifecycle.where(before("actual_delivery_ts", cutoff)), cls._features()
+        examples = features.class_examples(known, is_late().cast("double"), weight=F.lit(1))
+        return cls(features.fit(examples, _logistic))
 
     def score(self, shipments: DataFrame, *keep: Column | str) -> DataFrame:
         """The columns to ``keep`` and ``late_probability``, which is 0.5 if nothing was learned."""
@@ -70,9 +71,10 @@ class TransitTimeModel(TrainedModel):
 
     @classmethod
     def train(cls, lifecycle: DataFrame, cutoff: date) -> TransitTimeModel:
+        """Learn from the parcels scanned as delivered before the cut-off."""
         known = lifecycle.where(before("delivered_ts", cutoff))
-        target = log_days(measures.transit())
-        return cls(_route_features("shipped_ts").fit_regression(known, target, _least_squares()))
+        features, target = _route_features("shipped_ts"), log_days(measures.transit())
+        return cls(features.fit(features.mean_examples(known, target), _least_squares))
 
     def score(self, shipments: DataFrame, *keep: Column | str) -> DataFrame:
         """The columns to ``keep`` and ``predicted_transit_days``; untrained, the lane's baseline."""
@@ -91,9 +93,10 @@ class PromiseModel(TrainedModel):
 
     @classmethod
     def train(cls, lifecycle: DataFrame, cutoff: date, kept_share: float = 0.9) -> PromiseModel:
+        """Learn from the shipments delivered before the cut-off, which are read twice."""
         known = lifecycle.where(before("actual_delivery_ts", cutoff))
         features, target = _route_features("order_ts"), log_days(measures.lead_time())
-        pipeline = features.fit_regression(known, target, _least_squares())
+        pipeline = features.fit(features.mean_examples(known, target), _least_squares)
         if pipeline is None:
             return cls(None)
         fitted = pipeline.transform(features.of(known, target.alias("label")))
@@ -122,5 +125,14 @@ def _route_features(start_column: str, **numbers: Column) -> Features:
     )
 
 
-def _least_squares() -> LinearRegression:
-    return LinearRegression(weightCol="weight", regParam=_SHRINKAGE)
+def _logistic(shipments: float) -> list[Estimator]:
+    return [LogisticRegression(family="binomial", tol=1e-4, **_ridge(shipments))]
+
+
+def _least_squares(shipments: float) -> list[Estimator]:
+    return [LinearRegression(**_ridge(shipments))]
+
+
+def _ridge(shipments: float) -> dict[str, Any]:
+    penalty = _PRIOR_SHIPMENTS / shipments
+    return {"weightCol": "weight", "regParam": penalty, "standardization": False}

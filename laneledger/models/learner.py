@@ -1,9 +1,9 @@
-"""What the supervised models share: features, training on summed-up rows, saving and scoring."""
+"""What the supervised models share: their features, training on summed-up rows, and saving."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from typing import TypeVar
@@ -32,10 +32,11 @@ def log_days(micros: Column) -> Column:
 
 @dataclass(frozen=True)
 class Features:
-    """A model's inputs. Null or unseen ``categories`` add nothing; ``numbers`` mustn't be null.
+    """A model's inputs. Unseen ``categories`` add nothing; ``numbers`` mustn't be null.
 
-    Inputs should take few values, because training rows with equal inputs are summed up first. The
-    data is then read once, and the solver iterates over a table that hardly grows with it.
+    Inputs should take few values, because training rows with equal inputs are summed up into one
+    weighted example. The data is then read once, and the solver iterates over a table that hardly
+    grows with it.
     """
 
     categories: Mapping[str, Column]
@@ -47,40 +48,42 @@ class Features:
         numbers = [value.alias(name) for name, value in self.numbers.items()]
         return rows.select(*keep, F.array(*tokens).alias("tokens"), *numbers)
 
-    def fit_classifier(
-        self, rows: DataFrame, label: Column, *stages: Estimator, weight: Column | None = None
-    ) -> PipelineModel | None:
-        """Fit stages that read ``features``, ``label`` and ``weight``; None without rows."""
-        weight = F.lit(1.0) if weight is None else weight
-        examples = self.of(rows, label.alias("label"), weight.alias("weight"))
-        cells = examples.groupBy("label", "tokens", *self.numbers)
-        return self._fit(cells.agg(F.sum("weight").alias("weight")), stages)
-
-    def fit_regression(
-        self, rows: DataFrame, target: Column, *stages: Estimator
-    ) -> PipelineModel | None:
-        """Likewise for least squares, where weighted means give the same fit as the rows."""
-        cells = self.of(rows, target.alias("label")).groupBy("tokens", *self.numbers)
-        return self._fit(
-            cells.agg(F.avg("label").alias("label"), F.count("*").alias("weight")), stages
+    def class_examples(self, rows: DataFrame, label: Column, weight: Column) -> DataFrame:
+        """One example per combination of inputs and label, weighing as much as its rows."""
+        labelled = self.of(rows, label.alias("label"), weight.alias("weight"))
+        return labelled.groupBy("label", "tokens", *self.numbers).agg(
+            F.sum("weight").alias("weight")
+        )
+
+    def mean_examples(self, rows: DataFrame, target: Column) -> DataFrame:
+        """One example per combination of inputs; least squares fits them as it would the rows."""
+        labelled = self.of(rows, target.alias("label"))
+        return labelled.groupBy("tokens", *self.numbers).agg(
+            F.avg("label").alias("label"), F.count("*").alias("weight")
         )
 
-    def _fit(self, cells: DataFrame, stages: tuple[Estimator, ...]) -> PipelineModel | None:
-        cells, count = materialize_measuring(cells, F.count("*"))
-        if not count:
+    def fit(
+        self, examples: DataFrame, stages: Callable[[float], list[Estimator]]
+    ) -> PipelineModel | None:
+        """Fit the stages made for the examples' total weight; None if there are no examples.
+
+        The stages find their input in the columns ``features``, ``label`` and ``weight``.
+        """
+        examples, total_weight = materialize_measuring(examples, F.sum("weight"))
+        if not total_weight:
             return None
         encoder = CountVectorizer(inputCol="tokens", outputCol="indicators")
         assembler = VectorAssembler(inputCols=["indicators", *self.numbers], outputCol="features")
         # A fitted model carries its training session into every scoring task, and Spark 4.1 can't
         # serialize a session that has used an Observation. So train in a fresh one.
-        fresh = cells.sparkSession.newSession()
-        cells = fresh.read.schema(cells.schema).parquet(*cells.inputFiles())
-        return Pipeline(stages=[encoder, assembler, *stages]).fit(cells)
+        fresh = examples.sparkSession.newSession()
+        examples = fresh.read.schema(examples.schema).parquet(*examples.inputFiles())
+        return Pipeline(stages=[encoder, assembler, *stages(total_weight)]).fit(examples)
 
 
 @dataclass(frozen=True)
 class TrainedModel:
-    """A fitted pipeline, or None if there was nothing to learn from, and constants fitted with it."""
+    """A fitted pipeline, None if there was nothing to learn from, and constants fitted with it."""
 
     pipeline: PipelineModel | None
     constants: dict[str, float] = field(default_factory=dict)

@@ -11,7 +11,7 @@ from laneledger.functions.delivery import is_late
 from laneledger.functions.exact import total_duration
 from laneledger.operators.marts import with_carrier
 from laneledger.session import concurrently
-from laneledger.sources.scratch import materialize_measuring
+from laneledger.sources.scratch import materialize
 
 _FEATURES = ("avg_transit_days", "late_share", "avg_shipping_cost")
 
@@ -36,8 +36,9 @@ def lane_carrier_segments(lifecycle: DataFrame, segments: int = 4, starts: int =
         .withColumn("features", array_to_vector(F.array(*map(_standardised, _FEATURES))))
         .sortWithinPartitions("lane_id", "carrier_id")
     )
-    pairs, count = materialize_measuring(pairs, shipments)
-    if min(count, segments) < 2:
+    pairs = materialize(pairs)
+    segments = min(segments, pairs.select("features").distinct().count())
+    if segments < 2:
         return pairs.withColumn("segment", F.lit(0)).drop("features")
     learner = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01)
     fits = concurrently(

@@ -35,7 +35,7 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.set(key, value)
 
     yield apply
-    for key, value in previous.items():
+    for key, value in reversed(previous.items()):
         if value is None:
             spark.conf.unset(key)
         else:

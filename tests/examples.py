@@ -1,5 +1,6 @@
 """Fourteen made-up shipments whose results can be worked out by hand."""
 
+import csv
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -12,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from laneledger.operators.tables import literal_table
 from laneledger.plans.dataset import TABLES
+from laneledger.sources.schema import STAR_SCHEMA
 
 Tables = dict[str, list[tuple]]
 
@@ -118,3 +120,16 @@ def write_tables(folder: Path, tables: Tables) -> str:
     for name in TABLES:
         write_rows(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
+
+
+def write_extracts(folder: Path, tables: Tables) -> str:
+    """Write the six CSV extracts as single files, the way another system would."""
+    folder.mkdir(exist_ok=True)
+    for name, table in STAR_SCHEMA.items():
+        with open(folder / table.file_name, "w", newline="", encoding="utf-8") as file:
+            rows = [table.columns, *tables.get("raw_orders" if name == "orders" else name, [])]
+            csv.writer(file).writerows(
+                [each.isoformat() if isinstance(each, datetime) else each for each in row]
+                for row in rows
+            )
+    return str(folder)
