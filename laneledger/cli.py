@@ -50,7 +50,7 @@ def _refresh(options: argparse.Namespace) -> None:
 
 def _dashboard(options: argparse.Namespace) -> None:
     with Store(_session(options), options.store).transaction() as tx:
-        figures = reporting.refresh_dashboard(tx)
+        figures = reporting.refresh_dashboard(tx, tx.read(reporting.LIFECYCLE))
     _deliver(figures, options)
 
 

@@ -7,6 +7,8 @@ session's zone and go wrong around daylight-saving changes, so none of them is u
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from laneledger.functions.columns import ColumnOrName, as_column
+
 # Units of time, in microseconds.
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
@@ -15,36 +17,36 @@ DAY = 24 * HOUR
 YEAR = 365 * DAY + DAY // 4
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Exact signed seconds from ``start`` to ``end``, as a decimal."""
+    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
 
 
-def elapsed(start: Column | str, end: Column | str) -> Column:
+def elapsed(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Exact signed microseconds from ``start`` to ``end``; divide by a unit to convert."""
-    seconds = (_column(end) - _column(start)).cast("decimal(18,6)")
-    return (seconds * SECOND).cast("bigint")
+    return (elapsed_seconds(start, end) * SECOND).cast("bigint")
 
 
-def plus_days(moment: Column | str, days: Column | str) -> Column:
+def plus_days(moment: ColumnOrName, days: ColumnOrName) -> Column:
     """The moment a whole number of 24-hour days later."""
-    return _column(moment) + F.make_dt_interval(days)
+    return as_column(moment) + F.make_dt_interval(days)
 
 
-def date_of(moment: Column | str) -> Column:
+def date_of(moment: ColumnOrName) -> Column:
     """The calendar date of a moment."""
-    return _column(moment).cast("date")
+    return as_column(moment).cast("date")
 
 
-def hour_start(moment: Column | str) -> Column:
+def hour_start(moment: ColumnOrName) -> Column:
     """The start of the clock hour that holds a moment."""
     return date_of(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
 
 
-def week_start(moment: Column | str) -> Column:
+def week_start(moment: ColumnOrName) -> Column:
     """The Monday of the week that holds a moment."""
     return F.trunc(date_of(moment), "week")
 
 
-def year_month(moment: Column | str) -> Column:
+def year_month(moment: ColumnOrName) -> Column:
     """The month of a moment or date, written ``yyyy-MM``."""
     return F.substring(date_of(moment).cast("string"), 1, 7)

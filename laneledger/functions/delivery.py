@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from laneledger.functions.clock import DAY
+from laneledger.functions.columns import div
 from laneledger.functions.exact import rounded
 
 # Dollars added to a carrier's base cost for each day of a lane's baseline transit time.
@@ -68,4 +69,4 @@ class PenaltyTerms:
         if (fee + rate * limit) * divisor > _LARGEST_BIGINT:
             charged = charged.cast("decimal(19,0)")
         scaled = charged * int(rate * divisor) + int(fee * divisor)
-        return F.when(micros_late > 0, F.call_function("div", scaled, F.lit(divisor))).otherwise(0)
+        return F.when(micros_late > 0, div(scaled, divisor)).otherwise(0)

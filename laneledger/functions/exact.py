@@ -8,43 +8,51 @@ rounded to six places.
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
+from laneledger.functions.columns import ColumnOrName, as_column, div
+
 _OPERAND = "decimal(38,6)"
+_BIGINT_AS_DECIMAL = "decimal(19,0)"
 _LOW_BITS = 20
 
 
-def rounded(value: Column, scale: int = 2) -> Column:
+def rounded(value: ColumnOrName, scale: int = 2) -> Column:
     """The value as a ``decimal(18, scale)``."""
-    return value.cast(f"decimal(18,{scale})")
+    return as_column(value).cast(f"decimal(18,{scale})")
 
 
-def ratio(numerator: Column, denominator: Column, scale: int = 2) -> Column:
+def ratio(numerator: ColumnOrName, denominator: ColumnOrName, scale: int = 2) -> Column:
     """The rounded quotient of two integers or decimals; null if the denominator is 0.
 
     Integer division cuts the quotient one digit past ``scale``, and that digit alone decides
     which way it rounds.
     """
     shift = 10 ** (scale + 1)
-    divisor = F.nullifzero(denominator).cast(_OPERAND)
-    digits = F.call_function("div", numerator.cast(_OPERAND) * shift, divisor)
-    return rounded(digits.cast("decimal(19,0)") / shift, scale)
+    dividend = as_column(numerator).cast(_OPERAND) * shift
+    digits = div(dividend, F.nullifzero(denominator).cast(_OPERAND))
+    return rounded(digits.cast(_BIGINT_AS_DECIMAL) / shift, scale)
 
 
-def percent(part: Column, whole: Column, scale: int = 2) -> Column:
+def percent(part: ColumnOrName, whole: ColumnOrName, scale: int = 2) -> Column:
     """``part`` as a rounded percentage of ``whole``; null if that is 0."""
-    return ratio(part * 100, whole, scale)
+    return ratio(as_column(part) * 100, whole, scale)
 
 
 def share_of_total(name: str, scale: int = 2) -> Column:
     """A row's percentage of the column's total. Only for summaries, as one task sees all rows."""
-    return percent(F.col(name), F.sum(name).over(Window.partitionBy()), scale)
+    return percent(name, F.sum(name).over(Window.partitionBy()), scale)
+
+
+def duration_per(micros: ColumnOrName, count: ColumnOrName, unit: int, scale: int = 2) -> Column:
+    """A total duration divided among ``count`` items, rounded, in ``unit`` microseconds."""
+    return ratio(micros, as_column(count).cast(_BIGINT_AS_DECIMAL) * unit, scale)
 
 
-def mean(value: Column | str, scale: int = 2) -> Column:
+def mean(value: ColumnOrName) -> Column:
     """Aggregate: the rounded mean of the non-null integers or decimals."""
-    return ratio(F.sum(value), F.count(value), scale)
+    return ratio(F.sum(value), F.count(value))
 
 
-def total(value: Column | str, scale: int = 2) -> Column:
+def total(value: ColumnOrName, scale: int = 2) -> Column:
     """Aggregate: the rounded sum, which is 0 rather than null when there is nothing to add."""
     return rounded(F.zeroifnull(F.sum(value)), scale)
 
@@ -55,15 +63,10 @@ def total_duration(micros: Column) -> Column:
     Some twenty million transit times overflow a 64-bit sum of microseconds. Adding the high and
     the low bits apart holds trillions and, unlike a decimal sum, stays in primitive arithmetic.
     """
-    high = F.sum(F.shiftright(micros, _LOW_BITS)).cast("decimal(19,0)")
+    high = F.sum(F.shiftright(micros, _LOW_BITS)).cast(_BIGINT_AS_DECIMAL)
     return high * 2**_LOW_BITS + F.sum(micros.bitwiseAND(2**_LOW_BITS - 1))
 
 
-def mean_duration(micros: Column, unit: int, scale: int = 2) -> Column:
+def mean_duration(micros: Column, unit: int) -> Column:
     """Aggregate: the rounded mean of the non-null durations, in ``unit`` microseconds."""
-    return duration_per(total_duration(micros), F.count(micros), unit, scale)
-
-
-def duration_per(micros: Column, count: Column, unit: int, scale: int = 2) -> Column:
-    """A total duration divided among ``count`` items, rounded, in ``unit`` microseconds."""
-    return ratio(micros, count.cast("decimal(19,0)") * unit, scale)
+    return duration_per(total_duration(micros), F.count(micros), unit)

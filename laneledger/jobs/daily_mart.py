@@ -1,25 +1,27 @@
 """Keeping the daily mart current between full refreshes.
 
-The store keeps each parcel's journey rather than its scans. A batch is folded into the journeys it
-touches, so the scan log, by far the largest table, is never read again.
+The store keeps each parcel's journey rather than its scans, and each date's exact totals beside its
+rounded figures. A batch takes the shipments that it touches out of those totals as they were, and
+puts them back as they are now. So the scan log is never read again, and no date is summed again.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.functions.clock import date_of
 from laneledger.jobs.corrections import merge_updates, reset_updates
+from laneledger.operators import totals
 from laneledger.operators.journeys import merge_journeys, pivot_journeys
-from laneledger.operators.lifecycle import clean_shipments
-from laneledger.operators.marts import kpi_daily
+from laneledger.operators.lifecycle import clean_shipments, with_complete_journey
+from laneledger.operators.marts import daily_figures, order_date
 from laneledger.operators.quality import repair_flags
 from laneledger.operators.tables import union_all
 from laneledger.session import concurrently
 from laneledger.sources.network import Network
 from laneledger.sources.scratch import materialize
-from laneledger.sources.store import REMOVED, Store, Transaction
+from laneledger.sources.store import REMOVED, Snapshot, Store, Transaction
 
 MART = "mart_kpi_daily"
+_TOTALS = "daily_totals"
 _JOURNEYS = "journeys"
 _BATCHES = "daily_mart_batches"
 
@@ -35,8 +37,9 @@ def build_daily_mart(
         **network._asdict(),
     }
     with store.transaction() as tx:
-        concurrently(tx.spark, lambda name: tx.replace(name, tables[name]), tables)
-        tx.replace(MART, _mart_of(tx, tx.read("orders")))
+        tx.replace_all(tables)
+        days = tx.replace(_TOTALS, totals.by(_dated_clean_rows(tx, _travelled(tx)), "order_date"))
+        tx.replace(MART, daily_figures(days))
         reset_updates(tx)
         tx.notes[_BATCHES] = []
 
@@ -48,42 +51,46 @@ def apply_batch(
 
     Returns False, changing nothing, if a batch with this id has been applied before.
     """
-    if events is None and updates is None:
+    arrivals = {_add_events: events, merge_updates: updates}
+    steps = [step for step, rows in arrivals.items() if rows is not None]
+    if not steps:
         raise ValueError("a batch needs events, updates or both")
-    if batch_id in store.snapshot().notes[_BATCHES]:
+    before = store.snapshot()
+    if batch_id in before.notes[_BATCHES]:
         return False
     with store.transaction() as tx:
-        shipments_before = tx.read("shipments")
-        touched = []
-        if events is not None:
-            touched.append(_add_events(tx, events))
-        if updates is not None:
-            touched.append(merge_updates(tx, updates))
-        touched_ids = union_all(rows.select("shipment_id") for rows in touched)
-        # An update can move a shipment to another order, which affects both orders' dates.
-        versions = shipments_before.unionByName(tx.read("shipments"))
-        _rebuild_dates_of(tx, versions.join(touched_ids, "shipment_id", "left_semi"))
+        changed = concurrently(tx.spark, lambda step: step(tx, arrivals[step]), steps)
+        touched = union_all(rows.select("shipment_id") for rows in changed.values())
+        versions = union_all(
+            _travelled(state, touched).withColumn(totals.SIGN, F.lit(sign))
+            for state, sign in ((before, -1), (tx, 1))
+        )
+        _correct_days(tx, _dated_clean_rows(tx, materialize(versions)))
         tx.notes[_BATCHES].append(batch_id)
     return True
 
 
 def _add_events(tx: Transaction, events: DataFrame) -> DataFrame:
     """Fold scans into the stored journeys and return the journeys that changed."""
-    arrived = pivot_journeys(events)
+    arrived = materialize(pivot_journeys(events))
     known = tx.read(_JOURNEYS).join(arrived, "shipment_id", "left_semi")
     return tx.upsert(_JOURNEYS, merge_journeys(arrived.unionByName(known)), ["shipment_id"])
 
 
-def _rebuild_dates_of(tx: Transaction, shipments: DataFrame) -> None:
-    """Recompute the mart's rows for these shipments' order dates; drop those left empty."""
-    orders = tx.read("orders").withColumn("order_date", date_of("order_ts"))
-    affected = orders.join(shipments.select("order_id").distinct(), "order_id", "left_semi")
-    dates = materialize(affected.select("order_date").distinct())
-    rebuilt = _mart_of(tx, orders.join(dates, "order_date", "left_semi").drop("order_date"))
-    changes = dates.join(rebuilt, "order_date", "left").withColumn(REMOVED, F.isnull("shipments"))
-    tx.upsert(MART, changes, ["order_date"])
+def _travelled(state: Snapshot, only: DataFrame | None = None) -> DataFrame:
+    """The stored shipments with their complete journeys, or ``only`` those of some ids."""
+    tables = state.read("shipments"), state.read(_JOURNEYS)
+    if only is not None:
+        tables = (rows.join(only, "shipment_id", "left_semi") for rows in tables)
+    return with_complete_journey(*tables)
 
 
-def _mart_of(tx: Transaction, orders: DataFrame) -> DataFrame:
-    shipments = repair_flags(tx.read("shipments"))
-    return kpi_daily(clean_shipments(shipments, orders, tx.read(_JOURNEYS), Network.read(tx.read)))
+def _dated_clean_rows(state: Snapshot, travelled: DataFrame) -> DataFrame:
+    clean = clean_shipments(travelled, state.read("orders"), Network.read(state.read))
+    return repair_flags(clean).select("*", order_date())
+
+
+def _correct_days(tx: Transaction, changes: DataFrame) -> None:
+    key = ["order_date"]
+    days = tx.upsert(_TOTALS, totals.corrected(tx.read(_TOTALS), changes, *key), key)
+    tx.upsert(MART, daily_figures(days).withColumn(REMOVED, F.col("shipments") == 0), key)

@@ -58,8 +58,8 @@ def full_refresh(
         "lifecycle": _build_lifecycle,
         "quality": lambda tx: _report_quality(tx, expected_failures),
         "repair": reporting.remediate_flags,
-        "marts": reporting.build_kpi_marts,
-        "findings": reporting.publish_findings,
+        "marts": lambda tx: reporting.build_kpi_marts(tx, tx.read(reporting.LIFECYCLE)),
+        "findings": lambda tx: reporting.publish_findings(tx, tx.read(reporting.LIFECYCLE)),
     }
     store = Store(spark, target)
     inputs = {"extracts": _fingerprint(spark, source), "expected": dict(expected_failures or {})}

@@ -3,71 +3,63 @@
 from pyspark.sql import DataFrame
 
 from laneledger.operators.dashboard import dashboard_figures
-from laneledger.operators.findings import FINDINGS, findings_digest
+from laneledger.operators.findings import all_findings, findings_digest
 from laneledger.operators.lifecycle import lifecycle_summary
-from laneledger.operators.marts import MARTS
+from laneledger.operators.marts import Marts, all_marts
 from laneledger.operators.quality import flag_repair_preview, recheck_flags, repair_flags
 from laneledger.operators.tables import row_counts
-from laneledger.session import concurrently
-from laneledger.sources.store import Transaction
+from laneledger.sources.store import Snapshot, Transaction
 
 LIFECYCLE = "order_lifecycle"
+MART_TABLES = tuple(f"mart_{name}" for name in Marts._fields)
 
 
-def publish_lifecycle(tx: Transaction, lifecycle: DataFrame) -> DataFrame:
-    """Store the lifecycle, so that its joins run once, and define its view for SQL users."""
+def build_reporting_layer(tx: Transaction, lifecycle: DataFrame) -> DataFrame:
+    """Store the lifecycle, define its view for SQL users, and store and return its summary."""
     published = tx.replace(LIFECYCLE, lifecycle)
     published.createOrReplaceTempView(LIFECYCLE)
-    return published
-
-
-def build_reporting_layer(tx: Transaction, lifecycle: DataFrame) -> DataFrame:
-    """Publish the lifecycle, and store and return the summary of what was published."""
-    return tx.replace("lifecycle_summary", lifecycle_summary(publish_lifecycle(tx, lifecycle)))
+    return tx.replace("lifecycle_summary", lifecycle_summary(published))
 
 
 def remediate_flags(tx: Transaction) -> DataFrame:
     """Repair the stored shipments' flags, with a preview before; return the recheck after.
 
-    A published lifecycle holds the same flags and dates, so it is repaired in the same commit by
+    A stored lifecycle holds the same flags and dates, so it is repaired in the same commit by
     rewriting it, without repeating its joins.
     """
-    shipments = tx.read("shipments")
-    outputs = {
-        "flag_repair_preview": flag_repair_preview(shipments),
-        "shipments": repair_flags(shipments),
-    }
-    concurrently(tx.spark, lambda name: tx.replace(name, outputs[name]), outputs)
-    if LIFECYCLE in tx:
-        publish_lifecycle(tx, repair_flags(tx.read(LIFECYCLE)))
-    return tx.replace("flag_repair_recheck", recheck_flags(tx.read("shipments")))
-
-
-def build_kpi_marts(tx: Transaction) -> DataFrame:
-    """Replace the four marts from the published lifecycle and return their stored sizes.
-
-    Flags are repaired on the way in case that hasn't happened yet. Each mart is sorted by its first
-    column, so that a lookup by date or id skips most of the file.
-    """
-    lifecycle = repair_flags(tx.read(LIFECYCLE))
+    repaired = {name: repair_flags(tx.read(name)) for name in ("shipments", LIFECYCLE) if name in tx}
+    written = tx.replace_all(
+        {"flag_repair_preview": flag_repair_preview(tx.read("shipments")), **repaired}
+    )
+    if LIFECYCLE in written:
+        written[LIFECYCLE].createOrReplaceTempView(LIFECYCLE)
+    return tx.replace("flag_repair_recheck", recheck_flags(written["shipments"]))
 
-    def build(name: str) -> DataFrame:
-        mart = MARTS[name](lifecycle)
-        return tx.replace(name, mart.repartition(1).sortWithinPartitions(mart.columns[0]))
 
-    return row_counts(concurrently(tx.spark, build, MARTS)).toDF("mart", "rows")
+def build_kpi_marts(tx: Transaction, lifecycle: DataFrame) -> DataFrame:
+    """Replace the four marts and return their stored sizes.
 
+    Flags are repaired on the way in case that hasn't happened yet. Each mart is one file, sorted by
+    its first column for lookups by date or id.
+    """
+    marts = (
+        mart.coalesce(1).sortWithinPartitions(mart.columns[0])
+        for mart in all_marts(repair_flags(lifecycle))
+    )
+    return row_counts(tx.replace_all(dict(zip(MART_TABLES, marts)))).toDF("mart", "rows")
 
-def publish_findings(tx: Transaction) -> DataFrame:
-    """Store the seven findings, each in full under its own name, and return their digest."""
 
-    def answer(name: str) -> DataFrame:
-        finding = FINDINGS[name]
-        return tx.replace(name, finding.answer(tx.read(finding.source)))
+def stored_marts(published: Snapshot) -> Marts:
+    """The four marts as they are stored."""
+    return Marts(*map(published.read, MART_TABLES))
 
-    return findings_digest(concurrently(tx.spark, answer, FINDINGS))
+
+def publish_findings(tx: Transaction, lifecycle: DataFrame) -> DataFrame:
+    """Store the seven findings, each in full under its own name, and return their digest."""
+    return findings_digest(tx.replace_all(all_findings(stored_marts(tx), lifecycle)))
 
 
-def refresh_dashboard(tx: Transaction) -> DataFrame:
-    """Replace the dashboard's figures from the stored marts and lifecycle, and return them."""
-    return tx.replace("dashboard_figures", dashboard_figures(tx.read).repartition(1))
+def refresh_dashboard(tx: Transaction, lifecycle: DataFrame) -> DataFrame:
+    """Replace the dashboard's figures from the stored marts and the lifecycle, and return them."""
+    figures = dashboard_figures(stored_marts(tx), lifecycle)
+    return tx.replace("dashboard_figures", figures.coalesce(1))

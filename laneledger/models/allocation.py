@@ -4,10 +4,9 @@ from decimal import Decimal
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from laneledger.functions import measures
 from laneledger.functions.exact import ratio
+from laneledger.operators import totals
 from laneledger.operators.marts import with_carrier
 from laneledger.operators.tables import collect_summary, literal_table
 
@@ -26,20 +25,15 @@ def carrier_allocation_plan(lifecycle: DataFrame, headroom: Decimal = Decimal("1
     """
     if headroom < 1:
         raise ValueError("with a headroom below 1 the carriers can't take the current volume")
-    offers = collect_summary(
-        with_carrier(lifecycle)
-        .groupBy("lane_id", "carrier_id")
-        .agg(
-            F.count("*").alias("current_shipments"),
-            ratio(measures.total_cost(), F.count("*")).alias("unit_cost"),
-        )
-    )
+    unit_cost = ratio(totals.total_cost(), "shipments").alias("unit_cost")
+    services = totals.by(with_carrier(lifecycle), "lane_id", "carrier_id")
+    offers = collect_summary(services.select("lane_id", "carrier_id", "shipments", unit_cost))
     lanes, lane = np.unique([offer.lane_id for offer in offers], return_inverse=True)
     carriers, carrier = np.unique([offer.carrier_id for offer in offers], return_inverse=True)
     cents = np.full((len(lanes), len(carriers)), np.inf)
     cents[lane, carrier] = [float(offer.unit_cost * 100) for offer in offers]
     current = np.zeros(cents.shape, dtype=np.int64)
-    current[lane, carrier] = [offer.current_shipments for offer in offers]
+    current[lane, carrier] = [offer.shipments for offer in offers]
     capacity = np.array([int(int(load) * Decimal(str(headroom))) for load in current.sum(axis=0)])
 
     plan = cheapest_assignment(cents, current.sum(axis=1), capacity) if offers else current

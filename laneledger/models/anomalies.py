@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laneledger.functions import measures
+from laneledger.functions import durations
 from laneledger.functions.clock import DAY, HOUR, elapsed
 from laneledger.functions.delivery import PenaltyTerms, dollars, rated_cost
 from laneledger.operators.journeys import MILESTONES, pivot_journeys, time_of
@@ -67,16 +67,16 @@ def _described(
 
 def _signals() -> dict[str, Column]:
     """What a shipment is judged by. A signal that can't be measured for it adds nothing."""
-    overbilled = F.col("late_penalty_cost") - dollars(PenaltyTerms().cents_due(measures.breach()))
+    overbilled = F.col("late_penalty_cost") - dollars(PenaltyTerms().cents_due(durations.breach()))
     return {
         "scan_count": _cell(F.zeroifnull("event_count") - len(MILESTONES)),
         "missing_stages": _cell(_nulls_among(*MILESTONES.values())),
         "unknown_ids": _cell(_nulls_among("order_ts", "baseline_transit_days"), peers=None),
-        "dwell": _cell(measures.dwell() / HOUR, peers="warehouse_id"),
-        "transit": _cell(F.try_divide(measures.transit(), measures.baseline()) * 100),
+        "dwell": _cell(durations.dwell() / HOUR, peers="warehouse_id"),
+        "transit": _cell(F.try_divide(durations.transit(), durations.baseline()) * 100),
         "order_clock": _cell(elapsed("order_ts", "ordered_ts") / DAY, peers="warehouse_id"),
         "delivery_clock": _cell(elapsed("actual_delivery_ts", "delivered_ts") / DAY),
-        "promise": _cell(measures.allowance() / DAY - F.col("sla_days")),
+        "promise": _cell(durations.allowance() / DAY - F.col("sla_days")),
         "charge": _cell(F.try_divide("shipping_cost", rated_cost().cast("double")) * 100),
         "penalty": _cell(overbilled.cast("double") / 10),
     }

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.functions import measures
+from laneledger.functions import durations
 from laneledger.functions.clock import DAY, date_of
 from laneledger.functions.delivery import DISTANCE_RATE
 from laneledger.models.learner import Features, TrainedModel, before, log_days
@@ -71,10 +71,10 @@ def _is_training_row(cutoff: date) -> Column:
 
 def _features() -> Features:
     base_price = F.col("shipping_cost") - F.col("baseline_transit_days") * DISTANCE_RATE
-    pace = log_days(measures.lead_time()) - log_days(measures.baseline() + DAY)
+    pace = log_days(durations.lead_time()) - log_days(durations.baseline() + DAY)
     return Features(
         {
-            "promised_days": F.round(measures.allowance() / DAY),
+            "promised_days": F.round(durations.allowance() / DAY),
             "base_price": F.floor(base_price),
             "pace": F.floor(pace * 5),
             "origin": F.col("origin_warehouse_id"),

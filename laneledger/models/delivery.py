@@ -16,7 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.functions import measures
+from laneledger.functions import durations
 from laneledger.functions.clock import DAY, HOUR, date_of
 from laneledger.functions.delivery import is_late
 from laneledger.models.learner import Features, TrainedModel, before, log_days
@@ -58,7 +58,7 @@ class LateRiskModel(TrainedModel):
 
     @staticmethod
     def _features() -> Features:
-        allowed = F.round(measures.allowance() / HOUR) * HOUR
+        allowed = F.round(durations.allowance() / HOUR) * HOUR
         return _route_features("order_ts", log_allowance=log_days(allowed))
 
 
@@ -73,7 +73,7 @@ class TransitTimeModel(TrainedModel):
     def train(cls, lifecycle: DataFrame, cutoff: date) -> TransitTimeModel:
         """Learn from the parcels scanned as delivered before the cut-off."""
         known = lifecycle.where(before("delivered_ts", cutoff))
-        features, target = _route_features("shipped_ts"), log_days(measures.transit())
+        features, target = _route_features("shipped_ts"), log_days(durations.transit())
         return cls(features.fit(features.mean_examples(known, target), _least_squares))
 
     def score(self, shipments: DataFrame, *keep: Column | str) -> DataFrame:
@@ -95,7 +95,7 @@ class PromiseModel(TrainedModel):
     def train(cls, lifecycle: DataFrame, cutoff: date, kept_share: float = 0.9) -> PromiseModel:
         """Learn from the shipments delivered before the cut-off, which are read twice."""
         known = lifecycle.where(before("actual_delivery_ts", cutoff))
-        features, target = _route_features("order_ts"), log_days(measures.lead_time())
+        features, target = _route_features("order_ts"), log_days(durations.lead_time())
         pipeline = features.fit(features.mean_examples(known, target), _least_squares)
         if pipeline is None:
             return cls(None)
@@ -106,7 +106,7 @@ class PromiseModel(TrainedModel):
     def score(self, shipments: DataFrame, *keep: Column | str) -> DataFrame:
         """The columns to ``keep`` and ``promise_days``; untrained, a day plus twice the baseline."""
         if self.pipeline is None:
-            days = 1 + 2 * F.greatest(measures.baseline(), F.lit(0)) / DAY
+            days = 1 + 2 * F.greatest(durations.baseline(), F.lit(0)) / DAY
             return shipments.select(*keep, days.alias("promise_days"))
         scored = self.pipeline.transform(_route_features("order_ts").of(shipments, "*"))
         days = F.exp(F.col("prediction") + self.constants["log_margin"])
@@ -121,7 +121,7 @@ def _route_features(start_column: str, **numbers: Column) -> Features:
             "carrier": F.col("carrier_id"),
             "weekday": F.weekday(date_of(start_column)),
         },
-        numbers={"log_baseline": log_days(measures.baseline()), **numbers},
+        numbers={"log_baseline": log_days(durations.baseline()), **numbers},
     )
 
 

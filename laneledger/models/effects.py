@@ -4,9 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.functions import measures
 from laneledger.functions.clock import DAY
-from laneledger.functions.exact import total_duration
+from laneledger.operators import totals
 from laneledger.operators.marts import with_carrier
 from laneledger.operators.tables import collect_summary, literal_table
 
@@ -23,12 +22,9 @@ def delay_effects(lifecycle: DataFrame, shrinkage: float = 10.0) -> DataFrame:
     """
     if shrinkage <= 0:
         raise ValueError("effects are only unique for a positive shrinkage")
-    days_late = total_duration(measures.breach()).cast("double") / DAY
-    cells = collect_summary(
-        with_carrier(lifecycle)
-        .groupBy(*_FACTORS.values())
-        .agg(F.count("*").alias("shipments"), days_late.alias("days_late"))
-    )
+    days_late = (F.col("breach").cast("double") / DAY).alias("days_late")
+    combinations = totals.by(with_carrier(lifecycle), *_FACTORS.values())
+    cells = collect_summary(combinations.select(*_FACTORS.values(), "shipments", days_late))
     if not cells:
         return literal_table(lifecycle.sparkSession, [], _COLUMNS)
 

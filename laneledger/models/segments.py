@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laneledger.functions import measures
+from laneledger.functions import durations
 from laneledger.functions.clock import DAY
 from laneledger.functions.delivery import is_late
 from laneledger.functions.exact import total_duration
@@ -27,7 +27,7 @@ def lane_carrier_segments(lifecycle: DataFrame, segments: int = 4, starts: int =
         with_carrier(lifecycle)
         .groupBy("lane_id", "carrier_id")
         .agg(
-            ((total_duration(measures.transit()) / shipments).cast("double") / DAY).alias(
+            ((total_duration(durations.transit()) / shipments).cast("double") / DAY).alias(
                 "avg_transit_days"
             ),
             (F.count_if(is_late()) / shipments).alias("late_share"),

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from laneledger.functions import measures
+from laneledger.functions import durations
 from laneledger.functions.clock import DAY, plus_days, year_month
 from laneledger.functions.delivery import DISTANCE_RATE, PenaltyTerms, dollars, is_late, rated_cost
 from laneledger.functions.exact import rounded, total
@@ -31,10 +31,10 @@ def sla_assessment(shipments: DataFrame, orders: DataFrame, carriers: DataFrame)
 
 def late_penalties(shipments: DataFrame, terms: PenaltyTerms = PenaltyTerms()) -> DataFrame:
     """The penalty due on each shipment by its dates, beside the one that was billed."""
-    due = dollars(terms.cents_due(measures.breach()))
+    due = dollars(terms.cents_due(durations.breach()))
     return shipments.select(
         "shipment_id",
-        (F.greatest(measures.breach(), F.lit(0)) / DAY).alias("days_late"),
+        (F.greatest(durations.breach(), F.lit(0)) / DAY).alias("days_late"),
         due.alias("penalty_due"),
         F.col("late_penalty_cost").alias("penalty_billed"),
         rounded(F.col("late_penalty_cost") - due).alias("overbilled"),

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from laneledger.functions import measures
+from laneledger.functions import durations
 from laneledger.functions.clock import DAY, date_of, year_month
 from laneledger.functions.delivery import PenaltyTerms, dollars
 from laneledger.functions.exact import percent, rounded
-from laneledger.operators.marts import with_carrier
+from laneledger.operators import totals
+from laneledger.operators.marts import order_date, with_carrier
 
 # The sketch places a percentile within one part in this many of its true rank.
 _PERCENTILE_ACCURACY = 1000
@@ -55,24 +56,16 @@ def carrier_peak_load(lifecycle: DataFrame) -> DataFrame:
 
 def rolling_carrier_otd(lifecycle: DataFrame) -> DataFrame:
     """Each carrier's last four weeks as of every order date, beside the four weeks before."""
-    days = (
-        with_carrier(lifecycle)
-        .groupBy("carrier_id", date_of("order_ts").alias("order_date"))
-        .agg(
-            F.count("*").alias("shipments"),
-            F.sum("on_time_flag").alias("on_time"),
-            F.sum("late_penalty_cost").alias("penalty"),
-        )
-    )
+    days = totals.by(with_carrier(lifecycle), "carrier_id", order_date())
     calendar = Window.partitionBy("carrier_id").orderBy(F.unix_date("order_date"))
     current, prior = calendar.rangeBetween(-27, 0), calendar.rangeBetween(-55, -28)
-    shipments, on_time = F.sum("shipments"), F.sum("on_time")
+    shipments, on_time = F.sum("shipments"), F.sum("on_time_shipments")
     return days.select(
         "carrier_id",
         "order_date",
         shipments.over(current).alias("shipments_28d"),
         percent(on_time.over(current), shipments.over(current)).alias("on_time_pct_28d"),
-        rounded(F.sum("penalty").over(current)).alias("penalty_28d"),
+        rounded(F.sum("penalties").over(current)).alias("penalty_28d"),
         percent(on_time.over(prior), shipments.over(prior)).alias("prior_on_time_pct"),
     )
 
@@ -86,7 +79,7 @@ def sla_what_if(
     lateness = F.col("lead_time") - F.col("candidate_days") * DAY
     return (
         with_carrier(lifecycle)
-        .select("carrier_id", measures.lead_time().alias("lead_time"))
+        .select("carrier_id", durations.lead_time().alias("lead_time"))
         .withColumn("candidate_days", F.explode(F.lit(list(candidate_days))))
         .groupBy("carrier_id", "candidate_days")
         .agg(

@@ -1,21 +1,15 @@
 """The constraints that a database would enforce on insert, as checks over whole tables."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from laneledger.functions.columns import any_of
 from laneledger.operators.tables import union_all
 from laneledger.sources.schema import STAR_SCHEMA, Field, Table
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """Whether any condition holds; one that is null doesn't."""
-    return F.coalesce(reduce(or_, conditions), F.lit(False))
-
-
 def lacks_required_value(table: Table) -> Column:
     """Whether a row of the table is null in a column that mustn't be."""
     return any_of(F.col(field.name).isNull() for field in table.fields if field.required)

@@ -1,21 +1,13 @@
 """The figures behind the dashboard. Their unpartitioned windows run over mart rows only."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laneledger.functions import measures
 from laneledger.functions.clock import HOUR, SECOND
-from laneledger.functions.exact import (
-    duration_per,
-    percent,
-    ratio,
-    rounded,
-    share_of_total,
-    total_duration,
-)
+from laneledger.functions.exact import duration_per, percent, ratio, rounded, share_of_total
+from laneledger.operators import totals
 from laneledger.operators.findings import headline_impact, monthly_otd_trend
+from laneledger.operators.marts import Marts
 from laneledger.operators.tables import union_all
 
 _HEADLINE_MEASURES = (
@@ -37,24 +29,18 @@ _CARRIER_MEASURES = (
 
 def warehouse_vs_fleet(lifecycle: DataFrame) -> DataFrame:
     """Each warehouse's handling time and on-time rate beside the network's, which includes it."""
-    totals = lifecycle.groupBy("warehouse_id").agg(
-        total_duration(measures.dwell()).alias("dwell"),
-        F.count(measures.dwell()).alias("timed"),
-        F.sum("on_time_flag").alias("on_time"),
-        F.count("*").alias("shipments"),
-    )
-    own = {name: F.col(name) for name in ("dwell", "timed", "on_time", "shipments")}
-    fleet = {name: F.sum(name).over(Window.partitionBy()) for name in own}
+    names = ("dwell", "timed_shipments", "on_time_shipments", "shipments")
+    dwell, timed, on_time, shipments = (F.sum(name).over(Window.partitionBy()) for name in names)
     # The two means over a common denominator; in seconds, to leave room for the products.
-    own_mean = own["dwell"] / SECOND * fleet["timed"]
-    fleet_mean = fleet["dwell"] / SECOND * own["timed"]
-    return totals.select(
+    own_mean = F.col("dwell") / SECOND * timed
+    fleet_mean = dwell / SECOND * F.col("timed_shipments")
+    return totals.by(lifecycle, "warehouse_id").select(
         "warehouse_id",
-        duration_per(own["dwell"], own["timed"], HOUR).alias("avg_dwell_hours"),
-        duration_per(fleet["dwell"], fleet["timed"], HOUR).alias("fleet_dwell_hours"),
+        totals.avg_dwell_hours().alias("avg_dwell_hours"),
+        duration_per(dwell, timed, HOUR).alias("fleet_dwell_hours"),
         percent(own_mean - fleet_mean, fleet_mean, 1).alias("dwell_gap_pct"),
-        percent(own["on_time"], own["shipments"]).alias("on_time_pct"),
-        percent(fleet["on_time"], fleet["shipments"]).alias("fleet_on_time_pct"),
+        totals.on_time_pct().alias("on_time_pct"),
+        percent(on_time, shipments).alias("fleet_on_time_pct"),
     )
 
 
@@ -110,21 +96,19 @@ def carrier_premium(carrier_mart: DataFrame) -> DataFrame:
         "avg_shipping_cost",
         "on_time_pct",
         cheapest["carrier_id"].alias("cheapest_carrier_id"),
-        ratio(F.col("avg_shipping_cost"), cheapest["avg_shipping_cost"]).alias("cost_ratio"),
-        ratio(F.col("on_time_pct"), cheapest["on_time_pct"]).alias("otd_ratio"),
+        ratio("avg_shipping_cost", cheapest["avg_shipping_cost"]).alias("cost_ratio"),
+        ratio("on_time_pct", cheapest["on_time_pct"]).alias("otd_ratio"),
     )
 
 
-def dashboard_figures(read_table: Callable[[str], DataFrame]) -> DataFrame:
-    """Every number on the three pages, from the stored marts and lifecycle, one per row.
+def dashboard_figures(marts: Marts, lifecycle: DataFrame) -> DataFrame:
+    """Every number on the dashboard, one per row.
 
     Page 1 is the executive summary, page 2 warehouse operations, page 3 carriers and lanes.
     """
-    headline = headline_impact(read_table("order_lifecycle"))
-    trend = monthly_otd_trend(read_table("mart_kpi_daily"))
-    warehouses = read_table("mart_warehouse_performance")
-    carriers = read_table("mart_carrier_performance")
-    lanes = lowest_otd_lanes(read_table("mart_lane_performance")).withColumnRenamed(
+    headline, trend = headline_impact(lifecycle), monthly_otd_trend(marts.kpi_daily)
+    warehouses, carriers = marts.warehouse_performance, marts.carrier_performance
+    lanes = lowest_otd_lanes(marts.lane_performance).withColumnRenamed(
         "on_time_pct", "worst_lane_on_time_pct"
     )
     lane = F.concat_ws("/", "lane_id", "origin_warehouse_id")
@@ -141,7 +125,7 @@ def dashboard_figures(read_table: Callable[[str], DataFrame]) -> DataFrame:
 
 
 def _figures(page: int, rows: DataFrame, member: Column, *names: str) -> DataFrame:
-    values = [rounded(F.col(name)).alias(name) for name in names]
+    values = [rounded(name).alias(name) for name in names]
     return rows.unpivot(member.alias("member"), values, "measure", "value").select(
         F.lit(page).alias("page"), "measure", "member", "value"
     )

@@ -6,10 +6,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from laneledger.functions import measures
+from laneledger.functions import durations
 from laneledger.functions.clock import DAY, HOUR, elapsed, week_start
 from laneledger.functions.delivery import is_late
-from laneledger.functions.exact import mean_duration, total_duration
+from laneledger.functions.exact import mean_duration, total
+from laneledger.operators import totals
 from laneledger.operators.components import connected_components
 from laneledger.operators.quantiles import exact_quantiles
 from laneledger.sources.scratch import materialize
@@ -25,8 +26,8 @@ def delay_attribution(lifecycle: DataFrame) -> DataFrame:
     the WAREHOUSE if it couldn't by the time the parcel shipped, and otherwise the TRANSIT.
     """
     cause = (
-        F.when(measures.allowance() < measures.baseline(), "PROMISE")
-        .when(elapsed("shipped_ts", "promised_delivery_ts") < measures.baseline(), "WAREHOUSE")
+        F.when(durations.allowance() < durations.baseline(), "PROMISE")
+        .when(elapsed("shipped_ts", "promised_delivery_ts") < durations.baseline(), "WAREHOUSE")
         .otherwise("TRANSIT")
     )
     return (
@@ -34,8 +35,8 @@ def delay_attribution(lifecycle: DataFrame) -> DataFrame:
         .groupBy("warehouse_id", "carrier_id", cause.alias("cause"))
         .agg(
             F.count("*").alias("late_shipments"),
-            measures.penalties().alias("penalty_usd"),
-            mean_duration(measures.breach(), DAY).alias("avg_days_late"),
+            total("late_penalty_cost").alias("penalty_usd"),
+            mean_duration(durations.breach(), DAY).alias("avg_days_late"),
         )
     )
 
@@ -46,7 +47,7 @@ def transit_outliers(lifecycle: DataFrame) -> DataFrame:
     Shipments without a carrier form one group on each lane.
     """
     transits = materialize(
-        lifecycle.select("shipment_id", *_SERVICE, measures.transit().alias("transit"))
+        lifecycle.select("shipment_id", *_SERVICE, durations.transit().alias("transit"))
     )
     quartiles = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
     service = F.struct(*_SERVICE).alias("service")
@@ -71,29 +72,18 @@ def slow_weeks(lifecycle: DataFrame, factor: Decimal = Decimal("1.4")) -> DataFr
 
     A parcel's usual time is the mean for its lane and carrier.
     """
-    parts = (
-        lifecycle.withColumn("week_start", week_start("order_ts"))
-        .groupBy(*_CELL, *_SERVICE)
-        .agg(
-            F.count("*").alias("shipments"),
-            total_duration(measures.transit()).alias("transit"),
-            F.sum("late_penalty_cost").alias("late_penalty_cost"),
-        )
-    )
+    dated = lifecycle.withColumn("week_start", week_start("order_ts"))
     service = Window.partitionBy(*_SERVICE)
     usual = F.col("shipments") * F.sum("transit").over(service) / F.sum("shipments").over(service)
     # Usual times are good to a millionth of a microsecond; rounding keeps exact ties tied.
     excess = F.round(F.sum("transit") - F.sum("usual") * factor, 3)
     return (
-        parts.withColumn("usual", usual)
+        totals.by(dated, *_CELL, *_SERVICE)
+        .withColumn("usual", usual)
         .groupBy(*_CELL)
-        .agg(
-            F.sum("shipments").alias("shipments"),
-            measures.penalties().alias("late_penalty_cost"),
-            excess.alias("excess"),
-        )
+        .agg(*totals.of_totals(), excess.alias("excess"))
         .where(F.col("excess") > 0)
-        .drop("excess")
+        .select(*_CELL, "shipments", "penalties")
     )
 
 
@@ -117,7 +107,7 @@ def disruption_incidents(cells: DataFrame) -> DataFrame:
             F.max("week_start").alias("last_week_start"),
             F.count("*").alias("cells"),
             F.sum("shipments").alias("shipments"),
-            measures.penalties().alias("penalty_usd"),
+            total("penalties").alias("penalty_usd"),
         )
         .select("first.*", "last_week_start", "cells", "shipments", "penalty_usd")
     )

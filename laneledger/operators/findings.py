@@ -5,17 +5,29 @@ marts see. Their unpartitioned windows run over mart rows only, never over shipm
 comes sorted, with a ``position`` column that keeps the order once it is stored.
 """
 
-from collections.abc import Callable, Mapping
-from typing import NamedTuple
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from laneledger.functions import measures
-from laneledger.functions.clock import YEAR, elapsed, year_month
-from laneledger.functions.exact import mean, percent, ratio, rounded, share_of_total
+from laneledger.functions.clock import SECOND, YEAR, elapsed_seconds, year_month
+from laneledger.functions.columns import ColumnOrName
+from laneledger.functions.exact import mean, percent, ratio, rounded, share_of_total, total
+from laneledger.operators import totals
+from laneledger.operators.marts import Marts
 from laneledger.operators.tables import union_all
 
+# The columns that label a finding's rows, if it has several, and that hold their key figure.
+_KEY_FIGURES = {
+    "carrier_scorecard": ("carrier_name", "otd_pct"),
+    "warehouse_bottlenecks": ("warehouse_name", "avg_dwell_hours"),
+    "service_level_comparison": ("service_level", "avg_otd_pct"),
+    "top_penalty_lanes": ("origin_warehouse", "penalty_usd"),
+    "lane_pareto": ("lane_group", "penalty_usd"),
+    "monthly_otd_trend": ("year_month", "otd_pct"),
+    "headline_impact": (None, "annualized_penalty_run_rate"),
+}
+
 
 def carrier_scorecard(carrier_mart: DataFrame) -> DataFrame:
     """Carriers from most to least punctual. Early deliveries lower ``avg_days_late``."""
@@ -44,7 +56,7 @@ def service_level_comparison(carrier_mart: DataFrame) -> DataFrame:
         F.sum("shipments").alias("total_shipments"),
         mean("on_time_pct").alias("avg_otd_pct"),
         mean("avg_shipping_cost").alias("avg_cost_per_shipment"),
-        rounded(F.sum("total_penalty_paid"), 0).alias("total_penalty_paid"),
+        total("total_penalty_paid", 0).alias("total_penalty_paid"),
     )
     return _ranked(levels, F.desc("avg_otd_pct"), F.asc_nulls_last("service_level"))
 
@@ -80,7 +92,7 @@ def lane_pareto(lane_mart: DataFrame, buckets: int = 5) -> DataFrame:
         .groupBy("lane_group")
         .agg(
             F.count("*").alias("lane_count"),
-            rounded(F.sum("total_penalty_paid"), 0).alias("penalty_usd"),
+            total("total_penalty_paid", 0).alias("penalty_usd"),
         )
         .withColumn("pct_of_total", share_of_total("penalty_usd", scale=1))
     )
@@ -92,72 +104,58 @@ def monthly_otd_trend(daily_mart: DataFrame) -> DataFrame:
     months = daily_mart.groupBy(year_month("order_date").alias("year_month")).agg(
         F.sum("shipments").alias("shipments"),
         percent(F.sum("on_time_shipments"), F.sum("shipments")).alias("otd_pct"),
-        rounded(F.sum("daily_penalty_cost"), 0).alias("monthly_penalty"),
+        total("daily_penalty_cost", 0).alias("monthly_penalty"),
     )
     return _ranked(months, "year_month")
 
 
 def headline_impact(lifecycle: DataFrame) -> DataFrame:
     """The whole network in one row, with penalties scaled from the order period to a year."""
-    penalties = F.sum("late_penalty_cost")
-    period = elapsed(F.min("order_ts"), F.max("order_ts"))
-    return lifecycle.agg(
+    seconds = elapsed_seconds(F.min("order_ts"), F.max("order_ts")).alias("seconds")
+    run_rate = ratio(F.col("penalties") * (YEAR // SECOND), "seconds", 0)
+    return lifecycle.agg(*totals.of_rows(), seconds).select(
         F.lit(1).alias("position"),
-        F.count("*").alias("total_shipments"),
-        measures.on_time_pct(scale=1).alias("overall_otd_pct"),
-        measures.shipping_spend(scale=0).alias("total_shipping_spend"),
-        measures.penalties(scale=0).alias("total_late_penalties"),
-        percent(penalties, F.sum("shipping_cost"), 1).alias("penalty_pct_of_spend"),
-        ratio(penalties * YEAR, period, 0).alias("annualized_penalty_run_rate"),
+        F.col("shipments").alias("total_shipments"),
+        totals.on_time_pct(scale=1).alias("overall_otd_pct"),
+        rounded("spend", 0).alias("total_shipping_spend"),
+        rounded("penalties", 0).alias("total_late_penalties"),
+        percent("penalties", "spend", 1).alias("penalty_pct_of_spend"),
+        run_rate.alias("annualized_penalty_run_rate"),
     )
 
 
-class Finding(NamedTuple):
-    """How a question is answered, from which table, and which two columns sum up the answer."""
-
-    answer: Callable[[DataFrame], DataFrame]
-    source: str
-    label: str | None
-    value: str
-
-
-FINDINGS = {
-    finding.answer.__name__: finding
-    for finding in (
-        Finding(carrier_scorecard, "mart_carrier_performance", "carrier_name", "otd_pct"),
-        Finding(
-            warehouse_bottlenecks, "mart_warehouse_performance", "warehouse_name", "avg_dwell_hours"
-        ),
-        Finding(
-            service_level_comparison, "mart_carrier_performance", "service_level", "avg_otd_pct"
-        ),
-        Finding(top_penalty_lanes, "mart_lane_performance", "origin_warehouse", "penalty_usd"),
-        Finding(lane_pareto, "mart_lane_performance", "lane_group", "penalty_usd"),
-        Finding(monthly_otd_trend, "mart_kpi_daily", "year_month", "otd_pct"),
-        Finding(headline_impact, "order_lifecycle", None, "annualized_penalty_run_rate"),
-    )
-}
+def all_findings(marts: Marts, lifecycle: DataFrame) -> dict[str, DataFrame]:
+    """The seven findings by name."""
+    return {
+        "carrier_scorecard": carrier_scorecard(marts.carrier_performance),
+        "warehouse_bottlenecks": warehouse_bottlenecks(marts.warehouse_performance),
+        "service_level_comparison": service_level_comparison(marts.carrier_performance),
+        "top_penalty_lanes": top_penalty_lanes(marts.lane_performance),
+        "lane_pareto": lane_pareto(marts.lane_performance),
+        "monthly_otd_trend": monthly_otd_trend(marts.kpi_daily),
+        "headline_impact": headline_impact(lifecycle),
+    }
 
 
-def findings_digest(answers: Mapping[str, DataFrame]) -> DataFrame:
+def findings_digest(findings: Mapping[str, DataFrame]) -> DataFrame:
     """The key figure of every row of the given findings, in one table."""
 
     def digest(name: str) -> DataFrame:
-        finding = FINDINGS[name]
-        return answers[name].select(
+        label, value = _KEY_FIGURES[name]
+        return findings[name].select(
             F.lit(name).alias("finding"),
             "position",
-            (F.col(finding.label) if finding.label else F.lit("ALL")).alias("label"),
-            rounded(F.col(finding.value)).alias("value"),
+            (F.col(label) if label else F.lit("ALL")).alias("label"),
+            rounded(value).alias("value"),
         )
 
-    return union_all(map(digest, answers))
+    return union_all(map(digest, findings))
 
 
-def _costliest_lane_first() -> list[Column | str]:
+def _costliest_lane_first() -> list[ColumnOrName]:
     return [F.desc("total_penalty_paid"), "lane_id", "origin_warehouse_id"]
 
 
-def _ranked(rows: DataFrame, *order: Column | str) -> DataFrame:
+def _ranked(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     position = F.row_number().over(Window.orderBy(*order))
     return rows.select(position.alias("position"), "*").orderBy("position")

@@ -9,8 +9,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laneledger.functions.columns import any_of
 from laneledger.functions.csv_fields import parse_value, split_fields, unquote
-from laneledger.operators.constraints import any_of, exceeds_text_limit, key_violations
+from laneledger.operators.constraints import exceeds_text_limit, key_violations
 from laneledger.operators.orders import earliest_orders
 from laneledger.operators.tables import union_all
 from laneledger.sources.network import Network

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laneledger.functions import measures
 from laneledger.functions.clock import HOUR
 from laneledger.functions.delivery import is_late
-from laneledger.functions.exact import duration_per, percent, ratio, rounded, total_duration
+from laneledger.functions.exact import duration_per, percent, ratio, rounded, total
+from laneledger.operators import totals
 from laneledger.operators.orders import direct_lanes, join_orders
 from laneledger.sources.scratch import materialize, materialize_measuring
 
@@ -28,7 +28,7 @@ def misrouted_shipments(shipments: DataFrame, orders: DataFrame, lanes: DataFram
         .agg(
             F.count("*").alias("shipments"),
             F.count_if(is_late()).alias("late_shipments"),
-            measures.penalties().alias("penalty_usd"),
+            total("late_penalty_cost").alias("penalty_usd"),
         )
         .join(served, route, "left")
         .fillna(False, "direct_lane_exists")
@@ -44,8 +44,8 @@ def best_carrier_per_lane(lifecycle: DataFrame, min_shipments: int = 10) -> Data
     is_candidate = F.col("carrier_id").isNotNull() & (shipments >= min_shipments)
     offer = F.struct((cost / shipments).alias("mean"), "carrier_id", cost, shipments)
     lanes = (
-        lifecycle.groupBy("lane_id", "carrier_id")
-        .agg(F.count("*").alias("shipments"), measures.total_cost().alias("cost"))
+        totals.by(lifecycle, "lane_id", "carrier_id")
+        .withColumn("cost", totals.total_cost())
         .groupBy("lane_id")
         .agg(
             F.sum(shipments).alias("shipments"),
@@ -92,15 +92,12 @@ def direct_legs(lifecycle: DataFrame) -> DataFrame:
     They are the warehouse's mean handling time plus the lane's mean transit time, each rounded as
     in its mart. Lanes for which that is unknown or not positive are ignored.
     """
-    used = lifecycle.groupBy(*_ROUTE_ENDS, "lane_id").agg(
-        measures.avg_transit_days().alias("transit_days"),
-        total_duration(measures.dwell()).alias("dwell"),
-        F.count(measures.dwell()).alias("timed"),
-    )
     warehouse = Window.partitionBy("warehouse_id")
-    handling = duration_per(F.sum("dwell").over(warehouse), F.sum("timed").over(warehouse), HOUR)
+    dwell, timed = F.sum("dwell").over(warehouse), F.sum("timed_shipments").over(warehouse)
+    hours = totals.avg_transit_days() * 24 + duration_per(dwell, timed, HOUR)
     return (
-        used.withColumn("hours", rounded(F.col("transit_days") * 24 + handling))
+        totals.by(lifecycle, *_ROUTE_ENDS, "lane_id")
+        .withColumn("hours", rounded(hours))
         .where(F.col("hours") > 0)
         .groupBy(*_ROUTE_ENDS)
         .agg(F.min("hours").alias("direct_hours"))

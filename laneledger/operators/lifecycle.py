@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.functions import measures
+from laneledger.functions import durations
 from laneledger.functions.clock import DAY, HOUR, year_month
 from laneledger.functions.exact import rounded, total
+from laneledger.operators import totals
 from laneledger.operators.journeys import MILESTONES, is_complete
 from laneledger.operators.orders import join_orders
 from laneledger.sources.network import Network
@@ -36,16 +37,17 @@ _COPIED_COLUMNS = (
 )
 
 
-def clean_shipments(
-    shipments: DataFrame, orders: DataFrame, journeys: DataFrame, network: Network
-) -> DataFrame:
-    """The shipments that KPIs can trust, with all their columns and those of what they refer to.
+def with_complete_journey(shipments: DataFrame, journeys: DataFrame) -> DataFrame:
+    """The shipments whose journey is complete, with its milestones."""
+    return shipments.join(journeys.where(is_complete()), "shipment_id")
+
+
+def clean_shipments(travelled: DataFrame, orders: DataFrame, network: Network) -> DataFrame:
+    """Of shipments ``with_complete_journey``, those that KPIs can trust, with what they refer to.
 
-    They have a complete journey, a known order, warehouse and lane, and were delivered after they
-    were ordered. The carrier may be missing. The origin is the order's warehouse, while the
-    destination is the lane's.
+    They have a known order, warehouse and lane, and were delivered after they were ordered. The
+    carrier may be missing. The origin is the order's warehouse, but the destination is the lane's.
     """
-    travelled = shipments.join(journeys.where(is_complete()), "shipment_id")
     return (
         join_orders(travelled, orders.drop("dest_region"))
         .where(_delivered_after_order())
@@ -59,25 +61,25 @@ def order_lifecycle(
     shipments: DataFrame, orders: DataFrame, journeys: DataFrame, network: Network
 ) -> DataFrame:
     """The clean shipments with their durations and total cost. Flags are taken as given."""
-    return clean_shipments(shipments, orders, journeys, network).select(
+    return clean_shipments(with_complete_journey(shipments, journeys), orders, network).select(
         *_COPIED_COLUMNS,
-        (measures.dwell() / HOUR).alias("warehouse_dwell_hours"),
-        (measures.transit() / DAY).alias("transit_days"),
-        (measures.fulfilment() / DAY).alias("total_fulfilment_days"),
-        (measures.breach() / DAY).alias("sla_breach_days"),
+        (durations.dwell() / HOUR).alias("warehouse_dwell_hours"),
+        (durations.transit() / DAY).alias("transit_days"),
+        (durations.fulfilment() / DAY).alias("total_fulfilment_days"),
+        (durations.breach() / DAY).alias("sla_breach_days"),
         rounded(F.col("shipping_cost") + F.col("late_penalty_cost")).alias("total_shipment_cost"),
     )
 
 
 def lifecycle_summary(lifecycle: DataFrame) -> DataFrame:
     """One row by which to verify a lifecycle. Spend here includes penalties."""
-    return lifecycle.agg(
-        F.count("*").alias("total_shipments_clean"),
-        measures.on_time_pct(scale=1).alias("on_time_pct"),
-        measures.avg_transit_days().alias("avg_transit_days"),
-        measures.avg_dwell_hours(scale=1).alias("avg_warehouse_dwell_hours"),
-        rounded(measures.total_cost(), 0).alias("total_logistics_spend"),
-        measures.penalties(scale=0).alias("total_late_penalties"),
+    return totals.by(lifecycle).select(
+        F.col("shipments").alias("total_shipments_clean"),
+        totals.on_time_pct(scale=1).alias("on_time_pct"),
+        totals.avg_transit_days().alias("avg_transit_days"),
+        totals.avg_dwell_hours(scale=1).alias("avg_warehouse_dwell_hours"),
+        rounded(totals.total_cost(), 0).alias("total_logistics_spend"),
+        rounded("penalties", 0).alias("total_late_penalties"),
     )
 
 

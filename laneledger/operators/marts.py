@@ -4,101 +4,82 @@ Each is one partial and one final aggregation, so a hot group costs no more than
 sizes follow the calendar and the dimension tables, not the number of shipments.
 """
 
-from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laneledger.functions import measures
+from laneledger.functions import durations
 from laneledger.functions.clock import DAY, date_of, year_month
-from laneledger.functions.exact import (
-    duration_per,
-    mean,
-    mean_duration,
-    percent,
-    rounded,
-    total_duration,
-)
+from laneledger.functions.exact import duration_per, percent, ratio, rounded
+from laneledger.operators import totals
+from laneledger.sources.scratch import materialize
+
+_CARRIER = ("carrier_id", "carrier_name", "service_level", "sla_days")
+_WAREHOUSE = ("warehouse_id", "warehouse_name", "origin_region")
+_LANE = ("lane_id", "dest_region", "baseline_transit_days")
+
+# The lifecycle columns that the four marts read.
+INPUT_COLUMNS = ("order_ts", *_CARRIER, *_WAREHOUSE, *_LANE, *totals.INPUT_COLUMNS)
+
+
+class Marts(NamedTuple):
+    """The four marts."""
+
+    kpi_daily: DataFrame
+    carrier_performance: DataFrame
+    warehouse_performance: DataFrame
+    lane_performance: DataFrame
+
+
+def order_date() -> Column:
+    """The day that a shipment is reported under."""
+    return date_of("order_ts").alias("order_date")
+
+
+def with_carrier(rows: DataFrame) -> DataFrame:
+    """The rows that name a carrier, known or not."""
+    return rows.dropna(subset="carrier_id")
 
 
 def kpi_daily(lifecycle: DataFrame) -> DataFrame:
     """KPIs by order date. A split order counts its units and value once per shipment."""
-    return lifecycle.groupBy(date_of("order_ts").alias("order_date")).agg(
-        F.count("*").alias("shipments"),
-        F.sum("on_time_flag").alias("on_time_shipments"),
-        measures.on_time_pct().alias("on_time_pct"),
-        measures.avg_transit_days().alias("avg_transit_days"),
-        measures.avg_dwell_hours().alias("avg_dwell_hours"),
-        measures.shipping_spend().alias("daily_shipping_cost"),
-        measures.penalties().alias("daily_penalty_cost"),
-        rounded(measures.total_cost()).alias("daily_total_cost"),
-        F.sum("units").alias("units_shipped"),
-        rounded(F.sum("order_value")).alias("revenue_shipped"),
-    )
+    return daily_figures(totals.by(lifecycle, order_date()))
 
 
 def carrier_performance(lifecycle: DataFrame) -> DataFrame:
     """KPIs by carrier. This is the only mart that leaves out shipments without a carrier."""
-    penalty_share = percent(F.sum("late_penalty_cost"), F.sum("shipping_cost"))
-    return (
-        with_carrier(lifecycle)
-        .groupBy("carrier_id", "carrier_name", "service_level", "sla_days")
-        .agg(
-            F.count("*").alias("shipments"),
-            F.sum("on_time_flag").alias("on_time_shipments"),
-            measures.on_time_pct().alias("on_time_pct"),
-            measures.avg_transit_days().alias("avg_transit_days"),
-            mean_duration(measures.breach(), DAY).alias("avg_breach_days"),
-            mean("shipping_cost").alias("avg_shipping_cost"),
-            measures.shipping_spend(scale=0).alias("total_shipping_spend"),
-            measures.penalties(scale=0).alias("total_penalty_paid"),
-            penalty_share.alias("penalty_pct_of_spend"),
-        )
-    )
+    return _carrier_figures(totals.by(lifecycle, *_CARRIER))
 
 
 def warehouse_performance(lifecycle: DataFrame) -> DataFrame:
     """KPIs by the warehouse that took the order."""
-    region = F.col("origin_region").alias("region")
-    return lifecycle.groupBy("warehouse_id", "warehouse_name", region).agg(
-        F.count("*").alias("shipments"),
-        measures.avg_dwell_hours().alias("avg_dwell_hours"),
-        measures.avg_transit_days().alias("avg_transit_days"),
-        mean_duration(measures.fulfilment(), DAY).alias("avg_total_fulfilment_days"),
-        measures.on_time_pct().alias("on_time_pct"),
-        measures.penalties(scale=0).alias("total_penalty_paid"),
-    )
+    return _warehouse_figures(totals.by(lifecycle, *_WAREHOUSE))
 
 
 def lane_performance(lifecycle: DataFrame) -> DataFrame:
     """KPIs by lane and the order's warehouse, so a lane that two warehouses use has two rows."""
-    drag = measures.transit() - measures.baseline()
-    return lifecycle.groupBy(
-        "lane_id",
-        F.col("warehouse_id").alias("origin_warehouse_id"),
-        F.col("warehouse_name").alias("origin_warehouse"),
-        "dest_region",
-        "baseline_transit_days",
-    ).agg(
-        F.count("*").alias("shipments"),
-        measures.avg_transit_days().alias("avg_transit_days"),
-        mean_duration(drag, DAY).alias("transit_drag_days"),
-        measures.on_time_pct().alias("on_time_pct"),
-        measures.penalties(scale=0).alias("total_penalty_paid"),
-    )
+    return _lane_figures(totals.by(lifecycle, *_LANE, *_WAREHOUSE))
 
 
-MARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "mart_kpi_daily": kpi_daily,
-    "mart_carrier_performance": carrier_performance,
-    "mart_warehouse_performance": warehouse_performance,
-    "mart_lane_performance": lane_performance,
-}
+def all_marts(lifecycle: DataFrame) -> Marts:
+    """The four marts from a single pass over the lifecycle."""
+    route = [*_CARRIER, *_WAREHOUSE, *_LANE]
+    summed = materialize(
+        lifecycle.select("*", order_date())
+        .groupingSets([["order_date"], route], "order_date", *route)
+        .agg(*totals.of_rows(), (F.grouping("order_date") == 0).alias("is_day"))
+    )
 
+    def routes_by(*keys: str) -> DataFrame:
+        return summed.where("NOT is_day").groupBy(*keys).agg(*totals.of_totals())
 
-def with_carrier(shipments: DataFrame) -> DataFrame:
-    """The rows that name a carrier, known or not."""
-    return shipments.where(F.col("carrier_id").isNotNull())
+    return Marts(
+        daily_figures(summed.where("is_day")),
+        _carrier_figures(routes_by(*_CARRIER)),
+        _warehouse_figures(routes_by(*_WAREHOUSE)),
+        _lane_figures(routes_by(*_LANE, *_WAREHOUSE)),
+    )
 
 
 def kpi_drilldown(lifecycle: DataFrame) -> DataFrame:
@@ -110,38 +91,92 @@ def kpi_drilldown(lifecycle: DataFrame) -> DataFrame:
     a few cells instead of every shipment.
     """
     dimensions = ["year_month", "warehouse_id", "carrier_id", "product_category"]
-    figures = ["shipments", "on_time_flag", "transit", "shipping_cost", "late_penalty_cost"]
-    order_carriers = (
-        lifecycle.withColumn("year_month", year_month("order_ts"))
-        .groupBy("order_id", *dimensions)
-        .agg(
-            F.count("*").alias("shipments"),
-            F.sum("on_time_flag").alias("on_time_flag"),
-            total_duration(measures.transit()).alias("transit"),
-            F.sum("shipping_cost").alias("shipping_cost"),
-            F.sum("late_penalty_cost").alias("late_penalty_cost"),
-        )
-    )
+    dated = lifecycle.withColumn("year_month", year_month("order_ts"))
     first_of_order = F.row_number().over(Window.partitionBy("order_id").orderBy("carrier_id")) == 1
     cells = (
-        order_carriers.withColumn("first_of_order", first_of_order)
+        totals.by(dated, "order_id", *dimensions)
+        .withColumn("first_of_order", first_of_order)
         .groupBy(dimensions)
         .agg(
-            F.count("*").alias("order_carriers"),
+            *totals.of_totals(),
+            F.count("*").alias("pairs"),
             F.count_if("first_of_order").alias("orders"),
-            *(F.sum(name).alias(name) for name in figures),
         )
     )
-    all_carriers = F.grouping("carrier_id") == 1
-    order_count = F.when(all_carriers, F.sum("orders")).otherwise(F.sum("order_carriers"))
-    shipments = F.sum("shipments")
-    slices = cells.cube(dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        shipments.alias("shipments"),
-        order_count.alias("order_count"),
-        percent(F.sum("on_time_flag"), shipments).alias("on_time_pct"),
-        duration_per(F.sum("transit"), shipments, DAY).alias("avg_transit_days"),
-        measures.shipping_spend().alias("shipping_spend"),
-        measures.penalties().alias("penalty_usd"),
+    orders = F.when(F.grouping("carrier_id") == 1, F.sum("orders")).otherwise(F.sum("pairs"))
+    return (
+        cells.cube(dimensions)
+        .agg(*totals.of_totals(), orders.alias("order_count"), F.grouping_id().alias("rolled_up"))
+        .select(
+            F.col("rolled_up").cast("int"),
+            *dimensions,
+            "shipments",
+            "order_count",
+            totals.on_time_pct().alias("on_time_pct"),
+            totals.avg_transit_days().alias("avg_transit_days"),
+            rounded("spend").alias("shipping_spend"),
+            rounded("penalties").alias("penalty_usd"),
+        )
+    )
+
+
+def daily_figures(days: DataFrame) -> DataFrame:
+    """The daily mart's rows for totals by ``order_date``."""
+    return days.select(
+        "order_date",
+        "shipments",
+        "on_time_shipments",
+        totals.on_time_pct().alias("on_time_pct"),
+        totals.avg_transit_days().alias("avg_transit_days"),
+        totals.avg_dwell_hours().alias("avg_dwell_hours"),
+        rounded("spend").alias("daily_shipping_cost"),
+        rounded("penalties").alias("daily_penalty_cost"),
+        rounded(totals.total_cost()).alias("daily_total_cost"),
+        F.col("units").alias("units_shipped"),
+        rounded("revenue").alias("revenue_shipped"),
+    )
+
+
+def _carrier_figures(carriers: DataFrame) -> DataFrame:
+    return with_carrier(carriers).select(
+        *_CARRIER,
+        "shipments",
+        "on_time_shipments",
+        totals.on_time_pct().alias("on_time_pct"),
+        totals.avg_transit_days().alias("avg_transit_days"),
+        duration_per("breach", "shipments", DAY).alias("avg_breach_days"),
+        ratio("spend", "shipments").alias("avg_shipping_cost"),
+        rounded("spend", 0).alias("total_shipping_spend"),
+        rounded("penalties", 0).alias("total_penalty_paid"),
+        percent("penalties", "spend").alias("penalty_pct_of_spend"),
+    )
+
+
+def _warehouse_figures(warehouses: DataFrame) -> DataFrame:
+    return warehouses.select(
+        "warehouse_id",
+        "warehouse_name",
+        F.col("origin_region").alias("region"),
+        "shipments",
+        totals.avg_dwell_hours().alias("avg_dwell_hours"),
+        totals.avg_transit_days().alias("avg_transit_days"),
+        duration_per("fulfilment", "timed_shipments", DAY).alias("avg_total_fulfilment_days"),
+        totals.on_time_pct().alias("on_time_pct"),
+        rounded("penalties", 0).alias("total_penalty_paid"),
+    )
+
+
+def _lane_figures(lanes: DataFrame) -> DataFrame:
+    drag = F.col("transit") - durations.baseline().cast("decimal(19,0)") * F.col("shipments")
+    return lanes.select(
+        "lane_id",
+        F.col("warehouse_id").alias("origin_warehouse_id"),
+        F.col("warehouse_name").alias("origin_warehouse"),
+        "dest_region",
+        "baseline_transit_days",
+        "shipments",
+        totals.avg_transit_days().alias("avg_transit_days"),
+        duration_per(drag, "shipments", DAY).alias("transit_drag_days"),
+        totals.on_time_pct().alias("on_time_pct"),
+        rounded("penalties", 0).alias("total_penalty_paid"),
     )
-    return slices.select("rolled_up", *slices.drop("rolled_up").columns)

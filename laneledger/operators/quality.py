@@ -5,10 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.functions import measures
+from laneledger.functions.columns import any_of, is_true
 from laneledger.functions.delivery import correct_flag, flag_mismatch, repaired_flag
-from laneledger.functions.exact import percent
-from laneledger.operators.constraints import any_of
+from laneledger.functions.exact import percent, rounded
 from laneledger.operators.journeys import time_of
 from laneledger.operators.orders import join_orders
 from laneledger.operators.tables import sorted_report, union_all
@@ -144,15 +143,15 @@ def raw_summary(shipments: DataFrame) -> DataFrame:
     return shipments.agg(
         F.count("*").alias("shipments"),
         percent(F.sum(flag), F.count(flag), 1).alias("on_time_pct"),
-        measures.shipping_spend(scale=0).alias("total_shipping_cost"),
-        measures.penalties(scale=0).alias("total_late_penalties"),
+        rounded(F.sum("shipping_cost"), 0).alias("total_shipping_cost"),
+        rounded(F.sum("late_penalty_cost"), 0).alias("total_late_penalties"),
     )
 
 
 def _shipment_rules() -> dict[str, Column]:
     """Whether a shipment, with its order's time if that is known, breaks each rule."""
     return {
-        "T3": F.coalesce(F.col("actual_delivery_ts") < F.col("order_ts"), F.lit(False)),
+        "T3": is_true(F.col("actual_delivery_ts") < F.col("order_ts")),
         "T4": F.col("carrier_id").isNull(),
         "T6": flag_mismatch(),
         "T7": (F.col("on_time_flag") == 0) & (F.col("late_penalty_cost") == 0),

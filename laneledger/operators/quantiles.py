@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from laneledger.functions.columns import div
 from laneledger.sources.scratch import materialize
 
 
@@ -25,7 +26,7 @@ def exact_quantiles(
     """
     values = rows.select(
         F.struct(*keys).alias("group"),
-        F.call_function("div", F.col(value), F.lit(bucket_width)).alias("bucket"),
+        div(F.col(value), bucket_width).alias("bucket"),
         F.col(value).alias("value"),
     )
     targets = materialize(_target_buckets(values, quantiles))
@@ -63,4 +64,4 @@ def _target_buckets(values: DataFrame, quantiles: Mapping[str, Fraction]) -> Dat
 
 def _place(share: Fraction) -> Column:
     scaled = F.col("size") * share.numerator + (share.denominator - 1)
-    return F.greatest(F.call_function("div", scaled, F.lit(share.denominator)), F.lit(1))
+    return F.greatest(div(scaled, share.denominator), F.lit(1))

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.functions import measures
 from laneledger.functions.clock import HOUR, SECOND, date_of, elapsed
+from laneledger.functions.columns import is_true
 from laneledger.functions.delivery import is_late
-from laneledger.functions.exact import mean_duration, ratio
+from laneledger.functions.exact import mean_duration, ratio, total
 from laneledger.operators.journeys import MILESTONES
 from laneledger.operators.orders import join_orders
 from laneledger.operators.timelines import Timelines
@@ -66,7 +66,7 @@ def journey_variants(events: DataFrame, shipments: DataFrame) -> DataFrame:
     return paths.groupBy("path").agg(
         F.count("*").alias("shipments"),
         F.count_if("late").alias("late_shipments"),
-        measures.penalties().alias("penalty_usd"),
+        total("late_penalty_cost").alias("penalty_usd"),
         (F.col("path") == REGULAR_PATH).alias("regular"),
     )
 
@@ -84,7 +84,7 @@ def clock_reconciliation(shipments: DataFrame, orders: DataFrame, journeys: Data
             "shipment_id",
             (elapsed("order_ts", "ordered_ts") / SECOND).alias("order_gap_seconds"),
             (elapsed("actual_delivery_ts", "delivered_ts") / SECOND).alias("delivery_gap_seconds"),
-            F.coalesce(scanned_late != is_late(), F.lit(False)).alias("verdict_differs"),
+            is_true(scanned_late != is_late()).alias("verdict_differs"),
         )
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from laneledger.functions.clock import year_month
 from laneledger.functions.exact import percent, total
 from laneledger.operators.constraints import lacks_required_value
-from laneledger.operators.lifecycle import clean_shipments
+from laneledger.operators.lifecycle import clean_shipments, with_complete_journey
 from laneledger.operators.quality import repair_flags
 from laneledger.operators.timelines import Timelines
 from laneledger.sources.network import Network
@@ -110,7 +110,7 @@ def kpi_restatement(
         for name, figure in figures.items()
     }
     by_shipment = (
-        clean_shipments(versions, orders, journeys, network)
+        clean_shipments(with_complete_journey(versions, journeys), orders, network)
         .groupBy(year_month("order_ts").alias("year_month"), updated_id, content)
         .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
         .groupBy("year_month", "updated_id")

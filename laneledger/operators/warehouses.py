@@ -36,9 +36,9 @@ def stage_duration_bottlenecks(lifecycle: DataFrame) -> DataFrame:
     return totals.join(exact_quantiles(legs, keys, "length", quantiles, 10 * MINUTE), keys).select(
         *keys,
         "legs",
-        duration_per(F.col("total"), F.col("legs"), HOUR).alias("avg_hours"),
-        ratio(F.col("median"), F.lit(HOUR)).alias("median_hours"),
-        ratio(F.col("p90"), F.lit(HOUR)).alias("p90_hours"),
+        duration_per("total", "legs", HOUR).alias("avg_hours"),
+        ratio("median", F.lit(HOUR)).alias("median_hours"),
+        ratio("p90", F.lit(HOUR)).alias("p90_hours"),
         fleet_mean.alias("fleet_avg_hours"),
     )
 

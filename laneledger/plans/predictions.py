@@ -4,16 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laneledger.functions import measures
+from laneledger.functions import durations
 from laneledger.functions.clock import DAY
 from laneledger.functions.delivery import is_late
 from laneledger.models import allocation, anomalies, carrier_guess, effects, forecast, segments
-from laneledger.models.delivery import (
-    MODEL_COLUMNS,
-    LateRiskModel,
-    PromiseModel,
-    TransitTimeModel,
-)
+from laneledger.models.delivery import MODEL_COLUMNS, LateRiskModel, PromiseModel, TransitTimeModel
 from laneledger.models.learner import before
 from laneledger.plans.dataset import Dataset
 from laneledger.sources.scratch import materialize, scratch_folder
@@ -40,7 +35,7 @@ def delivery_eta_model(
     model = TransitTimeModel.train(history, cutoff)
     model.save(spark, save_to or scratch_folder(spark, "transit-time"))
     later = history.where(~before("shipped_ts", cutoff))
-    return model.score(later, "shipment_id", (measures.transit() / DAY).alias("transit_days"))
+    return model.score(later, "shipment_id", (durations.transit() / DAY).alias("transit_days"))
 
 
 def promise_days_model(
@@ -51,7 +46,7 @@ def promise_days_model(
     model = PromiseModel.train(history, cutoff)
     model.save(spark, save_to or scratch_folder(spark, "promise"))
     later = history.where(~before("order_ts", cutoff))
-    return model.score(later, "shipment_id", (measures.lead_time() / DAY).alias("lead_days"))
+    return model.score(later, "shipment_id", (durations.lead_time() / DAY).alias("lead_days"))
 
 
 def impute_missing_carrier(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:

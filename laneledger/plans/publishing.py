@@ -7,11 +7,12 @@ which lasts as long as the application.
 from pyspark.sql import DataFrame, SparkSession
 
 from laneledger.jobs import corrections, drops, load, reporting
+from laneledger.operators import marts
 from laneledger.plans.dataset import Dataset
 from laneledger.sources.extracts import UNREADABLE, extract_path, read_extract
 from laneledger.sources.schema import ORDERS
-from laneledger.sources.scratch import scratch_store
-from laneledger.sources.store import Store, Transaction
+from laneledger.sources.scratch import materialize, scratch_store
+from laneledger.sources.store import Store
 
 
 def build_reporting_layer(
@@ -24,30 +25,35 @@ def build_reporting_layer(
 
 def remediate_flags(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the shipments, repair their on-time flags, and return them as stored."""
-    store = _store_with_shipments(spark, data_dir, target)
+    store = _store(spark, target)
+    with store.transaction() as tx:
+        tx.replace("shipments", Dataset(spark, data_dir).shipments)
+        corrections.reset_updates(tx)
     with store.transaction() as tx:
         reporting.remediate_flags(tx)
     return store.read("shipments")
 
 
 def build_kpi_marts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Publish the lifecycle and the four marts, and count the marts' rows."""
+    """Publish the four marts and count their rows."""
     with _store(spark, target).transaction() as tx:
-        return _publish_marts(tx, data_dir)
+        return reporting.build_kpi_marts(tx, Dataset(spark, data_dir).lifecycle)
 
 
 def strategic_findings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the marts and the seven findings, and return the findings' key figures."""
+    lifecycle = _lifecycle_for_kpis(spark, data_dir)
     with _store(spark, target).transaction() as tx:
-        _publish_marts(tx, data_dir)
-        return reporting.publish_findings(tx)
+        reporting.build_kpi_marts(tx, lifecycle)
+        return reporting.publish_findings(tx, lifecycle)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the marts and the figures of the three dashboard pages, and return those."""
+    lifecycle = _lifecycle_for_kpis(spark, data_dir)
     with _store(spark, target).transaction() as tx:
-        _publish_marts(tx, data_dir)
-        return reporting.refresh_dashboard(tx)
+        reporting.build_kpi_marts(tx, lifecycle)
+        return reporting.refresh_dashboard(tx, lifecycle)
 
 
 def export_csv_extracts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -85,14 +91,6 @@ def _store(spark: SparkSession, target: str | None) -> Store:
     return Store(spark, target) if target else scratch_store(spark, "dry-run")
 
 
-def _store_with_shipments(spark: SparkSession, data_dir: str, target: str | None) -> Store:
-    store = _store(spark, target)
-    with store.transaction() as tx:
-        tx.replace("shipments", Dataset(spark, data_dir).shipments)
-        corrections.reset_updates(tx)
-    return store
-
-
-def _publish_marts(tx: Transaction, data_dir: str) -> DataFrame:
-    reporting.publish_lifecycle(tx, Dataset(tx.spark, data_dir).lifecycle)
-    return reporting.build_kpi_marts(tx)
+def _lifecycle_for_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lifecycle, joined once for the marts and the headline, less what neither reads."""
+    return materialize(Dataset(spark, data_dir).lifecycle.select(*marts.INPUT_COLUMNS))

@@ -10,7 +10,7 @@ A store takes one writer at a time. It deletes nothing: see ``Store.unused_folde
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from laneledger.session import concurrently
 from laneledger.sources.files import SharedPath
 
 # The optional boolean column by which ``Transaction.upsert`` is told to remove a key.
@@ -109,11 +110,15 @@ class Transaction(Snapshot):
         self._tables[name] = _Layout(rows.schema.jsonValue(), [folder])
         return self._scan(rows.schema, [folder])
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several tables, writing them side by side."""
+        return concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add the rows to the table, creating it if need be."""
         if name not in self:
             return self.replace(name, rows)
-        table, folder = self._tables[name], self._write(name, rows)
+        table, folder = self._layout_fitting(name, rows), self._write(name, rows)
         self._tables[name] = replace(table, folders=[*table.folders, folder])
         return self._scan(rows.schema, [folder])
 
@@ -127,7 +132,7 @@ class Transaction(Snapshot):
             rows = rows.withColumn(REMOVED, F.lit(False))
         if name not in self:
             return self.replace(name, rows.where(~F.col(REMOVED)).drop(REMOVED))
-        table = self._tables[name]
+        table = self._layout_fitting(name, rows.drop(REMOVED))
         folder = self._write(name, rows.withColumn(_SEQUENCE, F.lit(table.upserts)))
         self._tables[name] = replace(
             table, key=list(key), patches=[*table.patches, folder], upserts=table.upserts + 1
@@ -151,6 +156,14 @@ class Transaction(Snapshot):
         state = {"number": self._number, "tables": tables, "notes": self.notes}
         (self._commits / f"{self._number:012}.json").create_text(json.dumps(state))
 
+    def _layout_fitting(self, name: str, rows: DataFrame) -> _Layout:
+        """The table's layout, provided that the rows have its columns and types."""
+        table = self._tables[name]
+        stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(table.schema)}
+        if dict(rows.dtypes) != stored:
+            raise ValueError(f"table {name!r} has the columns {stored}, not {dict(rows.dtypes)}")
+        return table
+
     def _compact(self, name: str) -> None:
         """Merge the patches into one, or into the table once they are half its size."""
         table = self._tables[name]

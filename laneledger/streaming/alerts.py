@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from laneledger.functions.clock import elapsed
+from laneledger.functions.columns import div, is_true
 from laneledger.operators.journeys import time_of
 from laneledger.sources.store import REMOVED, Store, Transaction
 from laneledger.streaming.feeds import advance_clock, maintain
@@ -32,12 +33,12 @@ def maintain_promise_alerts(
     """
     promises = shipments.select("shipment_id", "carrier_id", "promised_delivery_ts")
     promise = F.col("promised_delivery_ts")
-    kept = F.coalesce(F.col("delivered_ts") <= promise, F.lit(False))
+    kept = is_true(F.col("delivered_ts") <= promise)
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
         scanned = tx.upsert(_FIRST_DELIVERIES, batch, ["shipment_id"])
         clock = advance_clock(tx, ALERTS, scanned, "last_event_ts")
-        was_due = F.coalesce(promise < clock.before, F.lit(False))
+        was_due = is_true(promise < clock.before)
         review = promises.where(~was_due & (promise < clock.now)).unionByName(
             promises.where(was_due).join(scanned, "shipment_id", "left_semi")
         )
@@ -80,9 +81,8 @@ def maintain_stalls(
         tx.upsert(STALLS, changes.withColumn(REMOVED, F.isnull("shipment_id")), ["event_id"])
 
     since_year_one = elapsed(F.lit("0001-01-01").cast("timestamp_ntz"), "event_ts")
-    slot = F.call_function("div", since_year_one, F.lit(limit))
     slot_ends = (
-        events.groupBy("shipment_id", slot.alias("slot"))
+        events.groupBy("shipment_id", div(since_year_one, limit).alias("slot"))
         .agg(
             F.min("event_ts").alias("first_ts"),
             F.max(F.struct("event_ts", "event_id", "stage")).alias("last"),

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from laneledger.functions import measures
-from laneledger.functions.clock import DAY, HOUR
-from laneledger.functions.exact import duration_per, percent, rounded
-from laneledger.operators.journeys import pivot_journeys
-from laneledger.operators.lifecycle import clean_shipments
+from laneledger.functions.exact import rounded
+from laneledger.operators import totals
+from laneledger.operators.journeys import MILESTONES, pivot_journeys
+from laneledger.operators.lifecycle import clean_shipments, with_complete_journey
 from laneledger.operators.quality import repair_flags
 from laneledger.sources.network import Network
 from laneledger.sources.store import Store, Transaction
@@ -31,50 +30,43 @@ def maintain_warehouse_mart(
 
     A shipment can enter with its sixth scan and must leave with a seventh. So each batch takes the
     journeys that it changed out of the warehouses' exact totals as they were, and puts them back
-    in as they are now.
+    as they are now.
     """
-    repaired = repair_flags(shipments)
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
-        earlier = tx.read(_JOURNEYS) if _JOURNEYS in tx else None
-        journeys = tx.upsert(_JOURNEYS, batch, ["shipment_id"]).withColumn("sign", F.lit(1))
-        if earlier is not None:
-            replaced = earlier.join(journeys, "shipment_id", "left_semi")
-            journeys = journeys.unionByName(replaced.withColumn("sign", F.lit(-1)))
-        entries = _signed_entries(clean_shipments(repaired, orders, journeys, network))
-        if earlier is not None:
-            entries = entries.unionByName(tx.read(_TOTALS))
-        tx.replace(LIVE_MART, _kpis(tx.replace(_TOTALS, _totals(entries))))
+        travelled = with_complete_journey(repair_flags(shipments), _signed_versions(tx, batch))
+        changes = clean_shipments(travelled, orders, network)
+        if _TOTALS in tx:
+            changed = totals.corrected(tx.read(_TOTALS), changes, "warehouse_id")
+        else:
+            changed = totals.by(changes, "warehouse_id")
+        tx.upsert(_TOTALS, changed, ["warehouse_id"])
+        tx.replace(LIVE_MART, _figures(tx.read(_TOTALS)))
 
-    journeys = pivot_journeys(events).drop("picked_ts", "packed_ts", "in_transit_ts")
+    journeys = (
+        pivot_journeys(events)
+        .where(F.col("event_count") >= len(MILESTONES))
+        .select("shipment_id", "ordered_ts", "shipped_ts", "delivered_ts", "event_count")
+    )
     return maintain(journeys, store, LIVE_MART, apply_batch, every)
 
 
-def _signed_entries(clean: DataFrame) -> DataFrame:
-    amounts = {
-        "shipments": F.lit(1),
-        "timed": measures.dwell().isNotNull().cast("int"),
-        "dwell": measures.dwell().cast("decimal(38,0)"),
-        "transit": measures.transit().cast("decimal(38,0)"),
-        "on_time": F.col("on_time_flag").cast("bigint"),
-        "penalty": F.col("late_penalty_cost"),
-    }
-    sign = F.col("sign")
-    return clean.select("warehouse_id", *((sign * each).alias(name) for name, each in amounts.items()))
-
-
-def _totals(entries: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in entries.columns[1:])
-    return entries.groupBy("warehouse_id").agg(*sums).where(F.col("shipments") > 0)
+def _signed_versions(tx: Transaction, changed: DataFrame) -> DataFrame:
+    """Store the changed journeys; return them to be added, and their old versions to be removed."""
+    stored = tx.read(_JOURNEYS) if _JOURNEYS in tx else None
+    new = tx.upsert(_JOURNEYS, changed, ["shipment_id"]).withColumn(totals.SIGN, F.lit(1))
+    if stored is None:
+        return new
+    old = stored.join(new, "shipment_id", "left_semi").withColumn(totals.SIGN, F.lit(-1))
+    return new.unionByName(old)
 
 
-def _kpis(totals: DataFrame) -> DataFrame:
-    shipments = F.col("shipments")
-    return totals.select(
+def _figures(warehouses: DataFrame) -> DataFrame:
+    return warehouses.where(F.col("shipments") > 0).select(
         "warehouse_id",
-        shipments,
-        duration_per(F.col("dwell"), F.col("timed"), HOUR).alias("avg_dwell_hours"),
-        duration_per(F.col("transit"), shipments, DAY).alias("avg_transit_days"),
-        percent(F.col("on_time"), shipments).alias("on_time_pct"),
-        rounded(F.col("penalty"), 0).alias("total_penalty_paid"),
+        "shipments",
+        totals.avg_dwell_hours().alias("avg_dwell_hours"),
+        totals.avg_transit_days().alias("avg_transit_days"),
+        totals.on_time_pct().alias("on_time_pct"),
+        rounded("penalties", 0).alias("total_penalty_paid"),
     )

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from laneledger.functions import measures
+from laneledger.functions import durations
 from laneledger.functions.clock import DAY
 from laneledger.functions.delivery import is_late
 from laneledger.models.anomalies import journey_anomaly_scores
@@ -59,7 +59,7 @@ def test_predicted_transit_beats_the_lane_baseline(spark, sample_dir, lifecycle)
 
 def test_learned_promises_are_kept_and_beat_one_promise_for_all(spark, sample_dir, training):
     lead, promise = arrays(predictions.promise_days_model(spark, sample_dir).drop("shipment_id"))
-    flat = np.quantile(arrays(training, measures.lead_time() / DAY), 0.9)
+    flat = np.quantile(arrays(training, durations.lead_time() / DAY), 0.9)
 
     def pinball_loss(days):
         return np.maximum(0.9 * (lead - days), 0.1 * (days - lead)).mean()

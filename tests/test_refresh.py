@@ -3,8 +3,8 @@
 import pytest
 
 from laneledger import cli
-from laneledger.jobs import refresh
-from laneledger.operators import findings, marts
+from laneledger.jobs import refresh, reporting
+from laneledger.operators import marts
 from laneledger.plans.catalog import REPORTS
 from tests.comparing import bag_of, by_key, rows_of
 from tests.examples import changed, numbers, worked_example, write_extracts
@@ -35,7 +35,11 @@ def test_control_totals_agree_across_the_published_tables(unbroken):
         "mart_warehouse_performance": numbers("2 7 - 21.00"),
         "mart_lane_performance": numbers("3 7 - 21.00"),
     }
-    assert set(findings.FINDINGS) <= set(unbroken)
+    assert rows_of(unbroken.read("carrier_scorecard"), "carrier_name", "position") == [
+        ("Steady", 1),
+        ("Local", 2),
+        ("Fast", 3),
+    ]
 
 
 def test_the_reports_describe_flags_before_the_repair_and_the_tables_after(unbroken):
@@ -52,14 +56,15 @@ def test_the_reports_describe_flags_before_the_repair_and_the_tables_after(unbro
 
 
 def test_a_refresh_that_fails_among_the_marts_resumes_there(spark, source, store, unbroken):
-    def failing_mart(lifecycle):
-        return marts.lane_performance(lifecycle).selectExpr("*", "raise_error('lost')::int AS x")
+    def marts_of_which_one_fails(lifecycle):
+        built = marts.all_marts(lifecycle)
+        return built._replace(kpi_daily=built.kpi_daily.selectExpr("raise_error('lost')::int AS x"))
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="lost"):
-        patch.setitem(marts.MARTS, "mart_lane_performance", failing_mart)
+        patch.setattr(reporting, "all_marts", marts_of_which_one_fails)
         refresh.full_refresh(spark, source, store.root)
     stopped = store.snapshot()
-    assert not set(marts.MARTS) & set(stopped)
+    assert not set(reporting.MART_TABLES) & set(stopped)
 
     resumed = refresh.full_refresh(spark, source, store.root)
 

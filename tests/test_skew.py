@@ -17,7 +17,7 @@ from laneledger.operators.tables import collect_summary, literal_table
 from laneledger.operators.timelines import Timelines
 from laneledger.plans import billing, findings
 from laneledger.plans.dataset import Dataset
-from tests.comparing import bag_of, by_key, plan_of, rows_of
+from tests.comparing import bag_of, by_key, plan_of
 from tests.examples import numbers
 
 
