@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from laneledger.functions.clock import DAY
 from laneledger.functions.columns import div
-from laneledger.functions.exact import rounded
+from laneledger.functions.exact import rounded, total
 
 # Dollars added to a carrier's base cost for each day of a lane's baseline transit time.
 DISTANCE_RATE = Decimal("0.8")
@@ -20,7 +20,16 @@ _LARGEST_BIGINT = 2**63 - 1
 
 def is_late() -> Column:
     """Whether delivery came after the promise; delivery exactly at the promise is on time."""
-    return F.col("actual_delivery_ts") > F.col("promised_delivery_ts")
+    return F.expr("actual_delivery_ts > promised_delivery_ts")
+
+
+def lateness_figures() -> list[Column]:
+    """Aggregates: the number of shipments, of late ones by their dates, and their penalties."""
+    return [
+        F.count("*").alias("shipments"),
+        F.count_if(is_late()).alias("late_shipments"),
+        total("late_penalty_cost").alias("penalty_usd"),
+    ]
 
 
 def correct_flag() -> Column:

@@ -22,7 +22,7 @@ class ScanArchive:
     ) -> None:
         self._spark = spark
         self._root = root
-        self._identity = list(identity)
+        self._key = ["event_month", *identity]
 
     def read(self) -> DataFrame:
         """All scans with their ``event_month``; a filter on that opens only the months it names."""
@@ -32,19 +32,12 @@ class ScanArchive:
 
     def add(self, events: DataFrame) -> None:
         """Append the scans that aren't stored yet. Other months are neither read nor written."""
-        new = events.dropDuplicates(self._identity)
+        dated = events.select(*STAGE_EVENTS.columns, year_month("event_ts").alias("event_month"))
+        new = dated.dropDuplicates(self._key)
         if self._exists():
-            first_days = events.select(F.trunc("event_ts", "month").alias("day")).distinct()
-            months = [month for (month,) in first_days.select(year_month("day")).collect()]
-            stored = self.read().where(F.col("event_month").isin(months))
-            new = new.join(stored, self._identity, "left_anti")
-        # Rebalancing gives a quiet month one file, and spreads a busy one over several tasks.
-        (
-            new.select(*STAGE_EVENTS.columns, year_month("event_ts").alias("event_month"))
-            .hint("rebalance", "event_month")
-            .write.partitionBy("event_month")
-            .parquet(self._root, mode="append")
-        )
+            months = [month for (month,) in dated.select("event_month").distinct().collect()]
+            new = new.join(self.read().where(F.col("event_month").isin(months)), self._key, "anti")
+        new.write.partitionBy("event_month").parquet(self._root, mode="append")
 
     def monthly_totals(self) -> DataFrame:
         """Control totals of each stored month."""

@@ -4,20 +4,30 @@ This builds on the histogram-based outlier score of Goldstein and Dengel (2012).
 counting pass, compares no pairs of shipments, and each score splits into named signals.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laneledger.functions import durations
 from laneledger.functions.clock import DAY, HOUR, elapsed
-from laneledger.functions.delivery import PenaltyTerms, dollars, rated_cost
+from laneledger.functions.delivery import PenaltyTerms, rated_cost
 from laneledger.operators.journeys import MILESTONES, pivot_journeys, time_of
 from laneledger.operators.orders import join_orders
 from laneledger.operators.quality import breaks_shipment_rule
 from laneledger.sources.network import Network
 from laneledger.sources.scratch import materialize
 
+_PEER_COLUMNS = ["carrier_id", "warehouse_id"]
+
+
+class _Signal(NamedTuple):
+    """A value to judge a shipment by, and the column that it shares with its peers."""
+
+    value: Column
+    peers: str = "carrier_id"
+
 
 def journey_anomaly_scores(
     shipments: DataFrame, orders: DataFrame, events: DataFrame, network: Network
@@ -29,13 +39,16 @@ def journey_anomaly_scores(
     shipments that the quality rules already report.
     """
     signals = _signals()
-    cells = [cell.alias(name) for name, cell in signals.items()]
-    described = _described(shipments, orders, events, network)
-    scored = materialize(described.select("shipment_id", "caught_by_rules", *cells))
-    surprises = materialize(_surprises(scored, list(signals)))
-    for name in signals:
-        of_signal = surprises.where(F.col("signal") == name).select("cell", "bits")
-        scored = scored.join(of_signal.toDF(name, f"{name}_bits"), name, "left")
+    values = _described(shipments, orders, events, network).withColumns(
+        {name: signal.value for name, signal in signals.items()}
+    )
+    bins = [_bin(F.col(name)).alias(name) for name in signals]
+    scored = materialize(values.select("shipment_id", "caught_by_rules", *_PEER_COLUMNS, *bins))
+    surprises = materialize(_surprises(scored, signals))
+    for name, signal in signals.items():
+        histogram = surprises.where(F.col("signal") == name).select("peers", "bin", "bits")
+        cell = [signal.peers, name]
+        scored = scored.join(histogram.toDF(*cell, f"{name}_bits"), cell, "left")
 
     bits = {name: F.zeroifnull(f"{name}_bits") for name in signals}
     main = F.greatest(
@@ -62,46 +75,46 @@ def _described(
         .join(network.lanes.drop("dest_region"), "lane_id", "left")
         .join(network.carriers, "carrier_id", "left")
         .withColumn("caught_by_rules", caught)
+        .fillna("", _PEER_COLUMNS)
     )
 
 
-def _signals() -> dict[str, Column]:
+def _signals() -> dict[str, _Signal]:
     """What a shipment is judged by. A signal that can't be measured for it adds nothing."""
-    overbilled = F.col("late_penalty_cost") - dollars(PenaltyTerms().cents_due(durations.breach()))
+    penalty_due = PenaltyTerms().cents_due(durations.breach()) / 100
+    overbilled = F.round(F.col("late_penalty_cost") - penalty_due, 1)
     return {
-        "scan_count": _cell(F.zeroifnull("event_count") - len(MILESTONES)),
-        "missing_stages": _cell(_nulls_among(*MILESTONES.values())),
-        "unknown_ids": _cell(_nulls_among("order_ts", "baseline_transit_days"), peers=None),
-        "dwell": _cell(durations.dwell() / HOUR, peers="warehouse_id"),
-        "transit": _cell(F.try_divide(durations.transit(), durations.baseline()) * 100),
-        "order_clock": _cell(elapsed("order_ts", "ordered_ts") / DAY, peers="warehouse_id"),
-        "delivery_clock": _cell(elapsed("actual_delivery_ts", "delivered_ts") / DAY),
-        "promise": _cell(durations.allowance() / DAY - F.col("sla_days")),
-        "charge": _cell(F.try_divide("shipping_cost", rated_cost().cast("double")) * 100),
-        "penalty": _cell(overbilled.cast("double") / 10),
+        "scan_count": _Signal(F.zeroifnull("event_count") - len(MILESTONES)),
+        "missing_stages": _Signal(_nulls_among(*MILESTONES.values())),
+        "unknown_ids": _Signal(_nulls_among("order_ts", "baseline_transit_days")),
+        "dwell": _Signal(durations.dwell() / HOUR, peers="warehouse_id"),
+        "transit": _Signal(F.try_divide(durations.transit(), durations.baseline()) * 100),
+        "order_clock": _Signal(elapsed("order_ts", "ordered_ts") / DAY, peers="warehouse_id"),
+        "delivery_clock": _Signal(elapsed("actual_delivery_ts", "delivered_ts") / DAY),
+        "promise": _Signal(durations.allowance() / DAY - F.col("sla_days")),
+        "charge": _Signal(F.try_divide("shipping_cost", rated_cost().cast("double")) * 100),
+        "penalty": _Signal(overbilled / 10),
     }
 
 
-def _cell(value: Column, peers: str | None = "carrier_id") -> Column:
-    """A value's place in its peers' histogram. Bins double in width away from 0's own."""
-    place = F.signum(value) * F.ceil(F.log2(1 + F.abs(value)))
-    group = F.col(peers) if peers else F.lit("all")
-    return F.struct(group.alias("peers"), place.cast("int").alias("bin"))
-
-
 def _nulls_among(*columns: str) -> Column:
     return sum(F.isnull(name).cast("int") for name in columns)
 
 
-def _surprises(cells: DataFrame, signals: Sequence[str]) -> DataFrame:
+def _bin(value: Column) -> Column:
+    """A value's histogram bin. Bins double in width away from 0, which has its own."""
+    return (F.signum(value) * F.ceil(F.log2(1 + F.abs(value)))).cast("int")
+
+
+def _surprises(binned: DataFrame, signals: Mapping[str, _Signal]) -> DataFrame:
     """How many ``bits`` rarer each bin is than its peers' commonest, plus one per bin between."""
-    peers = Window.partitionBy("signal", "cell.peers")
-    commonest = F.max(F.struct("count", "cell.bin")).over(peers)
+    cells = [each for name, signal in signals.items() for each in (F.lit(name), signal.peers, name)]
+    commonest = F.max(F.struct("count", "bin")).over(Window.partitionBy("signal", "peers"))
     rarity = F.log2(commonest["count"] / F.col("count"))
     return (
-        cells.unpivot([], signals, "signal", "cell")
-        .where(F.col("cell.bin").isNotNull())
-        .groupBy("signal", "cell")
+        binned.select(F.stack(F.lit(len(signals)), *cells).alias("signal", "peers", "bin"))
+        .dropna(subset="bin")
+        .groupBy("signal", "peers", "bin")
         .count()
-        .withColumn("bits", rarity + F.abs(F.col("cell.bin") - commonest["bin"]))
+        .withColumn("bits", rarity + F.abs(F.col("bin") - commonest["bin"]))
     )

@@ -1,5 +1,9 @@
 """Journeys: the scan log folded into one row of milestone times per parcel, and back."""
 
+from functools import reduce
+from itertools import pairwise
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +20,7 @@ MILESTONES = {
 
 def time_of(stage: str) -> Column:
     """An event's time if it is of exactly that stage, else null."""
-    return F.when(F.col("stage") == stage, F.col("event_ts"))
+    return F.expr(f"if(stage = '{stage}', event_ts, NULL)")
 
 
 def pivot_journeys(events: DataFrame, *aggregates: Column) -> DataFrame:
@@ -48,7 +52,13 @@ def is_complete() -> Column:
 
     Six scans needn't be six stages, so a complete journey may still lack an early milestone.
     """
-    return (F.col("event_count") == len(MILESTONES)) & (F.col("delivered_ts") > F.col("shipped_ts"))
+    return F.expr(f"event_count = {len(MILESTONES)} AND delivered_ts > shipped_ts")
+
+
+def is_regular() -> Column:
+    """Whether a journey has one scan of each milestone, each after the last, and no others."""
+    steps = (F.col(earlier) < F.col(later) for earlier, later in pairwise(MILESTONES.values()))
+    return reduce(and_, steps, is_complete())
 
 
 def milestones_to_events(milestones: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laneledger.functions.clock import HOUR
-from laneledger.functions.delivery import is_late
-from laneledger.functions.exact import duration_per, percent, ratio, rounded, total
+from laneledger.functions.delivery import is_late, lateness_figures
+from laneledger.functions.exact import duration_per, percent, ratio, rounded
 from laneledger.operators import totals
 from laneledger.operators.orders import direct_lanes, join_orders
 from laneledger.sources.scratch import materialize, materialize_measuring
@@ -25,11 +25,7 @@ def misrouted_shipments(shipments: DataFrame, orders: DataFrame, lanes: DataFram
             | (F.col("lane_region") != F.col("dest_region"))
         )
         .groupBy(*route, "lane_id")
-        .agg(
-            F.count("*").alias("shipments"),
-            F.count_if(is_late()).alias("late_shipments"),
-            total("late_penalty_cost").alias("penalty_usd"),
-        )
+        .agg(*lateness_figures())
         .join(served, route, "left")
         .fillna(False, "direct_lane_exists")
     )

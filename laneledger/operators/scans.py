@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from laneledger.functions.clock import HOUR, SECOND, date_of, elapsed
 from laneledger.functions.columns import is_true
-from laneledger.functions.delivery import is_late
+from laneledger.functions.delivery import is_late, lateness_figures
 from laneledger.functions.exact import mean_duration, ratio, total
-from laneledger.operators.journeys import MILESTONES
+from laneledger.operators.journeys import MILESTONES, is_regular, pivot_journeys
 from laneledger.operators.orders import join_orders
 from laneledger.operators.timelines import Timelines
+from laneledger.sources.scratch import materialize
 
 PATH_SEPARATOR = ">"
 REGULAR_PATH = PATH_SEPARATOR.join(MILESTONES)
@@ -18,24 +19,19 @@ REGULAR_PATH = PATH_SEPARATOR.join(MILESTONES)
 _SKETCH_BITS = 14
 
 
-def scan_timelines(events: DataFrame) -> Timelines:
-    """Each parcel's scans in order of time, then of event id."""
-    return Timelines(events, "shipment_id", order=["event_ts", "event_id"], carry=["stage"])
-
-
 def stage_transitions(events: DataFrame, shipments: DataFrame) -> DataFrame:
     """How often each stage follows each other one and how long that takes, orphans apart."""
-    timelines = scan_timelines(events)
-    known = timelines.on_every_piece(shipments.select("shipment_id"))
-    wait = elapsed("event_ts", "following.event_ts")
+    timelines = _timelines(events)
+    known = timelines.on_every_piece(shipments.select("shipment_id", F.lit(True).alias("known")))
+    wait = elapsed("event_ts", "next_event_ts")
     return (
-        timelines.with_following()
-        .where(F.col("following").isNotNull())
+        timelines.with_next()
+        .where(F.isnotnull("next_event_ts"))
         .join(known, ["shipment_id", "piece"], "left")
         .groupBy(
-            F.col("pieces").isNotNull().alias("known_shipment"),
+            F.isnotnull("known").alias("known_shipment"),
             F.col("stage").alias("from_stage"),
-            F.col("following.stage").alias("to_stage"),
+            F.col("next_stage").alias("to_stage"),
         )
         .agg(
             F.count("*").alias("transitions"),
@@ -48,26 +44,26 @@ def stage_transitions(events: DataFrame, shipments: DataFrame) -> DataFrame:
 def journey_variants(events: DataFrame, shipments: DataFrame) -> DataFrame:
     """Shipments by the path of stages they took, with repeats of a stage written once.
 
-    Repeats and unknown parcels are dropped before anything is gathered, so the only thing ever
-    held for a shipment is its path.
+    Most journeys can be told to be regular from their milestones, without any sorting. Those are
+    summed up at once, and only the other shipments have their scans put in order.
     """
-    timelines = scan_timelines(events)
-    outcome = ["late", "late_penalty_cost"]
-    outcomes = shipments.select("shipment_id", is_late().alias("late"), "late_penalty_cost")
-    steps = timelines.with_following().where(~F.col("stage").eqNullSafe(F.col("following.stage")))
-    paths = (
-        timelines.on_every_piece(outcomes)
-        .join(steps, ["shipment_id", "piece"], "left")
-        .groupBy("shipment_id", "piece", *outcome)
-        .agg(_joined("stage", order="event_ts, event_id").alias("path"))
-        .groupBy("shipment_id", *outcome)
-        .agg(F.coalesce(_joined("path", order="piece"), F.lit("")).alias("path"))
+    irregular_id = F.when(~is_true(is_regular()), F.col("shipment_id")).alias("shipment_id")
+    outcomes = materialize(
+        shipments.join(pivot_journeys(events), "shipment_id", "left")
+        .groupBy(irregular_id)
+        .agg(*lateness_figures())
     )
-    return paths.groupBy("path").agg(
-        F.count("*").alias("shipments"),
-        F.count_if("late").alias("late_shipments"),
-        total("late_penalty_cost").alias("penalty_usd"),
-        (F.col("path") == REGULAR_PATH).alias("regular"),
+    regular = outcomes.where(F.isnull("shipment_id")).withColumn("path", F.lit(REGULAR_PATH))
+    return (
+        _with_path(outcomes.dropna(subset="shipment_id"), events)
+        .unionByName(regular)
+        .groupBy("path")
+        .agg(
+            F.sum("shipments").alias("shipments"),
+            F.sum("late_shipments").alias("late_shipments"),
+            total("penalty_usd").alias("penalty_usd"),
+            (F.col("path") == REGULAR_PATH).alias("regular"),
+        )
     )
 
 
@@ -131,5 +127,24 @@ def active_shipments(events: DataFrame, spans: tuple[int, ...] = (1, 7, 28)) ->
     )
 
 
+def _timelines(events: DataFrame) -> Timelines:
+    """Each parcel's scans in order of time, then of event id."""
+    return Timelines(events, "shipment_id", order=["event_ts", "event_id"], carry=["stage"])
+
+
+def _with_path(parcels: DataFrame, events: DataFrame) -> DataFrame:
+    """Add each parcel's ``path``. Repeats are dropped first, so nothing but paths is gathered."""
+    timelines = _timelines(materialize(events.join(parcels, "shipment_id", "left_semi")))
+    steps = timelines.with_next().where(~F.col("stage").eqNullSafe(F.col("next_stage")))
+    return (
+        timelines.on_every_piece(parcels)
+        .join(steps, ["shipment_id", "piece"], "left")
+        .groupBy(*parcels.columns, "piece")
+        .agg(_joined("stage", order="event_ts, event_id").alias("path"))
+        .groupBy(*parcels.columns)
+        .agg(F.coalesce(_joined("path", order="piece"), F.lit("")).alias("path"))
+    )
+
+
 def _joined(column: str, order: str) -> Column:
     return F.expr(f"listagg({column}, '{PATH_SEPARATOR}') WITHIN GROUP (ORDER BY {order})")

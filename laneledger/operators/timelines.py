@@ -11,19 +11,19 @@ Every row is processed, and results don't depend on which cuts were picked.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laneledger.sources.scratch import materialize
+from laneledger.sources.scratch import materialize_measuring
 
 # Bounds the broadcast list of cuts, whatever the size of the data or the cluster.
-MAX_CUTS = 50_000
+MAX_CUTS = 100_000
 
-_CUTS_PER_PARTITION = 4
+_CUTS_PER_PARTITION = 8
 
 
 class Timelines:
-    """The rows of each ``key``, in ``order``, cut into pieces of at most about a partition each.
+    """The rows of each ``key``, in ``order``, cut into pieces that are smaller than a partition.
 
     ``order`` must tell apart the rows of a key. ``carry`` names further columns to show of each
     row's successor. ``cuts`` is the number of cuts to aim for, over all keys.
@@ -42,27 +42,34 @@ class Timelines:
             cuts = min(_CUTS_PER_PARTITION * partitions, MAX_CUTS // 2)
         self._rows = rows
         self._key = key
-        self._entry = F.struct(*order, *carry)
-        self._piece: WindowSpec = Window.partitionBy(key, "piece").orderBy(*order)
-        picked = (
-            rows.select(key, self._entry.alias("cut"))
-            .sample(fraction=min(cuts / max(rows.count(), 1), 1.0), seed=0)
-            .limit(MAX_CUTS)
-        )
-        by_key = picked.groupBy(key).agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
+        self._shown = [*order, *carry]
+        self._piece = Window.partitionBy(key, "piece").orderBy(*order)
+        share = min(cuts / max(rows.count(), 1), 1.0)
+        picked = rows.select(key, *self._shown).sample(fraction=share, seed=0).limit(MAX_CUTS)
+        in_order = F.sort_array(F.collect_list(F.struct(*self._shown))).alias("_cuts")
         # Stored, so that every use and every retried task sees the same cuts.
-        self._cuts = F.broadcast(materialize(by_key))
-
-    def with_following(self) -> DataFrame:
-        """The rows with their ``piece`` and a struct ``following``, null for a key's last row."""
-        following = F.coalesce(F.lead(self._entry).over(self._piece), F.col("_next_cut"))
-        return self._pieces().withColumn("following", following).drop("_next_cut")
+        stored, most = materialize_measuring(
+            picked.groupBy(key).agg(in_order), F.max(F.array_size("_cuts"))
+        )
+        self._cuts = F.broadcast(stored)
+        self._search_steps = (most or 0).bit_length()
+
+    def with_next(self) -> DataFrame:
+        """The rows with their ``piece`` and, as ``next_<column>``, their successor's values."""
+        following = {
+            f"next_{name}": F.expr(f"lead({name}, 1, _cut_{name})").over(self._piece)
+            for name in self._shown
+        }
+        next_cut = {f"_cut_{name}": F.expr(f"get(_cuts, piece).{name}") for name in self._shown}
+        pieces = self._numbered(self._rows.join(self._cuts, self._key, "left"))
+        return pieces.withColumns(next_cut).drop("_cuts").withColumns(following).drop(*next_cut)
 
     def with_running_count(self, pieces: DataFrame, name: str, counted: Column) -> DataFrame:
-        """Add to ``with_following``'s rows how many of the key's rows so far are ``counted``."""
+        """Add to the rows of ``with_next`` how many of their key's rows so far are ``counted``."""
         earlier = Window.partitionBy(self._key).orderBy("piece")
+        # One row per piece of a key that was cut, so at most two per cut.
         offsets = (
-            self._pieces(only_cut_keys=True)
+            self._numbered(self._rows.join(self._cuts, self._key))
             .groupBy(self._key, "piece")
             .agg(F.count_if(counted).alias("_count"))
             .withColumn("_count", F.sum("_count").over(earlier) - F.col("_count"))
@@ -76,27 +83,20 @@ class Timelines:
         )
 
     def on_every_piece(self, per_key: DataFrame) -> DataFrame:
-        """Repeat a table of one row per key for each of the key's ``pieces``, to join on both."""
+        """Repeat a table of one row per key for each ``piece`` of the key, to join on both."""
+        last_piece = F.zeroifnull(F.array_size("_cuts"))
         return (
             per_key.join(self._cuts, self._key, "left")
-            .withColumn("pieces", F.zeroifnull(F.array_size("_cuts")) + 1)
+            .withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
             .drop("_cuts")
-            .withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
         )
 
-    def _pieces(self, only_cut_keys: bool = False) -> DataFrame:
-        """Number each row's piece: the cuts at or before it, counted by binary search."""
-        piece, cuts = F.col("piece"), F.col("_cuts")
-        rows = self._rows.join(self._cuts, self._key, "inner" if only_cut_keys else "left")
-        strides = F.lit([2**bit for bit in reversed(range(MAX_CUTS.bit_length()))])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(cuts, passed + stride - 1) <= self._entry
-            return F.when(reached, passed + stride).otherwise(passed)
-
-        found = F.when(cuts.isNull(), 0).otherwise(F.aggregate(strides, F.lit(0), advance))
-        return (
-            rows.withColumn("piece", found)
-            .withColumn("_next_cut", F.get(cuts, piece))
-            .drop("_cuts")
-        )
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``piece``: how many of its ``_cuts`` it has reached, by binary search."""
+        entry = f"struct({', '.join(self._shown)})"
+        rows = rows.withColumn("piece", F.lit(0))
+        # The optimizer traces join keys back through each mention of them, so keep those few.
+        for stride in (2**bit for bit in reversed(range(self._search_steps))):
+            step = f"piece + if(get(_cuts, piece + {stride - 1}) <= {entry}, {stride}, 0)"
+            rows = rows.withColumn("piece", F.expr(step))
+        return rows

@@ -75,14 +75,14 @@ def shipment_history(shipments: DataFrame, updates: DataFrame) -> DataFrame:
     entries = shipments.unionByName(changes, allowMissingColumns=True)
     timelines = Timelines(entries, "shipment_id", ISSUE_ORDER)
     return (
-        timelines.with_running_count(timelines.with_following(), "version", ~is_deletion())
+        timelines.with_running_count(timelines.with_next(), "version", ~is_deletion())
         .where(~is_deletion())
         .select(
             *SHIPMENTS.columns,
             F.col("version").cast("int"),
             "update_id",
             F.col("issued_ts").alias("valid_from"),
-            F.col("following.issued_ts").alias("valid_to"),
+            F.col("next_issued_ts").alias("valid_to"),
         )
     )
 

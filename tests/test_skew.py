@@ -34,21 +34,32 @@ def test_timelines_match_one_sort_however_they_are_cut(spark, cuts):
             expected[row[2]] = (following and following[2], so_far)
 
     timelines = Timelines(table, "key", ["time", "id"], cuts=cuts)
-    found = timelines.with_running_count(timelines.with_following(), "so_far", F.col("counted"))
+    found = timelines.with_running_count(timelines.with_next(), "so_far", F.col("counted"))
 
-    assert by_key(found, "id", "following.id", "so_far") == expected
+    assert by_key(found, "id", "next_id", "so_far") == expected
 
 
 def test_timelines_split_a_hot_key_whose_rows_share_one_time(spark):
     key = F.when(F.col("id") < 10_000, -1).otherwise(F.col("id")).alias("key")
     table = spark.range(30_000).select("id", key, F.lit(0).alias("time"))
 
-    sizes = bag_of(Timelines(table, "key", ["time", "id"], cuts=90).with_following(), "key", "piece")
+    sizes = bag_of(Timelines(table, "key", ["time", "id"], cuts=90).with_next(), "key", "piece")
 
     assert sizes.total() == 30_000
     assert max(sizes.values()) < 3_000
 
 
+def test_timelines_cope_with_as_many_cuts_as_a_large_cluster_asks_for(spark):
+    table = spark.range(40_000).select("id", (F.col("id") > 0).alias("key"))
+    timelines = Timelines(table, "key", ["id"], cuts=35_000)
+
+    joined = timelines.on_every_piece(table.select("key").distinct()).join(
+        timelines.with_next(), ["key", "piece"]
+    )
+
+    assert joined.where("next_id = id + 1").count() == 39_998
+
+
 @pytest.mark.parametrize("bucket_width", [1, 7, 10**6])
 def test_exact_quantiles_match_sorting(spark, bucket_width):
     random = Random(bucket_width)
