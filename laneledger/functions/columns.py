@@ -25,6 +25,11 @@ def is_true(condition: Column) -> Column:
     return condition.eqNullSafe(True)
 
 
+def sums_of(names: Iterable[str]) -> list[Column]:
+    """Aggregates: the sum of each named column, under the same name."""
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
+
+
 def div(dividend: Column, divisor: Column | int) -> Column:
     """The exact quotient of integers or decimals, cut towards zero to a ``bigint``."""
     return F.call_function("div", dividend, F.lit(divisor))

@@ -1,4 +1,4 @@
-"""Keeping the daily mart current between full refreshes.
+"""Keeping the daily mart current without rebuilding it, in a store of its own.
 
 The store keeps each parcel's journey rather than its scans, and each date's exact totals beside its
 rounded figures. A batch takes the shipments that it touches out of those totals as they were, and

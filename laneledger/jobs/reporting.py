@@ -27,10 +27,9 @@ def remediate_flags(tx: Transaction) -> DataFrame:
     A stored lifecycle holds the same flags and dates, so it is repaired in the same commit by
     rewriting it, without repeating its joins.
     """
-    repaired = {name: repair_flags(tx.read(name)) for name in ("shipments", LIFECYCLE) if name in tx}
-    written = tx.replace_all(
-        {"flag_repair_preview": flag_repair_preview(tx.read("shipments")), **repaired}
-    )
+    outputs = {name: repair_flags(tx.read(name)) for name in ("shipments", LIFECYCLE) if name in tx}
+    outputs["flag_repair_preview"] = flag_repair_preview(tx.read("shipments"))
+    written = tx.replace_all(outputs)
     if LIFECYCLE in written:
         written[LIFECYCLE].createOrReplaceTempView(LIFECYCLE)
     return tx.replace("flag_repair_recheck", recheck_flags(written["shipments"]))

@@ -57,7 +57,7 @@ class CarrierModel(TrainedModel):
 def suggest_carriers(
     shipments: DataFrame, orders: DataFrame, lanes: DataFrame, cutoff: date
 ) -> DataFrame:
-    """Suggest a carrier for shipments that lack one, and, as a check, for those after the cut-off."""
+    """Suggest a carrier for shipments that lack one and, as a check, for all after the cut-off."""
     described = join_orders(shipments, orders.select("order_id", "order_ts")).join(
         lanes, "lane_id", "left"
     )

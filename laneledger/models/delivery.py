@@ -77,7 +77,7 @@ class TransitTimeModel(TrainedModel):
         return cls(features.fit(features.mean_examples(known, target), _least_squares))
 
     def score(self, shipments: DataFrame, *keep: Column | str) -> DataFrame:
-        """The columns to ``keep`` and ``predicted_transit_days``; untrained, the lane's baseline."""
+        """The columns to ``keep`` and ``predicted_transit_days``; untrained, the baseline."""
         scored, days = _route_features("shipped_ts").of(shipments, "*"), F.exp("log_baseline")
         if self.pipeline is not None:
             scored, days = self.pipeline.transform(scored), F.exp("prediction")
@@ -104,7 +104,7 @@ class PromiseModel(TrainedModel):
         return cls(pipeline, {"log_margin": fitted.agg(margin).first()[0]})
 
     def score(self, shipments: DataFrame, *keep: Column | str) -> DataFrame:
-        """The columns to ``keep`` and ``promise_days``; untrained, a day plus twice the baseline."""
+        """The columns to ``keep`` and ``promise_days``; untrained, two baselines and a day."""
         if self.pipeline is None:
             days = 1 + 2 * F.greatest(durations.baseline(), F.lit(0)) / DAY
             return shipments.select(*keep, days.alias("promise_days"))

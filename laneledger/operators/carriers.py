@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laneledger.functions import durations
-from laneledger.functions.clock import DAY, date_of, year_month
+from laneledger.functions.clock import DAY, hour_start, year_month
 from laneledger.functions.delivery import PenaltyTerms, dollars
 from laneledger.functions.exact import percent, rounded
 from laneledger.operators import totals
@@ -20,7 +20,7 @@ def carrier_peak_load(lifecycle: DataFrame) -> DataFrame:
     """The most parcels each carrier had on the road at once, and when that first happened.
 
     A parcel is on the road from its shipping up to, but not at, its delivery. The running count is
-    taken within each day and then carried from day to day, so no task sweeps a whole carrier.
+    taken within each hour and carried from hour to hour, so no task sweeps a whole carrier.
     """
     is_departure = F.col("move") == "shipped_ts"
     moments = (
@@ -31,23 +31,23 @@ def carrier_peak_load(lifecycle: DataFrame) -> DataFrame:
             F.count_if(is_departure).alias("shipments"),
             F.sum(F.when(is_departure, 1).otherwise(-1)).alias("change"),
         )
-        .withColumn("day", date_of("moment"))
+        .withColumn("hour", hour_start("moment"))
     )
-    within_day = Window.partitionBy("carrier_id", "day").orderBy("moment")
-    across_days = Window.partitionBy("carrier_id").orderBy("day")
+    within_hour = Window.partitionBy("carrier_id", "hour").orderBy("moment")
+    across_hours = Window.partitionBy("carrier_id").orderBy("hour")
     peak = [
         F.sum("shipments").alias("shipments"),
         F.max("load").alias("load"),
         F.min_by("moment", F.struct(-F.col("load"), "moment")).alias("moment"),
     ]
-    days = (
-        moments.withColumn("load", F.sum("change").over(within_day))
-        .groupBy("carrier_id", "day")
+    hours = (
+        moments.withColumn("load", F.sum("change").over(within_hour))
+        .groupBy("carrier_id", "hour")
         .agg(*peak, F.sum("change").alias("change"))
     )
-    carried_in = F.sum("change").over(across_days) - F.col("change")
+    carried_in = F.sum("change").over(across_hours) - F.col("change")
     return (
-        days.withColumn("load", carried_in + F.col("load"))
+        hours.withColumn("load", carried_in + F.col("load"))
         .groupBy("carrier_id")
         .agg(*peak)
         .withColumnsRenamed({"load": "peak_in_transit", "moment": "peak_ts"})

@@ -46,4 +46,5 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(downward: DataFrame) -> DataFrame:
     """Point each node, and its lesser neighbours, at the least of those."""
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    return _with_least_neighbour(downward).select(moved.alias("node"), F.col("least").alias("other"))
+    links = _with_least_neighbour(downward)
+    return links.select(moved.alias("node"), F.col("least").alias("other"))

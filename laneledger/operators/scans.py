@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.clock import HOUR, SECOND, date_of, elapsed
-from laneledger.functions.columns import is_true
+from laneledger.functions.columns import is_true, sums_of
 from laneledger.functions.delivery import is_late, lateness_figures
 from laneledger.functions.exact import mean_duration, ratio, total
 from laneledger.operators.journeys import MILESTONES, is_regular, pivot_journeys
@@ -59,8 +59,7 @@ def journey_variants(events: DataFrame, shipments: DataFrame) -> DataFrame:
         .unionByName(regular)
         .groupBy("path")
         .agg(
-            F.sum("shipments").alias("shipments"),
-            F.sum("late_shipments").alias("late_shipments"),
+            *sums_of(["shipments", "late_shipments"]),
             total("penalty_usd").alias("penalty_usd"),
             (F.col("path") == REGULAR_PATH).alias("regular"),
         )
@@ -88,14 +87,11 @@ def clock_reconciliation(shipments: DataFrame, orders: DataFrame, journeys: Data
 def heavy_scan_ids(events: DataFrame, one_in: int = 1000) -> DataFrame:
     """The ids that hold more than one in ``one_in`` of all scans.
 
-    A frequent-items sketch, which can't miss such an id, names at most ``2 * one_in`` candidates.
-    Only those are counted, so the counts are exact although the ids are never shuffled.
+    The counts are exact. Spark's frequent-items sketch would save this narrow shuffle, but a single
+    task would then merge one sketch per input partition, which is slower on a large log.
     """
-    sketch = events.freqItems(["shipment_id"], support=1 / (2 * one_in))
-    candidates = sketch.select(F.explode("shipment_id_freqItems").alias("shipment_id"))
     return (
-        events.join(F.broadcast(candidates), "shipment_id", "left_semi")
-        .groupBy("shipment_id")
+        events.groupBy("shipment_id")
         .agg(F.count("*").alias("estimated_events"))
         .withColumn("total_events", events.agg(F.count("*")).scalar())
         .where(F.col("estimated_events") * one_in > F.col("total_events"))

@@ -28,7 +28,7 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence[Any]], columns: s
 
 
 def collect_summary(summary: DataFrame, max_rows: int = MAX_SUMMARY_ROWS) -> list[Row]:
-    """All rows of an aggregate by dimension keys; raises rather than fetch more than ``max_rows``."""
+    """All rows of an aggregate by dimension keys; raises rather than fetch over ``max_rows``."""
     stored, rows = materialize_measuring(summary, F.count("*"))
     if rows > max_rows:
         raise ValueError(f"{rows} summary rows are too many to collect; check for stray ids")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from laneledger.functions import durations
 from laneledger.functions.clock import DAY, HOUR
-from laneledger.functions.columns import ColumnOrName
+from laneledger.functions.columns import ColumnOrName, sums_of
 from laneledger.functions.exact import duration_per, percent, total_duration
 
 # The column that says whether a row is being added to totals (1) or taken out of them (-1).
@@ -58,7 +58,7 @@ def of_rows() -> list[Column]:
 
 def of_totals() -> list[Column]:
     """Aggregates: the totals of finer totals."""
-    return [F.expr(f"sum({name}) AS {name}") for name in _aggregates()]
+    return sums_of(_aggregates())
 
 
 def by(lifecycle: DataFrame, *keys: ColumnOrName) -> DataFrame:

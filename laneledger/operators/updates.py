@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.clock import year_month
+from laneledger.functions.columns import sums_of
 from laneledger.functions.exact import percent, total
 from laneledger.operators.constraints import lacks_required_value
 from laneledger.operators.lifecycle import clean_shipments, with_complete_journey
@@ -99,31 +100,16 @@ def kpi_restatement(
     The old and new rows pass through the lifecycle's joins together, and only those of updated
     shipments are paired up afterwards; all others just add up.
     """
-    before, after = F.col("before"), F.col("after")
     versions = repair_flags(_before_and_after(shipments, updates))
-    updated_id = F.when(~(before & after), F.col("shipment_id")).alias("updated_id")
-    content = F.when(~(before & after), F.struct(*SHIPMENTS.columns)).alias("content")
-    figures = {"rows": F.lit(1), "flags": F.col("on_time_flag"), "penalty": F.col("late_penalty_cost")}
-    sums = {
-        f"{name}_{side}": F.when(F.col(side), figure)
-        for side in ("before", "after")
-        for name, figure in figures.items()
-    }
-    by_shipment = (
-        clean_shipments(with_complete_journey(versions, journeys), orders, network)
-        .groupBy(year_month("order_ts").alias("year_month"), updated_id, content)
-        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
-        .groupBy("year_month", "updated_id")
-        .agg(F.count("*").alias("contents"), *(F.sum(name).alias(name) for name in sums))
-    )
-    unchanged = F.col("rows_after").isNotNull() & (F.col("contents") == 1)
-    return by_shipment.groupBy("year_month").agg(
+    pairs = _paired(clean_shipments(with_complete_journey(versions, journeys), orders, network))
+    same = F.isnotnull("rows_after") & (F.col("contents") == 1)
+    return pairs.groupBy("year_month").agg(
         F.count_if(F.isnull("rows_before")).alias("added"),
         F.count_if(F.isnull("rows_after")).alias("removed"),
         F.count_if(F.col("contents") == 2).alias("changed"),
-        F.zeroifnull(F.sum(F.when(unchanged, F.col("rows_before")))).alias("unchanged"),
-        percent(F.sum("flags_before"), F.sum("rows_before")).alias("otd_pct_before"),
-        percent(F.sum("flags_after"), F.sum("rows_after")).alias("otd_pct_after"),
+        F.zeroifnull(F.sum(F.when(same, F.col("rows_before")))).alias("unchanged"),
+        percent(F.sum("on_time_before"), F.sum("rows_before")).alias("otd_pct_before"),
+        percent(F.sum("on_time_after"), F.sum("rows_after")).alias("otd_pct_after"),
         total("penalty_before").alias("penalty_before"),
         total("penalty_after").alias("penalty_after"),
     )
@@ -132,10 +118,33 @@ def kpi_restatement(
 def _before_and_after(shipments: DataFrame, updates: DataFrame) -> DataFrame:
     """All shipment rows, marked by whether they stand ``before`` and ``after`` the updates."""
     latest = latest_updates(updates)
-    stored = shipments.join(latest.select("shipment_id", "update_id"), "shipment_id", "left").select(
-        *SHIPMENTS.columns, F.lit(True).alias("before"), F.isnull("update_id").alias("after")
+    superseded = latest.select("shipment_id", F.lit(False).alias("after"))
+    stored = shipments.join(superseded, "shipment_id", "left").fillna(True, "after")
+    upserted = latest.where(~is_deletion()).select(*SHIPMENTS.columns, F.lit(True).alias("after"))
+    return stored.withColumn("before", F.lit(True)).unionByName(
+        upserted.withColumn("before", F.lit(False))
     )
-    upserted = latest.where(~is_deletion()).select(
-        *SHIPMENTS.columns, F.lit(False).alias("before"), F.lit(True).alias("after")
+
+
+def _paired(versions: DataFrame) -> DataFrame:
+    """Within each month, one row per updated shipment and one for all other shipments together.
+
+    It has each side's rows, on-time flags and penalties, null if the side has no row, and the
+    number of distinct ``contents`` that an updated shipment has on the two sides.
+    """
+    updated = ~(F.col("before") & F.col("after"))
+    sums = {}
+    for side in ("before", "after"):
+        sums[f"rows_{side}"] = F.sum(F.when(F.col(side), 1))
+        sums[f"on_time_{side}"] = F.sum(F.when(F.col(side), F.col("on_time_flag")))
+        sums[f"penalty_{side}"] = F.sum(F.when(F.col(side), F.col("late_penalty_cost")))
+    return (
+        versions.groupBy(
+            year_month("order_ts").alias("year_month"),
+            F.when(updated, F.col("shipment_id")).alias("updated_id"),
+            F.when(updated, F.struct(*SHIPMENTS.columns)).alias("content"),
+        )
+        .agg(*(value.alias(name) for name, value in sums.items()))
+        .groupBy("year_month", "updated_id")
+        .agg(F.count("*").alias("contents"), *sums_of(sums))
     )
-    return stored.unionByName(upserted)

@@ -19,7 +19,8 @@ def stage_duration_bottlenecks(lifecycle: DataFrame) -> DataFrame:
     A leg is named by the stage it ends in. Legs lacking an end are skipped; negative ones count.
     """
     lengths = [
-        elapsed(MILESTONES[start], MILESTONES[end]).alias(end) for start, end in pairwise(MILESTONES)
+        elapsed(MILESTONES[start], MILESTONES[end]).alias(end)
+        for start, end in pairwise(MILESTONES)
     ]
     legs = (
         materialize(lifecycle.select("warehouse_id", *lengths))

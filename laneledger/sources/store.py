@@ -10,6 +10,7 @@ A store takes one writer at a time. It deletes nothing: see ``Store.unused_folde
 from __future__ import annotations
 
 import json
+from bisect import bisect
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -29,7 +30,6 @@ REMOVED = "_removed"
 # How many upserts a table collects before they are compacted.
 MAX_PATCHES = 12
 
-_COMMITS = "_commits"
 _SEQUENCE = "_sequence"
 
 
@@ -50,10 +50,8 @@ class Snapshot:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self._root = root
-        self._commits = SharedPath(spark, f"{root}/{_COMMITS}")
-        latest = max((name for name in self._commits.names() if name.endswith(".json")), default="")
-        state = json.loads((self._commits / latest).read_text()) if latest else {}
-        self._number: int = state.get("number", 0)
+        self._number = self._latest_commit()
+        state = json.loads(self._commit_file(self._number).read_text()) if self._number else {}
         self._tables = {name: _Layout(**table) for name, table in state.get("tables", {}).items()}
         self.notes: dict[str, Any] = state.get("notes", {})
 
@@ -78,6 +76,17 @@ class Snapshot:
         table = self._layout(name)
         return [f"{self._root}/{folder}" for folder in table.folders + table.patches]
 
+    def _commit_file(self, number: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self._root}/_commits/{number:012}.json")
+
+    def _latest_commit(self) -> int:
+        """Found by bisection, as a stream soon makes too many commits to list; 0 if none."""
+        beyond = 1
+        while self._commit_file(beyond).exists():
+            beyond *= 2
+        numbers = range(1, beyond)
+        return bisect(numbers, False, beyond // 2, key=lambda n: not self._commit_file(n).exists())
+
     def _layout(self, name: str) -> _Layout:
         if name not in self:
             raise KeyError(f"no table {name!r} is published in {self._root}")
@@ -153,8 +162,8 @@ class Transaction(Snapshot):
         """Publish the writes and notes. Raises FileExistsError if another writer came first."""
         self._number += 1
         tables = {name: asdict(table) for name, table in self._tables.items()}
-        state = {"number": self._number, "tables": tables, "notes": self.notes}
-        (self._commits / f"{self._number:012}.json").create_text(json.dumps(state))
+        state = json.dumps({"tables": tables, "notes": self.notes})
+        self._commit_file(self._number).create_text(state)
 
     def _layout_fitting(self, name: str, rows: DataFrame) -> _Layout:
         """The table's layout, provided that the rows have its columns and types."""
@@ -187,7 +196,7 @@ class Transaction(Snapshot):
 
 @dataclass(frozen=True)
 class Store:
-    """A folder of published tables."""
+    """A folder of published tables, which holds nothing else."""
 
     spark: SparkSession
     root: str
@@ -216,7 +225,9 @@ class Store:
     def unused_folders(self) -> list[str]:
         """Superseded or abandoned folders, safe to expire while no job or older read is running."""
         snapshot = self.snapshot()
-        used = {folder for name in snapshot for folder in snapshot.folders(name)}
+        used = [folder for name in snapshot for folder in snapshot.folders(name)]
+        used += snapshot.notes.values()
         root = SharedPath(self.spark, self.root)
-        present = {f"{root}/{name}/{each}" for name in snapshot for each in (root / name).names()}
-        return sorted(present - used)
+        outputs = (name for name in root.names() if not name.startswith("_"))
+        present = (f"{root}/{name}/{each}" for name in outputs for each in (root / name).names())
+        return sorted(folder for folder in present if folder not in used)

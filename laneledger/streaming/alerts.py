@@ -102,7 +102,6 @@ def _stalls(slots: DataFrame, now: Column, limit: int) -> DataFrame:
     return (
         slots.withColumn("resumed_ts", resumed)
         .where(_stalled_at(F.coalesce("resumed_ts", now), limit))
-        .select(
-            "event_id", "shipment_id", "stage", F.col("event_ts").alias("silent_since"), "resumed_ts"
-        )
+        .withColumnRenamed("event_ts", "silent_since")
+        .select("event_id", "shipment_id", "stage", "silent_since", "resumed_ts")
     )

@@ -13,9 +13,15 @@ from laneledger.streaming.feeds import advance_clock, maintain, maintain_aggrega
 LIVE_ORDERS = "live_orders"
 OUTCOMES = "order_outcomes"
 _DELIVERIES = "order_deliveries"
+_LAST_JUDGED = "last_judged_orders"
 
+_ORDER = ["order_id", "order_ts"]
+_DELIVERY = ["shipment_id", "order_id", "actual_delivery_ts"]
 
-def maintain_orders(raw_orders: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+
+def maintain_orders(
+    raw_orders: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Keep the earliest version of each order in ``live_orders``, whenever that version arrives."""
     orders = earliest_orders(raw_orders, F.count("*").alias("rows_seen"))
     return maintain_aggregate(orders, store, LIVE_ORDERS, "order_id", every)
@@ -35,23 +41,34 @@ def maintain_order_outcomes(
     its deadline and may undo a match. So each batch judges anew just the orders that it mentions
     and those whose deadline it passes.
     """
-    order, delivery = ["order_id", "order_ts"], ["shipment_id", "order_id", "actual_delivery_ts"]
     deadline = F.col("order_ts") + F.make_dt_interval(secs=F.lit(within.total_seconds()))
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
-        arrived = tx.upsert(_DELIVERIES, batch.select(delivery).dropna(), ["shipment_id"])
+        arrived = tx.upsert(_DELIVERIES, batch.select(_DELIVERY).dropna(), ["shipment_id"])
         overdue = deadline < advance_clock(tx, OUTCOMES, arrived, "actual_delivery_ts").now
-        versions = batch.select(order).dropna()
-        if OUTCOMES in tx:
-            stored = tx.read(OUTCOMES)
-            mentioned = stored.join(batch.select("order_id").distinct(), "order_id", "left_semi")
-            expired = stored.where((F.col("status") == "PENDING") & overdue)
-            versions = mentioned.unionByName(expired).select(order).unionByName(versions)
-        orders = versions.groupBy("order_id").agg(F.min("order_ts").alias("order_ts"))
-        tx.upsert(OUTCOMES, _outcomes(orders, tx.read(_DELIVERIES), deadline, overdue), ["order_id"])
-
-    feeds = raw_orders.select(order).unionByName(shipments.select(delivery), allowMissingColumns=True)
-    return maintain(feeds, store, OUTCOMES, apply_batch, every)
+        orders = _orders_to_judge(tx, batch, overdue)
+        outcomes = _outcomes(orders, tx.read(_DELIVERIES), deadline, overdue)
+        tx.upsert(OUTCOMES, outcomes, ["order_id"])
+
+    both = raw_orders.select(_ORDER).unionByName(
+        shipments.select(_DELIVERY), allowMissingColumns=True
+    )
+    return maintain(both, store, OUTCOMES, apply_batch, every)
+
+
+def _orders_to_judge(tx: Transaction, batch: DataFrame, overdue: Column) -> DataFrame:
+    """The known orders that the batch mentions or makes overdue, each with its earliest time.
+
+    They are stored so that Spark knows how few they are, and needn't shuffle all deliveries.
+    """
+    versions = batch.select(_ORDER).dropna()
+    if OUTCOMES in tx:
+        stored = tx.read(OUTCOMES)
+        mentioned = stored.join(batch.select("order_id").distinct(), "order_id", "left_semi")
+        expired = stored.where((F.col("status") == "PENDING") & overdue)
+        versions = mentioned.unionByName(expired).select(_ORDER).unionByName(versions)
+    earliest = versions.groupBy("order_id").agg(F.min("order_ts").alias("order_ts"))
+    return tx.replace(_LAST_JUDGED, earliest)
 
 
 def _outcomes(

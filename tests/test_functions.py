@@ -23,7 +23,7 @@ def half_away_from_zero(value: Fraction, scale: int) -> Decimal:
 
 def test_ratio_rounds_once_and_away_from_zero(spark):
     pairs = [(2300, 160), (-2300, 160), (2300, -160), (100, 20001), (1005, 1000), (1, 0), (None, 1)]
-    results = literal_table(spark, pairs, "n int, d int").select(exact.ratio(F.col("n"), F.col("d")))
+    results = literal_table(spark, pairs, "n int, d int").select(exact.ratio("n", "d"))
 
     assert sum(rows_of(results), ()) == numbers("14.38 -14.38 -14.38 0.00 1.01 - -")
 
@@ -33,11 +33,11 @@ def test_ratio_is_exact_next_to_ties_of_huge_operands(spark, scale):
     random, pairs = Random(scale), []
     for _ in range(200):
         half_unit = random.randrange(1, 10**20)
-        tie = half_unit * (2 * random.randrange(-10**5, 10**5) + 1)
+        tie = half_unit * (2 * random.randrange(-99_999, 99_999) + 1)
         pairs.append((Decimal(tie + random.choice([-1, 0, 1])), Decimal(2 * half_unit * 10**scale)))
     table = literal_table(spark, pairs, "n decimal(38,0), d decimal(38,0)")
 
-    found = rows_of(table.select(exact.ratio(F.col("n"), F.col("d"), scale)))
+    found = rows_of(table.select(exact.ratio("n", "d", scale)))
 
     assert found == [(half_away_from_zero(Fraction(n) / Fraction(d), scale),) for n, d in pairs]
 
@@ -62,9 +62,13 @@ def test_time_arithmetic_ignores_the_session_zone(spark, configure, zone):
         clock.year_month("a"),
     )
 
-    assert rows_of(results) == [
-        (2 * clock.HOUR + 1, at("2024-03-09T02:30"), at("2024-03-10T02"), date(2024, 3, 4), "2024-03")
-    ]
+    assert rows_of(results)[0] == (
+        2 * clock.HOUR + 1,
+        at("2024-03-09T02:30"),
+        at("2024-03-10T02:00"),
+        date(2024, 3, 4),
+        "2024-03",
+    )
 
 
 @pytest.mark.parametrize(

@@ -14,7 +14,7 @@ from tests.examples import at, changed, worked_example, write_extracts
 # Made-up text that CSV dialects tend to mangle.
 HARD_TEXT = [
     *("a,b", '"', '""', 'say "hi"', "\\", 'a\\"b', "\\n", " padded ", " ", "\t", "#x", "null"),
-    *("a\nb", "a\rb", "a\r\nb", "\n", "\r", "家具 𝔚", "﻿x", "a b", "a\x00b", "\x00"),
+    *("a\nb", "a\rb", "a\r\nb", "\n", "\r", "家具 𝔚", "\ufeffx", "a\u2028b", "a\x00b", "\x00"),
 ]
 
 
@@ -25,7 +25,7 @@ def load_into(store, source, **options):
 
 def test_text_survives_the_export_and_fractions_of_seconds_are_cut(spark, folder_of):
     moment, written = at("2024-03-10T02:30:59.999"), "2024-03-10T02:30:59"
-    orders = [(text, moment, text, text, text, Decimal("-0.50"), 1) for text in [*HARD_TEXT * 2, ""]]
+    orders = [(text, moment, *[text] * 3, Decimal("-0.50"), 1) for text in [*HARD_TEXT * 2, ""]]
 
     found = publishing.export_csv_extracts(spark, folder_of({"raw_orders": orders}))
 

@@ -36,7 +36,7 @@ def test_the_cheapest_assignment_equals_exhaustive_search(seed):
     prices = random.integers(-2, 9, (3, 3)) + [0, 2, 4]
     demand, capacity = current.sum(axis=1), current.sum(axis=0) + random.integers(0, 2, 3)
     splits = [
-        [split for split in product(*(range(5 if n else 1) for n in row)) if sum(split) == row.sum()]
+        [each for each in product(*(range(5 if n else 1) for n in row)) if sum(each) == row.sum()]
         for row in current
     ]
     plans = np.array(list(product(*splits)))

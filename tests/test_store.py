@@ -1,6 +1,5 @@
 """Publishing tables, and scratch data."""
 
-from pathlib import Path
 from random import Random
 
 import pytest
@@ -90,4 +89,4 @@ def test_scratch_data_goes_to_the_sessions_checkpoint_folder(spark, configure, t
     stored = materialize(spark.range(1))
 
     assert rows_of(stored) == [(0,)]
-    assert all(Path(file.removeprefix("file:")).is_relative_to(tmp_path) for file in stored.inputFiles())
+    assert all(file.startswith(tmp_path.as_uri()) for file in stored.inputFiles())

@@ -167,7 +167,8 @@ def test_order_outcomes_follow_both_feeds(spark, raw_orders, store, tmp_path):
         return f"S{number}", order_id, None, "L", day(0), day(number), Decimal(1), Decimal(0), 1
 
     def outcomes():
-        orders.maintain_order_outcomes(raw_orders.stream, shipments.stream, store).awaitTermination()
+        feeds = raw_orders.stream, shipments.stream
+        orders.maintain_order_outcomes(*feeds, store).awaitTermination()
         return by_key(store.read(orders.OUTCOMES), "order_id", "status")
 
     shipments.deliver(delivery("A", 15))

@@ -14,7 +14,11 @@ from tests.examples import changed, numbers, worked_example
 @pytest.fixture
 def variant(spark, folder_of):
     """The example with one row changed."""
-    return lambda *row, **values: Dataset(spark, folder_of(changed(worked_example(), *row, **values)))
+
+    def build(table, key, **values):
+        return Dataset(spark, folder_of(changed(worked_example(), table, key, **values)))
+
+    return build
 
 
 def bad_rows(data, shipments):
@@ -23,7 +27,9 @@ def bad_rows(data, shipments):
 
 
 def test_the_earliest_version_of_an_order_is_kept(example):
-    assert by_key(example.orders, "order_id", "order_value") == {f"ORD{n}": 100 for n in range(1, 15)}
+    values = by_key(example.orders, "order_id", "order_value")
+
+    assert values == {f"ORD{n}": 100 for n in range(1, 15)}
 
 
 def test_quality_rules_before_and_after_the_repair(example):
@@ -32,8 +38,8 @@ def test_quality_rules_before_and_after_the_repair(example):
 
 
 def test_a_rule_passes_only_at_exactly_its_expected_count(example):
-    raw_orders = example.read("raw_orders")
-    report = quality.quality_report(raw_orders, example.shipments, example.events, {"T1": 3, "T2": 1})
+    tables = example.read("raw_orders"), example.shipments, example.events
+    report = quality.quality_report(*tables, expected_failures={"T1": 3, "T2": 1})
 
     graded = by_key(report, "test_id", "bad_rows", "status")
 
@@ -145,7 +151,9 @@ def test_trend_and_headline(example):
         (2, "2024-02", *numbers("2 50.00 9")),
         (3, "2024-03", *numbers("2 50.00 0")),
     ]
-    assert rows_of(findings.headline_impact(example.lifecycle)) == [numbers("1 7 57.1 99 21 20.8 108")]
+    assert rows_of(findings.headline_impact(example.lifecycle)) == [
+        (1, *numbers("7 57.1 99 21 20.8 108"))
+    ]
 
 
 def test_a_single_order_time_has_no_run_rate(example):
