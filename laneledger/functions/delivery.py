@@ -47,9 +47,11 @@ def repaired_flag() -> Column:
     return F.when(flag_mismatch(), correct_flag()).otherwise(F.col("on_time_flag"))
 
 
-def rated_cost(distance_rate: Decimal = DISTANCE_RATE) -> Column:
-    """The list price of a shipment, from ``base_cost`` and ``baseline_transit_days``."""
-    return rounded(F.col("base_cost") + F.col("baseline_transit_days") * distance_rate)
+def rated_cost(
+    distance_rate: Decimal = DISTANCE_RATE, surcharge: Column | Decimal = Decimal(0)
+) -> Column:
+    """The price of a shipment, from ``base_cost``, ``baseline_transit_days`` and any surcharge."""
+    return rounded(F.col("base_cost") + surcharge + F.col("baseline_transit_days") * distance_rate)
 
 
 def dollars(cents: Column) -> Column:

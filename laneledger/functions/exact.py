@@ -20,6 +20,11 @@ def rounded(value: ColumnOrName, scale: int = 2) -> Column:
     return as_column(value).cast(f"decimal(18,{scale})")
 
 
+def rounded_estimate(value: Column) -> Column:
+    """A double as a ``decimal(18,2)``, first shedding the binary error that could tip a tie."""
+    return rounded(value.cast("decimal(28,10)"))
+
+
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName, scale: int = 2) -> Column:
     """The rounded quotient of two integers or decimals; null if the denominator is 0.
 

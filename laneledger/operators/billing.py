@@ -100,7 +100,7 @@ def carrier_invoice_audit(
         lanes, "lane_id"
     )
     has_terms = F.col("effective_ts").isNotNull()
-    excess = F.col("shipping_cost") - rated_cost() - allowed_surcharge
+    excess = F.col("shipping_cost") - rated_cost(surcharge=allowed_surcharge)
     wrong_promise = F.col("promised_delivery_ts") != plus_days("order_ts", "sla_days")
     return (
         with_terms_in_force(routed, revisions)

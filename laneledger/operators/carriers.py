@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laneledger.functions import durations
-from laneledger.functions.clock import DAY, hour_start, year_month
+from laneledger.functions.clock import DAY, date_of, hour_start, year_month
 from laneledger.functions.delivery import PenaltyTerms, dollars
-from laneledger.functions.exact import percent, rounded
+from laneledger.functions.exact import percent, rounded, rounded_estimate
 from laneledger.operators import totals
 from laneledger.operators.marts import order_date, with_carrier
 
@@ -70,6 +70,40 @@ def rolling_carrier_otd(lifecycle: DataFrame) -> DataFrame:
     )
 
 
+def otd_change_breakdown(lifecycle: DataFrame) -> DataFrame:
+    """Split each month's change in the on-time rate into what each carrier contributed, and how.
+
+    ``performance_points`` come from the carrier's own rate changing, and ``mix_points`` from volume
+    moving to or from a carrier that is better or worse than the network. Before rounding, they add
+    up over all carriers, the missing one included, to the change in percentage points.
+    """
+    month = F.trunc(date_of("order_ts"), "month").alias("month")
+    neighbours = (
+        totals.by(lifecycle, month, "carrier_id")
+        .withColumn("age", F.explode(F.lit([0, 1])))
+        .groupBy(F.add_months("month", "age").alias("month"), "carrier_id")
+        .pivot("age", [0, 1])
+        .agg(F.sum("shipments").alias("all"), F.sum("on_time_shipments").alias("on_time"))
+    )
+    network = Window.partitionBy("month")
+    shares, rates, network_rates = [], [], []
+    for age in (0, 1):
+        shipments, on_time = F.col(f"{age}_all"), F.col(f"{age}_on_time")
+        shares.append(F.zeroifnull(shipments) / F.sum(shipments).over(network))
+        rates.append(100 * on_time / shipments)
+        network_rates.append(100 * F.sum(on_time).over(network) / F.sum(shipments).over(network))
+    # A carrier that is absent from one of the two months has only changed the mix.
+    rate, former_rate = F.coalesce(*rates), F.coalesce(*reversed(rates))
+    advantage = (rate + former_rate - sum(network_rates)) / 2
+    return neighbours.select(
+        year_month("month").alias("year_month"),
+        "carrier_id",
+        rounded_estimate(network_rates[0] - network_rates[1]).alias("network_points"),
+        rounded_estimate(sum(shares) / 2 * (rate - former_rate)).alias("performance_points"),
+        rounded_estimate((shares[0] - shares[1]) * advantage).alias("mix_points"),
+    ).dropna(subset="network_points")
+
+
 def sla_what_if(
     lifecycle: DataFrame,
     candidate_days: Sequence[int] = range(1, 15),

@@ -1,6 +1,6 @@
 """The constraints that a database would enforce on insert, as checks over whole tables."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,63 +9,93 @@ from laneledger.functions.columns import any_of
 from laneledger.operators.tables import union_all
 from laneledger.sources.schema import STAR_SCHEMA, Field, Table
 
+# A constraint, as the table and column that it is on and the problem that breaks it.
+_Constraint = tuple[str, str, str]
+_LABELS = ("table_name", "column_name", "problem")
+
 
 def lacks_required_value(table: Table) -> Column:
     """Whether a row of the table is null in a column that mustn't be."""
-    return any_of(F.col(field.name).isNull() for field in table.fields if field.required)
+    return any_of(_missing_values(table).values())
 
 
 def exceeds_text_limit(table: Table) -> Column:
     """Whether a row of the table holds more code points in a column than it is declared to."""
-    return any_of(
-        F.length(field.name) > field.max_length for field in table.fields if field.max_length
-    )
+    return any_of(_overlong_texts(table).values())
 
 
-def _duplicate_keys(rows: DataFrame, table: Table, scope: Sequence[str] = ()) -> DataFrame:
-    """Count the rows beyond the first of each key, within each ``scope``."""
-    repeats = rows.groupBy(*scope, table.key).agg((F.count("*") - 1).alias("count"))
-    return _violations(repeats.where(F.col("count") > 0), table, table.key, "DUPLICATE", scope)
-
+def key_violations(
+    tables: Mapping[str, DataFrame], checked: Iterable[Table], scope: Sequence[str] = ()
+) -> DataFrame:
+    """One row, with its ``violations``, per broken primary or foreign key of the checked tables.
 
-def _unknown_parents(
-    tables: Mapping[str, DataFrame], table: Table, field: Field, scope: Sequence[str] = ()
+    Keys hold within each value of the ``scope`` columns, which is reported too.
+    """
+    offenders = (
+        counted.select(*scope, *_labels(constraint), "count")
+        for table in checked
+        for constraint, counted in _key_offenders(tables, table, scope)
+    )
+    return union_all(offenders).groupBy(*scope, *_LABELS).agg(F.sum("count").alias("violations"))
+
+
+def constraint_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every declared constraint of the star schema, with the number of rows that break it."""
+    reports = []
+    for table in STAR_SCHEMA.values():
+        counts = [
+            F.struct(*_labels(constraint), F.count_if(broken).alias("violations"))
+            for constraint, broken in (_missing_values(table) | _overlong_texts(table)).items()
+        ]
+        values = tables[table.name].agg(F.array(*counts).alias("counts"))
+        reports.append(values.select(F.inline("counts")))
+        reports += [
+            counted.agg(*_labels(constraint), F.zeroifnull(F.sum("count")).alias("violations"))
+            for constraint, counted in _key_offenders(tables, table)
+        ]
+    return union_all(reports)
+
+
+def _missing_values(table: Table) -> dict[_Constraint, Column]:
+    return {
+        (table.name, field.name, "MISSING"): F.isnull(field.name)
+        for field in table.fields
+        if field.required
+    }
+
+
+def _overlong_texts(table: Table) -> dict[_Constraint, Column]:
+    return {
+        (table.name, field.name, "TOO_LONG"): F.length(field.name) > field.max_length
+        for field in table.fields
+        if field.max_length
+    }
+
+
+def _key_offenders(
+    tables: Mapping[str, DataFrame], table: Table, scope: Sequence[str] = ()
+) -> Iterator[tuple[_Constraint, DataFrame]]:
+    """For each key of the table, the values that break it, with the ``count`` of rows at fault."""
+    surplus = tables[table.name].groupBy(*scope, table.key).agg((F.count("*") - 1).alias("count"))
+    yield (table.name, table.key, "DUPLICATE"), surplus.where("count > 0")
+    for field in table.fields:
+        if field.parent:
+            unknown = _without_parent(tables[table.name], field, tables[field.parent], scope)
+            yield (table.name, field.name, "UNKNOWN"), unknown
+
+
+def _without_parent(
+    rows: DataFrame, field: Field, parent: DataFrame, scope: Sequence[str]
 ) -> DataFrame:
-    """Count the rows whose foreign key matches nothing; a null key passes.
+    """The non-null foreign keys that match no parent, in ``scope`` if the parent has its columns.
 
-    A parent that has the ``scope`` columns must match in them too. Rows are counted by key first,
-    so a hot key is looked up once.
+    Rows are counted by key first, so a hot key is looked up once.
     """
-    parent = tables[field.parent]
     shared = [name for name in scope if name in parent.columns]
     keys = parent.select(*shared, F.col(STAR_SCHEMA[field.parent].key).alias(field.name))
-    used = tables[table.name].dropna(subset=field.name).groupBy(*scope, field.name).count()
-    unknown = used.join(keys, [*shared, field.name], "left_anti")
-    return _violations(unknown, table, field.name, "UNKNOWN", scope)
+    used = rows.dropna(subset=field.name).groupBy(*scope, field.name).count()
+    return used.join(keys, [*shared, field.name], "left_anti")
 
 
-def key_violations(
-    tables: Mapping[str, DataFrame], checked: Iterable[Table], scope: Sequence[str] = ()
-) -> DataFrame:
-    """One row, with its ``violations``, per broken primary or foreign key of the checked tables."""
-    checks = []
-    for table in checked:
-        checks.append(_duplicate_keys(tables[table.name], table, scope))
-        checks += [_unknown_parents(tables, table, f, scope) for f in table.fields if f.parent]
-    return (
-        union_all(checks)
-        .groupBy(*scope, "table_name", "column_name", "problem")
-        .agg(F.sum("count").alias("violations"))
-    )
-
-
-def _violations(
-    counted: DataFrame, table: Table, column: str, problem: str, scope: Sequence[str]
-) -> DataFrame:
-    return counted.select(
-        *scope,
-        F.lit(table.name).alias("table_name"),
-        F.lit(column).alias("column_name"),
-        F.lit(problem).alias("problem"),
-        "count",
-    )
+def _labels(constraint: _Constraint) -> list[Column]:
+    return [F.expr(f"'{text}' AS {name}") for name, text in zip(_LABELS, constraint)]

@@ -1,13 +1,17 @@
 """Which lanes are bad or misused, who should carry them, and how to route around them."""
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laneledger.functions.clock import HOUR
+from laneledger.functions import durations
+from laneledger.functions.clock import DAY, HOUR
 from laneledger.functions.delivery import is_late, lateness_figures
 from laneledger.functions.exact import duration_per, percent, ratio, rounded
 from laneledger.operators import totals
 from laneledger.operators.orders import direct_lanes, join_orders
+from laneledger.operators.quantiles import exact_quantiles
 from laneledger.sources.scratch import materialize, materialize_measuring
 
 _ROUTE_ENDS = ("warehouse_id", "origin_region", "dest_region")
@@ -82,6 +86,27 @@ def lane_otd_confidence(lifecycle: DataFrame, z: float = 1.96) -> DataFrame:
     )
 
 
+def lane_baseline_review(lifecycle: DataFrame) -> DataFrame:
+    """How often each lane meets its planned transit time, and the times that it does meet.
+
+    Prices and the blame for delays both follow the baseline, so a stale one distorts them.
+    """
+    lane = ["lane_id", "baseline_transit_days"]
+    transits = materialize(lifecycle.select(*lane, durations.transit().alias("transit")))
+    met = transits.groupBy(lane).agg(
+        F.count("*").alias("shipments"),
+        F.count_if(F.col("transit") <= durations.baseline()).alias("within"),
+    )
+    quantiles = {"median": Fraction(1, 2), "p90": Fraction(9, 10)}
+    return met.join(exact_quantiles(transits, lane, "transit", quantiles, HOUR), lane).select(
+        *lane,
+        "shipments",
+        percent("within", "shipments").alias("within_baseline_pct"),
+        ratio("median", F.lit(DAY)).alias("median_transit_days"),
+        ratio("p90", F.lit(DAY)).alias("p90_transit_days"),
+    )
+
+
 def direct_legs(lifecycle: DataFrame) -> DataFrame:
     """The ``direct_hours`` of the fastest lane that each warehouse has used to each region.
 

@@ -47,26 +47,3 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 def sorted_report(report: DataFrame, *order: str) -> DataFrame:
     """Sort a handful of summary rows without the sampling job that a range partition needs."""
     return report.coalesce(1).orderBy(*order)
-
-
-def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each column's nulls, exact distinct values, and rows holding its most frequent value.
-
-    Every column is counted in its own type from its own scan, so with columnar files each byte is
-    still read once, and a dominant value is already one row per partition at the shuffle.
-    """
-    rows, value = F.col("count"), F.col("value")
-
-    def profile(table: str, column: str) -> DataFrame:
-        frequencies = tables[table].groupBy(F.col(column).alias("value")).count()
-        return frequencies.agg(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), *figures
-        )
-
-    figures = [
-        F.zeroifnull(F.sum(rows)).alias("row_count"),
-        F.zeroifnull(F.sum(F.when(value.isNull(), rows))).alias("null_count"),
-        F.count(value).alias("distinct_count"),
-        F.zeroifnull(F.max(F.when(value.isNotNull(), rows))).alias("top_value_rows"),
-    ]
-    return union_all(profile(name, column) for name in tables for column in tables[name].columns)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laneledger.operators import carriers, delays, lanes, scans, warehouses
+from laneledger.operators import carriers, delays, lanes, scans, unfinished, warehouses
 from laneledger.plans.dataset import Dataset
 
 
@@ -34,6 +34,17 @@ def approx_active_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     return scans.active_shipments(Dataset(spark, data_dir).events)
 
 
+def undelivered_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scanned parcels that never became a shipment, by last stage and length of silence."""
+    data = Dataset(spark, data_dir)
+    return unfinished.undelivered_parcels(data.events, data.shipments)
+
+
+def delivery_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's parcels delivered day by day, counting those still under way."""
+    return unfinished.delivery_curves(Dataset(spark, data_dir).events)
+
+
 def stage_duration_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median and tail time of each leg of the journey at each warehouse."""
     return warehouses.stage_duration_bottlenecks(Dataset(spark, data_dir).lifecycle)
@@ -54,6 +65,11 @@ def rolling_carrier_otd(spark: SparkSession, data_dir: str) -> DataFrame:
     return carriers.rolling_carrier_otd(Dataset(spark, data_dir).lifecycle)
 
 
+def otd_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in punctuality, split into carriers' performance and volume mix."""
+    return carriers.otd_change_breakdown(Dataset(spark, data_dir).lifecycle)
+
+
 def sla_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's on-time rate and penalties under promises of 1 to 14 days."""
     return carriers.sla_what_if(Dataset(spark, data_dir).lifecycle)
@@ -74,6 +90,11 @@ def lane_otd_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return lanes.lane_otd_confidence(Dataset(spark, data_dir).lifecycle)
 
 
+def lane_baseline_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lane's planned transit time against the times that it really takes."""
+    return lanes.lane_baseline_review(Dataset(spark, data_dir).lifecycle)
+
+
 def relay_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fastest way from each warehouse to each region, relays allowed."""
     return lanes.relay_routes(lanes.direct_legs(Dataset(spark, data_dir).lifecycle))

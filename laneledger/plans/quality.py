@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laneledger.operators import landing, orders, quality, tables
+from laneledger.operators import constraints, landing, orders, profiling, quality
 from laneledger.plans.dataset import Dataset
 from laneledger.sources.schema import ORDERS
 
@@ -52,6 +52,11 @@ def flag_repair_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.flag_repair_preview(Dataset(spark, data_dir).shipments)
 
 
+def flag_repair_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flag rule's verdict on the shipments as a repair would leave them."""
+    return quality.recheck_flags(quality.repair_flags(Dataset(spark, data_dir).shipments))
+
+
 def raw_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the shipments before any cleaning."""
     return quality.raw_summary(Dataset(spark, data_dir).shipments)
@@ -61,7 +66,24 @@ def fact_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and skew of every column of the three fact tables."""
     data = Dataset(spark, data_dir)
     names = ("raw_orders", "shipments", "stage_events")
-    return tables.profile_columns({name: data.read(name) for name in names})
+    return profiling.profile_columns({name: data.read(name) for name in names})
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regions, categories and stages that differ from the usual text only by case or spacing."""
+    data = Dataset(spark, data_dir)
+    columns = [
+        ("raw_orders", "dest_region"),
+        ("raw_orders", "product_category"),
+        ("stage_events", "stage"),
+    ]
+    return profiling.spelling_variants({name: data.read(name) for name, _ in columns}, columns)
+
+
+def base_table_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that break each declared constraint, once orders are deduplicated."""
+    data = Dataset(spark, data_dir)
+    return constraints.constraint_report(data.extracts() | {"orders": data.orders})
 
 
 def read_order_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ UNREADABLE = "_unreadable"
 WHOLE_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
 ANY_PRECISION = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
+_ROWS_PER_FILE = 2_000_000
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -45,5 +47,6 @@ def read_extract(
 
 
 def write_extract(rows: DataFrame, path: str, time_format: str = WHOLE_SECONDS) -> None:
-    """Write rows as an extract at a new path, one file per partition."""
-    rows.write.options(**_DIALECT, timestampNTZFormat=time_format, emptyValue="").csv(path)
+    """Write rows as an extract at a new path, in files small enough for one task to read."""
+    writer = rows.write.options(**_DIALECT, timestampNTZFormat=time_format, emptyValue="")
+    writer.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(path)

@@ -1,12 +1,14 @@
 """The core results on fourteen shipments, against figures worked out by hand."""
 
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 
-from laneledger.operators import findings, journeys, lifecycle, marts, quality
+from laneledger.operators import carriers, findings, journeys, lifecycle, marts, quality
 from laneledger.plans import kpis
 from laneledger.plans.dataset import Dataset
+from laneledger.plans.quality import base_table_constraints
 from tests.comparing import bag_of, by_key, rows_of
 from tests.examples import changed, numbers, worked_example
 
@@ -168,3 +170,35 @@ def test_milestones_survive_a_trip_through_the_event_log(awkward):
 
     assert bag_of(journeys.pivot_journeys(events).drop("event_count")) == bag_of(milestones)
     assert set(bag_of(events, "event_id").values()) == {1}
+
+
+def test_the_constraint_report_lists_every_constraint_and_counts_its_violations(spark, folder_of):
+    tables = changed(worked_example(), "shipments", "SHP2", shipment_id="SHP1", lane_id="LN9")
+    tables = changed(tables, "raw_orders", "ORD1", units=None, warehouse_id="WAREHOUSE-1")
+
+    report = rows_of(base_table_constraints(spark, folder_of(tables)))
+
+    assert Counter(problem for _, _, problem, _ in report) == {
+        "MISSING": 32,
+        "TOO_LONG": 21,
+        "DUPLICATE": 6,
+        "UNKNOWN": 5,
+    }
+    assert sorted(row for row in report if row[-1]) == [
+        ("orders", "units", "MISSING", 1),
+        ("orders", "warehouse_id", "TOO_LONG", 1),
+        ("orders", "warehouse_id", "UNKNOWN", 1),
+        ("shipments", "lane_id", "UNKNOWN", 1),
+        ("shipments", "shipment_id", "DUPLICATE", 1),
+    ]
+
+
+def test_carriers_contributions_add_up_to_the_change_in_the_on_time_rate(awkward):
+    breakdown = carriers.otd_change_breakdown(awkward.lifecycle)
+    months = breakdown.groupBy("year_month", "network_points").sum(*breakdown.columns[-2:])
+
+    gaps = [abs(change - performance - mix) for _, change, performance, mix in rows_of(months)]
+
+    assert len(gaps) == 4
+    # Thirteen figures of a month are each rounded by up to half a hundredth.
+    assert max(gaps) <= Decimal("0.065")
