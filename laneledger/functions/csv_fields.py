@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegerType, StringType, TimestampNTZType
 
 # Quantifiers are possessive so that a very long field can't exhaust the regex engine's stack.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_PLAIN_TEXT = r'[^",]*+'
+_LINE = rf'\A(?:(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT}),)++\z'
+_FIELD = rf'"?+((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?+,'
 
 # How values of each type must be written. The calendar has no year 0.
 _SPELLINGS = {
@@ -21,16 +23,16 @@ _SPELLINGS = {
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still quoted as written; null if it misuses quotes."""
+    """The fields of a line, to be read with ``field_text``; null if it misuses quotes."""
+    terminated = F.concat(line, F.lit(","))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_LINE), F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+        terminated.rlike(_LINE), F.regexp_extract_all(terminated, F.lit(_FIELD))
     )
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field, without its wrapping quotes and with doubled quotes made single."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+def field_text(fields: str, place: int) -> Column:
+    """The text of a field in the named column of ``split_fields``; null if it is empty."""
+    return F.expr(f"""nullif(replace(get({fields}, {place}), '""', '"'), '')""")
 
 
 def parse_value(text: Column, data_type: DataType) -> Column:

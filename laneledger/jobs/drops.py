@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from laneledger.operators import landing
 from laneledger.session import concurrently
 from laneledger.sources.network import Network
-from laneledger.sources.scratch import materialize
+from laneledger.sources.scratch import materialize_all
 from laneledger.sources.store import Snapshot, Transaction
 
 QUARANTINE = "quarantined_lines"
@@ -47,10 +47,12 @@ def load_drops(tx: Transaction, lines: DataFrame, network: Network) -> DataFrame
     So no load rewrites the rows of other drops.
     """
     load_id = F.lit(uuid4().hex)
-    parsing = landing.parse_drops(lines)
-    bad_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-    parsed = concurrently(
-        tx.spark, lambda name: materialize(parsing[name].withColumn("line_text", bad_text)), parsing
+    bad_text = F.when(F.isnotnull("reason"), F.col("line_text"))
+    parsed = materialize_all(
+        {
+            name: rows.withColumn("line_text", bad_text)
+            for name, rows in landing.parse_drops(lines).items()
+        }
     )
     tables = landing.drop_tables(parsed)
     bad_lines = landing.judge_lines(lines, parsed).dropna(subset="reason")

@@ -10,21 +10,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.columns import any_of
-from laneledger.functions.csv_fields import parse_value, split_fields, unquote
-from laneledger.operators.constraints import exceeds_text_limit, key_violations
+from laneledger.functions.csv_fields import field_text, parse_value, split_fields
+from laneledger.operators.constraints import (
+    exceeds_text_limit,
+    key_violations,
+    lacks_required_value,
+)
 from laneledger.operators.orders import earliest_orders
 from laneledger.operators.tables import union_all
 from laneledger.sources.network import Network
 from laneledger.sources.schema import FACTS, LANDING_LINES, Table
+from laneledger.sources.scratch import materialize_all
 
-# The report's name for each checked key, as (table, column).
+# The report's name for each checked key.
 _KEY_CHECKS = {
-    "duplicate_shipments": ("shipments", "shipment_id"),
-    "duplicate_events": ("stage_events", "event_id"),
-    "unknown_warehouse": ("orders", "warehouse_id"),
-    "unknown_order": ("shipments", "order_id"),
-    "unknown_carrier": ("shipments", "carrier_id"),
-    "unknown_lane": ("shipments", "lane_id"),
+    "duplicate_shipments": "shipments.shipment_id",
+    "duplicate_events": "stage_events.event_id",
+    "unknown_warehouse": "orders.warehouse_id",
+    "unknown_order": "shipments.order_id",
+    "unknown_carrier": "shipments.carrier_id",
+    "unknown_lane": "shipments.lane_id",
 }
 
 
@@ -39,22 +44,12 @@ def parse_file(lines: DataFrame, table: Table) -> DataFrame:
     The reason is the first that applies of MALFORMED (misused quotes or a wrong number of fields),
     MISSING, BAD_VALUE and TOO_LONG. Nothing is trimmed, and keys aren't checked.
     """
-    fields = F.col("fields")
-    texts = {field: F.col(f"{field.name}_text") for field in table.fields}
-    unquoted = [
-        unquote(F.get(fields, place)).alias(f"{field.name}_text")
-        for place, field in enumerate(table.fields)
-    ]
-    values = [
-        F.when(text != "", parse_value(text, field.data_type)).alias(field.name)
-        for field, text in texts.items()
-    ]
-    missing = any_of(text == "" for field, text in texts.items() if field.required)
-    unreadable = any_of((text != "") & F.isnull(field.name) for field, text in texts.items())
+    texts = {field: field_text("fields", place) for place, field in enumerate(table.fields)}
+    values = [parse_value(text, field.data_type).alias(field.name) for field, text in texts.items()]
     reason = (
-        F.when(~F.array_size(fields).eqNullSafe(len(table.fields)), "MALFORMED")
-        .when(missing, "MISSING")
-        .when(unreadable, "BAD_VALUE")
+        F.when(~F.array_size("fields").eqNullSafe(len(table.fields)), "MALFORMED")
+        .when(any_of(F.isnull(text) for field, text in texts.items() if field.required), "MISSING")
+        .when(lacks_required_value(table), "BAD_VALUE")
         .when(exceeds_text_limit(table), "TOO_LONG")
     )
     # Spark would copy a projected expression into every filter that uses it. Passing the costly
@@ -63,7 +58,6 @@ def parse_file(lines: DataFrame, table: Table) -> DataFrame:
         data_lines(lines)
         .where(F.col("file_name") == table.file_name)
         .withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
-        .select("*", *unquoted)
         .select("*", F.inline(F.array(F.struct(*values))))
         .select(*LANDING_LINES.columns, *table.columns, reason.alias("reason"))
     )
@@ -97,25 +91,20 @@ def drop_tables(parsed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return tables | {"orders": earliest_orders(tables["orders"], within=["drop_id"])}
 
 
-def constraint_violations(
-    drops: DataFrame, tables: Mapping[str, DataFrame], network: Network
-) -> DataFrame:
-    """Add to ``drops``, one row per ``drop_id``, the violations of each primary and foreign key.
+def constraint_violations(lines: DataFrame, network: Network) -> DataFrame:
+    """For each drop, the good lines that violate each primary and foreign key.
 
     A drop stands alone: its shipments must find their orders in the same drop.
     """
-    counts = [
-        F.sum(
-            F.when(
-                (F.col("table_name") == table) & (F.col("column_name") == column),
-                F.col("violations"),
-            )
-        ).alias(name)
-        for name, (table, column) in _KEY_CHECKS.items()
-    ]
-    violations = key_violations({**tables, **network._asdict()}, FACTS, scope=["drop_id"])
-    by_drop = violations.groupBy("drop_id").agg(*counts)
-    return drops.join(by_drop, "drop_id", "left").fillna(0, list(_KEY_CHECKS))
+    tables = drop_tables(parse_drops(lines))
+    # Orders and shipments take part in several checks each, so their keys are parsed only once.
+    keys = {
+        table.name: tables[table.name].select("drop_id", table.key, *table.foreign_keys)
+        for table in FACTS
+        if table.foreign_keys
+    }
+    drops = lines.select("drop_id").distinct()
+    return _with_key_violations(drops, tables | materialize_all(keys), network)
 
 
 def judge_drops(
@@ -126,7 +115,21 @@ def judge_drops(
     bad = bad_lines.groupBy("drop_id").agg(F.count("*").alias("bad_lines"))
     drops = sizes.join(bad, "drop_id", "left").fillna(0, "bad_lines")
     return (
-        constraint_violations(drops, tables, network)
+        _with_key_violations(drops, tables, network)
         .withColumn("key_violations", sum(map(F.col, _KEY_CHECKS)))
         .withColumn("accepted", F.col("bad_lines") + F.col("key_violations") == 0)
     )
+
+
+def _with_key_violations(
+    drops: DataFrame, tables: Mapping[str, DataFrame], network: Network
+) -> DataFrame:
+    counts = (
+        key_violations({**tables, **network._asdict()}, FACTS, scope=["drop_id"])
+        .withColumn("key", F.concat_ws(".", "table_name", "column_name"))
+        .groupBy("drop_id")
+        .pivot("key", list(_KEY_CHECKS.values()))
+        .sum("violations")
+        .toDF("drop_id", *_KEY_CHECKS)
+    )
+    return drops.join(counts, "drop_id", "left").fillna(0, list(_KEY_CHECKS))

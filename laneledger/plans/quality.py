@@ -95,8 +95,4 @@ def read_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated and unknown keys in each drop."""
     data = Dataset(spark, data_dir)
-    lines = data.read("landing_lines")
-    drop_tables = landing.drop_tables(landing.parse_drops(lines))
-    return landing.constraint_violations(
-        lines.select("drop_id").distinct(), drop_tables, data.network
-    )
+    return landing.constraint_violations(data.read("landing_lines"), data.network)

@@ -40,6 +40,10 @@ class Table:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def foreign_keys(self) -> list[str]:
+        return [field.name for field in self.fields if field.parent]
+
     @property
     def file_name(self) -> str:
         """The name of this table's CSV extract."""

@@ -1,11 +1,13 @@
 """Working data that survives the loss of an executor."""
 
 import tempfile
+from collections.abc import Mapping
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from laneledger.session import concurrently
 from laneledger.sources.files import SharedPath
 from laneledger.sources.store import Store
 
@@ -36,6 +38,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Materialize one or more tables side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    return concurrently(spark, lambda name: materialize(tables[name]), tables)
+
+
 def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """Materialize the rows and take one aggregate over them in the same pass."""
     observation = Observation()

@@ -1,8 +1,6 @@
 """Comparing Spark's results with each other and with DuckDB's."""
 
 from collections import Counter
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -30,9 +28,8 @@ def by_key(frame: DataFrame, key: str, *columns: str) -> dict:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan; once the rows have been fetched, as adaptive execution left it."""
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue().partition("== Initial Plan ==")[0]
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return plan.partition("== Initial Plan ==")[0]
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -53,6 +50,6 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, ordered: bool
         list(zip(*(column.to_pylist() for column in table.columns))) for table in (actual, expected)
     )
     surplus, missing = Counter(found) - Counter(wanted), Counter(wanted) - Counter(found)
-    assert not (surplus or missing), f"surplus {list(surplus)[:3]}, missing {list(missing)[:3]}"
+    assert (list(surplus), list(missing)) == ([], []), data_dir
     if ordered:
         assert found == wanted

@@ -4,6 +4,7 @@ import pytest
 
 from laneledger.plans.catalog import REPORTS
 from laneledger.plans.sql import statements
+from laneledger.session import concurrently
 from tests.comparing import assert_matches_sql, plan_of
 
 SQL = statements()
@@ -23,13 +24,12 @@ SORTED_REPORTS = {
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "Python", "InPandas")
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in REPORTS if name in SQL])
-def test_report_matches_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    report = REPORTS[name](spark, data_dir)
-
-    assert_matches_sql(report, SQL[name], data_dir, ordered=name in SORTED_REPORTS)
-
-    plan = plan_of(report)
-    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+def test_report_matches_sql(spark, sample_dir, awkward_dir, empty_dir, name):
+    def check(data_dir):
+        report = REPORTS[name](spark, data_dir)
+        assert_matches_sql(report, SQL[name], data_dir, ordered=name in SORTED_REPORTS)
+        plan = plan_of(report)
+        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+    concurrently(spark, check, [sample_dir, awkward_dir, empty_dir])
