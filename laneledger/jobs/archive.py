@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.functions.clock import year_month
+from laneledger.operators.tables import matching
 from laneledger.sources.files import SharedPath
 from laneledger.sources.schema import STAGE_EVENTS
 
@@ -26,7 +27,7 @@ class ScanArchive:
 
     def read(self) -> DataFrame:
         """All scans with their ``event_month``; a filter on that opens only the months it names."""
-        paths = [self._root] if self._exists() else []
+        paths = [self._root] if self._has_scans() else []
         schema = STAGE_EVENTS.schema.add("event_month", "string")
         return self._spark.read.schema(schema).parquet(*paths)
 
@@ -34,9 +35,10 @@ class ScanArchive:
         """Append the scans that aren't stored yet. Other months are neither read nor written."""
         dated = events.select(*STAGE_EVENTS.columns, year_month("event_ts").alias("event_month"))
         new = dated.dropDuplicates(self._key)
-        if self._exists():
+        if self._has_scans():
             months = [month for (month,) in dated.select("event_month").distinct().collect()]
-            new = new.join(self.read().where(F.col("event_month").isin(months)), self._key, "anti")
+            stored = self.read().where(F.col("event_month").isin(months))
+            new = new.join(matching(stored, dated, *self._key), self._key, "left_anti")
         new.write.partitionBy("event_month").parquet(self._root, mode="append")
 
     def monthly_totals(self) -> DataFrame:
@@ -52,5 +54,6 @@ class ScanArchive:
             )
         )
 
-    def _exists(self) -> bool:
-        return SharedPath(self._spark, self._root).exists()
+    def _has_scans(self) -> bool:
+        names = SharedPath(self._spark, self._root).names()
+        return any(name.startswith("event_month=") for name in names)

@@ -17,7 +17,6 @@ from laneledger.operators.quality import repair_flags
 from laneledger.operators.tables import union_all
 from laneledger.session import concurrently
 from laneledger.sources.network import Network
-from laneledger.sources.scratch import materialize
 from laneledger.sources.store import REMOVED, Snapshot, Store, Transaction
 
 MART = "mart_kpi_daily"
@@ -65,14 +64,14 @@ def apply_batch(
             _travelled(state, touched).withColumn(totals.SIGN, F.lit(sign))
             for state, sign in ((before, -1), (tx, 1))
         )
-        _correct_days(tx, _dated_clean_rows(tx, materialize(versions)))
+        _correct_days(tx, _dated_clean_rows(tx, tx.materialize(versions)))
         tx.notes[_BATCHES].append(batch_id)
     return True
 
 
 def _add_events(tx: Transaction, events: DataFrame) -> DataFrame:
     """Fold scans into the stored journeys and return the journeys that changed."""
-    arrived = materialize(pivot_journeys(events))
+    arrived = tx.materialize(pivot_journeys(events))
     known = tx.read(_JOURNEYS).join(arrived, "shipment_id", "left_semi")
     return tx.upsert(_JOURNEYS, merge_journeys(arrived.unionByName(known)), ["shipment_id"])
 

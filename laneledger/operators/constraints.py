@@ -94,7 +94,8 @@ def _without_parent(
     shared = [name for name in scope if name in parent.columns]
     keys = parent.select(*shared, F.col(STAR_SCHEMA[field.parent].key).alias(field.name))
     used = rows.dropna(subset=field.name).groupBy(*scope, field.name).count()
-    return used.join(keys, [*shared, field.name], "left_anti")
+    looked_up = used.join(keys.withColumn("known", F.lit(True)), [*shared, field.name], "left")
+    return looked_up.where("known IS NULL")
 
 
 def _labels(constraint: _Constraint) -> list[Column]:

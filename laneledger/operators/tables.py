@@ -20,6 +20,16 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def matching(table: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
+    """The table's rows whose key occurs in the batch.
+
+    Spark can't broadcast the kept side of an outer or anti join, so looking a small batch up in a
+    large table would shuffle the table. Narrowing the table like this first only scans it.
+    """
+    # Not a semi join: the optimizer would drop its "distinct", and shuffle a hot key row by row.
+    return table.join(batch.select(*key).distinct(), list(key))
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Sequence[Any]], columns: str) -> DataFrame:
     """A few rows as a DataFrame with the columns of a DDL string, starting no Python worker."""
     schema = StructType.fromDDL(columns)

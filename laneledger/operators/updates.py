@@ -13,6 +13,7 @@ from laneledger.functions.exact import percent, total
 from laneledger.operators.constraints import lacks_required_value
 from laneledger.operators.lifecycle import clean_shipments, with_complete_journey
 from laneledger.operators.quality import repair_flags
+from laneledger.operators.tables import matching
 from laneledger.operators.timelines import Timelines
 from laneledger.sources.network import Network
 from laneledger.sources.schema import SHIPMENTS
@@ -55,7 +56,7 @@ def newer_updates(updates: DataFrame, applied: DataFrame) -> DataFrame:
     previous = applied.select("shipment_id", issued.alias("previous"))
     return (
         latest_updates(updates)
-        .join(previous, "shipment_id", "left")
+        .join(matching(previous, updates, "shipment_id"), "shipment_id", "left")
         .where(F.col("previous").isNull() | (issued > F.col("previous")))
         .drop("previous")
     )

@@ -150,6 +150,10 @@ class Transaction(Snapshot):
             self._compact(name)
         return self._scan(rows.schema, [folder]).where(~F.col(REMOVED)).drop(REMOVED)
 
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Write working rows without publishing them, so that Spark knows their true size."""
+        return self._scan(rows.schema, [self._write("working", rows)])
+
     def forget(self, name: str) -> None:
         """Stop publishing the table, if it is published. Its files stay."""
         self._tables.pop(name, None)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from laneledger.functions.clock import elapsed
 from laneledger.functions.columns import div, is_true
 from laneledger.operators.journeys import time_of
+from laneledger.operators.tables import matching
 from laneledger.sources.store import REMOVED, Store, Transaction
 from laneledger.streaming.feeds import advance_clock, maintain
 
@@ -39,10 +40,12 @@ def maintain_promise_alerts(
         scanned = tx.upsert(_FIRST_DELIVERIES, batch, ["shipment_id"])
         clock = advance_clock(tx, ALERTS, scanned, "last_event_ts")
         was_due = is_true(promise < clock.before)
-        review = promises.where(~was_due & (promise < clock.now)).unionByName(
-            promises.where(was_due).join(scanned, "shipment_id", "left_semi")
-        )
+        review = promises.where(~was_due & (promise < clock.now))
         deliveries = tx.read(_FIRST_DELIVERIES).drop("last_event_ts")
+        if ALERTS in tx:
+            rescanned = promises.where(was_due).join(scanned, "shipment_id", "left_semi")
+            review = tx.materialize(review.unionByName(rescanned))
+            deliveries = matching(deliveries, review, "shipment_id")
         verdicts = review.join(deliveries, "shipment_id", "left").where(was_due | ~kept)
         tx.upsert(ALERTS, verdicts.withColumn(REMOVED, kept), ["shipment_id"])
 
@@ -74,7 +77,7 @@ def maintain_stalls(
             return
         slots = tx.read(_SLOTS)
         timed_out = slots.where(_stalled_at(clock.now, limit) & ~_stalled_at(clock.before, limit))
-        review = scanned.unionByName(timed_out).select("shipment_id")
+        review = tx.materialize(scanned.unionByName(timed_out).select("shipment_id"))
         raised = tx.read(STALLS).join(review, "shipment_id", "left_semi").select("event_id")
         standing = _stalls(slots.join(review, "shipment_id", "left_semi"), clock.now, limit)
         changes = standing.join(raised, "event_id", "full")

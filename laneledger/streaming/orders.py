@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from laneledger.operators.orders import earliest_orders, join_orders
+from laneledger.operators.tables import matching
 from laneledger.sources.store import Store, Transaction
 from laneledger.streaming.feeds import advance_clock, maintain, maintain_aggregate
 
 LIVE_ORDERS = "live_orders"
 OUTCOMES = "order_outcomes"
 _DELIVERIES = "order_deliveries"
-_LAST_JUDGED = "last_judged_orders"
 
 _ORDER = ["order_id", "order_ts"]
 _DELIVERY = ["shipment_id", "order_id", "actual_delivery_ts"]
@@ -46,7 +46,7 @@ def maintain_order_outcomes(
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
         arrived = tx.upsert(_DELIVERIES, batch.select(_DELIVERY).dropna(), ["shipment_id"])
         overdue = deadline < advance_clock(tx, OUTCOMES, arrived, "actual_delivery_ts").now
-        orders = _orders_to_judge(tx, batch, overdue)
+        orders = tx.materialize(_orders_to_judge(tx, batch, overdue))
         outcomes = _outcomes(orders, tx.read(_DELIVERIES), deadline, overdue)
         tx.upsert(OUTCOMES, outcomes, ["order_id"])
 
@@ -57,18 +57,14 @@ def maintain_order_outcomes(
 
 
 def _orders_to_judge(tx: Transaction, batch: DataFrame, overdue: Column) -> DataFrame:
-    """The known orders that the batch mentions or makes overdue, each with its earliest time.
-
-    They are stored so that Spark knows how few they are, and needn't shuffle all deliveries.
-    """
+    """The known orders that the batch mentions or makes overdue, each with its earliest time."""
     versions = batch.select(_ORDER).dropna()
     if OUTCOMES in tx:
         stored = tx.read(OUTCOMES)
-        mentioned = stored.join(batch.select("order_id").distinct(), "order_id", "left_semi")
+        mentioned = matching(stored, batch, "order_id")
         expired = stored.where((F.col("status") == "PENDING") & overdue)
         versions = mentioned.unionByName(expired).select(_ORDER).unionByName(versions)
-    earliest = versions.groupBy("order_id").agg(F.min("order_ts").alias("order_ts"))
-    return tx.replace(_LAST_JUDGED, earliest)
+    return versions.groupBy("order_id").agg(F.min("order_ts").alias("order_ts"))
 
 
 def _outcomes(

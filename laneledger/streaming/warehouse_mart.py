@@ -35,11 +35,11 @@ def maintain_warehouse_mart(
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
         travelled = with_complete_journey(repair_flags(shipments), _signed_versions(tx, batch))
-        changes = clean_shipments(travelled, orders, network)
         if _TOTALS in tx:
+            changes = clean_shipments(tx.materialize(travelled), orders, network)
             changed = totals.corrected(tx.read(_TOTALS), changes, "warehouse_id")
         else:
-            changed = totals.by(changes, "warehouse_id")
+            changed = totals.by(clean_shipments(travelled, orders, network), "warehouse_id")
         tx.upsert(_TOTALS, changed, ["warehouse_id"])
         tx.replace(LIVE_MART, _figures(tx.read(_TOTALS)))
 
