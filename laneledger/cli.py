@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 
@@ -9,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from laneledger.jobs import refresh, reporting
 from laneledger.jobs.load import LoadRejected
-from laneledger.plans.catalog import REPORTS
+from laneledger.operators.quality import expectations
+from laneledger.plans.catalog import JOBS, REPORTS
+from laneledger.plans.live import LIVE_TABLES, start_live_table
 from laneledger.session import build_session
 from laneledger.sources.store import Store
 
@@ -17,10 +20,12 @@ from laneledger.sources.store import Store
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("laneledger").setLevel(logging.INFO)
     try:
         options.run(options)
-    except LoadRejected as rejection:
-        print(f"The load was rejected and nothing was published. {rejection}", file=sys.stderr)
+    except (LoadRejected, FileNotFoundError) as problem:
+        print(f"Nothing was published: {problem}", file=sys.stderr)
         return 1
     return 0
 
@@ -34,6 +39,10 @@ def _report(options: argparse.Namespace) -> None:
     _deliver(REPORTS[options.name](_session(options), options.data_dir), options)
 
 
+def _publish(options: argparse.Namespace) -> None:
+    _deliver(JOBS[options.name](_session(options), options.data_dir, options.store), options)
+
+
 def _refresh(options: argparse.Namespace) -> None:
     published = refresh.full_refresh(
         _session(options),
@@ -54,6 +63,11 @@ def _dashboard(options: argparse.Namespace) -> None:
     _deliver(figures, options)
 
 
+def _stream(options: argparse.Namespace) -> None:
+    folders = options.feed_dir, options.data_dir, options.store
+    start_live_table(_session(options), options.name, *folders, options.every).awaitTermination()
+
+
 def _sql(options: argparse.Namespace) -> None:
     spark = _session(options)
     Store(spark, options.store).register_views()
@@ -73,7 +87,7 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 
 def _expectation(text: str) -> tuple[str, int]:
     rule, _, count = text.partition("=")
-    return rule, int(count)
+    return rule, expectations({rule: int(count)})[rule]
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -91,6 +105,12 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("data_dir", help="a folder of Parquet tables")
     report.set_defaults(run=_report)
 
+    publish = commands.add_parser("publish", parents=[output], help="run a job on Parquet tables")
+    publish.add_argument("name", choices=JOBS)
+    publish.add_argument("data_dir", help="a folder of Parquet tables")
+    publish.add_argument("store", help="the folder to publish in")
+    publish.set_defaults(run=_publish)
+
     rebuild = commands.add_parser("refresh", help="rebuild a store from CSV extracts, or resume")
     rebuild.add_argument("source", help="the folder that holds the six extracts")
     rebuild.add_argument("store", help="the folder to publish in")
@@ -116,6 +136,14 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument("store")
     dashboard.set_defaults(run=_dashboard)
 
+    stream = commands.add_parser("stream", help="keep a live table current as files arrive")
+    stream.add_argument("name", choices=LIVE_TABLES)
+    stream.add_argument("feed_dir", help="holds a folder of arriving Parquet files for each feed")
+    stream.add_argument("data_dir", help="a folder of Parquet tables, for what isn't streamed")
+    stream.add_argument("store", help="the folder to publish in, which no other job writes to")
+    stream.add_argument("--every", help="such as '1 minute'; without it, catch up and end")
+    stream.set_defaults(run=_stream)
+
     sql = commands.add_parser("sql", parents=[output], help="query a store's tables by name")
     sql.add_argument("store")
     sql.add_argument("query")

@@ -1,5 +1,6 @@
 """Loading the star schema from CSV extracts, and exporting it to them."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ from laneledger.sources.extracts import (
 from laneledger.sources.schema import ORDERS, STAR_SCHEMA, Table
 from laneledger.sources.store import Snapshot, Transaction
 
+logger = logging.getLogger(__name__)
+
 _REPORT = "table_name string, rows_read bigint, row_count bigint, status string"
 _EXPORT = "csv_extracts"
 
@@ -89,6 +92,7 @@ def export_extracts(
 
     concurrently(tx.spark, export, tables)
     tx.notes[_EXPORT] = folder
+    logger.info("exported %s to %s", ", ".join(tables), folder)
     return folder
 
 

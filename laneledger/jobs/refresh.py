@@ -14,7 +14,7 @@ from laneledger.jobs.load import load_star_schema
 from laneledger.operators.journeys import pivot_journeys
 from laneledger.operators.lifecycle import order_lifecycle
 from laneledger.operators.orders import join_orders
-from laneledger.operators.quality import quality_report
+from laneledger.operators.quality import expectations, quality_report
 from laneledger.operators.tables import union_all
 from laneledger.sources.extracts import extract_path
 from laneledger.sources.files import SharedPath
@@ -62,7 +62,7 @@ def full_refresh(
         "findings": lambda tx: reporting.publish_findings(tx, tx.read(reporting.LIFECYCLE)),
     }
     store = Store(spark, target)
-    inputs = {"extracts": _fingerprint(spark, source), "expected": dict(expected_failures or {})}
+    inputs = {"extracts": _fingerprint(spark, source), "expected": expectations(expected_failures)}
     finished = _resumable_stages(store.snapshot(), inputs)
     for stage in STAGES[len(finished) : STAGES.index(until) + 1]:
         logger.info("refreshing %s: %s", target, stage)
@@ -127,7 +127,9 @@ def _report_quality(tx: Transaction, expected_failures: Mapping[str, int] | None
 
 def _fingerprint(spark: SparkSession, source: str) -> dict[str, list[int]]:
     """The size and age of each extract, by which a restart notices that they were replaced."""
-    paths = (SharedPath(spark, extract_path(source, table)) for table in STAR_SCHEMA.values())
+    paths = [SharedPath(spark, extract_path(source, table)) for table in STAR_SCHEMA.values()]
+    if missing := [str(path) for path in paths if not path.exists()]:
+        raise FileNotFoundError(f"missing extracts: {', '.join(missing)}")
     return {str(path): [path.size(), path.modified()] for path in paths}
 
 

@@ -12,6 +12,9 @@ from laneledger.operators.tables import collect_summary, literal_table
 _FACTORS = {"warehouse": "warehouse_id", "carrier": "carrier_id", "lane": "lane_id"}
 _COLUMNS = "factor string, member string, shipments bigint, effect_days double"
 
+# Keeps the matrix of the normal equations under a gigabyte.
+_MAX_MEMBERS = 10_000
+
 
 def delay_effects(lifecycle: DataFrame, shrinkage: float = 10.0) -> DataFrame:
     """Explain days past the promise as their mean plus one effect per warehouse, carrier and lane.
@@ -30,6 +33,8 @@ def delay_effects(lifecycle: DataFrame, shrinkage: float = 10.0) -> DataFrame:
 
     members_of = [[(factor, cell[column]) for factor, column in _FACTORS.items()] for cell in cells]
     members = sorted({member for of_cell in members_of for member in of_cell})
+    if len(members) > _MAX_MEMBERS:
+        raise ValueError(f"{len(members)} warehouses, carriers and lanes are too many to solve for")
     place = {member: index for index, member in enumerate(members)}
     places = np.array([[place[member] for member in of_cell] for of_cell in members_of])
     counts, sums = np.array([[cell.shipments, cell.days_late] for cell in cells]).T

@@ -36,15 +36,11 @@ def earliest_orders(
 def join_orders(shipments: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
     """Join rows to their orders, also when one order id holds a large share of them.
 
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle, which
-    freshly deduplicated orders don't. Joining on a hash of the id as well gives them one.
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. Freshly
+    deduplicated orders would skip theirs, being partitioned by id already, so they are joined on a
+    copy of the id.
     """
-    id_hash = F.xxhash64("order_id")
-    return (
-        shipments.withColumn("_id_hash", id_hash)
-        .join(orders.withColumn("_id_hash", id_hash), ["_id_hash", "order_id"], how)
-        .drop("_id_hash")
-    )
+    return shipments.join(orders.withColumn("order_id", F.concat("order_id")), "order_id", how)
 
 
 def duplicate_orders(raw_orders: DataFrame) -> DataFrame:

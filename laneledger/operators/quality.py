@@ -23,6 +23,14 @@ RULES = {
 }
 
 
+def expectations(expected_failures: Mapping[str, int] | None = None) -> dict[str, int]:
+    """The bad rows expected of every rule, 0 unless given. Raises if a given rule is unknown."""
+    expected = dict.fromkeys(RULES, 0) | dict(expected_failures or {})
+    if unknown := expected.keys() - RULES.keys():
+        raise ValueError(f"no such quality rules: {sorted(unknown)}")
+    return expected
+
+
 def quality_report(
     orders: DataFrame,
     shipments: DataFrame,
@@ -34,9 +42,7 @@ def quality_report(
     A rule passes only if it finds exactly the number expected, 0 unless given: a known defect
     that goes missing is as suspect as a new one. Rules on one table share a single pass over it.
     """
-    expected = dict(expected_failures or {})
-    if unknown := expected.keys() - RULES.keys():
-        raise ValueError(f"no such quality rules: {sorted(unknown)}")
+    expected = expectations(expected_failures)
     known = shipments.select("shipment_id", F.lit(True).alias("known"))
     scans = _scan_summary(events).join(known, "shipment_id", "left")
     scan_rules = {
@@ -57,7 +63,8 @@ def quality_report(
 
 def recheck_flags(shipments: DataFrame) -> DataFrame:
     """The flag rule's row of the quality report, which must pass after a repair."""
-    return _graded(shipments, {"T6": F.count_if(flag_mismatch())}, {}).drop("expected_failures")
+    report = _graded(shipments, {"T6": F.count_if(flag_mismatch())}, expectations())
+    return report.drop("expected_failures")
 
 
 def orphan_events(events: DataFrame, shipments: DataFrame) -> DataFrame:
@@ -182,7 +189,7 @@ def _graded(
             F.lit(test_id).alias("test_id"),
             F.lit(RULES[test_id]).alias("rule"),
             F.zeroifnull(count).alias("bad_rows"),
-            F.lit(expected.get(test_id, 0)).cast("bigint").alias("expected_failures"),
+            F.lit(expected[test_id]).cast("bigint").alias("expected_failures"),
         )
         for test_id, count in counts.items()
     ]

@@ -2,14 +2,23 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from laneledger.plans import billing, findings, kpis, operations, predictions, publishing, quality
 
-REPORTS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (quality, kpis, findings, billing, operations, predictions, publishing)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+# The reports that come from a job, and so can be given a store to publish in.
+JOBS = _public_functions(publishing)
+
+REPORTS = _public_functions(quality, kpis, findings, billing, operations, predictions) | JOBS

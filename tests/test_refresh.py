@@ -1,11 +1,10 @@
-"""The full refresh, its restarts, and the command line."""
+"""The full refresh and its restarts."""
 
 import pytest
 
 from laneledger import cli
 from laneledger.jobs import refresh, reporting
 from laneledger.operators import marts
-from laneledger.plans.catalog import REPORTS
 from tests.comparing import bag_of, by_key, rows_of
 from tests.examples import changed, numbers, worked_example, write_extracts
 
@@ -107,9 +106,7 @@ def test_a_rejected_load_fails_the_command_and_publishes_nothing(store, tmp_path
     assert not list(store.snapshot())
 
 
-def test_the_command_line_lists_and_runs_reports(spark, example_dir, tmp_path, capsys):
-    assert cli.main(["list"]) == 0
-    assert len(capsys.readouterr().out.splitlines()) == len(REPORTS)
+def test_missing_extracts_are_named(store, tmp_path, capsys):
+    assert cli.main(["refresh", str(tmp_path), store.root]) == 1
 
-    assert cli.main(["report", "orders_dedup", example_dir, "--output", f"{tmp_path}/out"]) == 0
-    assert spark.read.parquet(f"{tmp_path}/out").count() == 14
+    assert "orders.csv" in capsys.readouterr().err
