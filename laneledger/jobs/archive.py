@@ -1,6 +1,7 @@
 """The scan log as a plain Parquet table with one folder per month."""
 
 from collections.abc import Sequence
+from secrets import randbelow
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,9 @@ class ScanArchive:
             months = [month for (month,) in dated.select("event_month").distinct().collect()]
             stored = self.read().where(F.col("event_month").isin(months))
             new = new.join(matching(stored, dated, *self._key), self._key, "left_anti")
-        new.write.partitionBy("event_month").parquet(self._root, mode="append")
+        # Under a shared attempt id, this write would also commit what a killed one left behind.
+        writer = new.write.option("mapreduce.job.application.attempt.id", randbelow(2**31))
+        writer.partitionBy("event_month").parquet(self._root, mode="append")
 
     def monthly_totals(self) -> DataFrame:
         """Control totals of each stored month."""

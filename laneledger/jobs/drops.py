@@ -28,10 +28,10 @@ def quarantine_bad_lines(tx: Transaction, lines: DataFrame) -> DataFrame:
     Raises unless every data line was found either good or bad; the store's notes keep both counts.
     """
     reason, observation = F.col("reason"), Observation()
-    judged = landing.judge_lines(lines, landing.parse_drops(lines)).observe(
+    assessed = landing.line_verdicts(lines, landing.parse_drops(lines)).observe(
         observation, F.count_if(reason.isNull()).alias("good"), F.count(reason).alias("bad")
     )
-    quarantined = tx.replace(QUARANTINE, judged.where(reason.isNotNull()))
+    quarantined = tx.replace(QUARANTINE, assessed.where(reason.isNotNull()))
     tx.notes[QUARANTINE] = counts = observation.get
     if (received := landing.data_lines(lines).count()) != sum(counts.values()):
         raise RuntimeError(f"received {received} data lines but accounted for {counts}")
@@ -55,9 +55,9 @@ def load_drops(tx: Transaction, lines: DataFrame, network: Network) -> DataFrame
         }
     )
     tables = landing.drop_tables(parsed)
-    bad_lines = landing.judge_lines(lines, parsed).dropna(subset="reason")
-    judged = landing.judge_drops(lines, bad_lines, tables, network)
-    verdicts = tx.upsert(VERDICTS, judged.withColumn("load_id", load_id), ["drop_id"])
+    bad_lines = landing.line_verdicts(lines, parsed).dropna(subset="reason")
+    assessed = landing.drop_verdicts(lines, bad_lines, tables, network)
+    verdicts = tx.upsert(VERDICTS, assessed.withColumn("load_id", load_id), ["drop_id"])
 
     accepted = verdicts.where("accepted")
     outputs = {name: rows.join(accepted, "drop_id", "left_semi") for name, rows in tables.items()}

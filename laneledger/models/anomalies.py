@@ -23,7 +23,7 @@ _PEER_COLUMNS = ["carrier_id", "warehouse_id"]
 
 
 class _Signal(NamedTuple):
-    """A value to judge a shipment by, and the column that it shares with its peers."""
+    """A value to assess a shipment by, and the column that it shares with its peers."""
 
     value: Column
     peers: str = "carrier_id"
@@ -80,7 +80,7 @@ def _described(
 
 
 def _signals() -> dict[str, _Signal]:
-    """What a shipment is judged by. A signal that can't be measured for it adds nothing."""
+    """What a shipment is assessed by. A signal that can't be measured for it adds nothing."""
     penalty_due = PenaltyTerms().cents_due(durations.breach()) / 100
     overbilled = F.round(F.col("late_penalty_cost") - penalty_due, 1)
     return {

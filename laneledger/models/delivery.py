@@ -126,7 +126,7 @@ def _route_features(start_column: str, **numbers: Column) -> Features:
 
 
 def _logistic(shipments: float) -> list[Estimator]:
-    return [LogisticRegression(family="binomial", tol=1e-4, **_ridge(shipments))]
+    return [LogisticRegression(family="binomial", maxIter=25, **_ridge(shipments))]
 
 
 def _least_squares(shipments: float) -> list[Estimator]:

@@ -1,14 +1,13 @@
 """Segments of lane and carrier pairs that are alike in speed, reliability and cost."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laneledger.functions import durations
 from laneledger.functions.clock import DAY
 from laneledger.functions.delivery import is_late
-from laneledger.functions.exact import total_duration
+from laneledger.operators import totals
 from laneledger.operators.marts import with_carrier
 from laneledger.session import concurrently
 from laneledger.sources.scratch import materialize
@@ -22,32 +21,41 @@ def lane_carrier_segments(lifecycle: DataFrame, segments: int = 4, starts: int =
     Pairs count equally whatever their volume. K-means can settle on a poor split, so the tightest
     of several seeded ``starts`` is kept.
     """
-    shipments = F.count("*")
-    pairs = (
-        with_carrier(lifecycle)
-        .groupBy("lane_id", "carrier_id")
-        .agg(
-            ((total_duration(durations.transit()) / shipments).cast("double") / DAY).alias(
-                "avg_transit_days"
-            ),
-            (F.count_if(is_late()) / shipments).alias("late_share"),
-            (F.sum("shipping_cost") / shipments).cast("double").alias("avg_shipping_cost"),
-        )
-        .withColumn("features", array_to_vector(F.array(*map(_standardised, _FEATURES))))
-        .sortWithinPartitions("lane_id", "carrier_id")
-    )
-    pairs = materialize(pairs)
+    features = array_to_vector(F.array(*map(_standardised, _FEATURES)))
+    described = _described_pairs(lifecycle).withColumn("features", features)
+    pairs = materialize(described.sortWithinPartitions("lane_id", "carrier_id"))
     segments = min(segments, pairs.select("features").distinct().count())
     if segments < 2:
         return pairs.withColumn("segment", F.lit(0)).drop("features")
-    learner = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01)
-    fits = concurrently(
-        pairs.sparkSession, lambda seed: learner.fit(pairs, {learner.seed: seed}), range(starts)
-    )
-    tightest = min(fits.values(), key=lambda model: model.summary.trainingCost)
+
+    def fit(seed: int) -> KMeansModel:
+        learner = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01, seed=seed)
+        return learner.fit(pairs)
+
+    fits = concurrently(pairs.sparkSession, fit, range(starts)).values()
+    tightest = min(fits, key=lambda model: model.summary.trainingCost)
     return tightest.transform(pairs).drop("features")
 
 
+def _described_pairs(lifecycle: DataFrame) -> DataFrame:
+    def per_shipment(name: str) -> Column:
+        return F.col(name).cast("double") / F.col("shipments")
+
+    return (
+        with_carrier(lifecycle)
+        .groupBy("lane_id", "carrier_id")
+        .agg(*totals.of_rows(), F.count_if(is_late()).alias("late"))
+        .select(
+            "lane_id",
+            "carrier_id",
+            (per_shipment("transit") / DAY).alias("avg_transit_days"),
+            per_shipment("late").alias("late_share"),
+            # Divided as a decimal, so that equal mean prices come out as equal doubles.
+            (F.col("spend") / F.col("shipments")).cast("double").alias("avg_shipping_cost"),
+        )
+    )
+
+
 def _standardised(name: str) -> Column:
     """The feature scaled to mean 0 and variance 1 across all pairs; 0 if it is constant."""
     pairs = Window.partitionBy()

@@ -12,9 +12,11 @@ from laneledger.functions.exact import rounded, total
 from laneledger.operators.marts import with_carrier
 from laneledger.operators.orders import join_orders
 
+_HEATS = 64
+
 
 def sla_assessment(shipments: DataFrame, orders: DataFrame, carriers: DataFrame) -> DataFrame:
-    """Judge each delivery against its carrier's current terms; null without carrier or order."""
+    """Assess each delivery against its carrier's current terms; null without carrier or order."""
     due = plus_days("order_ts", "sla_days")
     return (
         join_orders(shipments, orders, "left")
@@ -121,26 +123,21 @@ def audit_sample(shipments: DataFrame, per_stratum: int = 50, seed: int = 0) ->
     """Draw ``per_stratum`` of each carrier's late and of its punctual shipments for checking.
 
     The draw takes the lowest seeded hashes of the shipment id, so it doesn't depend on row order
-    or file layout. ``weight`` is how many shipments a drawn one stands for. Each input partition
-    passes on only its own lowest hashes, as long as ``per_stratum`` is within
-    ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000 by default).
+    or file layout. ``weight`` is how many shipments a drawn one stands for. A stratum's winners are
+    among those of its heats, which are drawn first so that no task ranks a whole stratum.
     """
     stratified = shipments.withColumn("stratum", F.struct("carrier_id", is_late().alias("late")))
     sizes = stratified.groupBy("stratum").agg(F.count("*").alias("stratum_rows"))
-    lottery = Window.partitionBy("stratum").orderBy(
-        F.xxhash64(F.lit(seed), "shipment_id"), "shipment_id"
-    )
+    drawn = stratified.withColumn("ticket", F.xxhash64(F.lit(seed), "shipment_id"))
+    for group in (["stratum", F.pmod("ticket", _HEATS)], ["stratum"]):
+        place = F.row_number().over(Window.partitionBy(group).orderBy("ticket", "shipment_id"))
+        drawn = drawn.withColumn("place", place).where(F.col("place") <= per_stratum)
     size = F.col("stratum_rows")
-    return (
-        stratified.withColumn("draw", F.row_number().over(lottery))
-        .where(F.col("draw") <= per_stratum)
-        .join(sizes, "stratum")
-        .select(
-            "shipment_id",
-            "stratum.*",
-            "shipping_cost",
-            "late_penalty_cost",
-            size,
-            (size / F.least(size, F.lit(per_stratum))).alias("weight"),
-        )
+    return drawn.join(sizes, "stratum").select(
+        "shipment_id",
+        "stratum.*",
+        "shipping_cost",
+        "late_penalty_cost",
+        size,
+        (size / F.least(size, F.lit(per_stratum))).alias("weight"),
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laneledger.functions import durations
@@ -78,29 +78,25 @@ def otd_change_breakdown(lifecycle: DataFrame) -> DataFrame:
     up over all carriers, the missing one included, to the change in percentage points.
     """
     month = F.trunc(date_of("order_ts"), "month").alias("month")
-    neighbours = (
+    sides = F.posexplode(F.lit(["now", "before"])).alias("age", "side")
+    side_by_side = (
         totals.by(lifecycle, month, "carrier_id")
-        .withColumn("age", F.explode(F.lit([0, 1])))
+        .select("*", sides)
         .groupBy(F.add_months("month", "age").alias("month"), "carrier_id")
-        .pivot("age", [0, 1])
-        .agg(F.sum("shipments").alias("all"), F.sum("on_time_shipments").alias("on_time"))
+        .pivot("side", ["now", "before"])
+        .agg(F.sum("shipments").alias("shipments"), F.sum("on_time_shipments").alias("on_time"))
     )
-    network = Window.partitionBy("month")
-    shares, rates, network_rates = [], [], []
-    for age in (0, 1):
-        shipments, on_time = F.col(f"{age}_all"), F.col(f"{age}_on_time")
-        shares.append(F.zeroifnull(shipments) / F.sum(shipments).over(network))
-        rates.append(100 * on_time / shipments)
-        network_rates.append(100 * F.sum(on_time).over(network) / F.sum(shipments).over(network))
+    share, rate, network_rate = _standing("now")
+    old_share, old_rate, old_network_rate = _standing("before")
     # A carrier that is absent from one of the two months has only changed the mix.
-    rate, former_rate = F.coalesce(*rates), F.coalesce(*reversed(rates))
-    advantage = (rate + former_rate - sum(network_rates)) / 2
-    return neighbours.select(
+    rate, old_rate = F.coalesce(rate, old_rate), F.coalesce(old_rate, rate)
+    advantage = (rate - network_rate + old_rate - old_network_rate) / 2
+    return side_by_side.select(
         year_month("month").alias("year_month"),
         "carrier_id",
-        rounded_estimate(network_rates[0] - network_rates[1]).alias("network_points"),
-        rounded_estimate(sum(shares) / 2 * (rate - former_rate)).alias("performance_points"),
-        rounded_estimate((shares[0] - shares[1]) * advantage).alias("mix_points"),
+        rounded_estimate(network_rate - old_network_rate).alias("network_points"),
+        rounded_estimate((share + old_share) / 2 * (rate - old_rate)).alias("performance_points"),
+        rounded_estimate((share - old_share) * advantage).alias("mix_points"),
     ).dropna(subset="network_points")
 
 
@@ -138,3 +134,12 @@ def transit_percentiles(lifecycle: DataFrame) -> DataFrame:
             estimates[2].alias("p99_days"),
         )
     )
+
+
+def _standing(side: str) -> tuple[Column, Column, Column]:
+    """A carrier's share of one month's volume, its on-time rate, and the network's."""
+    shipments, on_time = F.col(f"{side}_shipments"), F.col(f"{side}_on_time")
+    network = Window.partitionBy("month")
+    volume = F.sum(shipments).over(network)
+    network_rate = 100 * F.sum(on_time).over(network) / volume
+    return F.zeroifnull(shipments) / volume, 100 * on_time / shipments, network_rate

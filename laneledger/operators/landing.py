@@ -1,6 +1,6 @@
 """Unchecked CSV deliveries ("drops"), given as one row per line of text.
 
-Lines are judged one by one and keys are grouped together with their drop, so no step ever holds a
+Lines are assessed one by one and keys are grouped together with their drop, so no step ever holds a
 whole drop, however large.
 """
 
@@ -69,7 +69,7 @@ def good_rows(parsed: DataFrame) -> DataFrame:
     return good.drop("file_name", "line_no", "line_text", "reason")
 
 
-def judge_lines(lines: DataFrame, parsed: Mapping[str, DataFrame]) -> DataFrame:
+def line_verdicts(lines: DataFrame, parsed: Mapping[str, DataFrame]) -> DataFrame:
     """Every data line with its ``reason``, null if it is good. Unknown files are MALFORMED."""
     strays = (
         data_lines(lines)
@@ -107,7 +107,7 @@ def constraint_violations(lines: DataFrame, network: Network) -> DataFrame:
     return _with_key_violations(drops, tables | materialize_all(keys), network)
 
 
-def judge_drops(
+def drop_verdicts(
     lines: DataFrame, bad_lines: DataFrame, tables: Mapping[str, DataFrame], network: Network
 ) -> DataFrame:
     """One row per drop with all that is wrong with it; ``accepted`` if that is nothing."""

@@ -84,7 +84,7 @@ def assign_lanes(orders: DataFrame, lanes: DataFrame) -> DataFrame:
 
 
 def order_fulfilment(orders: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Judge each order as a whole: it is on time only if every one of its shipments is."""
+    """Assess each order as a whole: it is on time only if every one of its shipments is."""
     deliveries = shipments.groupBy("order_id").agg(
         F.count("*").alias("shipments"),
         F.count_if(is_late()).alias("late_shipments"),

@@ -101,7 +101,7 @@ def shipment_failures(shipments: DataFrame, orders: DataFrame) -> DataFrame:
     The repair leaves penalties alone, so it can turn a wrong flag into a missing penalty.
     """
     verdicts = F.struct(*(bad.alias(test_id) for test_id, bad in _shipment_rules().items()))
-    judged = (
+    assessed = (
         join_orders(shipments, orders, "left")
         .withColumn("before", verdicts)
         .transform(repair_flags)
@@ -116,7 +116,7 @@ def shipment_failures(shipments: DataFrame, orders: DataFrame) -> DataFrame:
         for test_id in _shipment_rules()
     ]
     return (
-        judged.select("shipment_id", "order_id", F.inline(F.array(*outcomes)))
+        assessed.select("shipment_id", "order_id", F.inline(F.array(*outcomes)))
         .where(F.col("fails_before") | F.col("fails_after"))
         .select("shipment_id", "test_id", "order_id", "fails_before", "fails_after")
     )

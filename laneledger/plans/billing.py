@@ -25,7 +25,7 @@ def misrouted_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sla_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivery judged against its carrier's current terms."""
+    """Each delivery assessed against its carrier's current terms."""
     data = Dataset(spark, data_dir)
     return billing.sla_assessment(data.shipments, data.orders, data.read("carriers"))
 

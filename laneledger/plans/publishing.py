@@ -5,6 +5,7 @@ which lasts as long as the application.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from laneledger.jobs import corrections, drops, load, reporting
 from laneledger.operators import marts
@@ -60,8 +61,9 @@ def export_csv_extracts(spark: SparkSession, data_dir: str, target: str | None =
     """Export the six tables as CSV, and read the orders back with their times as written."""
     with _store(spark, target).transaction() as tx:
         folder = load.export_extracts(tx, Dataset(spark, data_dir).extracts())
-    as_written = ORDERS.schema
-    as_written["order_ts"].dataType = as_written["order_id"].dataType
+    as_written = StructType(
+        [StructField(f.name, StringType()) if f.name == "order_ts" else f for f in ORDERS.schema]
+    )
     return read_extract(spark, extract_path(folder, ORDERS), as_written).drop(UNREADABLE)
 
 

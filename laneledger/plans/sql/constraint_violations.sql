@@ -1,4 +1,4 @@
--- uses: judged_lines, read_order_files
+-- uses: checked_lines, read_order_files
 WITH kept_orders AS (
     SELECT *
     FROM read_order_files
@@ -6,7 +6,7 @@ WITH kept_orders AS (
 ),
 good_lines AS (
     SELECT *, row_number() OVER (PARTITION BY drop_id, file_name, fields[1]) > 1 AS repeated
-    FROM judged_lines
+    FROM checked_lines
     WHERE reason IS NULL
 ),
 violations (drop_id, kind) AS (

@@ -1,4 +1,4 @@
--- uses: judged_lines, constraint_violations
+-- uses: checked_lines, constraint_violations
 WITH drops AS (
     SELECT
         drop_id,
@@ -10,7 +10,7 @@ WITH drops AS (
         count(*) FILTER (file_name = 'shipments.csv') AS shipment_rows,
         count(*) FILTER (file_name = 'stage_events.csv') AS event_rows
     FROM constraint_violations
-    LEFT JOIN judged_lines USING (drop_id)
+    LEFT JOIN checked_lines USING (drop_id)
     GROUP BY drop_id
 )
 SELECT

@@ -1,4 +1,4 @@
--- uses: judged_lines
+-- uses: checked_lines
 SELECT * EXCLUDE (fields)
-FROM judged_lines
+FROM checked_lines
 WHERE reason IS NOT NULL

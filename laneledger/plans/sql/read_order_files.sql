@@ -1,4 +1,4 @@
--- uses: judged_lines
+-- uses: checked_lines
 SELECT
     line_id,
     drop_id,
@@ -9,5 +9,5 @@ SELECT
     fields[5] AS product_category,
     TRY_CAST(fields[6] AS DECIMAL(10,2)) AS order_value,
     TRY_CAST(fields[7] AS INT) AS units
-FROM judged_lines
+FROM checked_lines
 WHERE file_name = 'orders.csv' AND reason IS NULL

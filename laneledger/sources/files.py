@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -47,7 +49,7 @@ class SharedPath:
 
     def create_text(self, text: str) -> None:
         """Create this file so that it appears whole or not at all. It must not exist yet."""
-        draft = self._path.suffix(".draft")
+        draft = self._path.suffix(f".{uuid4().hex}.draft")
         stream = self._fs.create(draft)
         try:
             stream.write(text.encode())

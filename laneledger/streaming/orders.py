@@ -38,7 +38,7 @@ def maintain_order_outcomes(
 
     An order is DELIVERED if it was, OVERDUE once any delivery is later than its deadline, and
     PENDING until then. A stream-stream join can't do this, as an earlier version of an order moves
-    its deadline and may undo a match. So each batch judges anew just the orders that it mentions
+    its deadline and may undo a match. So each batch assesses anew just the orders that it mentions
     and those whose deadline it passes.
     """
     deadline = F.col("order_ts") + F.make_dt_interval(secs=F.lit(within.total_seconds()))
@@ -46,7 +46,7 @@ def maintain_order_outcomes(
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
         arrived = tx.upsert(_DELIVERIES, batch.select(_DELIVERY).dropna(), ["shipment_id"])
         overdue = deadline < advance_clock(tx, OUTCOMES, arrived, "actual_delivery_ts").now
-        orders = tx.materialize(_orders_to_judge(tx, batch, overdue))
+        orders = tx.materialize(_orders_to_review(tx, batch, overdue))
         outcomes = _outcomes(orders, tx.read(_DELIVERIES), deadline, overdue)
         tx.upsert(OUTCOMES, outcomes, ["order_id"])
 
@@ -56,7 +56,7 @@ def maintain_order_outcomes(
     return maintain(both, store, OUTCOMES, apply_batch, every)
 
 
-def _orders_to_judge(tx: Transaction, batch: DataFrame, overdue: Column) -> DataFrame:
+def _orders_to_review(tx: Transaction, batch: DataFrame, overdue: Column) -> DataFrame:
     """The known orders that the batch mentions or makes overdue, each with its earliest time."""
     versions = batch.select(_ORDER).dropna()
     if OUTCOMES in tx:
@@ -82,5 +82,5 @@ def _outcomes(
         .when(overdue, "OVERDUE")
         .otherwise("PENDING")
     )
-    judged = orders.join(matches, "order_id", "left").fillna(0, "matched_shipments")
-    return judged.withColumn("status", status)
+    assessed = orders.join(matches, "order_id", "left").fillna(0, "matched_shipments")
+    return assessed.withColumn("status", status)

@@ -97,3 +97,14 @@ def test_the_archive_takes_late_rows_once_and_leaves_other_months_alone(spark, e
     assert bag_of(archive.read(), *STAGE_EVENTS.columns) == bag_of(example.events.union(late))
     assert [file.parent.name for file in files() ^ before] == ["event_month=2024-01"]
     assert by_key(archive.monthly_totals(), "event_month", "events")["2024-01"] == 14
+
+
+def test_the_leftovers_of_a_killed_delivery_are_not_archived_twice(spark, example, tmp_path):
+    # Where Hadoop keeps a finished task's files until its whole job commits.
+    leftovers = f"{tmp_path}/scans/_temporary/0/task_202401010000_0001_m_000000"
+    ScanArchive(spark, leftovers).add(example.events)
+    archive = ScanArchive(spark, f"{tmp_path}/scans")
+
+    archive.add(example.events)
+
+    assert archive.read().count() == example.events.count()

@@ -1,4 +1,4 @@
-"""Predictions are judged on held-out rows, must not see the future, and are never missing."""
+"""Predictions are assessed on held-out rows, must not see the future, and are never missing."""
 
 from collections import Counter
 from datetime import date, timedelta

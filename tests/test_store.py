@@ -55,6 +55,19 @@ def test_the_slower_of_two_writers_is_refused(store):
     assert store.snapshot().notes == {"writer": "fast"}
 
 
+def test_the_latest_of_many_commits_is_found(store):
+    for number in range(1, 20):
+        with store.transaction() as tx:
+            tx.notes["count"] = tx.notes.get("count", 0) + 1
+        assert store.snapshot().notes == {"count": number}
+
+
+def test_rows_of_another_shape_are_refused(spark, store):
+    with pytest.raises(ValueError, match="has the columns"), store.transaction() as tx:
+        tx.replace("a", spark.range(1))
+        tx.upsert("a", spark.range(1).selectExpr("string(id) AS id"), ["id"])
+
+
 def test_reading_an_unknown_table_names_it(store):
     with pytest.raises(KeyError, match="nothing_here"):
         store.read("nothing_here")

@@ -97,6 +97,17 @@ def test_status_follows_the_latest_scan_while_the_stream_runs(events, store):
     assert rows_of(store.read(scans.STATUS)) == [("A", "SHIPPED", day(3), day(1), 3, False)]
 
 
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, raw_orders, store):
+    settings = spark.conf.getAll
+    raw_orders.deliver(order("A", 1))
+
+    query = orders.maintain_orders(raw_orders.stream, store)
+    query.awaitTermination()
+
+    assert "rocksdbSstFileSize" in query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert spark.conf.getAll == settings
+
+
 def test_late_scans_are_added_to_their_own_hour(events, example, store):
     events.deliver(("E1", "SHP1", "SHIPPED", at("2024-03-10T02:00")), ("E2", "?", "LOST", day(200)))
     events.deliver(("E3", "?", "DELIVERED", at("2024-03-10T02:59:59")))
