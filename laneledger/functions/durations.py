@@ -1,45 +1,55 @@
 """The durations of a shipment, from the lifecycle's columns.
 
 They are whole microseconds taken from the timestamps, so that their sums are exact. Dwell, transit
-and fulfilment follow the scans; the others follow the order and shipment records.
+and fulfilment follow the scans; the others follow the order and shipment records. Nearly every plan
+uses several, and each takes dozens of calls into the JVM to build, so they are built once.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from laneledger.functions.clock import DAY, elapsed
 
 
+@cache
 def dwell() -> Column:
     """Time in the warehouse; null without an ORDERED scan."""
     return elapsed("ordered_ts", "shipped_ts")
 
 
+@cache
 def transit() -> Column:
     """Time on the road."""
     return elapsed("shipped_ts", "delivered_ts")
 
 
+@cache
 def fulfilment() -> Column:
     """Time in the warehouse and on the road; null without an ORDERED scan."""
     return elapsed("ordered_ts", "delivered_ts")
 
 
+@cache
 def breach() -> Column:
     """Time past the promise; negative for an early delivery."""
     return elapsed("promised_delivery_ts", "actual_delivery_ts")
 
 
+@cache
 def lead_time() -> Column:
     """Time that the customer waited."""
     return elapsed("order_ts", "actual_delivery_ts")
 
 
+@cache
 def allowance() -> Column:
     """Time that the customer was told to expect."""
     return elapsed("order_ts", "promised_delivery_ts")
 
 
+@cache
 def baseline() -> Column:
     """Time that the lane is planned to take."""
     return (F.col("baseline_transit_days") * DAY).cast("bigint")

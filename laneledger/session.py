@@ -18,6 +18,17 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every Column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# For a single machine, where jobs are so small that their fixed costs matter.
+LOCAL_TUNING = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 
@@ -32,8 +43,7 @@ def build_session(
         builder = (
             builder.master(f"local[{local_cores}]")
             .config("spark.sql.shuffle.partitions", local_cores)
-            .config("spark.ui.enabled", False)
-            .config("spark.ui.showConsoleProgress", False)
+            .config(map=LOCAL_TUNING)
         )
     return builder.config(map=settings or {}).getOrCreate()
 

@@ -16,10 +16,6 @@ def spark() -> SparkSession:
     settings = {
         "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "3",
-        # The suite plans thousands of tiny jobs, which the quick compiler gets through sooner.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.ui.explainMode": "simple",
         # A zone with daylight saving exposes any arithmetic that isn't zone-free.
         "spark.sql.session.timeZone": "America/New_York",
     }
