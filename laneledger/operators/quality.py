@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from laneledger.functions.columns import any_of, is_true
 from laneledger.functions.delivery import correct_flag, flag_mismatch, repaired_flag
 from laneledger.functions.exact import percent, rounded
-from laneledger.operators.journeys import time_of
+from laneledger.operators.journeys import MILESTONES, time_of
 from laneledger.operators.orders import join_orders
 from laneledger.operators.tables import sorted_report, union_all
 
@@ -68,18 +68,24 @@ def recheck_flags(shipments: DataFrame) -> DataFrame:
 
 
 def orphan_events(events: DataFrame, shipments: DataFrame) -> DataFrame:
-    """The scanned ids that have no shipment, with the extent of their scans."""
-    stages = events.groupBy("shipment_id", "stage").agg(
+    """The scanned ids that have no shipment, with the extent of their scans.
+
+    Milestones are ticked off within an id's row and only other stages get rows of their own, so
+    counting distinct stages shuffles about one row per parcel rather than one per scan.
+    """
+    other_stage = F.when(~F.col("stage").isin(*MILESTONES), F.col("stage")).alias("other_stage")
+    scanned = events.groupBy("shipment_id", other_stage).agg(
         F.count("*").alias("events"),
+        sum(F.isnotnull(F.max(time_of(each))).cast("int") for each in MILESTONES).alias("reached"),
         F.min("event_ts").alias("first_event_ts"),
         F.max("event_ts").alias("last_event_ts"),
     )
     return (
-        stages.join(shipments, "shipment_id", "left_anti")
+        scanned.join(shipments, "shipment_id", "left_anti")
         .groupBy("shipment_id")
         .agg(
             F.sum("events").alias("events"),
-            F.count("stage").alias("stages"),
+            (F.sum("reached") + F.count("other_stage")).alias("stages"),
             F.min("first_event_ts").alias("first_event_ts"),
             F.max("last_event_ts").alias("last_event_ts"),
         )

@@ -14,7 +14,7 @@ from laneledger.functions.columns import div, is_true
 from laneledger.operators.journeys import time_of
 from laneledger.operators.tables import matching
 from laneledger.sources.store import REMOVED, Store, Transaction
-from laneledger.streaming.feeds import advance_clock, maintain
+from laneledger.streaming.feeds import advance_clock, fix_period, maintain
 
 ALERTS = "promise_alerts"
 STALLS = "stalled_shipments"
@@ -70,6 +70,7 @@ def maintain_stalls(
     limit = silence // timedelta(microseconds=1)
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
+        fix_period(tx, STALLS, silence)
         scanned = tx.upsert(_SLOTS, batch, ["shipment_id", "slot"])
         clock = advance_clock(tx, STALLS, scanned, "event_ts")
         if STALLS not in tx:

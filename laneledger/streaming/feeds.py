@@ -6,6 +6,7 @@ aggregates are therefore kept for every key, in RocksDB rather than on the execu
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import timedelta
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,6 +85,13 @@ def maintain_aggregate(
     return maintain(aggregate, store, name, lambda tx, rows: tx.upsert(name, rows, [key]), every)
 
 
+def fix_period(tx: Transaction, name: str, period: timedelta) -> None:
+    """Record the period that the named stream's stored rows rest on, and refuse any other."""
+    recorded = tx.notes.setdefault(f"{name}.period", str(period))
+    if recorded != str(period):
+        raise ValueError(f"{name} was built for {recorded}; use a new store for {period}")
+
+
 class Clock(NamedTuple):
     """The latest time a stream had seen before a batch and has seen now; null if none."""
 

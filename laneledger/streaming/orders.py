@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from laneledger.operators.orders import earliest_orders, join_orders
 from laneledger.operators.tables import matching
 from laneledger.sources.store import Store, Transaction
-from laneledger.streaming.feeds import advance_clock, maintain, maintain_aggregate
+from laneledger.streaming.feeds import advance_clock, fix_period, maintain, maintain_aggregate
 
 LIVE_ORDERS = "live_orders"
 OUTCOMES = "order_outcomes"
@@ -44,6 +44,7 @@ def maintain_order_outcomes(
     deadline = F.col("order_ts") + F.make_dt_interval(secs=F.lit(within.total_seconds()))
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
+        fix_period(tx, OUTCOMES, within)
         arrived = tx.upsert(_DELIVERIES, batch.select(_DELIVERY).dropna(), ["shipment_id"])
         overdue = deadline < advance_clock(tx, OUTCOMES, arrived, "actual_delivery_ts").now
         orders = tx.materialize(_orders_to_review(tx, batch, overdue))

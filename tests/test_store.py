@@ -1,12 +1,13 @@
 """Publishing tables, and scratch data."""
 
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 
 from laneledger.operators.tables import literal_table
 from laneledger.sources import store as store_module
-from laneledger.sources.scratch import CHECKPOINT_SETTING, materialize
+from laneledger.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from laneledger.sources.store import REMOVED
 from tests.comparing import by_key, rows_of
 
@@ -103,3 +104,11 @@ def test_scratch_data_goes_to_the_sessions_checkpoint_folder(spark, configure, t
 
     assert rows_of(stored) == [(0,)]
     assert all(file.startswith(tmp_path.as_uri()) for file in stored.inputFiles())
+
+
+def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(sparkContext=context, conf={})
+
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch_folder(session, "rows")

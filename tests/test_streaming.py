@@ -171,6 +171,17 @@ def test_stalls_open_close_split_and_are_withdrawn(events, store):
     assert stalls_after(("E4", "A", "PACKED", day(7))) == {"E3": day(20)}
 
 
+def test_a_stream_refuses_to_resume_with_another_period(events, store):
+    events.deliver(("E1", "A", "PICKED", day(0)), ("E2", "A", "PACKED", day(2)))
+    alerts.maintain_stalls(events.stream, store, timedelta(days=1)).awaitTermination()
+    events.deliver(("E3", "A", "SHIPPED", day(3)))
+
+    with pytest.raises(StreamingQueryException, match="use a new store"):
+        alerts.maintain_stalls(events.stream, store).awaitTermination()
+
+    assert rows_of(store.read(alerts.STALLS), "event_id") == [("E1",)]
+
+
 def test_order_outcomes_follow_both_feeds(spark, raw_orders, store, tmp_path):
     shipments = Feed(spark, tmp_path / "shipments", "shipments")
 
