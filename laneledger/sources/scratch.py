@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from laneledger.session import concurrently
+from laneledger.session import concurrently, is_local
 from laneledger.sources.files import SharedPath
 from laneledger.sources.store import Store
 
@@ -56,7 +56,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="laneledger-"))
     return context.getCheckpointDir()

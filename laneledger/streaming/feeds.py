@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from laneledger.session import is_local
 from laneledger.sources.schema import Table
 from laneledger.sources.store import Store, Transaction
 
@@ -21,6 +22,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
@@ -48,7 +50,7 @@ def start_stream(
     """
     trigger: dict[str, Any] = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with _default_settings(stream.sparkSession, _STATE_SETTINGS):
+    with _stream_defaults(stream.sparkSession):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -108,8 +110,12 @@ def advance_clock(tx: Transaction, name: str, rows: DataFrame, time_column: str)
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in unset settings while a query starts; it keeps its own copy of them."""
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition is a state store, and Spark's default of 200 swamps a single machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
