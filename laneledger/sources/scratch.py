@@ -1,22 +1,19 @@
 """Working data that survives the loss of an executor."""
 
-import tempfile
 from collections.abc import Mapping
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from laneledger.session import concurrently, is_local
+from laneledger.session import concurrently, shared_folder
 from laneledger.sources.files import SharedPath
 from laneledger.sources.store import Store
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder, kept until the application ends, in the shared checkpoint folder."""
-    folder = SharedPath(spark, f"{_checkpoint_root(spark).rstrip('/')}/{label}-{uuid4().hex}")
+    folder = SharedPath(spark, f"{shared_folder(spark).rstrip('/')}/{label}-{uuid4().hex}")
     folder.create_temporary_folder()
     return str(folder)
 
@@ -26,7 +23,7 @@ def scratch_store(spark: SparkSession, label: str) -> Store:
     return Store(spark, scratch_folder(spark, label))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once, into scratch Parquet files, and return a scan of those.
 
     Besides cutting the lineage, this tells Spark their true size, so a later join broadcasts them
@@ -34,7 +31,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'rows')}/parquet"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -49,14 +46,3 @@ def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame
     observation = Observation()
     stored = materialize(rows.observe(observation, aggregate.alias("value")))
     return stored, observation.get["value"]
-
-
-def _checkpoint_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not is_local(spark):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="laneledger-"))
-    return context.getCheckpointDir()

@@ -4,8 +4,7 @@ Scans arrive up to weeks late and none may be dropped, so no job here sets a wat
 aggregates are therefore kept for every key, in RocksDB rather than on the executors' heaps.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import timedelta
 from typing import Any, NamedTuple
 
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from laneledger.session import is_local
+from laneledger.session import default_settings, is_local
 from laneledger.sources.schema import Table
 from laneledger.sources.store import Store, Transaction
 
@@ -50,7 +49,7 @@ def start_stream(
     """
     trigger: dict[str, Any] = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with _stream_defaults(stream.sparkSession):
+    with default_settings(stream.sparkSession, _stream_settings(stream.sparkSession)):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -109,18 +108,10 @@ def advance_clock(tx: Transaction, name: str, rows: DataFrame, time_column: str)
     return Clock(before, F.lit(tx.notes[note]).cast("timestamp_ntz"))
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset settings while a query starts; it keeps its own copy of them."""
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults for a query that is starting, which keeps its own copy of them."""
     settings = dict(_STATE_SETTINGS)
     if is_local(spark):
         # Each partition is a state store, and Spark's default of 200 swamps a single machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    return settings

@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from laneledger.operators.tables import literal_table
+from laneledger.session import CHECKPOINT_SETTING
 from laneledger.sources import store as store_module
-from laneledger.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from laneledger.sources.scratch import materialize, scratch_folder
 from laneledger.sources.store import REMOVED
 from tests.comparing import by_key, rows_of
 
