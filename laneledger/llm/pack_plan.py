@@ -23,16 +23,12 @@ def plan_packing(histogram: np.ndarray) -> list[Pattern]:
     The last index is the window. Non-negative least squares finds how often to repeat each
     combination of up to three lengths that fills it; what rounding leaves is packed greedily.
     """
-    left, plan = histogram.astype(np.int64), []
-    combinations = exact_fits(left)
-    repeats = solve_repeats(combinations, left)
-    for chosen in sorted(np.flatnonzero(repeats), key=lambda each: -repeats[each]):
-        lengths = tuple(int(length) for length in combinations[chosen] if length)
-        possible = min(int(left[length]) // lengths.count(length) for length in lengths)
-        if count := min(round(repeats[chosen]), possible):
-            plan.append(Pattern(lengths, count))
-            np.subtract.at(left, list(lengths), count)
-    return plan + _best_fit(left)
+    combinations = exact_fits(histogram)
+    repeats = solve_repeats(combinations, histogram)
+    # Rounding lower leaves the greedy step more short pieces to fill gaps with.
+    roundings = (np.floor(repeats + shift) for shift in (0.5, 0, -0.5, -1))
+    plans = [_complete(combinations, counts, histogram) for counts in roundings]
+    return min(plans, key=lambda plan: sum(pattern.repeats for pattern in plan))
 
 
 def exact_fits(histogram: np.ndarray) -> np.ndarray:
@@ -95,6 +91,18 @@ def solve_repeats(combinations: np.ndarray, histogram: np.ndarray) -> np.ndarray
     return np.bincount(used, repeats, len(combinations))
 
 
+def _complete(combinations: np.ndarray, counts: np.ndarray, histogram: np.ndarray) -> list[Pattern]:
+    """Repeat the combinations as far as there are pieces, long ones first, and pack the rest."""
+    left, plan = histogram.astype(np.int64), []
+    for chosen in np.flatnonzero(counts > 0)[::-1]:
+        lengths = tuple(int(length) for length in combinations[chosen] if length)
+        possible = min(int(left[length]) // lengths.count(length) for length in lengths)
+        if count := min(int(counts[chosen]), possible):
+            plan.append(Pattern(lengths, count))
+            np.subtract.at(left, list(lengths), count)
+    return plan + _best_fit(left)
+
+
 def _best_fit(histogram: np.ndarray) -> list[Pattern]:
     """Longest first, put pieces into the fullest sequences with room, many sequences at a time."""
     window = len(histogram) - 1
