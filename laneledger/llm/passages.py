@@ -151,7 +151,8 @@ def _shared_snippets(pieces: DataFrame, length: int, size: int) -> DataFrame:
     )
     offset, extent = F.col("offset"), F.col("windows") + (length - 1)
     # Should two pieces have the same hash, they only look at some more of their own bytes.
-    found = pieces.join(shared, "piece").select("*", F.inline("snippets"))
+    found = pieces.join(shared, "piece").dropDuplicates(["piece", "doc", "start"])
+    found = found.select("*", F.inline("snippets"))
     return found.where(offset + extent <= F.col("room")).select(
         "anchor",
         "doc",
