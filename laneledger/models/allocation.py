@@ -1,79 +1,160 @@
 """The cheapest way to share each lane's volume among the carriers that serve it."""
 
+from collections import defaultdict
+from collections.abc import Sequence
 from decimal import Decimal
+from heapq import heappop, heappush
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from laneledger.functions.exact import ratio
 from laneledger.operators import totals
 from laneledger.operators.marts import with_carrier
-from laneledger.operators.tables import collect_summary, literal_table
+from laneledger.operators.tables import literal_table
+from laneledger.sources.scratch import materialize
 
-_COLUMNS = (
-    "lane_id string, carrier_id string, current_shipments bigint, unit_cost decimal(18,2),"
-    " planned_shipments bigint"
-)
+_KEY = ["lane_id", "carrier_id"]
 
+# Up to this rank, Spark thins each input partition before it ranks a group.
+_RANKS_CONSIDERED = 1000
 
-def carrier_allocation_plan(lifecycle: DataFrame, headroom: Decimal = Decimal("1.2")) -> DataFrame:
+
+class Offer(NamedTuple):
+    """A carrier's price and volume on a lane. Its unused capacity is a free offer on no lane."""
+
+    lane_id: str | None
+    carrier_id: str
+    cents: int
+    planned: int
+
+
+def carrier_allocation_plan(
+    lifecycle: DataFrame, headroom: Decimal = Decimal("1.2"), working_set: int = 50_000
+) -> DataFrame:
     """Reassign shipments at the least total cost, penalties included.
 
     Each lane keeps its volume, and no carrier gets more than ``headroom`` times its current total.
-    Spark reduces the shipments to a volume and a unit cost per lane and carrier; what is left is a
-    transportation problem of the network's size, which is solved exactly.
+    Unknown carrier ids can grow with the data, so the plan stays in Spark and is improved in
+    passes. Each replans exactly the ``working_set`` most promising carriers, or one for each pair
+    of lanes if that is more. Those include the best carrier for every handover from one lane to
+    another, so a pass that saves nothing proves the whole plan optimal.
     """
     if headroom < 1:
         raise ValueError("with a headroom below 1 the carriers can't take the current volume")
     unit_cost = ratio(totals.total_cost(), "shipments").alias("unit_cost")
-    services = totals.by(with_carrier(lifecycle), "lane_id", "carrier_id")
-    offers = collect_summary(services.select("lane_id", "carrier_id", "shipments", unit_cost))
-    lanes, lane = np.unique([offer.lane_id for offer in offers], return_inverse=True)
-    carriers, carrier = np.unique([offer.carrier_id for offer in offers], return_inverse=True)
-    cents = np.full((len(lanes), len(carriers)), np.inf)
-    cents[lane, carrier] = [float(offer.unit_cost * 100) for offer in offers]
-    current = np.zeros(cents.shape, dtype=np.int64)
-    current[lane, carrier] = [offer.shipments for offer in offers]
-    capacity = np.array([int(int(load) * Decimal(str(headroom))) for load in current.sum(axis=0)])
-
-    plan = cheapest_assignment(cents, current.sum(axis=1), capacity) if offers else current
-    rows = [(*offer, int(planned)) for offer, planned in zip(offers, plan[lane, carrier])]
-    return literal_table(lifecycle.sparkSession, rows, _COLUMNS)
-
-
-def cheapest_assignment(cost: np.ndarray, demand: np.ndarray, capacity: np.ndarray) -> np.ndarray:
-    """Solve a feasible transportation problem by successive shortest paths.
-
-    ``cost[lane, carrier]`` is infinite where the carrier doesn't serve the lane. Every lane starts
-    with its cheapest carrier. Overload is then passed along the cheapest chain of carriers to one
-    with room, which keeps the plan the cheapest for the loads that it has.
+    current = F.col("shipments").alias("current_shipments")
+    services = totals.by(with_carrier(lifecycle), *_KEY).select(*_KEY, current, unit_cost)
+    services = materialize(services)
+    lanes, carriers = services.agg(*map(F.count_distinct, _KEY)).first()
+    working_set = max(working_set, (lanes + 1) ** 2)
+
+    plan = _current_offers(services, headroom)
+    while True:
+        offers = _most_promising(plan, working_set)
+        improved = cheapest_plan(offers)
+        if _cost(improved) == _cost(offers):
+            break
+        changes = literal_table(plan.sparkSession, improved, plan.schema.toNullable().toDDL())
+        plan = materialize(plan.join(changes, "carrier_id", "left_anti").unionByName(changes))
+        plan = plan.select(*Offer._fields)
+        if carriers <= len({offer.carrier_id for offer in offers}):
+            break
+    return services.join(plan.select(*_KEY, F.col("planned").alias("planned_shipments")), _KEY)
+
+
+def cheapest_plan(offers: Sequence[Offer]) -> list[Offer]:
+    """The offers with the cheapest volumes that keep every lane's and every carrier's total.
+
+    Each carrier needs an offer on no lane. All capacity starts there, and is sent to the lanes
+    along the cheapest chains of handovers (successive shortest paths).
     """
-    plan = np.zeros(cost.shape, dtype=np.int64)
-    plan[np.arange(len(demand)), cost.argmin(axis=1)] = demand
-    while (room := capacity - plan.sum(axis=0)).min() < 0:
-        lanes, givers, takers = _cheapest_relief(cost, plan, room)
-        amount = min(room[takers[0]], -room[givers[-1]], plan[lanes, givers].min())
-        plan[lanes, givers] -= amount
-        plan[lanes, takers] += amount
-    return plan
-
-
-def _cheapest_relief(cost: np.ndarray, plan: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """The lanes, givers and takers of the cheapest chain from overload to room, last move first."""
-    extra = np.where(room < 0, 0.0, np.inf)
-    last_move: dict[int, tuple[int, int]] = {}
-    waiting = set(np.flatnonzero(room < 0))
-    while waiting:
-        giver = waiting.pop()
-        carried = np.flatnonzero(plan[:, giver])
-        offers = extra[giver] + cost[carried] - cost[carried, giver, None]
-        for taker in np.flatnonzero(offers.min(axis=0, initial=np.inf) < extra):
-            extra[taker] = offers[:, taker].min()
-            last_move[taker] = (carried[offers[:, taker].argmin()], giver)
-            waiting.add(taker)
-
-    chain, taker = [], np.where(room > 0, extra, np.inf).argmin()
-    while taker in last_move:
-        chain.append((*last_move[taker], taker))
-        taker = last_move[taker][1]
-    return np.array(chain).T
+    handovers = _Handovers(offers)
+    wanted = defaultdict(int)
+    for offer, lane in zip(offers, handovers.lanes):
+        if offer.lane_id is not None:
+            wanted[lane] += offer.planned
+    while wanted := {lane: volume for lane, volume in wanted.items() if volume}:
+        for lane, chain in handovers.cheapest_chains(list(wanted)).items():
+            if volume := min(wanted[lane], *(handovers.volumes[giver] for giver, _ in chain)):
+                wanted[lane] -= volume
+                for giver, taker in chain:
+                    handovers.add(giver, -volume)
+                    handovers.add(taker, volume)
+    return [offer._replace(planned=volume) for offer, volume in zip(offers, handovers.volumes)]
+
+
+class _Handovers:
+    """For each two lanes, the cheapest way for a carrier to move capacity from one to the other."""
+
+    def __init__(self, offers: Sequence[Offer]) -> None:
+        numbers = {None: 0}
+        self.lanes = [numbers.setdefault(offer.lane_id, len(numbers)) for offer in offers]
+        self.volumes = [0] * len(offers)
+        self._offers, self._by_carrier, self._queues = offers, defaultdict(list), defaultdict(list)
+        self._prices = np.full((len(numbers), len(numbers)), np.inf)
+        for index, offer in enumerate(offers):
+            self._by_carrier[offer.carrier_id].append(index)
+        for own in self._by_carrier.values():
+            self.add(min(own, key=self.lanes.__getitem__), sum(offers[n].planned for n in own))
+
+    def add(self, giver: int, volume: int) -> None:
+        """Change an offer's volume. It can hand over capacity for as long as it has any."""
+        opened = not self.volumes[giver]
+        self.volumes[giver] += volume
+        if self.volumes[giver] and not opened:
+            return
+        for taker in self._by_carrier[self._offers[giver].carrier_id]:
+            lanes = self.lanes[giver], self.lanes[taker]
+            queue = self._queues[lanes]
+            if opened:
+                extra = self._offers[taker].cents - self._offers[giver].cents
+                heappush(queue, (extra, giver, taker))
+            while queue and not self.volumes[queue[0][1]]:
+                heappop(queue)
+            self._prices[lanes] = queue[0][0] if queue else np.inf
+
+    def cheapest_chains(self, lanes: list[int]) -> dict[int, list[tuple[int, int]]]:
+        """The giving and taking offers by which unused capacity best reaches each lane."""
+        distance, previous = self._prices[0].copy(), np.zeros(len(self._prices), int)
+        while (shorter := (via := distance[:, None] + self._prices).min(axis=0) < distance).any():
+            previous[shorter] = via[:, shorter].argmin(axis=0)
+            distance[shorter] = via[:, shorter].min(axis=0)
+        chains = {lane: [] for lane in lanes}
+        for lane, chain in chains.items():
+            while lane:
+                chain.append(self._queues[previous[lane], lane][0][1:])
+                lane = previous[lane]
+        return chains
+
+
+def _cost(offers: Sequence[Offer]) -> int:
+    return sum(offer.cents * offer.planned for offer in offers)
+
+
+def _current_offers(services: DataFrame, headroom: Decimal) -> DataFrame:
+    unused = F.floor(F.sum("current_shipments") * (Decimal(str(headroom)) - 1)).cast("bigint")
+    spare = services.groupBy("carrier_id").agg(F.lit(0), unused).select(F.lit(None), "*")
+    used = services.select(*_KEY, (F.col("unit_cost") * 100).cast("bigint"), "current_shipments")
+    return used.union(spare).toDF(*Offer._fields)
+
+
+def _most_promising(plan: DataFrame, carriers: int) -> list[Offer]:
+    """All offers of the carriers that rank best for a handover between some two lanes."""
+    givers = plan.where(F.col("planned") > 0).toDF("from_lane", "carrier_id", "saved", "volume")
+    extra = F.col("cents") - F.col("saved")
+    cheapest_first = Window.partitionBy("from_lane", "lane_id").orderBy(extra, "carrier_id")
+    chosen = (
+        givers.join(plan, "carrier_id")
+        .where(~F.col("from_lane").eqNullSafe(F.col("lane_id")))
+        .withColumn("rank", F.row_number().over(cheapest_first))
+        .where(F.col("rank") <= _RANKS_CONSIDERED)
+        .groupBy("carrier_id")
+        .agg(F.min("rank").alias("rank"))
+        .orderBy("rank", "carrier_id")
+        .limit(carriers)
+    )
+    rows = plan.join(chosen, "carrier_id", "left_semi").select(*Offer._fields).collect()
+    return sorted(map(Offer._make, rows), key=lambda offer: (offer.carrier_id, offer.lane_id or ""))

@@ -27,6 +27,7 @@ MODEL_COLUMNS = (
     "warehouse_id",
     "lane_id",
     "carrier_id",
+    "carrier_name",
     "baseline_transit_days",
     "order_ts",
     "shipped_ts",
@@ -45,7 +46,7 @@ class LateRiskModel(TrainedModel):
     @classmethod
     def train(cls, lifecycle: DataFrame, cutoff: date) -> LateRiskModel:
         """Learn from the shipments delivered before the cut-off."""
-        known, features = lifecycle.where(before("actual_delivery_ts", cutoff)), cls._features()
+        known, features = _known(lifecycle, "actual_delivery_ts", cutoff), cls._features()
         examples = features.class_examples(known, is_late().cast("double"), weight=F.lit(1))
         return cls(features.fit(examples, _logistic))
 
@@ -72,7 +73,7 @@ class TransitTimeModel(TrainedModel):
     @classmethod
     def train(cls, lifecycle: DataFrame, cutoff: date) -> TransitTimeModel:
         """Learn from the parcels scanned as delivered before the cut-off."""
-        known = lifecycle.where(before("delivered_ts", cutoff))
+        known = _known(lifecycle, "delivered_ts", cutoff)
         features, target = _route_features("shipped_ts"), log_days(durations.transit())
         return cls(features.fit(features.mean_examples(known, target), _least_squares))
 
@@ -94,7 +95,7 @@ class PromiseModel(TrainedModel):
     @classmethod
     def train(cls, lifecycle: DataFrame, cutoff: date, kept_share: float = 0.9) -> PromiseModel:
         """Learn from the shipments delivered before the cut-off, which are read twice."""
-        known = lifecycle.where(before("actual_delivery_ts", cutoff))
+        known = _known(lifecycle, "actual_delivery_ts", cutoff)
         features, target = _route_features("order_ts"), log_days(durations.lead_time())
         pipeline = features.fit(features.mean_examples(known, target), _least_squares)
         if pipeline is None:
@@ -113,6 +114,12 @@ class PromiseModel(TrainedModel):
         return scored.select(*keep, days.alias("promise_days"))
 
 
+def _known(lifecycle: DataFrame, end_column: str, cutoff: date) -> DataFrame:
+    """The training rows. An unlisted carrier counts as missing, so strays can't bloat a model."""
+    listed = F.when(F.col("carrier_name").isNotNull(), F.col("carrier_id"))
+    return lifecycle.where(before(end_column, cutoff)).withColumn("carrier_id", listed)
+
+
 def _route_features(start_column: str, **numbers: Column) -> Features:
     return Features(
         categories={

@@ -1,49 +1,81 @@
 """How much lateness is owed to each warehouse, carrier and lane, the other two held equal."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.functions.clock import DAY
+from laneledger.functions.columns import sums_of
 from laneledger.operators import totals
 from laneledger.operators.marts import with_carrier
-from laneledger.operators.tables import collect_summary, literal_table
+from laneledger.operators.tables import literal_table
+from laneledger.sources.scratch import materialize
 
-_FACTORS = {"warehouse": "warehouse_id", "carrier": "carrier_id", "lane": "lane_id"}
 _COLUMNS = "factor string, member string, shipments bigint, effect_days double"
 
-# Keeps the matrix of the normal equations under a gigabyte.
-_MAX_MEMBERS = 10_000
-
 
 def delay_effects(lifecycle: DataFrame, shrinkage: float = 10.0) -> DataFrame:
     """Explain days past the promise as their mean plus one effect per warehouse, carrier and lane.
 
-    The effects minimise the squared errors plus ``shrinkage`` times the squared effects. Spark
-    reduces the shipments, in one pass, to a count and a sum per combination. Those determine the
-    normal equations, which have one unknown per member of the network and are solved directly.
+    The effects minimise the squared errors plus ``shrinkage`` times the squared effects. Unknown
+    carrier ids can grow with the data, but no shipment has two, so Spark eliminates the carriers
+    from the normal equations and later puts them back. What is solved in between has one unknown
+    per row of the warehouse and lane tables at most.
     """
     if shrinkage <= 0:
         raise ValueError("effects are only unique for a positive shrinkage")
-    days_late = (F.col("breach").cast("double") / DAY).alias("days_late")
-    combinations = totals.by(with_carrier(lifecycle), *_FACTORS.values())
-    cells = collect_summary(combinations.select(*_FACTORS.values(), "shipments", days_late))
-    if not cells:
-        return literal_table(lifecycle.sparkSession, [], _COLUMNS)
-
-    members_of = [[(factor, cell[column]) for factor, column in _FACTORS.items()] for cell in cells]
-    members = sorted({member for of_cell in members_of for member in of_cell})
-    if len(members) > _MAX_MEMBERS:
-        raise ValueError(f"{len(members)} warehouses, carriers and lanes are too many to solve for")
+    shipments, days_late = F.col("shipments"), F.col("breach").cast("double") / DAY
+    ids = ("warehouse_id", "lane_id", "carrier_id")
+    cells = materialize(totals.by(with_carrier(lifecycle), *ids).select(*ids, shipments, "breach"))
+    mean = cells.agg(F.sum(days_late) / F.sum(shipments)).first()[0] or 0.0
+    members = F.array(_member("warehouse"), _member("lane")).alias("members")
+    excess = (days_late - shipments * mean).alias("excess")
+    cells = cells.select("carrier_id", members, shipments, excess)
+
+    sums = sums_of(["shipments", "excess"])
+    usage = cells.withColumn("of", F.explode("members")).groupBy("carrier_id", "of").agg(*sums)
+    carriers = cells.groupBy("carrier_id").agg(*sums).toDF("carrier_id", "load", "own_excess")
+    usage = materialize(usage.join(carriers, "carrier_id"))
+    network = _solve_network(cells.groupBy("members").agg(*sums), usage, shrinkage)
+
+    explained = F.sum(shipments * F.col("effect_days"))
+    effect = (F.col("own_excess") - explained) / (F.col("load") + shrinkage)
+    return network.union(
+        usage.join(network.select(F.struct("factor", "member").alias("of"), "effect_days"), "of")
+        .groupBy("carrier_id", "load", "own_excess")
+        .agg(effect.alias("effect_days"))
+        .select(F.lit("carrier"), "carrier_id", "load", "effect_days")
+    )
+
+
+def _member(factor: str) -> Column:
+    return F.struct(F.lit(factor).alias("factor"), F.col(f"{factor}_id").alias("member"))
+
+
+def _solve_network(routes: DataFrame, usage: DataFrame, shrinkage: float) -> DataFrame:
+    """The effects of warehouses and lanes, from the Schur complement of the carriers' block."""
+    share = F.col("shipments") / (F.col("load") + shrinkage)
+    others = usage.select("carrier_id", "of", "shipments").toDF("carrier_id", "other", "count")
+    couplings = (
+        usage.join(others, "carrier_id")
+        .groupBy("of", "other")
+        .agg(F.sum(share * F.col("count")), F.sum(share * F.col("own_excess")))
+    )
+    known = routes.collect()
+    members = sorted({member for route in known for member in route.members})
     place = {member: index for index, member in enumerate(members)}
-    places = np.array([[place[member] for member in of_cell] for of_cell in members_of])
-    counts, sums = np.array([[cell.shipments, cell.days_late] for cell in cells]).T
 
-    together = np.zeros((len(members), len(members)))
-    np.add.at(together, (places[:, :, None], places[:, None, :]), counts[:, None, None])
-    excess = np.zeros(len(members))
-    np.add.at(excess, places, (sums - counts * sums.sum() / counts.sum())[:, None])
-    effects = np.linalg.solve(together + shrinkage * np.eye(len(members)), excess)
+    together, excess = np.zeros((len(place), len(place))), np.zeros(len(place))
+    for route in known:
+        both = [place[member] for member in route.members]
+        together[np.ix_(both, both)] += route.shipments
+        excess[both] += route.excess
+    counts = together.diagonal().astype(np.int64)
+    for one, other, coupling, absorbed in couplings.collect():
+        together[place[one], place[other]] -= coupling
+        if one == other:
+            excess[place[one]] -= absorbed
+    effects = np.linalg.solve(together + shrinkage * np.eye(len(place)), excess)
 
-    rows = [(*member, int(together[at, at]), float(effects[at])) for member, at in place.items()]
-    return literal_table(lifecycle.sparkSession, rows, _COLUMNS)
+    rows = [(*member, int(counts[at]), float(effects[at])) for member, at in place.items()]
+    return literal_table(routes.sparkSession, rows, _COLUMNS)

@@ -67,12 +67,14 @@ class Features:
     ) -> PipelineModel | None:
         """Fit the stages made for the examples' total weight; None if there are no examples.
 
-        The stages find their input in the columns ``features``, ``label`` and ``weight``.
+        The stages find their input in the columns ``features``, ``label`` and ``weight``. Every
+        category of the examples gets an indicator, however rare.
         """
         examples, total_weight = materialize_measuring(examples, F.sum("weight"))
         if not total_weight:
             return None
-        encoder = CountVectorizer(inputCol="tokens", outputCol="indicators")
+        categories = examples.select(F.explode("tokens")).distinct().count()
+        encoder = CountVectorizer(inputCol="tokens", outputCol="indicators", vocabSize=categories)
         assembler = VectorAssembler(inputCols=["indicators", *self.numbers], outputCol="features")
         # A fitted model carries its training session into every scoring task, and Spark 4.1 can't
         # serialize a session that has used an Observation. So train in a fresh one.

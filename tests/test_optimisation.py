@@ -1,18 +1,65 @@
 """Effects, allocations and segments, against brute force or the conditions for an optimum."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from laneledger.models.allocation import cheapest_assignment
+from laneledger.models.allocation import Offer, carrier_allocation_plan, cheapest_plan
 from laneledger.models.effects import delay_effects
 from laneledger.models.segments import lane_carrier_segments
 from laneledger.plans import predictions
+from laneledger.plans.dataset import Dataset
+from laneledger.sources.scratch import materialize
 from tests.comparing import rows_of
 
 
+@pytest.fixture(scope="module")
+def with_strays(spark, sample_dir):
+    """The sample's lifecycle with 20,000 made-up carrier ids beside the real ones."""
+    rows = Dataset(spark, sample_dir).lifecycle.withColumn("copy", F.explode(F.lit([*range(5)])))
+    stray = F.pmod(F.hash("shipment_id", "copy"), F.lit(60_000)).cast("string")
+    carrier = F.when(F.col("copy") > 0, stray).otherwise(F.col("carrier_id"))
+    return materialize(rows.withColumn("carrier_id", carrier).dropna(subset="carrier_id"))
+
+
+def test_delay_effects_stay_optimal_with_stray_carriers(with_strays):
+    effects = {row[:2]: row[3] for row in rows_of(delay_effects(with_strays))}
+
+    rows = rows_of(with_strays, "warehouse_id", "carrier_id", "lane_id", "sla_breach_days")
+    mean, slopes = np.mean([row[-1] for row in rows]), {key: 10 * n for key, n in effects.items()}
+    for *ids, days in rows:
+        members = list(zip(("warehouse", "carrier", "lane"), ids))
+        for member in members:
+            slopes[member] -= days - mean - sum(map(effects.get, members))
+    assert len(effects) > 20_000
+    assert max(map(abs, slopes.values())) < 1e-6
+
+
+def test_the_allocation_stays_optimal_with_stray_carriers(with_strays):
+    few_lanes = with_strays.withColumn("lane_id", F.right("lane_id", F.lit(1)))
+
+    rows = rows_of(carrier_allocation_plan(few_lanes, working_set=8000))
+
+    node = {lane: n for n, lane in enumerate({row[0] for row in rows}, 1)}
+    moved, offers = Counter(), defaultdict(list)
+    for lane, carrier, current, cost, planned in rows:
+        moved[lane] += planned - current
+        offers[carrier].append((node[lane], int(100 * cost), current, planned))
+    extra = np.full((len(node) + 1,) * 2, np.inf)
+    for own in offers.values():
+        own.append((0, 0, 0, sum(o[2] for o in own) * 12 // 10 - sum(o[3] for o in own)))
+        for (giver, saved, _, volume), (taker, paid, *_) in product(own, own):
+            assert volume >= 0
+            extra[giver, taker] = min(extra[giver, taker], paid - saved if volume else np.inf)
+    for via in range(len(extra)):
+        extra = np.minimum(extra, extra[:, [via]] + extra[[via], :])
+    assert len(offers) > 20_000 and set(moved.values()) == {0}
+    assert extra.diagonal().min() >= 0
+
+
 def test_delay_effects_equal_a_ridge_regression_on_the_rows(awkward):
     columns = "warehouse_id", "carrier_id", "lane_id", "sla_breach_days"
     rows = rows_of(awkward.lifecycle.select(*columns).dropna())
@@ -34,16 +81,20 @@ def test_the_cheapest_assignment_equals_exhaustive_search(seed):
     random = np.random.default_rng(seed)
     current = random.integers(0, 2, (3, 3)) + np.eye(3, dtype=int)
     prices = random.integers(-2, 9, (3, 3)) + [0, 2, 4]
-    demand, capacity = current.sum(axis=1), current.sum(axis=0) + random.integers(0, 2, 3)
+    room = random.integers(0, 2, 3)
+    capacity = current.sum(axis=0) + room
     splits = [
         [each for each in product(*(range(5 if n else 1) for n in row)) if sum(each) == row.sum()]
         for row in current
     ]
     plans = np.array(list(product(*splits)))
     feasible = plans[(plans.sum(axis=1) <= capacity).all(axis=1)]
+    offers = [Offer(*cell, prices[cell], current[cell]) for cell in zip(*current.nonzero())]
 
-    plan = cheapest_assignment(np.where(current > 0, prices, np.inf), demand, capacity)
+    found = cheapest_plan(offers + [Offer(None, carrier, 0, room[carrier]) for carrier in range(3)])
 
+    plan = np.zeros_like(current)
+    plan[current.nonzero()] = [offer.planned for offer in found[: len(offers)]]
     assert plan.tolist() in feasible.tolist()
     assert (plan * prices).sum() == (feasible * prices).sum(axis=(1, 2)).min()
 
