@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from laneledger.llm.corpus import WHITESPACE, stored, text
-from laneledger.llm.groups import join_groups, with_group_totals
+from laneledger.llm.groups import join_groups, screened, with_group_totals
 from laneledger.session import default_settings
 from laneledger.sources.scratch import scratch_folder, scratch_store
 from laneledger.sources.store import Store
@@ -70,12 +70,15 @@ class CopyIndex:
         """
         self.follow().awaitTermination()
         rows = self._fingerprints(self._store.spark.read.schema(_COLUMNS).parquet(self._source))
+        alone = {"group_size": F.lit(1), "keeper": F.col("claim")}
         if DIGESTS not in self._store.snapshot():
-            return _verdicts(rows.withColumns({"group_size": F.lit(1), "keeper": F.col("claim")}))
-        hit = F.col("group_size") > 1
-        found = join_groups(rows, self._store.read(DIGESTS), ["digest"], "claim")
-        found = stored(found.withColumn("content", F.when(hit, F.col("content"))))
-        return _verdicts(found.where(~hit)).unionByName(_verify(found.where(hit)))
+            return _verdicts(rows.withColumns(alone))
+        repeated = self._store.read(DIGESTS).where(F.col("group_size") > 1)
+        rows = screened(rows, repeated, "digest")
+        rows = rows.withColumn("content", F.when(F.col("suspect"), F.col("content")))
+        found = stored(join_groups(rows, repeated, ["digest"], "claim", "left"))
+        hit = F.col("keeper").isNotNull()
+        return _verdicts(found.where(~hit).withColumns(alone)).union(_verify(found.where(hit)))
 
     def _fingerprints(self, docs: DataFrame) -> DataFrame:
         """Each row's compared ``content``, its ``digest`` and its ``claim``; the least one wins."""
@@ -100,8 +103,9 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     plain = [name if name in ("doc_id", "text") else f"c{n}" for n, name in enumerate(docs.columns)]
     docs.toDF(*plain).write.parquet(path, compression="zstd")
     copies = stored(find_copies(spark, path).where(~F.col("kept")).select("locator"))
-    located = spark.read.parquet(path).select("*", _locator())
-    return located.join(copies, "locator", "left_anti").select(plain).toDF(*docs.columns)
+    rows = screened(spark.read.parquet(path).select("*", _locator()), copies, "locator")
+    cleared = rows.where("suspect").join(copies, "locator", "left_anti")
+    return rows.where("NOT suspect").unionByName(cleared).select(plain).toDF(*docs.columns)
 
 
 def _locator() -> Column:

@@ -1,6 +1,7 @@
 """Grouping, numbering and connecting rows when one group may hold much of the data."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from laneledger.llm.corpus import shuffle_partitions, stored
 _SALTED_GROUPS = 1000
 _ROWS_PER_SALT = 128
 
+# A Bloom filter has at most this many words of 64 bits, which suits some 30 million keys.
+_FILTER_WORDS = 1 << 22
+
 
 def join_groups(
     rows: DataFrame, groups: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
@@ -34,6 +38,23 @@ def join_groups(
     return members.join(copies, [*key, "_salt"], how).drop("_salt")
 
 
+def screened(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Add ``suspect``, which is false only if the row's key is surely not among the ``keys``.
+
+    This lets the texts that a join can't concern stay where they are. It broadcasts a Bloom filter
+    of bounded size; with too many keys for that, more rows are suspects, and none is missed.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(hashed, F.lit(_FILTER_WORDS)).alias("_word")
+    places = (F.shiftrightunsigned(hashed, n).cast("int") for n in (46, 52, 58))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    mask = reduce(lambda some, more: some.bitwiseOR(more), bits)
+    words = keys.groupBy(word).agg(F.bit_or(mask).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "_word", "left")
+    suspect = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return probed.withColumn("suspect", suspect).drop("_word", "_bits")
+
+
 def group_totals(rows: DataFrame, key: Sequence[str], *totals: Column) -> DataFrame:
     """The ``group_size`` and further aggregates of each key."""
     return rows.groupBy(*key).agg(F.count("*").alias("group_size"), *totals)
