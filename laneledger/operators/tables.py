@@ -1,29 +1,59 @@
 """Operators that apply to any table."""
 
+import math
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# How much of a batch's keys is fetched to describe them, and how many prefixes a filter may test.
+_TRIE_NODES = 4000
+_PREFIXES = 64
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name, keeping repeated rows."""
     return reduce(DataFrame.unionByName, parts)
 
 
+def near_keys(batch: DataFrame, key: str) -> Column:
+    """A filter of bounded size that passes the batch's values of a text ``key``, and few others.
+
+    It lists the values or, if they are many, their longest prefixes that are few enough. Parquet
+    applies it to the statistics of each page, so a table sorted by the key is read only where the
+    batch touches it. The batch is evaluated once, now.
+    """
+    value, depth = F.col(key), F.col("depth")
+    # One level below its last character, a value stands for itself rather than as a prefix.
+    levels = batch.withColumn("depth", F.explode(F.sequence(F.lit(0), F.length(value) + 1)))
+    trie = levels.select(depth, F.left(value, depth).alias("text")).distinct()
+    nodes = trie.orderBy(depth).take(_TRIE_NODES)
+    cut = nodes[-1].depth if len(nodes) == _TRIE_NODES else math.inf
+    widths = Counter(node.depth for node in nodes if len(node.text) == node.depth)
+    usable = (n.depth for n in nodes if n.depth < cut and widths[n.depth] <= _PREFIXES)
+    level = max(usable, default=0)
+    whole = [text for depth, text in nodes if len(text) < depth <= level]
+    tests = [value.startswith(text) for depth, text in nodes if len(text) == depth == level]
+    tests.append(value.isin(whole))
+    while len(tests) > 1:
+        tests = [*tests[2:], tests[0] | tests[1]]
+    return tests[0]
+
+
 def matching(table: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
-    """The table's rows whose key occurs in the batch.
+    """The table's rows whose key occurs in the batch. The key's first column must be text.
 
     Spark can't broadcast the kept side of an outer or anti join, so looking a small batch up in a
-    large table would shuffle the table. Narrowing the table like this first only scans it.
+    large table would shuffle the table. This reads and shuffles only the part ``near_keys``.
     """
     # Not a semi join: the optimizer would drop its "distinct", and shuffle a hot key row by row.
-    return table.join(batch.select(*key).distinct(), list(key))
+    return table.where(near_keys(batch, key[0])).join(batch.select(*key).distinct(), list(key))
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence[Any]], columns: str) -> DataFrame:

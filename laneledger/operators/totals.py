@@ -66,16 +66,26 @@ def by(lifecycle: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return lifecycle.groupBy(*keys).agg(*of_rows())
 
 
+def signed(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows to take out of totals and rows to add to them, as one table with a ``SIGN``."""
+    return old.withColumn(SIGN, F.lit(-1)).unionByName(new.withColumn(SIGN, F.lit(1)))
+
+
+def negated(summed: DataFrame) -> DataFrame:
+    """The totals that cancel these."""
+    return summed.withColumns({name: -F.col(name) for name in _aggregates()})
+
+
 def corrected(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The totals of each ``key`` that lifecycle rows with a ``SIGN`` change, after that change.
 
     A group that loses all its rows is returned with 0 shipments.
     """
-    signed = by(changes, key, SIGN).selectExpr(
+    steps = by(changes, key, SIGN).selectExpr(
         key, SIGN, *(f"{SIGN} * {name} AS {name}" for name in _aggregates())
     )
     return (
-        stored.unionByName(signed, allowMissingColumns=True)
+        stored.unionByName(steps, allowMissingColumns=True)
         .groupBy(key)
         .agg(*of_totals(), F.count(SIGN).alias("changes"))
         .where(F.col("changes") > 0)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -62,8 +64,31 @@ class SharedPath:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self._text)
 
+    def publish_copy_of(self, source: SharedPath) -> None:
+        """Give this file the source's content in one step, so no reader sees a part of it."""
+        jvm, settings = self._spark._jvm, self._spark._jsc.hadoopConfiguration()
+        hadoop = jvm.org.apache.hadoop.fs
+        draft = hadoop.Path(self._path.getParent(), f"_{uuid4().hex}.draft")
+        hadoop.FileUtil.copy(source._fs, source._path, self._fs, draft, False, settings)
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._fs.getUri(), settings)
+        context.rename(draft, self._path, options)
+
     def create_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
+        self._create_folder()
+        self._fs.deleteOnExit(self._path)
+
+    @contextmanager
+    def borrowed(self) -> Iterator[None]:
+        """Create this folder, which must be new, and remove it when the block ends."""
+        self._create_folder()
+        try:
+            yield
+        finally:
+            self._fs.delete(self._path, True)
+
+    def _create_folder(self) -> None:
         if self.exists() or not self._fs.mkdirs(self._path):
             raise FileExistsError(self._text)
-        self._fs.deleteOnExit(self._path)

@@ -1,5 +1,6 @@
 """Working data that survives the loss of an executor."""
 
+import logging
 from collections.abc import Mapping
 from typing import Any
 from uuid import uuid4
@@ -10,6 +11,8 @@ from laneledger.session import concurrently, shared_folder
 from laneledger.sources.files import SharedPath
 from laneledger.sources.store import Store
 
+logger = logging.getLogger(__name__)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder, kept until the application ends, in the shared checkpoint folder."""
@@ -23,6 +26,13 @@ def scratch_store(spark: SparkSession, label: str) -> Store:
     return Store(spark, scratch_folder(spark, label))
 
 
+def lasting_store(spark: SparkSession, target: str | None, label: str) -> Store:
+    """The store at ``target``, or else a new one in Spark's warehouse. Its path is logged."""
+    root = target or f"{spark.conf.get('spark.sql.warehouse.dir')}/{label}-{uuid4().hex[:12]}"
+    logger.info("keeping the %s in %s", label, root)
+    return Store(spark, root)
+
+
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once, into scratch Parquet files, and return a scan of those.
 

@@ -4,7 +4,7 @@ Overwriting a Parquet folder deletes the old rows before the new ones exist, and
 tables. So every write goes to a folder of its own, and a small numbered JSON file then names the
 folders that make up each table. A job that stops early never writes that file and changes nothing.
 
-A store takes one writer at a time. It deletes nothing: see ``Store.unused_folders``.
+A store takes one writer at a time. It deletes nothing published: see ``Store.unused_folders``.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 from bisect import bisect
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
@@ -33,6 +33,10 @@ MAX_PATCHES = 12
 _SEQUENCE = "_sequence"
 
 
+class MissingTable(KeyError):
+    """A store doesn't hold the table that was asked for."""
+
+
 @dataclass(frozen=True)
 class _Layout:
     """Where a table's rows are: in ``folders``, overridden by ``key`` from ``patches``."""
@@ -42,6 +46,7 @@ class _Layout:
     key: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
     upserts: int = 0
+    derived: dict[str, str] = field(default_factory=dict)
 
 
 class Snapshot:
@@ -65,11 +70,13 @@ class Snapshot:
         """The table's rows. The DataFrame keeps showing these rows after later commits."""
         table = self._layout(name)
         rows = self._scan(StructType.fromJson(table.schema), table.folders)
-        if not table.patches:
-            return rows
-        untouched = rows.join(self._scan(rows.schema, table.patches), table.key, "left_anti")
-        patched = self._latest_patches(table).where(~F.col(REMOVED))
-        return untouched.select(rows.columns).unionByName(patched.select(rows.columns))
+        if table.patches:
+            untouched = rows.join(self._scan(rows.schema, table.patches), table.key, "left_anti")
+            patched = self._latest_patches(table).where(~F.col(REMOVED))
+            rows = untouched.select(rows.columns).unionByName(patched.select(rows.columns))
+        for column, expression in table.derived.items():
+            rows = rows.withColumn(column, F.expr(expression))
+        return rows
 
     def folders(self, name: str) -> list[str]:
         """The folders that hold the table's files."""
@@ -89,7 +96,7 @@ class Snapshot:
 
     def _layout(self, name: str) -> _Layout:
         if name not in self:
-            raise KeyError(f"no table {name!r} is published in {self._root}")
+            raise MissingTable(f"no table {name!r} is published in {self._root}")
         return self._tables[name]
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
@@ -113,12 +120,26 @@ class Transaction(Snapshot):
     Different tables may be written from different threads.
     """
 
+    def __init__(self, spark: SparkSession, root: str, working: ExitStack) -> None:
+        super().__init__(spark, root)
+        self._working = working
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make these rows the whole table."""
         folder = self._write(name, rows)
         self._tables[name] = _Layout(rows.schema.jsonValue(), [folder])
         return self._scan(rows.schema, [folder])
 
+    def replace_sorted(self, name: str, rows: DataFrame, *order: str) -> DataFrame:
+        """``replace`` with each file in this order, so that a filter on it skips most pages."""
+        return self.replace(name, rows.sortWithinPartitions(*order))
+
+    def derive(self, name: str, column: str, expression: str) -> DataFrame:
+        """Have a column computed by SQL whenever the table is read, rather than rewrite it."""
+        table = self._layout(name)
+        self._tables[name] = replace(table, derived=table.derived | {column: expression})
+        return self.read(name)
+
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace several tables, writing them side by side."""
         return concurrently(self.spark, lambda name: self.replace(name, tables[name]), tables)
@@ -128,21 +149,38 @@ class Transaction(Snapshot):
         if name not in self:
             return self.replace(name, rows)
         table, folder = self._layout_fitting(name, rows), self._write(name, rows)
+        if len(table.folders) >= MAX_PATCHES:
+            by_size = sorted(table.folders, key=lambda each: self._size([each]))
+            smaller = by_size[: len(by_size) // 2 + 1]
+            table = self._rewrite(name, smaller, self._scan(rows.schema, smaller))
         self._tables[name] = replace(table, folders=[*table.folders, folder])
         return self._scan(rows.schema, [folder])
 
+    def discard(self, name: str, keys: DataFrame) -> None:
+        """Take the rows with these keys out of an appended table, rewriting only their folders."""
+        table = self._layout(name)
+        schema = StructType.fromJson(table.schema)
+        rows = self._scan(schema, table.folders)
+        origin = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("origin")
+        found = rows.select(*keys.columns, origin).distinct().join(keys, keys.columns, "left_semi")
+        origins = {f"{name}/{each}" for (each,) in found.select("origin").distinct().collect()}
+        if affected := [folder for folder in table.folders if folder in origins]:
+            others = self._scan(schema, affected).join(keys, keys.columns, "left_anti")
+            self._tables[name] = self._rewrite(name, affected, others)
+
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Insert or replace rows, one per non-null key, and delete those marked ``REMOVED``.
 
-        Only the given rows are written, so the cost follows the batch and not the table.
-        Returns those that weren't removed.
+        Only the given rows are written, sorted by key, so the cost of writing and of looking keys
+        up follows the batch and not the table. Returns those that weren't removed.
         """
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
         if name not in self:
-            return self.replace(name, rows.where(~F.col(REMOVED)).drop(REMOVED))
+            return self.replace_sorted(name, rows.where(~F.col(REMOVED)).drop(REMOVED), *key)
         table = self._layout_fitting(name, rows.drop(REMOVED))
-        folder = self._write(name, rows.withColumn(_SEQUENCE, F.lit(table.upserts)))
+        patch = rows.withColumn(_SEQUENCE, F.lit(table.upserts)).sortWithinPartitions(*key)
+        folder = self._write(name, patch)
         self._tables[name] = replace(
             table, key=list(key), patches=[*table.patches, folder], upserts=table.upserts + 1
         )
@@ -151,8 +189,11 @@ class Transaction(Snapshot):
         return self._scan(rows.schema, [folder]).where(~F.col(REMOVED)).drop(REMOVED)
 
     def materialize(self, rows: DataFrame) -> DataFrame:
-        """Write working rows without publishing them, so that Spark knows their true size."""
-        return self._scan(rows.schema, [self._write("working", rows)])
+        """Write working rows, kept until the transaction ends, so that Spark knows their size."""
+        folder = self._unused_name("working")
+        self._working.enter_context(SharedPath(self.spark, f"{self._root}/{folder}").borrowed())
+        rows.write.parquet(f"{self._root}/{folder}/rows")
+        return self._scan(rows.schema, [f"{folder}/rows"])
 
     def forget(self, name: str) -> None:
         """Stop publishing the table, if it is published. Its files stay."""
@@ -181,11 +222,16 @@ class Transaction(Snapshot):
         """Merge the patches into one, or into the table once they are half its size."""
         table = self._tables[name]
         if 2 * self._size(table.patches) >= self._size(table.folders):
-            self.replace(name, self.read(name))
+            self.replace_sorted(name, self.read(name).repartitionByRange(*table.key), *table.key)
         else:
             merged = self._write(name, self._latest_patches(table))
             self._tables[name] = replace(table, patches=[merged])
 
+    def _rewrite(self, name: str, folders: Sequence[str], rows: DataFrame) -> _Layout:
+        """The table's layout with these rows in place of those folders."""
+        others = [folder for folder in self._tables[name].folders if folder not in folders]
+        return replace(self._tables[name], folders=[*others, self._write(name, rows)])
+
     def _size(self, folders: Sequence[str]) -> int:
         return sum(SharedPath(self.spark, f"{self._root}/{folder}").size() for folder in folders)
 
@@ -216,9 +262,10 @@ class Store:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish everything written in the block when it ends, or nothing if it raises."""
-        transaction = Transaction(self.spark, self.root)
-        yield transaction
-        transaction.commit()
+        with ExitStack() as working:
+            transaction = Transaction(self.spark, self.root, working)
+            yield transaction
+            transaction.commit()
 
     def register_views(self) -> None:
         """Make every published table available to ``spark.sql`` under its name."""
@@ -226,12 +273,24 @@ class Store:
         for name in snapshot:
             snapshot.read(name).createOrReplaceTempView(name)
 
+    def named_file(self, name: str) -> str:
+        """Where ``publish_as_files`` puts a table."""
+        return f"{self.root}/{name}.parquet"
+
+    def publish_as_files(self, names: Sequence[str]) -> None:
+        """Copy tables of one file each to fixed paths, for tools that know nothing of commits."""
+        snapshot = self.snapshot()
+        for name in names:
+            (folder,) = (SharedPath(self.spark, each) for each in snapshot.folders(name))
+            (file,) = (each for each in folder.names() if each.endswith(".parquet"))
+            SharedPath(self.spark, self.named_file(name)).publish_copy_of(folder / file)
+
     def unused_folders(self) -> list[str]:
         """Superseded or abandoned folders, safe to expire while no job or older read is running."""
         snapshot = self.snapshot()
         used = [folder for name in snapshot for folder in snapshot.folders(name)]
         used += snapshot.notes.values()
         root = SharedPath(self.spark, self.root)
-        outputs = (name for name in root.names() if not name.startswith("_"))
+        outputs = (name for name in root.names() if name[0] != "_" and "." not in name)
         present = (f"{root}/{name}/{each}" for name in outputs for each in (root / name).names())
         return sorted(folder for folder in present if folder not in used)

@@ -12,10 +12,11 @@ from tests.examples import Tables, worked_example, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "3",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving exposes any arithmetic that isn't zone-free.
         "spark.sql.session.timeZone": "America/New_York",
     }

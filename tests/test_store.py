@@ -97,6 +97,17 @@ def test_upserts_behave_like_a_dictionary_across_compactions(
     assert len(store.snapshot().folders("t")) <= 3
 
 
+def test_appended_folders_are_merged_as_they_pile_up(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PATCHES", 3)
+
+    with store.transaction() as tx:
+        for number in range(7):
+            tx.append("t", spark.range(number, number + 1))
+
+    assert sorted(rows_of(store.read("t"))) == [(number,) for number in range(7)]
+    assert len(store.snapshot().folders("t")) <= 3
+
+
 def test_scratch_data_goes_to_the_sessions_checkpoint_folder(spark, configure, tmp_path):
     configure({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
     configure({CHECKPOINT_SETTING: str(tmp_path)})
