@@ -17,6 +17,7 @@ class ScanArchive:
 
     It is only ever appended to, by one writer at a time. A delivery adds just the rows that are
     missing, so one that was repeated, or cut short by a failure, can simply be added again.
+    The identity starts with an id. As ids rise with time, looking some up reads only a few pages.
     """
 
     def __init__(
@@ -24,7 +25,7 @@ class ScanArchive:
     ) -> None:
         self._spark = spark
         self._root = root
-        self._key = ["event_month", *identity]
+        self._key = [*identity, "event_month"]
 
     def read(self) -> DataFrame:
         """All scans with their ``event_month``; a filter on that opens only the months it names."""
@@ -33,13 +34,17 @@ class ScanArchive:
         return self._spark.read.schema(schema).parquet(*paths)
 
     def add(self, events: DataFrame) -> None:
-        """Append the scans that aren't stored yet. Other months are neither read nor written."""
+        """Append the scans that aren't stored yet. Other months are neither read nor written.
+
+        Each month gets as many files as its new rows fill, in order of time.
+        """
         dated = events.select(*STAGE_EVENTS.columns, year_month("event_ts").alias("event_month"))
         new = dated.dropDuplicates(self._key)
         if self._has_scans():
             months = [month for (month,) in dated.select("event_month").distinct().collect()]
             stored = self.read().where(F.col("event_month").isin(months))
             new = new.join(matching(stored, dated, *self._key), self._key, "left_anti")
+        new = new.hint("rebalance", "event_month").sortWithinPartitions("event_month", "event_ts")
         # Under a shared attempt id, this write would also commit what a killed one left behind.
         writer = new.write.option("mapreduce.job.application.attempt.id", randbelow(2**31))
         writer.partitionBy("event_month").parquet(self._root, mode="append")

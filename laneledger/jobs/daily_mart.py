@@ -3,9 +3,10 @@
 The store keeps each parcel's journey rather than its scans, and each date's exact totals beside its
 rounded figures. A batch takes the shipments that it touches out of those totals as they were, and
 puts them back as they are now. So the scan log is never read again, and no date is summed again.
+Every table is sorted by its key, and a batch reads only the pages that its keys lie in.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.jobs.corrections import merge_updates, reset_updates
@@ -14,7 +15,7 @@ from laneledger.operators.journeys import merge_journeys, pivot_journeys
 from laneledger.operators.lifecycle import clean_shipments, with_complete_journey
 from laneledger.operators.marts import daily_figures, order_date
 from laneledger.operators.quality import repair_flags
-from laneledger.operators.tables import union_all
+from laneledger.operators.tables import matching, near_keys, union_all
 from laneledger.session import concurrently
 from laneledger.sources.network import Network
 from laneledger.sources.store import REMOVED, Snapshot, Store, Transaction
@@ -22,7 +23,7 @@ from laneledger.sources.store import REMOVED, Snapshot, Store, Transaction
 MART = "mart_kpi_daily"
 _TOTALS = "daily_totals"
 _JOURNEYS = "journeys"
-_BATCHES = "daily_mart_batches"
+_SEEN = "seen_events"
 
 
 def build_daily_mart(
@@ -33,59 +34,62 @@ def build_daily_mart(
         "orders": orders,
         "shipments": shipments,
         _JOURNEYS: pivot_journeys(events),
+        _SEEN: events.select("event_id"),
         **network._asdict(),
     }
     with store.transaction() as tx:
-        tx.replace_all(tables)
-        days = tx.replace(_TOTALS, totals.by(_dated_clean_rows(tx, _travelled(tx)), "order_date"))
-        tx.replace(MART, daily_figures(days))
+        by_key = {name: rows.sortWithinPartitions(rows.columns[0]) for name, rows in tables.items()}
+        stored = tx.replace_all(by_key)
+        travelled = with_complete_journey(stored["shipments"], stored[_JOURNEYS])
+        clean = _dated_clean_rows(tx, travelled, stored["orders"])
+        tx.replace(MART, daily_figures(tx.replace(_TOTALS, totals.by(clean, "order_date"))))
         reset_updates(tx)
-        tx.notes[_BATCHES] = []
 
 
 def apply_batch(
-    store: Store, batch_id: str, events: DataFrame | None = None, updates: DataFrame | None = None
+    store: Store, events: DataFrame | None = None, updates: DataFrame | None = None
 ) -> bool:
     """Take in late scans and shipment updates, and replace only the order dates they affect.
 
-    Returns False, changing nothing, if a batch with this id has been applied before.
+    Scans whose ``event_id`` was taken in before, and superseded updates, are ignored in whatever
+    batch they come. Returns whether anything was left to apply.
     """
     arrivals = {_add_events: events, merge_updates: updates}
     steps = [step for step, rows in arrivals.items() if rows is not None]
     if not steps:
         raise ValueError("a batch needs events, updates or both")
     before = store.snapshot()
-    if batch_id in before.notes[_BATCHES]:
-        return False
     with store.transaction() as tx:
         changed = concurrently(tx.spark, lambda step: step(tx, arrivals[step]), steps)
         touched = union_all(rows.select("shipment_id") for rows in changed.values())
-        versions = union_all(
-            _travelled(state, touched).withColumn(totals.SIGN, F.lit(sign))
-            for state, sign in ((before, -1), (tx, 1))
-        )
-        _correct_days(tx, _dated_clean_rows(tx, tx.materialize(versions)))
-        tx.notes[_BATCHES].append(batch_id)
+        if touched.isEmpty():
+            return False
+        near = near_keys(touched, "shipment_id")
+        old, new = (_travelled(state, touched, near) for state in (before, tx))
+        versions = tx.materialize(totals.signed(old, new))
+        orders = tx.read("orders").where(near_keys(versions, "order_id"))
+        _correct_days(tx, _dated_clean_rows(tx, versions, orders))
     return True
 
 
 def _add_events(tx: Transaction, events: DataFrame) -> DataFrame:
-    """Fold scans into the stored journeys and return the journeys that changed."""
-    arrived = tx.materialize(pivot_journeys(events))
-    known = tx.read(_JOURNEYS).join(arrived, "shipment_id", "left_semi")
-    return tx.upsert(_JOURNEYS, merge_journeys(arrived.unionByName(known)), ["shipment_id"])
+    """Fold the scans not seen before into the stored journeys, and return those that changed."""
+    seen = matching(tx.read(_SEEN), events, "event_id")
+    unseen = tx.materialize(events.dropDuplicates(["event_id"]).join(seen, "event_id", "left_anti"))
+    tx.append(_SEEN, unseen.select("event_id").sortWithinPartitions("event_id"))
+    known = matching(tx.read(_JOURNEYS), unseen, "shipment_id")
+    journeys = merge_journeys(pivot_journeys(unseen).unionByName(known))
+    return tx.upsert(_JOURNEYS, journeys, ["shipment_id"])
 
 
-def _travelled(state: Snapshot, only: DataFrame | None = None) -> DataFrame:
-    """The stored shipments with their complete journeys, or ``only`` those of some ids."""
-    tables = state.read("shipments"), state.read(_JOURNEYS)
-    if only is not None:
-        tables = (rows.join(only, "shipment_id", "left_semi") for rows in tables)
-    return with_complete_journey(*tables)
+def _travelled(state: Snapshot, ids: DataFrame, near: Column) -> DataFrame:
+    """The stored shipments of some ids, with their complete journeys."""
+    shipments, journeys = (state.read(name).where(near) for name in ("shipments", _JOURNEYS))
+    return with_complete_journey(shipments.join(ids, "shipment_id", "left_semi"), journeys)
 
 
-def _dated_clean_rows(state: Snapshot, travelled: DataFrame) -> DataFrame:
-    clean = clean_shipments(travelled, state.read("orders"), Network.read(state.read))
+def _dated_clean_rows(state: Snapshot, travelled: DataFrame, orders: DataFrame) -> DataFrame:
+    clean = clean_shipments(travelled, orders, Network.read(state.read))
     return repair_flags(clean).select("*", order_date())
 
 

@@ -9,17 +9,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from laneledger.functions.clock import elapsed
+from laneledger.functions.clock import date_of, elapsed
 from laneledger.functions.columns import div, is_true
 from laneledger.operators.journeys import time_of
-from laneledger.operators.tables import matching
+from laneledger.operators.tables import matching, near_keys, union_all
 from laneledger.sources.store import REMOVED, Store, Transaction
-from laneledger.streaming.feeds import advance_clock, fix_period, maintain
+from laneledger.streaming.feeds import advance_clock, fix_period, maintain, static_side
 
 ALERTS = "promise_alerts"
 STALLS = "stalled_shipments"
 _FIRST_DELIVERIES = "first_deliveries"
 _SLOTS = "scan_slots"
+_OPEN_SLOTS = "open_scan_slots"
 
 # No further scan is expected after these stages.
 FINAL_STAGES = ("DELIVERED", "RETURNED", "CANCELLED", "LOST")
@@ -30,20 +31,25 @@ def maintain_promise_alerts(
 ) -> StreamingQuery:
     """Keep in ``promise_alerts`` the shipments whose promise has passed with no timely delivery.
 
-    Each batch reviews only the promises that it passes and the parcels that it scans.
+    Each batch reviews only the promises that it passes and the parcels that it scans. To find
+    them, the store's first batch keeps the promises in order of date and of shipment.
     """
     promises = shipments.select("shipment_id", "carrier_id", "promised_delivery_ts")
     promise = F.col("promised_delivery_ts")
+    dated = promises.withColumn("due_date", date_of(promise))
     kept = is_true(F.col("delivered_ts") <= promise)
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
         scanned = tx.upsert(_FIRST_DELIVERIES, batch, ["shipment_id"])
         clock = advance_clock(tx, ALERTS, scanned, "last_event_ts")
         was_due = is_true(promise < clock.before)
-        review = promises.where(~was_due & (promise < clock.now))
+        by_id = static_side(tx, "promises_by_id", promises, "shipment_id")
+        by_date = static_side(tx, "promises_by_date", dated, "due_date")
+        passed = by_date.where(clock.passed_day("due_date")).drop("due_date")
+        review = passed.where(~was_due & (promise < clock.now))
         deliveries = tx.read(_FIRST_DELIVERIES).drop("last_event_ts")
         if ALERTS in tx:
-            rescanned = promises.where(was_due).join(scanned, "shipment_id", "left_semi")
+            rescanned = matching(by_id, scanned, "shipment_id").where(was_due)
             review = tx.materialize(review.unionByName(rescanned))
             deliveries = matching(deliveries, review, "shipment_id")
         verdicts = review.join(deliveries, "shipment_id", "left").where(was_due | ~kept)
@@ -68,25 +74,35 @@ def maintain_stalls(
     many scans it has. ``silence`` must therefore stay the same for the life of the store.
     """
     limit = silence // timedelta(microseconds=1)
+    stall_key = ["shipment_id", "event_id"]
+
+    def slot_of(moment: Column) -> Column:
+        return div(elapsed(F.lit("0001-01-01").cast("timestamp_ntz"), moment), limit)
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
         fix_period(tx, STALLS, silence)
         scanned = tx.upsert(_SLOTS, batch, ["shipment_id", "slot"])
         clock = advance_clock(tx, STALLS, scanned, "event_ts")
+        unfinished = scanned.withColumn(REMOVED, F.col("stage").isin(*FINAL_STAGES))
+        tx.upsert(_OPEN_SLOTS, unfinished.drop("first_ts", "event_id"), ["slot", "shipment_id"])
         if STALLS not in tx:
-            tx.replace(STALLS, _stalls(scanned, clock.now, limit))
+            tx.replace_sorted(STALLS, _stalls(scanned, clock.now, limit), *stall_key)
             return
-        slots = tx.read(_SLOTS)
-        timed_out = slots.where(_stalled_at(clock.now, limit) & ~_stalled_at(clock.before, limit))
-        review = tx.materialize(scanned.unionByName(timed_out).select("shipment_id"))
-        raised = tx.read(STALLS).join(review, "shipment_id", "left_semi").select("event_id")
-        standing = _stalls(slots.join(review, "shipment_id", "left_semi"), clock.now, limit)
-        changes = standing.join(raised, "event_id", "full")
-        tx.upsert(STALLS, changes.withColumn(REMOVED, F.isnull("shipment_id")), ["event_id"])
-
-    since_year_one = elapsed(F.lit("0001-01-01").cast("timestamp_ntz"), "event_ts")
+        first, last = F.zeroifnull(slot_of(clock.before)) - 1, slot_of(clock.now) - 1
+        expiring = tx.read(_OPEN_SLOTS).where(F.col("slot").between(first, last))
+        timed_out = _stalled_at(clock.now, limit) & ~_stalled_at(clock.before, limit)
+        ids = (rows.select("shipment_id") for rows in (scanned, expiring.where(timed_out)))
+        review = tx.materialize(union_all(ids).distinct())
+        near = near_keys(review, "shipment_id")
+        raised, slots = (
+            tx.read(name).where(near).join(review, "shipment_id", "left_semi")
+            for name in (STALLS, _SLOTS)
+        )
+        changes = _stalls(slots, clock.now, limit).join(raised.select(stall_key), stall_key, "full")
+        tx.upsert(STALLS, changes.withColumn(REMOVED, F.isnull("silent_since")), stall_key)
+
     slot_ends = (
-        events.groupBy("shipment_id", div(since_year_one, limit).alias("slot"))
+        events.groupBy("shipment_id", slot_of(F.col("event_ts")).alias("slot"))
         .agg(
             F.min("event_ts").alias("first_ts"),
             F.max(F.struct("event_ts", "event_id", "stage")).alias("last"),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from laneledger.functions.clock import date_of
 from laneledger.session import default_settings, is_local
 from laneledger.sources.schema import Table
 from laneledger.sources.store import Store, Transaction
@@ -86,6 +87,11 @@ def maintain_aggregate(
     return maintain(aggregate, store, name, lambda tx, rows: tx.upsert(name, rows, [key]), every)
 
 
+def static_side(tx: Transaction, name: str, rows: DataFrame, order: str) -> DataFrame:
+    """A stream's copy of static rows, made by its first batch and sorted for later lookups."""
+    return tx.read(name) if name in tx else tx.replace_sorted(name, rows, order)
+
+
 def fix_period(tx: Transaction, name: str, period: timedelta) -> None:
     """Record the period that the named stream's stored rows rest on, and refuse any other."""
     recorded = tx.notes.setdefault(f"{name}.period", str(period))
@@ -99,6 +105,11 @@ class Clock(NamedTuple):
     before: Column
     now: Column
 
+    def passed_day(self, date_column: str) -> Column:
+        """Whether the batch moved the clock within that day. Parquet skips by dates, not times."""
+        first = F.coalesce(date_of(self.before), F.lit("0001-01-01").cast("date"))
+        return F.col(date_column).between(first, date_of(self.now))
+
 
 def advance_clock(tx: Transaction, name: str, rows: DataFrame, time_column: str) -> Clock:
     """Move the named stream's clock up to the latest time in these rows."""

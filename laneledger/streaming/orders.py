@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from laneledger.functions.clock import date_of
 from laneledger.operators.orders import earliest_orders, join_orders
-from laneledger.operators.tables import matching
+from laneledger.operators.tables import matching, near_keys
 from laneledger.sources.store import Store, Transaction
 from laneledger.streaming.feeds import advance_clock, fix_period, maintain, maintain_aggregate
 
 LIVE_ORDERS = "live_orders"
 OUTCOMES = "order_outcomes"
 _DELIVERIES = "order_deliveries"
+_DEADLINES = "order_deadlines"
 
 _ORDER = ["order_id", "order_ts"]
 _DELIVERY = ["shipment_id", "order_id", "actual_delivery_ts"]
@@ -39,17 +41,27 @@ def maintain_order_outcomes(
     An order is DELIVERED if it was, OVERDUE once any delivery is later than its deadline, and
     PENDING until then. A stream-stream join can't do this, as an earlier version of an order moves
     its deadline and may undo a match. So each batch assesses anew just the orders that it mentions
-    and those whose deadline it passes.
+    and those that fall due on the days that it passes.
     """
     deadline = F.col("order_ts") + F.make_dt_interval(secs=F.lit(within.total_seconds()))
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
         fix_period(tx, OUTCOMES, within)
-        arrived = tx.upsert(_DELIVERIES, batch.select(_DELIVERY).dropna(), ["shipment_id"])
-        overdue = deadline < advance_clock(tx, OUTCOMES, arrived, "actual_delivery_ts").now
-        orders = tx.materialize(_orders_to_review(tx, batch, overdue))
-        outcomes = _outcomes(orders, tx.read(_DELIVERIES), deadline, overdue)
-        tx.upsert(OUTCOMES, outcomes, ["order_id"])
+        delivery_key = ["order_id", "shipment_id"]
+        arrived = tx.upsert(_DELIVERIES, batch.select(_DELIVERY).dropna(), delivery_key)
+        clock = advance_clock(tx, OUTCOMES, arrived, "actual_delivery_ts")
+        overdue, deliveries = deadline < clock.now, tx.read(_DELIVERIES)
+        mentioned = batch.select("order_id")
+        if _DEADLINES in tx:
+            expiring = tx.read(_DEADLINES).where(clock.passed_day("due_date"))
+            mentioned = mentioned.unionByName(expiring.select("order_id"))
+        orders = tx.materialize(_orders_to_review(tx, batch, mentioned))
+        if OUTCOMES in tx:
+            deliveries = deliveries.where(near_keys(orders, "order_id"))
+        outcomes = _outcomes(orders, deliveries, deadline, overdue)
+        pending = tx.upsert(OUTCOMES, outcomes, ["order_id"]).where(F.col("status") == "PENDING")
+        due = pending.select(date_of(deadline).alias("due_date"), "order_id")
+        tx.upsert(_DEADLINES, due, due.columns)
 
     both = raw_orders.select(_ORDER).unionByName(
         shipments.select(_DELIVERY), allowMissingColumns=True
@@ -57,14 +69,12 @@ def maintain_order_outcomes(
     return maintain(both, store, OUTCOMES, apply_batch, every)
 
 
-def _orders_to_review(tx: Transaction, batch: DataFrame, overdue: Column) -> DataFrame:
-    """The known orders that the batch mentions or makes overdue, each with its earliest time."""
+def _orders_to_review(tx: Transaction, batch: DataFrame, mentioned: DataFrame) -> DataFrame:
+    """Those of the mentioned orders that are known by now, each with its earliest time."""
     versions = batch.select(_ORDER).dropna()
     if OUTCOMES in tx:
-        stored = tx.read(OUTCOMES)
-        mentioned = matching(stored, batch, "order_id")
-        expired = stored.where((F.col("status") == "PENDING") & overdue)
-        versions = mentioned.unionByName(expired).select(_ORDER).unionByName(versions)
+        stored = matching(tx.read(OUTCOMES), mentioned, "order_id")
+        versions = stored.select(_ORDER).unionByName(versions)
     return versions.groupBy("order_id").agg(F.min("order_ts").alias("order_ts"))
 
 

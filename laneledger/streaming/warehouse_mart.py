@@ -9,11 +9,13 @@ from laneledger.operators import totals
 from laneledger.operators.journeys import MILESTONES, pivot_journeys
 from laneledger.operators.lifecycle import clean_shipments, with_complete_journey
 from laneledger.operators.quality import repair_flags
+from laneledger.operators.tables import near_keys
 from laneledger.sources.network import Network
 from laneledger.sources.store import Store, Transaction
-from laneledger.streaming.feeds import maintain
+from laneledger.streaming.feeds import maintain, static_side
 
 LIVE_MART = "live_warehouse_mart"
+_CANDIDATES = "live_mart_shipments"
 _JOURNEYS = "live_journeys"
 _TOTALS = "live_warehouse_totals"
 
@@ -30,16 +32,24 @@ def maintain_warehouse_mart(
 
     A shipment can enter with its sixth scan and must leave with a seventh. So each batch takes the
     journeys that it changed out of the warehouses' exact totals as they were, and puts them back
-    as they are now.
+    as they are now. The static tables are joined once, by the store's first batch; later ones only
+    look their own shipments up in that.
     """
+    described = clean_shipments(repair_flags(shipments), orders, network)
+    needed = [name for name in totals.INPUT_COLUMNS if name in described.columns]
+    described = described.select("shipment_id", "warehouse_id", *needed)
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
-        travelled = with_complete_journey(repair_flags(shipments), _signed_versions(tx, batch))
-        if _TOTALS in tx:
-            changes = clean_shipments(tx.materialize(travelled), orders, network)
-            changed = totals.corrected(tx.read(_TOTALS), changes, "warehouse_id")
+        candidates = static_side(tx, _CANDIDATES, described, "shipment_id")
+        before = tx.read(_JOURNEYS) if _JOURNEYS in tx else None
+        new = tx.upsert(_JOURNEYS, batch, ["shipment_id"])
+        if before is None:
+            changed = totals.by(with_complete_journey(candidates, new), "warehouse_id")
         else:
-            changed = totals.by(clean_shipments(travelled, orders, network), "warehouse_id")
+            near = near_keys(new, "shipment_id")
+            old = before.where(near).join(new, "shipment_id", "left_semi")
+            changes = with_complete_journey(candidates.where(near), totals.signed(old, new))
+            changed = totals.corrected(tx.read(_TOTALS), changes, "warehouse_id")
         tx.upsert(_TOTALS, changed, ["warehouse_id"])
         tx.replace(LIVE_MART, _figures(tx.read(_TOTALS)))
 
@@ -51,16 +61,6 @@ def maintain_warehouse_mart(
     return maintain(journeys, store, LIVE_MART, apply_batch, every)
 
 
-def _signed_versions(tx: Transaction, changed: DataFrame) -> DataFrame:
-    """Store the changed journeys; return them to be added, and their old versions to be removed."""
-    stored = tx.read(_JOURNEYS) if _JOURNEYS in tx else None
-    new = tx.upsert(_JOURNEYS, changed, ["shipment_id"]).withColumn(totals.SIGN, F.lit(1))
-    if stored is None:
-        return new
-    old = stored.join(new, "shipment_id", "left_semi").withColumn(totals.SIGN, F.lit(-1))
-    return new.unionByName(old)
-
-
 def _figures(warehouses: DataFrame) -> DataFrame:
     return warehouses.where(F.col("shipments") > 0).select(
         "warehouse_id",

@@ -1,5 +1,6 @@
 """Jobs that change stored tables batch by batch end where one pass over all data would."""
 
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -58,7 +59,7 @@ def test_the_maintained_daily_mart_equals_a_full_rebuild(awkward, store):
     feed = split(awkward.read("shipment_updates"), "update_id", 2)
     daily_mart.build_daily_mart(store, awkward.orders, awkward.shipments, on_hand, awkward.network)
 
-    applied = [daily_mart.apply_batch(store, f"batch {n}", late[n], feed[n]) for n in (1, 0, 1)]
+    applied = [daily_mart.apply_batch(store, late[n], feed[n]) for n in (1, 0, 1)]
 
     assert applied == [True, True, False]
     shipments = repair_flags(current_shipments(awkward))
@@ -72,7 +73,7 @@ def test_a_batch_writes_only_the_dates_that_it_affects(spark, example, store):
     seventh_scan = ("LATE1", "SHP3", "RETURNED", at("2024-05-01"))
     sixth_scan = ("LATE2", "SHP12", "PACKED", at("2024-04-01", 4))
 
-    daily_mart.apply_batch(store, "late", frame(spark, "stage_events", [seventh_scan, sixth_scan]))
+    daily_mart.apply_batch(store, frame(spark, "stage_events", [seventh_scan, sixth_scan]))
 
     emptied, added = date(2024, 1, 31), date(2024, 4, 1)
     shipments = by_key(store.read(daily_mart.MART), "order_date", "shipments")
@@ -81,6 +82,36 @@ def test_a_batch_writes_only_the_dates_that_it_affects(spark, example, store):
     assert sorted(rows_of(written, "order_date")) == [(emptied,), (added,)]
 
 
+def test_scans_seen_before_change_nothing_in_whatever_batch_they_come(spark, example, store):
+    tables = example.orders, example.shipments, example.events, example.network
+    daily_mart.build_daily_mart(store, *tables)
+    sixth_scan = frame(spark, "stage_events", [("NEW", "SHP12", "PACKED", at("2024-04-01", 4))] * 2)
+
+    assert not daily_mart.apply_batch(store, example.events)
+    assert daily_mart.apply_batch(store, example.events.union(sixth_scan))
+
+    assert sum(by_key(store.read(daily_mart.MART), "order_date", "shipments").values()) == 8
+
+
+def test_the_archive_has_as_many_files_as_its_months_need(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k"})
+    month = "if(id < 1100, id % 11 + 1, 12)"
+    events = spark.range(60_000).selectExpr(
+        "string(id) AS event_id",
+        "'SHP1' AS shipment_id",
+        "'PICKED' AS stage",
+        f"make_timestamp_ntz(2024, {month}, 1, 0, 0, 0) AS event_ts",
+    )
+
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ScanArchive(spark, f"{tmp_path}/scans").add(events)
+
+    files = Counter(file.parent.name for file in tmp_path.glob("scans/*/*.parquet"))
+    assert files.pop("event_month=2024-12") > 1
+    assert len(files) == 11 and files.total() < 20
+
+
 def test_the_archive_takes_late_rows_once_and_leaves_other_months_alone(spark, example, tmp_path):
     def files() -> set[Path]:
         return set(tmp_path.glob("scans/*/*.parquet"))
