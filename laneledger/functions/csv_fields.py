@@ -1,7 +1,7 @@
 """Strict reading of single CSV lines.
 
 Spark's CSV reader forgives stray quotes, padding and thousands separators, and can't say why it
-gave up on a line. Unchecked deliveries need both the strictness and the reason.
+gave up on a line. Loads need both the strictness and the reason.
 """
 
 from pyspark.sql import Column
@@ -20,6 +20,7 @@ _SPELLINGS = {
     DecimalType: r"\A-?\d++(?:\.\d++)?\z",
     TimestampNTZType: r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z",
 }
+_PRECISE_TIME = _SPELLINGS[TimestampNTZType].replace(r"\z", r"(?:\.\d{1,6})?\z")
 
 
 def split_fields(line: Column) -> Column:
@@ -35,8 +36,13 @@ def field_text(fields: str, place: int) -> Column:
     return F.expr(f"""nullif(replace(get({fields}, {place}), '""', '"'), '')""")
 
 
-def parse_value(text: Column, data_type: DataType) -> Column:
-    """The text as a value of that type; null if it is misspelt, impossible or out of range."""
+def parse_value(text: Column, data_type: DataType, fractions: bool = False) -> Column:
+    """The text as a value of that type; null if it is misspelt, impossible or out of range.
+
+    With ``fractions``, a time may have up to six digits after its seconds.
+    """
     if isinstance(data_type, StringType):
         return text
-    return F.when(text.rlike(_SPELLINGS[type(data_type)]), text.try_cast(data_type))
+    precise = fractions and isinstance(data_type, TimestampNTZType)
+    spelling = _PRECISE_TIME if precise else _SPELLINGS[type(data_type)]
+    return F.when(text.rlike(spelling), text.try_cast(data_type))

@@ -13,13 +13,15 @@ from laneledger.operators.constraints import (
     key_violations,
     lacks_required_value,
 )
+from laneledger.operators.faults import load_faults
 from laneledger.operators.orders import earliest_orders
-from laneledger.operators.tables import literal_table, row_counts
+from laneledger.operators.tables import literal_table, row_counts, union_all
 from laneledger.session import concurrently
 from laneledger.sources.extracts import (
     UNREADABLE,
     WHOLE_SECONDS,
     extract_path,
+    numbered_lines,
     read_extract,
     write_extract,
 )
@@ -30,15 +32,25 @@ logger = logging.getLogger(__name__)
 
 _REPORT = "table_name string, rows_read bigint, row_count bigint, status string"
 _EXPORT = "csv_extracts"
+_FAULT = "{file_name}, line {line_no}: {reason} ({column_name}): {line_text:.200}"
 
 
 class LoadRejected(Exception):
-    """The extracts break a constraint. ``problems`` counts the rows that break each one."""
+    """The extracts break a constraint.
 
-    def __init__(self, problems: Mapping[str, int], report: DataFrame) -> None:
-        super().__init__("; ".join(f"{what}: {rows} rows" for what, rows in problems.items()))
-        self.problems = dict(problems)
-        self.report = report
+    ``problems`` counts the rows that break each one. The Parquet folder ``faults`` lists every
+    offending file, line, column and value, and the message shows the first few.
+    """
+
+    def __init__(self, problems: Mapping[str, int], report: DataFrame, faults: str) -> None:
+        first = report.sparkSession.read.parquet(faults).orderBy("file_name", "line_no").take(5)
+        lines = [
+            "; ".join(f"{what}: {rows} rows" for what, rows in problems.items()),
+            *(_FAULT.format_map(fault.asDict()) for fault in first),
+            f"All faults are listed in {faults}",
+        ]
+        super().__init__("\n".join(lines))
+        self.problems, self.report, self.faults = dict(problems), report, faults
 
 
 @dataclass(frozen=True)
@@ -50,12 +62,13 @@ class _Intake:
     problems: dict[str, int]
 
 
-def load_star_schema(tx: Transaction, source: str, line_breaks: bool = True) -> DataFrame:
+def load_star_schema(tx: Transaction, source: str, line_breaks: bool = False) -> DataFrame:
     """Replace the six base tables with the extracts in ``source`` and return the load report.
 
     Each extract is parsed just once: its rows are checked while they are written to a folder that
     nobody reads yet, and keys are checked from there. If any constraint is broken, this raises
-    ``LoadRejected``, so the transaction publishes nothing.
+    ``LoadRejected``, so the transaction publishes nothing. Set ``line_breaks`` for extracts from
+    elsewhere whose text may hold any; a file can then no longer be split among tasks.
     """
     intakes = concurrently(
         tx.spark, lambda name: _stage(tx, source, STAR_SCHEMA[name], line_breaks), STAR_SCHEMA
@@ -72,7 +85,7 @@ def load_star_schema(tx: Transaction, source: str, line_breaks: bool = True) ->
     lines = [(name, each.rows_read, each.rows_kept, status) for name, each in intakes.items()]
     report = literal_table(tx.spark, sorted(lines), _REPORT)
     if problems:
-        raise LoadRejected(problems, report)
+        raise LoadRejected(problems, report, _save_faults(tx, source, line_breaks))
     reset_updates(tx)
     return report
 
@@ -118,6 +131,23 @@ def _stage(tx: Transaction, source: str, table: Table, line_breaks: bool) -> _In
     return _Intake(seen["rows_read"], seen["rows_kept"], problems)
 
 
+def _save_faults(tx: Transaction, source: str, line_breaks: bool) -> str:
+    """Go over rejected extracts again, as one drop, and list their faults in a new folder."""
+
+    def lines_of(number: int, table: Table) -> DataFrame:
+        lines = numbered_lines(tx.spark, extract_path(source, table), table, line_breaks)
+        line_id = F.col("line_id") * len(STAR_SCHEMA) + number
+        names = {"line_id": line_id, "drop_id": F.lit(0), "file_name": F.lit(table.file_name)}
+        return lines.withColumns(names)
+
+    lines = union_all(lines_of(*each) for each in enumerate(STAR_SCHEMA.values()))
+    faults = load_faults(lines, list(STAR_SCHEMA.values()), {}, fractions=True)
+    located = faults.join(lines.select("line_id", "file"), "line_id")
+    folder = tx.new_folder("load_faults")
+    located.withColumn("file_name", F.col("file")).drop("file", "drop_id").write.parquet(folder)
+    return folder
+
+
 def _row_checks(table: Table) -> dict[str, Column]:
     unreadable = F.col(UNREADABLE).isNotNull()
     return {

@@ -4,7 +4,7 @@ Lines are assessed one by one and keys are grouped together with their drop, so
 whole drop, however large.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,14 +38,15 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") > 1)
 
 
-def parse_file(lines: DataFrame, table: Table) -> DataFrame:
+def parse_file(lines: DataFrame, table: Table, fractions: bool = False) -> DataFrame:
     """The data lines of a table's files, with its typed columns and a ``reason`` if they are bad.
 
     The reason is the first that applies of MALFORMED (misused quotes or a wrong number of fields),
-    MISSING, BAD_VALUE and TOO_LONG. Nothing is trimmed, and keys aren't checked.
+    MISSING, BAD_VALUE and TOO_LONG. Nothing is trimmed, and keys aren't checked. Times may have
+    ``fractions`` of a second only if that is set.
     """
     texts = {field: field_text("fields", place) for place, field in enumerate(table.fields)}
-    values = [parse_value(text, field.data_type).alias(field.name) for field, text in texts.items()]
+    values = [parse_value(text, f.data_type, fractions).alias(f.name) for f, text in texts.items()]
     reason = (
         F.when(~F.array_size("fields").eqNullSafe(len(table.fields)), "MALFORMED")
         .when(any_of(F.isnull(text) for field, text in texts.items() if field.required), "MISSING")
@@ -69,13 +70,15 @@ def good_rows(parsed: DataFrame) -> DataFrame:
     return good.drop("file_name", "line_no", "line_text", "reason")
 
 
+def stray_lines(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """The data lines of files that belong to none of the tables, with the reason MALFORMED."""
+    strays = data_lines(lines).where(~F.col("file_name").isin([each.file_name for each in tables]))
+    return strays.withColumn("reason", F.lit("MALFORMED"))
+
+
 def line_verdicts(lines: DataFrame, parsed: Mapping[str, DataFrame]) -> DataFrame:
     """Every data line with its ``reason``, null if it is good. Unknown files are MALFORMED."""
-    strays = (
-        data_lines(lines)
-        .where(~F.col("file_name").isin([table.file_name for table in FACTS]))
-        .withColumn("reason", F.lit("MALFORMED"))
-    )
+    strays = stray_lines(lines, FACTS)
     columns = ["line_id", "drop_id", "file_name", "line_no", "reason", "line_text"]
     return union_all(part.select(columns) for part in (*parsed.values(), strays))
 

@@ -4,10 +4,15 @@ Every file is UTF-8 and starts with a header. Fields bind by position, an empty
 quotes inside a quoted field are doubled.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from laneledger.functions.columns import any_of
+from laneledger.functions.csv_fields import field_text, parse_value, split_fields
+from laneledger.sources.files import SharedPath
 from laneledger.sources.schema import Table
+from laneledger.sources.scratch import materialize
 
 # Holds the text of a record that doesn't fit the declared schema, and is null otherwise.
 UNREADABLE = "_unreadable"
@@ -15,6 +20,9 @@ UNREADABLE = "_unreadable"
 WHOLE_SECONDS = "yyyy-MM-dd'T'HH:mm:ss"
 ANY_PRECISION = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 
+# A file of this name in an extract's folder says that some text holds a line break.
+_LINE_BREAKS = "_LINE_BREAKS"
+
 _ROWS_PER_FILE = 2_000_000
 
 _DIALECT = {
@@ -25,6 +33,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Has the CSV reader skip headers and blank lines but leave each line in one piece.
+_WHOLE_LINES = {"sep": "\x1f\x1e\x1f", "quote": "\uffff"}
+
 
 def extract_path(folder: str, table: Table) -> str:
     """Where a table's extract lies in a folder of extracts."""
@@ -32,21 +43,82 @@ def extract_path(folder: str, table: Table) -> str:
 
 
 def read_extract(
-    spark: SparkSession, path: str, schema: StructType, line_breaks: bool = True
+    spark: SparkSession, path: str, schema: StructType, line_breaks: bool = False
 ) -> DataFrame:
-    """Read an extract with a declared schema, plus the ``UNREADABLE`` column.
+    """Read an extract strictly with a declared schema, plus the ``UNREADABLE`` column.
 
-    A file whose text may hold line breaks has to be read by a single task. Pass
-    ``line_breaks=False`` for very large files that have none, and Spark will split them.
+    Each line is a record, so files of any size are split among tasks, and a quote left open makes
+    its line unreadable. With ``line_breaks``, or if ``write_extract`` marked the folder so, text
+    may run over several lines; each file is then read by a single task.
     """
+    texts = {field: field_text("fields", place) for place, field in enumerate(schema)}
+    values = [parse_value(text, f.dataType, True).alias(f.name) for f, text in texts.items()]
+    misfit = ~F.array_size("fields").eqNullSafe(len(schema))
+    misread = any_of(F.isnotnull(text) & F.isnull(field.name) for field, text in texts.items())
+    unreadable = F.when(misfit | misread, F.col("line_text")).alias(UNREADABLE)
+    # Generators of one element keep Spark from repeating the parsing for each use of its results.
     return (
-        spark.read.schema(StructType(list(schema)).add(UNREADABLE, "string"))
-        .options(**_DIALECT, multiLine=line_breaks, timestampNTZFormat=ANY_PRECISION)
-        .csv(path, mode="PERMISSIVE", columnNameOfCorruptRecord=UNREADABLE)
+        _records(spark, path, len(schema), line_breaks)
+        .withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
+        .select("*", F.inline(F.array(F.struct(*values))))
+        .select(*schema.names, unreadable)
+    )
+
+
+def numbered_lines(
+    spark: SparkSession, path: str, table: Table, line_breaks: bool = False
+) -> DataFrame:
+    """An extract's lines that aren't blank, with a ``line_id``, their ``file`` and ``line_no``.
+
+    The header is line 1. Where text may hold line breaks, records are numbered instead of lines.
+    """
+    if line_breaks := line_breaks or _is_marked(spark, path):
+        lines = _records(spark, path, len(table.fields), True)
+    else:
+        lines = spark.read.text(path).select(F.col("value").alias("line_text"), *_origin())
+    # The ids count up within each block of a file, so the blocks' sizes give the line numbers.
+    lines = materialize(lines.withColumn("line_id", F.monotonically_increasing_id()))
+    blocks = lines.groupBy("file", "block").agg(
+        F.max("line_id").alias("last"), F.count("*").alias("lines")
     )
+    through = F.sum("lines").over(Window.partitionBy("file").orderBy("block")) + int(line_breaks)
+    shifts = blocks.select("file", "block", (through - F.col("last")).alias("shift"))
+    number = (F.col("line_id") + F.col("shift")).alias("line_no")
+    filled = lines.where(F.trim("line_text") != "")
+    return filled.join(shifts, ["file", "block"]).select("line_id", "file", number, "line_text")
 
 
 def write_extract(rows: DataFrame, path: str, time_format: str = WHOLE_SECONDS) -> None:
     """Write rows as an extract at a new path, in files small enough for one task to read."""
-    writer = rows.write.options(**_DIALECT, timestampNTZFormat=time_format, emptyValue="")
+    texts = [F.col(f.name) for f in rows.schema if isinstance(f.dataType, StringType)]
+    broken = any_of(text.contains(end) for text in texts for end in "\r\n")
+    observation = Observation()
+    writer = rows.observe(observation, F.count_if(broken).alias("rows")).write
+    writer.options(**_DIALECT, timestampNTZFormat=time_format, emptyValue="")
     writer.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(path)
+    if observation.get["rows"]:
+        SharedPath(rows.sparkSession, f"{path}/{_LINE_BREAKS}").create_text("")
+
+
+def _is_marked(spark: SparkSession, path: str) -> bool:
+    return SharedPath(spark, f"{path}/{_LINE_BREAKS}").exists()
+
+
+def _origin() -> list[Column]:
+    file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    return [file.alias("file"), start.alias("block")]
+
+
+def _records(spark: SparkSession, path: str, width: int, line_breaks: bool) -> DataFrame:
+    """Each record as ``line_text``, with the ``file`` and ``block`` that it lies in."""
+    line_breaks = line_breaks or _is_marked(spark, path)
+    names = [f"field_{place}" for place in range(width if line_breaks else 1)]
+    schema = StructType([StructField(name, StringType()) for name in (*names, UNREADABLE)])
+    reader = spark.read.schema(schema).options(**_DIALECT, columnNameOfCorruptRecord=UNREADABLE)
+    if line_breaks:
+        rows = reader.csv(path, multiLine=True)
+        doubled = (F.replace(F.nvl(name, F.lit("")), F.lit('"'), F.lit('""')) for name in names)
+        record = F.format_string('"%s"', F.concat_ws('","', *doubled))
+    else:
+        rows, record = reader.options(**_WHOLE_LINES).csv(path), F.col(*names)
+    return rows.select(F.coalesce(UNREADABLE, record).alias("line_text"), *_origin())

@@ -7,9 +7,10 @@ import pytest
 
 from laneledger.jobs import load
 from laneledger.plans import publishing
-from laneledger.sources.schema import STAR_SCHEMA
+from laneledger.sources.extracts import extract_path, read_extract, write_extract
+from laneledger.sources.schema import STAGE_EVENTS, STAR_SCHEMA
 from tests.comparing import bag_of, by_key, rows_of
-from tests.examples import at, changed, worked_example, write_extracts
+from tests.examples import at, changed, frame, worked_example, write_extracts
 
 # Made-up text that CSV dialects tend to mangle.
 HARD_TEXT = [
@@ -106,3 +107,49 @@ def test_a_discarded_order_version_needs_valid_values_but_no_known_warehouse(sto
 
     with pytest.raises(load.LoadRejected, match="orders TOO_LONG"):
         load_into(store, write_extracts(tmp_path / "long", tables))
+
+
+@pytest.mark.parametrize(
+    ("record", "column", "reason", "line_breaks"),
+    [
+        # Deliberately corrupted, made-up records.
+        ('ORD99,2024-01-01T00:00:00,WH1,South,Home,"12,50",1', "order_value", "BAD_VALUE", False),
+        ('ORD99,2024-01-01T00:00:00,WH1,South,Home,"12,50",1', "order_value", "BAD_VALUE", True),
+        ('ORD99,2024-01-01T00:00:00,WH1,South,Home,1,"1', None, "MALFORMED", False),
+    ],
+)
+def test_a_corrupt_record_rejects_the_load_and_is_shown(
+    spark, configure, store, tmp_path, record, column, reason, line_breaks
+):
+    configure({"spark.sql.files.maxPartitionBytes": "900"})
+    source = write_extracts(tmp_path / "csv", worked_example())
+    with open(f"{source}/orders.csv", "a") as file:
+        file.write(f"{record}\r\n")
+
+    with pytest.raises(load.LoadRejected, match=f"orders.csv, line 18: {reason}.*ORD99") as caught:
+        load_into(store, source, line_breaks=line_breaks)
+
+    faults = spark.read.parquet(caught.value.faults)
+    assert rows_of(faults, "line_no", "column_name", "reason") == [(18, column, reason)]
+    assert not list(store.snapshot())
+
+
+def test_one_large_file_is_split_and_keeps_fractions_of_seconds(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    scans = [(str(n), "SHP1", 'a,"b"', at("2024-03-10T02:30:00.000125")) for n in range(500)]
+    source = write_extracts(tmp_path, {"stage_events": scans})
+
+    rows = read_extract(spark, extract_path(source, STAGE_EVENTS), STAGE_EVENTS.schema)
+
+    assert len(bag_of(rows.selectExpr("spark_partition_id()"))) > 4
+    assert bag_of(rows) == Counter((*scan, None) for scan in scans)
+
+
+def test_hard_text_without_line_breaks_survives_a_split_read(spark, tmp_path):
+    texts = [text for text in HARD_TEXT if not {"\r", "\n"} & set(text)]
+    scans = frame(spark, "stage_events", [(text, text, text, at("2024-01-01")) for text in texts])
+
+    write_extract(scans, str(tmp_path / "scans.csv"))
+
+    rows = read_extract(spark, str(tmp_path / "scans.csv"), scans.schema)
+    assert bag_of(rows, *scans.columns) == bag_of(scans)
