@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laneledger.functions.clock import DAY, elapsed, year_month
-from laneledger.functions.columns import div, is_true
+from laneledger.functions.columns import div
 from laneledger.functions.exact import mean_duration, rounded_estimate
 from laneledger.operators.journeys import pivot_journeys
 
+# Stages that end a journey without a delivery.
+_FAILURES = ("RETURNED", "CANCELLED", "LOST")
+
 
 def undelivered_parcels(
     events: DataFrame, shipments: DataFrame, quiet_after_days: int = 7
@@ -33,29 +36,50 @@ def undelivered_parcels(
     )
 
 
-def delivery_curves(events: DataFrame) -> DataFrame:
+def delivery_curves(events: DataFrame, shipments: DataFrame) -> DataFrame:
     """For each month's shipped parcels, the share delivered by the end of each day on the road.
 
-    Means over delivered parcels flatter recent months, whose slow parcels haven't arrived yet. This
-    Kaplan-Meier estimate counts those as ``on_the_road`` for as long as the log has watched them.
-    Day 1 is the first 24 hours; days without a delivery have no row.
+    A parcel arrives with its delivery scan or, if none follows its shipping scan, at the time in
+    its shipment row. One that has such a row but no later time is left out. Otherwise it has
+    ``failed`` once it is scanned as lost, returned or cancelled, and counts as ``on_the_road`` for
+    as long as the log has watched it. The share is the Aalen-Johansen estimate, so neither failed
+    parcels nor slow recent ones flatter it. Day 1 is the first 24 hours; days on which no journey
+    ended have no row.
     """
-    arrived = is_true(F.col("delivered_ts") > F.col("shipped_ts"))
-    watched_until = F.when(arrived, F.col("delivered_ts")).otherwise(_end_of(events))
+    shipped = F.col("shipped_ts")
+
+    def after_shipping(name: str) -> Column:
+        return F.when(F.col(name) > shipped, F.col(name))
+
+    arrival = F.coalesce(after_shipping("delivered_ts"), after_shipping("actual_delivery_ts"))
+    failure = F.when(arrival.isNull() & (F.col("failed_ts") >= shipped), F.col("failed_ts"))
+    failed_ts = F.max(F.when(F.col("stage").isin(*_FAILURES), F.col("event_ts"))).alias("failed_ts")
+    scans = events.where(F.col("stage").isin("SHIPPED", "DELIVERED", *_FAILURES))
+    watched_until = F.coalesce(arrival, failure, _end_of(events))
     days = (
-        pivot_journeys(events.where(F.col("stage").isin("SHIPPED", "DELIVERED")))
+        pivot_journeys(scans, failed_ts)
         .dropna(subset="shipped_ts")
-        .withColumn("day", div(elapsed("shipped_ts", watched_until), DAY) + 1)
-        .groupBy(year_month("shipped_ts").alias("year_month"), "day")
-        .agg(F.count("*").alias("ended"), F.count_if(arrived).alias("delivered"))
+        .join(shipments, "shipment_id", "left")
+        .where(arrival.isNotNull() | F.isnull("actual_delivery_ts"))
+        .withColumn("day", div(elapsed(shipped, watched_until), DAY) + 1)
+        .groupBy(year_month(shipped).alias("year_month"), "day")
+        .agg(
+            F.count("*").alias("ended"),
+            F.count(arrival).alias("delivered"),
+            F.count(failure).alias("failed"),
+        )
     )
     month = Window.partitionBy("year_month")
-    remaining = F.product(1 - F.col("delivered") / F.col("on_the_road")).over(month.orderBy("day"))
+    so_far = month.orderBy("day")
+    delivered, failed, on_the_road = map(F.col, ("delivered", "failed", "on_the_road"))
+    staying = F.product(1 - (delivered + failed) / on_the_road)
+    at_dawn = F.coalesce(staying.over(so_far.rowsBetween(Window.unboundedPreceding, -1)), F.lit(1))
     return (
         days.withColumn("on_the_road", F.sum("ended").over(month.orderBy(F.desc("day"))))
-        .where(F.col("delivered") > 0)
-        .withColumn("delivered_pct", rounded_estimate(100 * (1 - remaining)))
-        .select("year_month", "day", "on_the_road", "delivered", "delivered_pct")
+        .where(delivered + failed > 0)
+        .withColumn("arriving", at_dawn * delivered / on_the_road)
+        .withColumn("delivered_pct", rounded_estimate(100 * F.sum("arriving").over(so_far)))
+        .select("year_month", "day", on_the_road, delivered, failed, "delivered_pct")
     )
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laneledger.operators import carriers, delays, lanes, scans, unfinished, warehouses
+from laneledger.operators import carriers, delays, lanes, priorities, scans, unfinished, warehouses
 from laneledger.plans.dataset import Dataset
 
 
@@ -42,7 +42,13 @@ def undelivered_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each month's parcels delivered day by day, counting those still under way."""
-    return unfinished.delivery_curves(Dataset(spark, data_dir).events)
+    data = Dataset(spark, data_dir)
+    return unfinished.delivery_curves(data.events, data.shipments)
+
+
+def fix_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slow warehouses and lanes, ranked by the late penalties that curing each would save."""
+    return priorities.fix_priorities(Dataset(spark, data_dir).lifecycle)
 
 
 def stage_duration_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
