@@ -5,16 +5,18 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laneledger.jobs import refresh, reporting
+from laneledger.jobs import additions, corrections, refresh, reporting
 from laneledger.jobs.load import LoadRejected
 from laneledger.operators.quality import expectations
 from laneledger.plans.catalog import JOBS, REPORTS
 from laneledger.plans.live import LIVE_TABLES, start_live_table
+from laneledger.plans.predictions import CUTOFF, MODELS
 from laneledger.session import build_session
-from laneledger.sources.store import Store
+from laneledger.sources.store import MissingTable, Store
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -24,7 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("laneledger").setLevel(logging.INFO)
     try:
         options.run(options)
-    except (LoadRejected, FileNotFoundError) as problem:
+    except (LoadRejected, MissingTable, FileNotFoundError) as problem:
         print(f"Nothing was published: {problem}", file=sys.stderr)
         return 1
     return 0
@@ -49,7 +51,7 @@ def _refresh(options: argparse.Namespace) -> None:
         options.source,
         options.store,
         expected_failures=dict(options.expect),
-        line_breaks=not options.single_line_records,
+        line_breaks=options.line_breaks,
         until=options.until,
     )
     if options.until == refresh.STAGES[-1]:
@@ -57,6 +59,29 @@ def _refresh(options: argparse.Namespace) -> None:
         refresh.control_totals(published).show(truncate=False)
 
 
+def _rerun(options: argparse.Namespace) -> None:
+    stages, expected = (options.first, options.until), dict(options.expect)
+    refresh.rerun_stages(_session(options), options.store, *stages, expected_failures=expected)
+
+
+def _take_in(options: argparse.Namespace) -> None:
+    with Store(_session(options), options.store).transaction() as tx:
+        outcome = options.job(tx, tx.spark.read.parquet(options.rows))
+    _deliver(outcome, options)
+
+
+def _train(options: argparse.Namespace) -> None:
+    train = REPORTS[options.name]
+    _deliver(train(_session(options), options.data_dir, options.cutoff, options.store), options)
+
+
+def _score(options: argparse.Namespace) -> None:
+    spark = _session(options)
+    model = MODELS[options.name].published_in(Store(spark, options.store))
+    rows = spark.read.parquet(options.rows)
+    _deliver(model.score(rows, *rows.columns), options)
+
+
 def _dashboard(options: argparse.Namespace) -> None:
     with Store(_session(options), options.store).transaction() as tx:
         figures = reporting.refresh_dashboard(tx, tx.read(reporting.LIFECYCLE))
@@ -111,10 +136,8 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("store", help="the folder to publish in")
     publish.set_defaults(run=_publish)
 
-    rebuild = commands.add_parser("refresh", help="rebuild a store from CSV extracts, or resume")
-    rebuild.add_argument("source", help="the folder that holds the six extracts")
-    rebuild.add_argument("store", help="the folder to publish in")
-    rebuild.add_argument(
+    stages = argparse.ArgumentParser(add_help=False)
+    stages.add_argument(
         "--expect",
         type=_expectation,
         nargs="+",
@@ -122,16 +145,48 @@ def _parser() -> argparse.ArgumentParser:
         metavar="RULE=ROWS",
         help="bad rows that a quality rule is known to find, such as T4=12",
     )
-    rebuild.add_argument(
+    stages.add_argument(
         "--until", choices=refresh.STAGES, default=refresh.STAGES[-1], help="stop after this stage"
     )
+
+    rebuild = commands.add_parser("refresh", parents=[stages], help="rebuild from CSV, or resume")
+    rebuild.add_argument("source", help="the folder that holds the six extracts")
+    rebuild.add_argument("store", help="the folder to publish in")
     rebuild.add_argument(
-        "--single-line-records",
+        "--line-breaks",
         action="store_true",
-        help="no text holds a line break, so large files may be split among tasks",
+        help="quoted text may hold line breaks, so each file has to be read by one task",
     )
     rebuild.set_defaults(run=_refresh)
 
+    rerun = commands.add_parser("rerun", parents=[stages], help="refresh from the stored tables")
+    rerun.add_argument("store")
+    rerun.add_argument("--from", dest="first", choices=refresh.STAGES[1:], default="lifecycle")
+    rerun.set_defaults(run=_rerun)
+
+    correct = commands.add_parser("correct", parents=[output], help="merge shipment updates")
+    correct.add_argument("store")
+    correct.add_argument("rows", help="Parquet rows of shipment_updates")
+    correct.set_defaults(run=_take_in, job=corrections.merge_updates)
+
+    append = commands.add_parser("append", parents=[output], help="add accepted drops to the KPIs")
+    append.add_argument("store")
+    append.add_argument("rows", help="Parquet rows of landing_lines")
+    append.set_defaults(run=_take_in, job=additions.append_drops)
+
+    train = commands.add_parser("train", parents=[output], help="train a model into a store")
+    train.add_argument("name", choices=MODELS)
+    train.add_argument("data_dir", help="a folder of Parquet tables")
+    train.add_argument("store", help="the folder to keep the model in")
+    train.add_argument("--cutoff", type=date.fromisoformat, default=CUTOFF, help="learn up to this")
+    train.set_defaults(run=_train)
+
+    score = commands.add_parser("score", parents=[output], help="score rows with a stored model")
+    score.add_argument("name", choices=MODELS)
+    score.add_argument("store")
+    score.add_argument("rows", help="Parquet rows with the model's inputs; outcomes aren't needed")
+    score.set_defaults(run=_score)
+
     dashboard = commands.add_parser("dashboard", parents=[output], help="refresh the dashboard")
     dashboard.add_argument("store")
     dashboard.set_defaults(run=_dashboard)

@@ -17,10 +17,13 @@ DISTANCE_RATE = Decimal("0.8")
 
 _LARGEST_BIGINT = 2**63 - 1
 
+_LATE = "actual_delivery_ts > promised_delivery_ts"
+REPAIRED_FLAG = f"if(on_time_flag = int({_LATE}), 1 - on_time_flag, on_time_flag)"
+
 
 def is_late() -> Column:
     """Whether delivery came after the promise; delivery exactly at the promise is on time."""
-    return F.expr("actual_delivery_ts > promised_delivery_ts")
+    return F.expr(_LATE)
 
 
 def lateness_figures() -> list[Column]:
@@ -44,7 +47,7 @@ def flag_mismatch() -> Column:
 
 def repaired_flag() -> Column:
     """The stored flag, corrected where it contradicts the dates."""
-    return F.when(flag_mismatch(), correct_flag()).otherwise(F.col("on_time_flag"))
+    return F.expr(REPAIRED_FLAG)
 
 
 def rated_cost(

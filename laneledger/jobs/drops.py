@@ -1,18 +1,21 @@
 """Loading unchecked CSV drops, each one whole or not at all."""
 
-from uuid import uuid4
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from laneledger.operators import landing
+from laneledger.operators.faults import load_faults
 from laneledger.session import concurrently
 from laneledger.sources.network import Network
-from laneledger.sources.scratch import materialize_all
-from laneledger.sources.store import Snapshot, Transaction
+from laneledger.sources.schema import FACTS
+from laneledger.sources.scratch import materialize, materialize_all
+from laneledger.sources.store import Transaction
 
 QUARANTINE = "quarantined_lines"
 VERDICTS = "drop_verdicts"
+FAULTS = "drop_faults"
 
 # The report's column for the rows loaded into each table.
 _LOADED = {
@@ -38,15 +41,21 @@ def quarantine_bad_lines(tx: Transaction, lines: DataFrame) -> DataFrame:
     return quarantined
 
 
-def load_drops(tx: Transaction, lines: DataFrame, network: Network) -> DataFrame:
-    """Load each drop that has no bad line and breaks no key, and report on all of them.
+def report_faults(tx: Transaction, lines: DataFrame, network: Network) -> DataFrame:
+    """Store and return every fault of the drops that would be rejected, with its line's text."""
+    return tx.replace(FAULTS, load_faults(lines, FACTS, network._asdict()))
 
-    A rejected drop loads nothing; its counts go to ``drop_verdicts`` and its bad lines to
-    ``drop_bad_lines``. Loading a drop again replaces what it loaded before: rows carry the id of
-    their load, and ``read_drops`` shows only those of the load named in the drop's latest verdict.
-    So no load rewrites the rows of other drops.
-    """
-    load_id = F.lit(uuid4().hex)
+
+class AssessedDrops(NamedTuple):
+    """Each drop's verdict, the accepted drops' rows by table, and the lines that can't load."""
+
+    verdicts: DataFrame
+    tables: dict[str, DataFrame]
+    bad_lines: DataFrame
+
+
+def assess_drops(lines: DataFrame, network: Network) -> AssessedDrops:
+    """Parse the lines once, and accept each drop that has no bad line and breaks no key."""
     bad_text = F.when(F.isnotnull("reason"), F.col("line_text"))
     parsed = materialize_all(
         {
@@ -56,26 +65,32 @@ def load_drops(tx: Transaction, lines: DataFrame, network: Network) -> DataFrame
     )
     tables = landing.drop_tables(parsed)
     bad_lines = landing.line_verdicts(lines, parsed).dropna(subset="reason")
-    assessed = landing.drop_verdicts(lines, bad_lines, tables, network)
-    verdicts = tx.upsert(VERDICTS, assessed.withColumn("load_id", load_id), ["drop_id"])
-
+    verdicts = materialize(landing.drop_verdicts(lines, bad_lines, tables, network))
     accepted = verdicts.where("accepted")
-    outputs = {name: rows.join(accepted, "drop_id", "left_semi") for name, rows in tables.items()}
-    outputs["bad_lines"] = bad_lines
-    written = concurrently(
-        tx.spark,
-        lambda name: tx.append(f"drop_{name}", outputs[name].withColumn("load_id", load_id)),
-        outputs,
-    )
+    tables = {name: rows.join(accepted, "drop_id", "left_semi") for name, rows in tables.items()}
+    return AssessedDrops(verdicts, tables, bad_lines)
 
+
+def load_drops(tx: Transaction, lines: DataFrame, network: Network) -> DataFrame:
+    """Load each accepted drop into ``drop_orders``, ``drop_shipments`` and ``drop_stage_events``.
+
+    A rejected drop loads nothing; its counts go to ``drop_verdicts`` and its bad lines to
+    ``drop_bad_lines``. Loading a drop again replaces all that it left before, which rewrites the
+    load that it came in and no other. Returns a report on each drop.
+    """
+    verdicts, tables, bad_lines = assess_drops(lines, network)
+    outputs, drop_ids = tables | {"bad_lines": bad_lines}, verdicts.select("drop_id")
+    reloaded = VERDICTS in tx and not drop_ids.join(tx.read(VERDICTS), "drop_id").isEmpty()
+    tx.upsert(VERDICTS, verdicts, ["drop_id"])
+
+    def write(name: str) -> DataFrame:
+        if reloaded:
+            tx.discard(f"drop_{name}", drop_ids)
+        return tx.append(f"drop_{name}", outputs[name])
+
+    written = concurrently(tx.spark, write, outputs)
     report = verdicts.select("drop_id", "data_lines", "bad_lines", "key_violations", "accepted")
     for name, column in _LOADED.items():
         loaded = written[name].groupBy("drop_id").agg(F.count("*").alias(column))
         report = report.join(loaded, "drop_id", "left")
     return report.fillna(0, list(_LOADED.values()))
-
-
-def read_drops(published: Snapshot, name: str) -> DataFrame:
-    """The current ``orders``, ``shipments``, ``stage_events`` or ``bad_lines`` of all drops."""
-    rows = published.read(f"drop_{name}")
-    return rows.join(published.read(VERDICTS), ["drop_id", "load_id"], "left_semi").drop("load_id")

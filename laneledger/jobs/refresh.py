@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laneledger.functions.clock import year_month
-from laneledger.functions.exact import total
+from laneledger.functions.exact import rounded, total
 from laneledger.jobs import reporting
 from laneledger.jobs.load import load_star_schema
 from laneledger.operators.journeys import pivot_journeys
@@ -52,15 +52,10 @@ def full_refresh(
     that failed, or that was only run ``until`` some stage, resumes with the next stage, provided
     that its inputs are unchanged. Any other run starts from the load. Failed quality rules stop
     nothing; a broken constraint raises ``LoadRejected`` and leaves the store as it was.
+    Each mart is also copied to ``<target>/<mart>.parquet`` for other tools.
     """
-    steps: dict[str, Callable[[Transaction], object]] = {
-        "load": lambda tx: load_star_schema(tx, source, line_breaks),
-        "lifecycle": _build_lifecycle,
-        "quality": lambda tx: _report_quality(tx, expected_failures),
-        "repair": reporting.remediate_flags,
-        "marts": lambda tx: reporting.build_kpi_marts(tx, tx.read(reporting.LIFECYCLE)),
-        "findings": lambda tx: reporting.publish_findings(tx, tx.read(reporting.LIFECYCLE)),
-    }
+    steps = {"load": lambda tx: load_star_schema(tx, source, line_breaks)}
+    steps |= _later_steps(expected_failures)
     store = Store(spark, target)
     inputs = {"extracts": _fingerprint(spark, source), "expected": expectations(expected_failures)}
     finished = _resumable_stages(store.snapshot(), inputs)
@@ -70,9 +65,57 @@ def full_refresh(
             steps[stage](tx)
             finished.append(stage)
             tx.notes["refresh"] = {"inputs": inputs, "finished": finished}
+    if "marts" in finished:
+        store.publish_as_files(reporting.MART_TABLES)
     return store.snapshot()
 
 
+def rerun_stages(
+    spark: SparkSession,
+    target: str,
+    first: str = STAGES[1],
+    last: str = STAGES[-1],
+    *,
+    expected_failures: Mapping[str, int] | None = None,
+) -> Snapshot:
+    """Run stages after the load again on the stored tables, so that corrections reach the marts.
+
+    The stages publish together, in one commit. One whose input isn't stored raises
+    ``MissingTable``, and nothing changes.
+    """
+    stages = STAGES[STAGES.index(first) : STAGES.index(last) + 1]
+    steps, store = _later_steps(expected_failures), Store(spark, target)
+    if not stages or first not in steps:
+        raise ValueError(f"{first} to {last} is not a run of the stages {', '.join(steps)}")
+    with store.transaction() as tx:
+        for stage in stages:
+            logger.info("refreshing %s: %s", target, stage)
+            steps[stage](tx)
+        # A stopped refresh can't resume over outputs that have changed under it.
+        tx.notes.pop("refresh", None)
+    if "marts" in stages:
+        store.publish_as_files(reporting.MART_TABLES)
+    return store.snapshot()
+
+
+def published_figures(published: Snapshot) -> DataFrame:
+    """Each row of the quality report and the marts, with its count, on-time rate and penalties."""
+
+    def figures(name: str, key: list[str]) -> DataFrame:
+        return published.read(name).select(
+            F.lit(name).alias("table_name"),
+            F.concat_ws("/", *key).alias("member"),
+            F.col("shipments").alias("row_count"),
+            "on_time_pct",
+            rounded(_CONTROL_COLUMNS[name][2]).alias("penalty_usd"),
+        )
+
+    keys = (["order_date"], ["carrier_id"], ["warehouse_id"], ["lane_id", "origin_warehouse_id"])
+    rules = published.read("dq_report").select(F.lit("dq_report"), "test_id", "bad_rows")
+    marts = union_all(map(figures, reporting.MART_TABLES, keys))
+    return marts.unionByName(rules.toDF(*marts.columns[:3]), allowMissingColumns=True)
+
+
 def control_totals(published: Snapshot) -> DataFrame:
     """Rows, shipments, on-time shipments and penalties of each table, to check that they agree."""
 
@@ -113,6 +156,16 @@ def monthly_control_totals(published: Snapshot) -> DataFrame:
     )
 
 
+def _later_steps(expected: Mapping[str, int] | None) -> dict[str, Callable[[Transaction], object]]:
+    return {
+        "lifecycle": _build_lifecycle,
+        "quality": lambda tx: _report_quality(tx, expected),
+        "repair": reporting.remediate_flags,
+        "marts": lambda tx: reporting.build_kpi_marts(tx, tx.read(reporting.LIFECYCLE)),
+        "findings": lambda tx: reporting.publish_findings(tx, tx.read(reporting.LIFECYCLE)),
+    }
+
+
 def _build_lifecycle(tx: Transaction) -> None:
     journeys = pivot_journeys(tx.read("stage_events"))
     network = Network.read(tx.read)

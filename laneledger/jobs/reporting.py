@@ -2,16 +2,18 @@
 
 from pyspark.sql import DataFrame
 
+from laneledger.functions.delivery import REPAIRED_FLAG
 from laneledger.operators.dashboard import dashboard_figures
 from laneledger.operators.findings import all_findings, findings_digest
 from laneledger.operators.lifecycle import lifecycle_summary
-from laneledger.operators.marts import Marts, all_marts
+from laneledger.operators.marts import Marts, all_marts, corrected_totals, mart_totals
 from laneledger.operators.quality import flag_repair_preview, recheck_flags, repair_flags
 from laneledger.operators.tables import row_counts
 from laneledger.sources.store import Snapshot, Transaction
 
 LIFECYCLE = "order_lifecycle"
 MART_TABLES = tuple(f"mart_{name}" for name in Marts._fields)
+_MART_TOTALS = "mart_totals"
 
 
 def build_reporting_layer(tx: Transaction, lifecycle: DataFrame) -> DataFrame:
@@ -24,14 +26,14 @@ def build_reporting_layer(tx: Transaction, lifecycle: DataFrame) -> DataFrame:
 def remediate_flags(tx: Transaction) -> DataFrame:
     """Repair the stored shipments' flags, with a preview before; return the recheck after.
 
-    A stored lifecycle holds the same flags and dates, so it is repaired in the same commit by
-    rewriting it, without repeating its joins.
+    A stored lifecycle holds the same flags and dates, so from the same commit on its flags are
+    repaired as it is read. It is neither joined nor written again.
     """
-    outputs = {name: repair_flags(tx.read(name)) for name in ("shipments", LIFECYCLE) if name in tx}
-    outputs["flag_repair_preview"] = flag_repair_preview(tx.read("shipments"))
-    written = tx.replace_all(outputs)
-    if LIFECYCLE in written:
-        written[LIFECYCLE].createOrReplaceTempView(LIFECYCLE)
+    shipments = tx.read("shipments")
+    preview = flag_repair_preview(shipments)
+    written = tx.replace_all({"shipments": repair_flags(shipments), "flag_repair_preview": preview})
+    if LIFECYCLE in tx:
+        tx.derive(LIFECYCLE, "on_time_flag", REPAIRED_FLAG).createOrReplaceTempView(LIFECYCLE)
     return tx.replace("flag_repair_recheck", recheck_flags(written["shipments"]))
 
 
@@ -41,9 +43,18 @@ def build_kpi_marts(tx: Transaction, lifecycle: DataFrame) -> DataFrame:
     Flags are repaired on the way in case that hasn't happened yet. Each mart is one file, sorted by
     its first column for lookups by date or id.
     """
+    return _write_marts(tx, mart_totals(repair_flags(lifecycle)))
+
+
+def correct_kpi_marts(tx: Transaction, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Like ``build_kpi_marts``, from just the repaired lifecycle rows that went and that came."""
+    return _write_marts(tx, corrected_totals(tx.read(_MART_TOTALS), old, new))
+
+
+def _write_marts(tx: Transaction, summed: DataFrame) -> DataFrame:
     marts = (
         mart.coalesce(1).sortWithinPartitions(mart.columns[0])
-        for mart in all_marts(repair_flags(lifecycle))
+        for mart in all_marts(tx.replace(_MART_TOTALS, summed))
     )
     return row_counts(tx.replace_all(dict(zip(MART_TABLES, marts)))).toDF("mart", "rows")
 

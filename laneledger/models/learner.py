@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from laneledger.functions.clock import DAY, HOUR
 from laneledger.sources.files import SharedPath
 from laneledger.sources.scratch import materialize_measuring
+from laneledger.sources.store import Store
 
 Model = TypeVar("Model", bound="TrainedModel")
 
@@ -103,3 +104,17 @@ class TrainedModel:
         summary = json.loads(SharedPath(spark, f"{path}/summary.json").read_text())
         pipeline = PipelineModel.load(f"{path}/pipeline") if summary["trained"] else None
         return cls(pipeline, summary["constants"])
+
+    def publish(self: Model, store: Store) -> Model:
+        """Save the model in a store, where it takes the place of the last one of its kind."""
+        with store.transaction() as tx:
+            tx.notes[type(self).__name__] = folder = tx.new_folder(type(self).__name__)
+            self.save(store.spark, folder)
+        return self
+
+    @classmethod
+    def published_in(cls: type[Model], store: Store) -> Model:
+        """The store's latest model of this kind. Raises FileNotFoundError if it has none."""
+        if not (folder := store.snapshot().notes.get(cls.__name__)):
+            raise FileNotFoundError(f"no {cls.__name__} has been trained into {store.root}")
+        return cls.load(store.spark, folder)

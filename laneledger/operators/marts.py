@@ -13,7 +13,6 @@ from laneledger.functions import durations
 from laneledger.functions.clock import DAY, date_of, year_month
 from laneledger.functions.exact import duration_per, percent, ratio, rounded
 from laneledger.operators import totals
-from laneledger.sources.scratch import materialize
 
 _CARRIER = ("carrier_id", "carrier_name", "service_level", "sla_days")
 _WAREHOUSE = ("warehouse_id", "warehouse_name", "origin_region")
@@ -62,15 +61,26 @@ def lane_performance(lifecycle: DataFrame) -> DataFrame:
     return _lane_figures(totals.by(lifecycle, *_LANE, *_WAREHOUSE))
 
 
-def all_marts(lifecycle: DataFrame) -> Marts:
-    """The four marts from a single pass over the lifecycle."""
+def mart_totals(lifecycle: DataFrame) -> DataFrame:
+    """The exact totals by day and by route that all four marts follow from, in a single pass."""
     route = [*_CARRIER, *_WAREHOUSE, *_LANE]
-    summed = materialize(
+    return (
         lifecycle.select("*", order_date())
         .groupingSets([["order_date"], route], "order_date", *route)
         .agg(*totals.of_rows(), (F.grouping("order_date") == 0).alias("is_day"))
     )
 
+
+def corrected_totals(summed: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """``mart_totals`` after the ``old`` lifecycle rows gave way to the ``new`` ones."""
+    parts = summed.unionByName(totals.negated(mart_totals(old))).unionByName(mart_totals(new))
+    groups = parts.groupBy("is_day", "order_date", *_CARRIER, *_WAREHOUSE, *_LANE)
+    return groups.agg(*totals.of_totals()).where(F.col("shipments") > 0).to(summed.schema)
+
+
+def all_marts(summed: DataFrame) -> Marts:
+    """The four marts from stored ``mart_totals``."""
+
     def routes_by(*keys: str) -> DataFrame:
         return summed.where("NOT is_day").groupBy(*keys).agg(*totals.of_totals())
 

@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from laneledger.operators.tables import union_all
 
@@ -51,3 +52,21 @@ def _frequencies(rows: DataFrame, column: str) -> DataFrame:
 
 def _labelled(rows: DataFrame, table: str, column: str) -> DataFrame:
     return rows.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*")
+
+
+def column_totals(name: str, rows: DataFrame) -> DataFrame:
+    """For each column of a small table: its place, the rows, its distinct values and any sum."""
+
+    def figures(position: int, field: StructField) -> Column:
+        total = F.sum(field.name) if isinstance(field.dataType, NumericType) else F.lit(None)
+        return F.struct(
+            F.lit(name).alias("mart"),
+            F.lit(field.name).alias("column_name"),
+            F.lit(position).alias("position"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(field.name).alias("distinct_count"),
+            total.cast("decimal(28,2)").alias("total"),
+        )
+
+    columns = F.array(*(figures(*each) for each in enumerate(rows.schema, 1)))
+    return rows.agg(columns.alias("columns")).select(F.inline("columns"))

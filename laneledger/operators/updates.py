@@ -67,6 +67,11 @@ def is_deletion() -> Column:
     return F.col("change_kind").eqNullSafe("DELETE")
 
 
+def apply_updates(shipments: DataFrame, updates: DataFrame) -> DataFrame:
+    """The shipments as the last valid update of each leaves them."""
+    return _before_and_after(shipments, updates).where("after").select(SHIPMENTS.columns)
+
+
 def shipment_history(shipments: DataFrame, updates: DataFrame) -> DataFrame:
     """Every version of each shipment, valid from its update up to the next one.
 

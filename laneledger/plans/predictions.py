@@ -1,4 +1,7 @@
-"""Reports from the models. Predictions are shown beside what happened after the cut-off."""
+"""Reports from the models. Predictions are shown beside what happened after the cut-off.
+
+A trained model is kept for later scoring in the store at ``target``, or else in Spark's warehouse.
+"""
 
 from datetime import date
 
@@ -11,40 +14,43 @@ from laneledger.models import allocation, anomalies, carrier_guess, effects, for
 from laneledger.models.delivery import MODEL_COLUMNS, LateRiskModel, PromiseModel, TransitTimeModel
 from laneledger.models.learner import before
 from laneledger.plans.dataset import Dataset
-from laneledger.sources.scratch import materialize, scratch_folder
+from laneledger.sources.scratch import lasting_store, materialize
 
 CUTOFF = date(2024, 7, 1)
 
+MODELS = {
+    "late_risk_model": LateRiskModel,
+    "delivery_eta_model": TransitTimeModel,
+    "promise_days_model": PromiseModel,
+}
+
 
 def late_risk_model(
-    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, save_to: str | None = None
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, target: str | None = None
 ) -> DataFrame:
     """The chance, at order time, that each shipment misses its promise."""
     history = _history(spark, data_dir)
-    model = LateRiskModel.train(history, cutoff)
-    model.save(spark, save_to or scratch_folder(spark, "late-risk"))
+    model = LateRiskModel.train(history, cutoff).publish(lasting_store(spark, target, "model"))
     later = history.where(~before("order_ts", cutoff))
     return model.score(later, "shipment_id", is_late().alias("late"))
 
 
 def delivery_eta_model(
-    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, save_to: str | None = None
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, target: str | None = None
 ) -> DataFrame:
     """Each parcel's transit time, predicted as it leaves the warehouse."""
     history = _history(spark, data_dir)
-    model = TransitTimeModel.train(history, cutoff)
-    model.save(spark, save_to or scratch_folder(spark, "transit-time"))
+    model = TransitTimeModel.train(history, cutoff).publish(lasting_store(spark, target, "model"))
     later = history.where(~before("shipped_ts", cutoff))
     return model.score(later, "shipment_id", (durations.transit() / DAY).alias("transit_days"))
 
 
 def promise_days_model(
-    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, save_to: str | None = None
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, target: str | None = None
 ) -> DataFrame:
     """A promise for each shipment that is kept nine times in ten."""
     history = _history(spark, data_dir)
-    model = PromiseModel.train(history, cutoff)
-    model.save(spark, save_to or scratch_folder(spark, "promise"))
+    model = PromiseModel.train(history, cutoff).publish(lasting_store(spark, target, "model"))
     later = history.where(~before("order_ts", cutoff))
     return model.score(later, "shipment_id", (durations.lead_time() / DAY).alias("lead_days"))
 

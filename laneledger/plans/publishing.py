@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from laneledger.jobs import corrections, drops, load, reporting
-from laneledger.operators import marts
+from laneledger.operators import marts, profiling, updates
+from laneledger.operators.lifecycle import order_lifecycle
+from laneledger.operators.tables import union_all
 from laneledger.plans.dataset import Dataset
 from laneledger.sources.extracts import UNREADABLE, extract_path, read_extract
 from laneledger.sources.schema import ORDERS
-from laneledger.sources.scratch import materialize, scratch_store
+from laneledger.sources.scratch import lasting_store, materialize, scratch_store
 from laneledger.sources.store import Store
 
 
@@ -37,8 +39,11 @@ def remediate_flags(spark: SparkSession, data_dir: str, target: str | None = Non
 
 def build_kpi_marts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the four marts and count their rows."""
-    with _store(spark, target).transaction() as tx:
-        return reporting.build_kpi_marts(tx, Dataset(spark, data_dir).lifecycle)
+    store = _store(spark, target)
+    with store.transaction() as tx:
+        sizes = reporting.build_kpi_marts(tx, Dataset(spark, data_dir).lifecycle)
+    store.publish_as_files(reporting.MART_TABLES)
+    return sizes
 
 
 def strategic_findings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -82,6 +87,31 @@ def load_landing_drops(spark: SparkSession, data_dir: str, target: str | None =
         return drops.load_drops(tx, data.read("landing_lines"), data.network)
 
 
+def load_error_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the file, line, column and value of every fault in the rejected drops."""
+    data = Dataset(spark, data_dir)
+    with _store(spark, target).transaction() as tx:
+        return drops.report_faults(tx, data.read("landing_lines"), data.network)
+
+
+def publish_named_marts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the marts at fixed paths, before and after corrections, and profile those files.
+
+    Each is ``<target>/<mart>.parquet``. Without a target they are kept in Spark's warehouse.
+    """
+    data, store = Dataset(spark, data_dir), lasting_store(spark, target, "marts")
+    corrected = updates.apply_updates(data.shipments, data.read("shipment_updates"))
+    for shipments in (data.shipments, corrected):
+        with store.transaction() as tx:
+            lifecycle = order_lifecycle(shipments, data.orders, data.journeys, data.network)
+            reporting.build_kpi_marts(tx, lifecycle)
+        store.publish_as_files(reporting.MART_TABLES)
+    return union_all(
+        profiling.column_totals(name, spark.read.parquet(store.named_file(name)))
+        for name in reporting.MART_TABLES
+    )
+
+
 def shipment_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish every version of each shipment with its period of validity."""
     data = Dataset(spark, data_dir)

@@ -1,49 +1,16 @@
 -- Every data line with its unquoted fields, and with the reason why it is bad if it is.
-WITH layouts (file_name, kinds) AS (
-    -- A number is a text limit, and "?" marks the one optional field.
-    VALUES
-        ('orders.csv', ['15', 'time', '10', '20', '30', 'value', 'int']),
-        ('shipments.csv', ['15', '15', '10?', '10', 'time', 'time', 'cost', 'cost', 'int']),
-        ('stage_events.csv', ['20', '15', '20', 'time'])
-),
-split AS (
-    SELECT
-        *,
-        regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1) AS quoted,
-        [if(f[1] = '"', replace(f[2:-2], '""', '"'), f) FOR f IN quoted] AS fields,
-        array_to_string(quoted, ',') = line_text AND len(quoted) = len(kinds) AS well_formed
-    FROM landing_lines
-    LEFT JOIN layouts USING (file_name)
-    WHERE line_no > 1
-),
-faults AS (
-    SELECT
-        line_id,
-        bool_or(field = '' AND kind <> '10?') AS missing,
-        bool_or(NOT CASE kind
-            WHEN 'time' THEN coalesce(
-                strftime(try_strptime(field, '%Y-%m-%dT%H:%M:%S'), '%Y-%m-%dT%H:%M:%S') = field
-                    AND field >= '0001',
-                false
-            )
-            WHEN 'int' THEN field SIMILAR TO '-?\d+' AND TRY_CAST(field AS INT) NOTNULL
-            WHEN 'value' THEN
-                field SIMILAR TO '-?\d+(\.\d+)?' AND abs(TRY_CAST(field AS DOUBLE)) < 99999999.995
-            WHEN 'cost' THEN
-                field SIMILAR TO '-?\d+(\.\d+)?' AND abs(TRY_CAST(field AS DOUBLE)) < 999999.995
-        END) AS bad_value,
-        bool_or(length(field) > TRY_CAST(rtrim(kind, '?') AS INT)) AS too_long
-    FROM (SELECT line_id, unnest(fields) AS field, unnest(kinds) AS kind FROM split)
-    GROUP BY line_id
-)
+-- uses: checked_fields
 SELECT
     line_id, drop_id, file_name, line_no,
     CASE
-        WHEN well_formed IS NOT TRUE THEN 'MALFORMED'
-        WHEN missing THEN 'MISSING'
-        WHEN bad_value THEN 'BAD_VALUE'
-        WHEN too_long THEN 'TOO_LONG'
+        WHEN count(place) = 0 THEN 'MALFORMED'
+        WHEN bool_or(checked_fields.reason = 'MISSING') THEN 'MISSING'
+        WHEN bool_or(checked_fields.reason = 'BAD_VALUE') THEN 'BAD_VALUE'
+        WHEN bool_or(checked_fields.reason = 'TOO_LONG') THEN 'TOO_LONG'
     END AS reason,
-    line_text, fields
-FROM split
-LEFT JOIN faults USING (line_id)
+    line_text,
+    list(field ORDER BY place) AS fields
+FROM landing_lines
+LEFT JOIN checked_fields USING (line_id)
+WHERE line_no > 1
+GROUP BY line_id, drop_id, file_name, line_no, line_text

@@ -1,11 +1,19 @@
 """Running reports, jobs and streams from the command line."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from laneledger import cli
+from laneledger.models.delivery import TransitTimeModel
 from laneledger.plans.catalog import REPORTS
 from laneledger.plans.live import LIVE_TABLES
-from tests.examples import worked_example, write_rows
+from tests.comparing import bag_of
+from tests.examples import at, worked_example, write_rows
+
+ROOT = Path(__file__).parents[1]
 
 
 def test_every_report_is_listed_with_a_description(capsys):
@@ -43,3 +51,29 @@ def test_an_unknown_quality_rule_is_a_usage_error(capsys):
         cli.main(["refresh", "source", "store", "--expect", "T9=1"])
 
     assert "T9=1" in capsys.readouterr().err
+
+
+def test_another_process_scores_with_a_trained_model(spark, example, example_dir, store, tmp_path):
+    assert cli.main(["train", "delivery_eta_model", example_dir, store.root]) == 0
+    inputs = ("warehouse_id", "lane_id", "carrier_id", "baseline_transit_days", "shipped_ts")
+    parcels = example.lifecycle.select("shipment_id", *inputs)
+    parcels.write.parquet(f"{tmp_path}/parcels")
+    score = ["score", "delivery_eta_model", store.root, f"{tmp_path}/parcels"]
+    command = [sys.executable, "-m", "laneledger", "--local-cores", "1", *score]
+
+    subprocess.run([*command, "--output", f"{tmp_path}/scored"], check=True, cwd=ROOT, timeout=300)
+
+    expected = TransitTimeModel.published_in(store).score(parcels, *parcels.columns)
+    assert bag_of(spark.read.parquet(f"{tmp_path}/scored")) == bag_of(expected)
+    assert expected.where("predicted_transit_days != baseline_transit_days").count() == 7
+
+
+def test_the_named_marts_hold_the_corrected_figures(spark, folder_of, store):
+    deletion = (1, at("2024-06-02"), "DELETE", "SHP2", *[None] * 9)
+    folder = folder_of(worked_example() | {"shipment_updates": [deletion]})
+
+    columns = bag_of(REPORTS["publish_named_marts"](spark, folder, store.root))
+
+    assert len(columns) == 43
+    assert ("mart_warehouse_performance", "shipments", 4, 2, 2, 6) in columns
+    assert ("mart_kpi_daily", "order_date", 1, 6, 6, None) in columns

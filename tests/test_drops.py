@@ -2,10 +2,11 @@
 
 from decimal import Decimal
 
-from laneledger.jobs import drops
-from laneledger.operators import landing
+from laneledger.jobs import additions, drops, reporting
+from laneledger.operators import landing, marts
+from laneledger.operators.journeys import MILESTONES
 from laneledger.sources.schema import ORDERS
-from tests.comparing import by_key, rows_of
+from tests.comparing import bag_of, by_key, rows_of
 from tests.examples import at, frame
 
 GOOD_SHIPMENT = "S1,O1,,LN1,2024-01-03T00:00:00,2024-01-02T00:00:00,9.5,0.0,1"
@@ -65,7 +66,7 @@ def test_drops_load_whole_or_not_at_all_and_a_reload_replaces_them(spark, exampl
     def load(*files):
         with store.transaction() as tx:
             drops.load_drops(tx, lines_of(spark, *files), example.network)
-        return sorted(rows_of(drops.read_drops(store.snapshot(), "orders"), "drop_id", "units"))
+        return sorted(rows_of(store.read("drop_orders"), "drop_id", "units"))
 
     assert load(
         (1, "orders.csv", [order_line(units="2"), order_line(units="1")]),
@@ -83,7 +84,65 @@ def test_drops_load_whole_or_not_at_all_and_a_reload_replaces_them(spark, exampl
         (2, "orders.csv", [order_line(units="2")]),
         (4, "orders.csv", [order_line(units="4")]),
     ) == [(2, 2), (4, 4), (5, 5)]
-    assert drops.read_drops(store.snapshot(), "shipments").isEmpty()
-    assert rows_of(drops.read_drops(store.snapshot(), "bad_lines"), "drop_id", "reason") == [
-        (1, "BAD_VALUE")
-    ]
+    assert store.read("drop_shipments").isEmpty()
+    assert rows_of(store.read("drop_bad_lines"), "drop_id", "reason") == [(1, "BAD_VALUE")]
+    store.register_views()
+    assert rows_of(spark.sql("SELECT count(*) FROM drop_orders")) == [(3,)]
+    assert any("/drop_orders/" in folder for folder in store.unused_folders())
+
+
+def test_every_fault_is_reported_with_its_line_column_and_value(spark, example, store):
+    stray = order_line().replace("O1", "O2").replace("WH1", "WH9")
+    lines = lines_of(
+        spark,
+        (1, "orders.csv", [order_line(category="", units="x"), stray, stray, "cut,short"]),
+        (1, "shipments.csv", [GOOD_SHIPMENT, GOOD_SHIPMENT.replace("O1", "O2")]),
+        (2, "orders.csv", [order_line()]),
+    )
+
+    with store.transaction() as tx:
+        faults = drops.report_faults(tx, lines, example.network)
+
+    assert bag_of(faults, "file_name", "line_no", "column_name", "reason", "field_text") == {
+        ("orders.csv", 2, "product_category", "MISSING", None): 1,
+        ("orders.csv", 2, "units", "BAD_VALUE", "x"): 1,
+        ("orders.csv", 3, "warehouse_id", "UNKNOWN_REFERENCE", "WH9"): 1,
+        ("orders.csv", 5, None, "MALFORMED", None): 1,
+        ("shipments.csv", 2, "order_id", "UNKNOWN_REFERENCE", "O1"): 1,
+        ("shipments.csv", 3, "shipment_id", "DUPLICATE_KEY", "S1"): 1,
+    }
+
+
+def test_appended_drops_reach_the_marts_and_the_lowest_drop_wins(spark, example, store):
+    def drop(number, cost, order_time, *more_scans):
+        shipment = GOOD_SHIPMENT.replace("9.5,0.0,1", f"{cost},0.0,0")
+        scans = [f"N{n},S1,{stage},2024-01-01T1{n}:00:00" for n, stage in enumerate(MILESTONES)]
+        return (
+            (number, "orders.csv", [order_line(order_time)]),
+            (number, "shipments.csv", [shipment, shipment.replace("S1", "SHP1")]),
+            (number, "stage_events.csv", [*scans, *more_scans]),
+        )
+
+    high = drop(7, "70", "2023-12-30T00:00:00", "X,SHP3,RETURNED,2024-06-01T00:00:00")
+    low = drop(2, "20", "2023-12-31T00:00:00", "X,SHP4,RETURNED,2024-06-01T00:00:00")
+    earlier = [(9, "orders.csv", [order_line("2023-12-29T00:00:00").replace("O1", "ORD2")])]
+    rejected = drop(1, "10", "2023-12-01T00:00:00", "cut,short")
+    with store.transaction() as tx:
+        tx.replace_all(example.extracts() | {"orders": example.orders})
+        reporting.build_kpi_marts(tx, tx.replace(reporting.LIFECYCLE, example.lifecycle))
+    before = store.snapshot()
+
+    for batch in (high, (*low, *earlier, *rejected), high):
+        with store.transaction() as tx:
+            additions.append_drops(tx, lines_of(spark, *batch))
+
+    lifecycle = store.read(reporting.LIFECYCLE)
+    rows = by_key(lifecycle, "shipment_id", "order_ts", "shipping_cost", "on_time_flag")
+    assert rows["S1"] == (at("2023-12-30"), 20, 1)
+    assert rows["SHP1"] == (at("2024-01-01"), 20, 1) and rows["SHP2"][0] == at("2023-12-29")
+    assert "SHP3" in rows and "SHP4" not in rows
+    for name, rebuilt in zip(reporting.MART_TABLES, marts.all_marts(marts.mart_totals(lifecycle))):
+        assert bag_of(store.read(name)) == bag_of(rebuilt)
+    growth = rows_of(additions.growth(before, store.snapshot()))
+    assert ("stage_events", 80, 87, None, None, None) in growth
+    assert ("mart_kpi_daily", 6, 7, 7, 5, 12) in growth

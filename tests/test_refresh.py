@@ -1,12 +1,13 @@
 """The full refresh and its restarts."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from laneledger import cli
 from laneledger.jobs import refresh, reporting
 from laneledger.operators import marts
 from tests.comparing import bag_of, by_key, rows_of
-from tests.examples import changed, numbers, worked_example, write_extracts
+from tests.examples import at, changed, numbers, worked_example, write_extracts, write_rows
 
 
 @pytest.fixture(scope="module")
@@ -110,3 +111,29 @@ def test_missing_extracts_are_named(store, tmp_path, capsys):
     assert cli.main(["refresh", str(tmp_path), store.root]) == 1
 
     assert "orders.csv" in capsys.readouterr().err
+
+
+def test_a_correction_reaches_the_named_marts_by_a_rerun(spark, source, store, tmp_path):
+    def shipments_by_warehouse():
+        mart = pq.read_table(f"{store.root}/mart_warehouse_performance.parquet")
+        return mart["shipments"].to_pylist()
+
+    loaded = refresh.full_refresh(spark, source, store.root)
+    assert shipments_by_warehouse() == [5, 2]
+    assert len(list((tmp_path / "store" / reporting.LIFECYCLE).iterdir())) == 1
+    deletion = (1, at("2024-06-02"), "DELETE", "SHP2", *[None] * 9)
+    write_rows(tmp_path / "updates.parquet", "shipment_updates", [deletion])
+
+    assert cli.main(["correct", store.root, str(tmp_path / "updates.parquet")]) == 0
+    assert cli.main(["rerun", store.root, "--from", "lifecycle"]) == 0
+
+    assert shipments_by_warehouse() == [4, 2]
+    assert rows_of(store.read("headline_impact"), "total_shipments") == [(6,)]
+    assert store.snapshot().folders("orders") == loaded.folders("orders")
+
+
+def test_a_stage_without_its_inputs_is_refused(store, capsys):
+    assert cli.main(["rerun", store.root, "--from", "marts"]) == 1
+
+    assert reporting.LIFECYCLE in capsys.readouterr().err
+    assert not list(store.snapshot())
