@@ -21,7 +21,13 @@ from pyspark.sql import functions as F
 
 from laneledger.llm.arrays import binary_values, offsets_of, ranges
 from laneledger.llm.corpus import DOCUMENT_KEY, Batches, document_key, map_batches, stored, text
-from laneledger.llm.groups import connected_components, group_totals, join_groups, with_group_totals
+from laneledger.llm.groups import (
+    connected_components,
+    group_totals,
+    join_groups,
+    screened,
+    with_group_totals,
+)
 from laneledger.llm.lsh_forest import build_forest, search_depths, shared_nodes, signatures
 
 # A block holds about this many shingles and at most about this many texts.
@@ -82,9 +88,11 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class, that with the least ``doc_id``, with its columns unchanged."""
-    dropped = stored(_classes(docs, similarity).where(F.col("doc") != F.col("head")).select("doc"))
-    rows = docs.select(document_key(), F.struct("*").alias("row")).repartition("doc")
-    return rows.join(dropped, "doc", "left_anti").dropDuplicates(["doc"]).select("row.*")
+    linked = stored(_classes(docs, similarity).where(F.col("n_links") > 0))
+    rows = screened(docs.select(document_key(), F.struct("*").alias("row")), linked, "doc")
+    dropped = linked.where(F.col("doc") != F.col("head"))
+    heads = rows.where("suspect").dropDuplicates(["doc"]).join(dropped, "doc", "left_anti")
+    return rows.where("NOT suspect").unionByName(heads).select("row.*")
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -138,8 +146,9 @@ def _tiles(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
 
     member = F.struct("text_id", "doc.doc_id", "copies", "text")
     blocks = stored(
-        docs.select(document_key(), text())
-        .join(placed, "doc")
+        screened(docs.select(document_key(), text()), placed, "doc")
+        .where("suspect")
+        .join(placed.hint("shuffle_hash"), "doc")
         .groupBy("block")
         .agg(F.collect_set(member).alias("members"))
     )
