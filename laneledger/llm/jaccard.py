@@ -1,25 +1,15 @@
 """Joining documents whose sets of word n-grams are alike, and grouping them into classes.
 
 Copies are first reduced to one text. An LSH forest then finds the texts that may be similar, and
-those that meet are put into blocks of bounded size, alike with alike. A task takes two blocks that
-share a node of the forest and computes their similarities exactly, from the words themselves. So a
-text travels once for each block that it meets, and candidate pairs never become rows.
+those that meet are put into blocks of bounded size, alike with alike. A task takes a tile, which is
+one block or two that share a node of the forest, and computes its similarities exactly from the
+words themselves. So a text travels once for each tile, and candidate pairs never become rows.
 """
 
-import hashlib
-from collections.abc import Iterator
-from dataclasses import dataclass
-from typing import NamedTuple
-
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from laneledger.llm.arrays import binary_values, offsets_of, ranges
 from laneledger.llm.corpus import DOCUMENT_KEY, Batches, document_key, map_batches, stored, text
 from laneledger.llm.groups import (
     connected_components,
@@ -28,41 +18,30 @@ from laneledger.llm.groups import (
     screened,
     with_group_totals,
 )
-from laneledger.llm.lsh_forest import build_forest, search_depths, shared_nodes, signatures
+from laneledger.llm.lsh_forest import build_forest, search_depths, shared_nodes
+from laneledger.llm.shingles import Similarity, sign, summarize, verify
 
 # A block holds about this many shingles and at most about this many texts.
 _BLOCK_SHINGLES = 1 << 18
 _BLOCK_TEXTS = 512
 
-_COLUMNS_AT_ONCE = 4096
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
-
+# How many blocks of a node are first compared with the same one.
+_FAN_OUT = 64
 
-@dataclass(frozen=True)
-class Similarity:
-    """Two texts are linked if the Jaccard index of their shingles is at least ``threshold``.
-
-    A shingle is ``words`` consecutive words, in lower case and split at ASCII white space. A
-    shorter text is one shingle, so it is linked only to its copies; null, empty and blank texts
-    are copies of each other. No link is false. One right at the threshold is found with a
-    probability of at least ``recall``, and misses become far rarer above it.
-    """
-
-    threshold: float = 0.8
-    words: int = 5
-    recall: float = 0.9999
-    trees: int = 32
+_NODE = ["tree", "prefix"]
 
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each row's ``doc_id``, its ``class_id`` and ``n_links``, the number of rows linked to it.
 
     A class is a set of rows connected by links, and its id is their least ``doc_id``, null first.
-    Repeated rows are linked like any other copies. Other columns are ignored.
+    Repeated rows are linked like any other copies. Other columns are ignored. Counting means
+    looking at every link between different texts; that work is spread evenly, tile by tile.
     """
-    return _classes(docs, similarity).select(
-        "doc.doc_id", F.col("head.doc_id").alias("class_id"), "n_links"
-    )
+    search = _Search(docs, similarity)
+    linked = search.summarize(search.tiles(search.meetings()))
+    classes = search.classes(linked, _components(linked))
+    return classes.select("doc.doc_id", F.col("head.doc_id").alias("class_id"), "n_links")
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -70,15 +49,15 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 
     The least id stands for all copies of a text. Unlike the classes, this result can be quadratic.
     """
-    _, texts = _distinct_texts(docs, similarity)
+    search = _Search(docs, similarity)
 
     def run(batches: Batches) -> Batches:
-        for links in _verify(batches, similarity):
+        for links in verify(batches, similarity):
             ids = links.members.field("doc_id")
             pair = {"one": ids.take(links.one), "other": ids.take(links.other)}
             yield pa.record_batch({**pair, "jaccard": links.jaccard})
 
-    tiles = _tiles(docs, texts, similarity)
+    tiles = search.tiles(search.meetings())
     return map_batches(tiles, run, "one bigint, other bigint, jaccard double").select(
         F.sort_array(F.array("one", "other"))[0].alias("doc_id"),
         F.greatest("one", "other").alias("other_id"),
@@ -87,81 +66,123 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each class, that with the least ``doc_id``, with its columns unchanged."""
-    linked = stored(_classes(docs, similarity).where(F.col("n_links") > 0))
-    rows = screened(docs.select(document_key(), F.struct("*").alias("row")), linked, "doc")
-    dropped = linked.where(F.col("doc") != F.col("head"))
+    """One row of each class, that with the least ``doc_id``, with its columns unchanged.
+
+    The classes are those of ``similarity_classes``, but links within a class aren't looked for.
+    The blocks of each node are first compared along a tree, and then only where texts of different
+    classes still meet. So a crowd of near copies costs in proportion to its size.
+    """
+    search = _Search(docs, similarity)
+    spanning = search.spanning_meetings()
+    linked = search.summarize(search.tiles(spanning))
+    components = _components(linked)
+    remaining = stored(search.open_meetings(components).subtract(spanning))
+    if not remaining.isEmpty():
+        linked = linked.union(search.summarize(search.tiles(remaining, alone=False)))
+        components = _components(linked)
+
+    classed = stored(search.classes(linked, components).where(F.col("n_links") > 0))
+    rows = screened(docs.select(document_key(), F.struct("*").alias("row")), classed, "doc")
+    dropped = classed.where(F.col("doc") != F.col("head"))
     heads = rows.where("suspect").dropDuplicates(["doc"]).join(dropped, "doc", "left_anti")
     return rows.where("NOT suspect").unionByName(heads).select("row.*")
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's key ``doc``, the least key in its class as ``head``, and ``n_links``."""
-    rows, texts = _distinct_texts(docs, similarity)
-    linked = stored(
-        map_batches(
-            _tiles(docs, texts, similarity),
-            lambda batches: map(_summarize, _verify(batches, similarity)),
-            "node bigint, other bigint, links bigint",
+class _Search:
+    """The stored tables of one search: distinct texts, the forest's shared nodes, and blocks."""
+
+    def __init__(self, docs: DataFrame, similarity: Similarity) -> None:
+        depths = search_depths(similarity.threshold, similarity.recall, similarity.trees)
+        docs, self._similarity = docs.select(document_key(), text()), similarity
+        schema = f"doc {DOCUMENT_KEY}, digest binary, shingles bigint, paths array<bigint>"
+        signed = map_batches(docs, lambda batches: (sign(b, similarity) for b in batches), schema)
+        self._rows = stored(signed)
+
+        same = (F.any_value(name).alias(name) for name in ("shingles", "paths"))
+        texts = group_totals(self._rows, ["digest"], F.min("doc").alias("doc"), *same)
+        self._texts = stored(texts.withColumn("text_id", F.monotonically_increasing_id()))
+        leaves = stored(shared_nodes(build_forest(self._texts), depths))
+        placed = _place_in_blocks(leaves, self._texts)
+        self._leaves = leaves.join(placed.select("text_id", "block"), "text_id")
+        self._visits = stored(self._leaves.select(*_NODE, "block").distinct())
+
+        member = F.struct("text_id", "doc.doc_id", "copies", "text")
+        self._blocks = stored(
+            screened(docs, placed, "doc")
+            .where("suspect")
+            .join(placed.hint("shuffle_hash"), "doc")
+            .groupBy("block")
+            .agg(F.collect_set(member).alias("members"))
         )
-    )
-    components = connected_components(linked.where("node != other").select("node", "other"))
-    members = stored(
-        linked.groupBy("node")
-        .agg(F.sum("links").alias("links"))
-        .join(components, "node")
-        .join(texts.select(F.col("text_id").alias("node"), "digest", "doc"), "node")
-    )
-    headed = with_group_totals(members, ["component"], "node", F.min("doc").alias("head"))
-    outcomes = texts.join(headed.select("digest", "head", "links"), "digest", "left").select(
-        "digest",
-        "group_size",
-        F.coalesce("head", "doc").alias("head"),
-        (F.col("group_size") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-    )
-    return join_groups(rows, stored(outcomes), ["digest"], "doc")
-
 
-def _distinct_texts(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """The ``digest`` of each row's words, and for each digest its first row, copies and paths."""
-    schema = f"doc {DOCUMENT_KEY}, digest binary, shingles bigint, paths array<bigint>"
-    signed = stored(
-        map_batches(
-            docs.select(document_key(), text()),
-            lambda batches: (_sign(batch, similarity) for batch in batches),
-            schema,
+    def meetings(self) -> DataFrame:
+        """Every ``block`` with each greater ``other`` that it shares a node with."""
+        return _block_pairs(self._visits, self._visits, _NODE)
+
+    def spanning_meetings(self) -> DataFrame:
+        """Just enough of the ``meetings`` to connect the blocks of each node."""
+        place = F.row_number().over(Window.partitionBy(_NODE).orderBy("block")) - 1
+        ranked = self._visits.withColumn("place", place)
+        parents = ranked.withColumn("place", F.floor((F.col("place") - 1) / _FAN_OUT))
+        return stored(_block_pairs(parents, ranked, [*_NODE, "place"]))
+
+    def open_meetings(self, components: DataFrame) -> DataFrame:
+        """The ``meetings`` in which some text is outside the largest component of their node."""
+        known = self._leaves.join(components.toDF("text_id", "component"), "text_id", "left")
+        labelled = stored(known.withColumn("component", F.coalesce("component", "text_id")))
+        nodes = (
+            labelled.groupBy(*_NODE, "component")
+            .count()
+            .groupBy(_NODE)
+            .agg(F.sum("count").alias("group_size"), F.max_by("component", "count").alias("main"))
         )
-    )
-    same = (F.any_value(name).alias(name) for name in ("shingles", "paths"))
-    texts = group_totals(signed, ["digest"], F.min("doc").alias("doc"), *same)
-    numbered = texts.withColumn("text_id", F.monotonically_increasing_id())
-    return signed.select("doc", "digest"), stored(numbered)
-
-
-def _tiles(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``members`` of each block: once alone, and once with the ``others`` of each it meets."""
-    depths = search_depths(similarity.threshold, similarity.recall, similarity.trees)
-    leaves = stored(shared_nodes(build_forest(texts), depths))
-    placed = _place_in_blocks(leaves, texts)
-
-    member = F.struct("text_id", "doc.doc_id", "copies", "text")
-    blocks = stored(
-        screened(docs.select(document_key(), text()), placed, "doc")
-        .where("suspect")
-        .join(placed.hint("shuffle_hash"), "doc")
-        .groupBy("block")
-        .agg(F.collect_set(member).alias("members"))
-    )
-    visits = stored(leaves.join(placed, "text_id").select("tree", "prefix", "block").distinct())
-    meetings = (
-        visits.join(visits.withColumnRenamed("block", "other"), ["tree", "prefix"])
-        .where(F.col("block") < F.col("other"))
-        .select("block", "other")
-        .distinct()
-    )
-    across = meetings.join(blocks, "block").join(blocks.toDF("other", "others"), "other")
-    spread = across.repartition("block", "other").select("members", "others")
-    return spread.unionByName(blocks.select("members"), allowMissingColumns=True)
+        compared = join_groups(labelled, stored(nodes), _NODE, "text_id")
+        outsiders = compared.where("component != main").select(*_NODE, "block").distinct()
+        return _block_pairs(outsiders, self._visits, _NODE)
+
+    def tiles(self, meetings: DataFrame, alone: bool = True) -> DataFrame:
+        """The ``members`` and ``others`` of each meeting and, if asked, each block ``alone``."""
+        others = self._blocks.toDF("other", "others")
+        across = meetings.join(self._blocks, "block").join(others, "other")
+        tiles = across.repartition("block", "other").select("members", "others")
+        return tiles.union(self._blocks.select("members", F.lit(None))) if alone else tiles
+
+    def summarize(self, tiles: DataFrame) -> DataFrame:
+        """Each linked text of each tile as a ``node``, with a least ``other`` and its ``links``."""
+        similarity = self._similarity
+
+        def run(batches: Batches) -> Batches:
+            return map(summarize, verify(batches, similarity))
+
+        return stored(map_batches(tiles, run, "node bigint, other bigint, links bigint"))
+
+    def classes(self, linked: DataFrame, components: DataFrame) -> DataFrame:
+        """Each row's key ``doc``, the least key in its class as ``head``, and ``n_links`` found."""
+        members = stored(
+            linked.groupBy("node")
+            .agg(F.sum("links").alias("links"))
+            .join(components, "node")
+            .join(self._texts.select(F.col("text_id").alias("node"), "digest", "doc"), "node")
+        )
+        headed = with_group_totals(members, ["component"], "node", F.min("doc").alias("head"))
+        found = self._texts.join(headed.select("digest", "head", "links"), "digest", "left")
+        outcomes = found.select(
+            "digest",
+            "group_size",
+            F.coalesce("head", "doc").alias("head"),
+            (F.col("group_size") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
+        )
+        return join_groups(self._rows.select("doc", "digest"), stored(outcomes), ["digest"], "doc")
+
+
+def _components(linked: DataFrame) -> DataFrame:
+    return connected_components(linked.where("node != other").select("node", "other"))
+
+
+def _block_pairs(some: DataFrame, others: DataFrame, key: list[str]) -> DataFrame:
+    pairs = some.join(others.withColumnRenamed("block", "other"), key).where("block != other")
+    ordered = pairs.select(F.least("block", "other"), F.greatest("block", "other"))
+    return ordered.toDF("block", "other").distinct()
 
 
 def _place_in_blocks(leaves: DataFrame, texts: DataFrame) -> DataFrame:
@@ -179,94 +200,3 @@ def _place_in_blocks(leaves: DataFrame, texts: DataFrame) -> DataFrame:
     block = F.struct("leader", F.pmod(F.xxhash64("doc"), F.col("parts")).alias("part"))
     split = with_group_totals(followers, ["leader"], "text_id", parts)
     return stored(split.select("text_id", "doc", "copies", block.alias("block")))
-
-
-def _words(texts: pa.Array) -> pa.ListArray:
-    """Each text's words; a text without any has one empty word."""
-    return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.utf8_lower(texts)))
-
-
-def _shingles(codes: np.ndarray, words: pa.ListArray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """A row of word codes for each shingle, filled up with 0, and how many each text has."""
-    lengths = words.value_lengths().to_numpy().astype(np.int64)
-    room = offsets_of(np.maximum(lengths, size))
-    padded = np.zeros(room[-1], codes.dtype)
-    padded[ranges(room[:-1], lengths)] = codes
-    counts = np.diff(room) - size + 1
-    return sliding_window_view(padded, size)[ranges(room[:-1], counts)], counts
-
-
-def _sign(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
-    words = _words(batch["text"])
-    coded = words.flatten().cast(pa.binary()).dictionary_encode()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(False)), np.uint64)
-    shingles, counts = _shingles(hashes[coded.indices.to_numpy()], words, similarity.words)
-    mixed = np.zeros(len(shingles), np.uint64)
-    for word in shingles.T:
-        mixed = (mixed + word) * _MIXER
-    short = (mixed >> np.uint64(32)).astype(np.uint32)
-    spelled = pc.binary_join(words, " ").cast(pa.binary()).to_pylist()
-    return pa.record_batch(
-        {
-            "doc": batch["doc"],
-            "digest": [hashlib.sha256(each).digest() for each in spelled],
-            "shingles": counts,
-            "paths": signatures(short, offsets_of(counts)[:-1], similarity.trees),
-        }
-    )
-
-
-class _Links(NamedTuple):
-    """The similar pairs of one tile, as places among its members."""
-
-    members: pa.StructArray
-    one: np.ndarray
-    other: np.ndarray
-    jaccard: np.ndarray
-
-
-def _verify(tiles: Batches, similarity: Similarity) -> Iterator[_Links]:
-    for batch in tiles:
-        for first, second in zip(batch["members"], batch["others"]):
-            split = len(first)
-            members = pa.concat_arrays([each.values for each in (first, second) if each.is_valid])
-            others = split if second.is_valid else 0
-            jaccard = _jaccard_matrix(members.field("text"), split, others, similarity.words)
-            one, other = np.nonzero(np.triu(jaccard >= similarity.threshold, 1 - others))
-            if len(one):
-                yield _Links(members, one, other + others, jaccard[one, other])
-
-
-def _jaccard_matrix(texts: pa.Array, split: int, others: int, size: int) -> np.ndarray:
-    """The exact similarity of each of ``texts[:split]`` to each of ``texts[others:]``."""
-    words = _words(texts)
-    codes = words.flatten().dictionary_encode().indices.to_numpy() + 1
-    rows, counts = _shingles(codes, words, size)
-    spelled = binary_values(rows.ravel(), np.arange(0, rows.size + 1, size))
-    shingle = spelled.dictionary_encode().indices.to_numpy().astype(np.int64)
-    held = np.sort(shingle * len(texts) + np.arange(len(texts)).repeat(counts))
-    shingle, holder = np.divmod(held[np.diff(held, prepend=-1) > 0], len(texts))
-    sizes = np.bincount(holder)
-
-    # Only shingles that two texts hold, one on each side, need a column.
-    left, right = np.bincount(shingle, holder < split), np.bincount(shingle, holder >= others)
-    shared = (np.bincount(shingle) > 1) & (left > 0) & (right > 0)
-    column, holder = (shared.cumsum() - 1)[shingle[shared[shingle]]], holder[shared[shingle]]
-    common = np.zeros((split, len(texts) - others))
-    for start in range(0, shared.sum(), _COLUMNS_AT_ONCE):
-        cells = slice(*np.searchsorted(column, [start, start + _COLUMNS_AT_ONCE]))
-        holds = np.zeros((len(texts), column[cells][-1] + 1 - start), np.float32)
-        holds[holder[cells], column[cells] - start] = 1
-        common += holds[:split] @ holds[others:].T
-    return common / (sizes[:split, None] + sizes[others:] - common)
-
-
-def _summarize(links: _Links) -> pa.RecordBatch:
-    """For each linked text of a tile: the least text that it connects to, and its linked rows."""
-    ids, copies = (links.members.field(name).to_numpy() for name in ("text_id", "copies"))
-    one, other = np.append(links.one, links.other), np.append(links.other, links.one)
-    least, counts = ids.copy(), np.zeros_like(copies)
-    np.add.at(counts, one, copies[other])
-    while (least[one] != least[other]).any():
-        np.minimum.at(least, one, least[other])
-    return pa.record_batch({"node": ids, "other": least, "links": counts}).filter(counts > 0)

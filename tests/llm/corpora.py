@@ -37,8 +37,8 @@ def odd_rows() -> Rows:
     story, quote = prose(1, 200), prose(2, 60)
     texts = [
         *(None, "", " \t\n\v\f\r ", "12345 !!!", "one", "One", "a b c d e f"),
-        "Don't  we'll I'M 1234 ΟΔΥΣΣΕΥΣ İstanbul é Straße \U0001f600\U0001f600 中文 \x00\x1c.",
-        "x   y 　\n z \u0085 <|endoftext|>a <|startoftext|> <|ENDOFTEXT|> </w> '''s",
+        "Don't  we'll I'M 1234 ΟΔΥΣΣΕΥΣ İstanbul e\u0301 Straße \U0001f600\U0001f600 中文 \x00\x1c.",
+        "x\u00a0 \u2003y \u3000\n z \u0085 <|endoftext|>a <|startoftext|> <|ENDOFTEXT|> </w> '''s",
         *(story, story, story.replace(" ", " \n", 3), story.upper(), edited(story, 100)),
         f"{prose(3, 70)} {quote} {prose(4, 70)}",
         f"{prose(5, 70)}é{quote}è{prose(6, 70)}",

@@ -52,6 +52,16 @@ def test_large_groups_and_long_chains_lose_no_link_across_blocks(spark, configur
     assert sorted(rows_of(jaccard.drop_near_copies(docs), "doc_id")) == [(0,), (300,)]
 
 
+def test_dropping_finds_the_links_that_a_first_pass_over_the_blocks_misses(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_BLOCK_TEXTS", 1)
+    cousins = [f"{prose(1, 150)} {prose(n, 30)}" for n in range(2, 14)]
+    twins = [edited(text, 170) for text in cousins]
+
+    kept = jaccard.drop_near_copies(documents(spark, cousins + twins))
+
+    assert sorted(rows_of(kept, "doc_id")) == [(n,) for n in range(12)]
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     words = prose(1, 104).split()
     texts = [" ".join(words), " ".join(words[:84]), " ".join(words[21:]), " ".join(words)]

@@ -79,8 +79,8 @@ def test_crowded_anchors_and_cut_documents_lose_no_repeat(spark, configure, monk
 
 def test_cut_texts_hold_whole_characters_and_emptied_rows_go(spark):
     quote = prose(1, 30)
-    texts = [f"aé{quote}èb", f"c©{quote}éd", quote, None, "", "�"]
+    texts = [f"aé{quote}èb", f"c©{quote}éd", quote, None, "", "\ufffd"]
 
     cut = passages.remove_repeated_passages(documents(spark, texts))
 
-    assert by_key(cut, "doc_id", "text") == {0: texts[0], 1: "cd", 3: None, 4: "", 5: "�"}
+    assert by_key(cut, "doc_id", "text") == {0: texts[0], 1: "cd", 3: None, 4: "", 5: "\ufffd"}

@@ -49,11 +49,11 @@ def test_written_shards_are_in_slot_order_and_well_mixed(spark, tmp_path):
 
 
 def test_the_matrix_has_the_given_margins_and_the_hypergeometric_law():
-    random = np.random.default_rng(1)
+    held, wanted, random = [4, 0, 6], [5, 5], np.random.default_rng(1)
 
-    drawn = np.array([sharding.communication_matrix([4, 0, 6], [5, 5], random) for _ in range(4000)])
+    drawn = np.array([sharding.communication_matrix(held, wanted, random) for _ in range(4000)])
 
-    assert (drawn.sum(axis=2) == [4, 0, 6]).all() and (drawn.sum(axis=1) == 5).all()
+    assert (drawn.sum(axis=2) == held).all() and (drawn.sum(axis=1) == wanted).all()
     law = [comb(5, sent) * comb(5, 4 - sent) / comb(10, 4) for sent in range(5)]
     assert np.bincount(drawn[:, 0, 0]) / len(drawn) == pytest.approx(law, abs=0.025)
 
