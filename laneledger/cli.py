@@ -64,10 +64,18 @@ def _rerun(options: argparse.Namespace) -> None:
     refresh.rerun_stages(_session(options), options.store, *stages, expected_failures=expected)
 
 
-def _take_in(options: argparse.Namespace) -> None:
+def _correct(options: argparse.Namespace) -> None:
     with Store(_session(options), options.store).transaction() as tx:
-        outcome = options.job(tx, tx.spark.read.parquet(options.rows))
-    _deliver(outcome, options)
+        effective = corrections.merge_updates(tx, tx.spark.read.parquet(options.rows))
+    _deliver(effective, options)
+
+
+def _append(options: argparse.Namespace) -> None:
+    store = Store(_session(options), options.store)
+    with store.transaction() as tx:
+        verdicts = additions.append_drops(tx, tx.spark.read.parquet(options.rows))
+    store.publish_as_files(reporting.MART_TABLES)
+    _deliver(verdicts, options)
 
 
 def _train(options: argparse.Namespace) -> None:
@@ -167,12 +175,12 @@ def _parser() -> argparse.ArgumentParser:
     correct = commands.add_parser("correct", parents=[output], help="merge shipment updates")
     correct.add_argument("store")
     correct.add_argument("rows", help="Parquet rows of shipment_updates")
-    correct.set_defaults(run=_take_in, job=corrections.merge_updates)
+    correct.set_defaults(run=_correct)
 
     append = commands.add_parser("append", parents=[output], help="add accepted drops to the KPIs")
     append.add_argument("store")
     append.add_argument("rows", help="Parquet rows of landing_lines")
-    append.set_defaults(run=_take_in, job=additions.append_drops)
+    append.set_defaults(run=_append)
 
     train = commands.add_parser("train", parents=[output], help="train a model into a store")
     train.add_argument("name", choices=MODELS)
