@@ -100,7 +100,7 @@ def _marks(docs: DataFrame, length: int) -> DataFrame:
     marks, pieces = [], _pieces(docs, length)
     windows = (F.length("data") - (length - 1)).alias("windows")
     for size in sorted({max(length // 3, 1), max(length * 4 // 5, 1), length}):
-        snippets = _shared_snippets(pieces, length, size)
+        snippets = stored(_shared_snippets(pieces, length, size))
         earliest = F.min(F.struct("doc", "start")).alias("place")
         distinct = snippets.groupBy("anchor", "data").agg(earliest)
         distinct = stored(distinct.select("anchor", "place.*", "data", windows))
