@@ -11,7 +11,7 @@ import json
 import math
 import re
 from collections.abc import Iterable
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -34,12 +34,11 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     A null or empty text has no ids. A special token's string in a text becomes its id. Rows are
     independent, so repeated rows and null ids pass through; other columns are ignored.
     """
-    load = broadcast_model(docs, Vocabulary(tokenizer_path))
+    load = broadcast_model(docs, partial(TrieEncoder, Vocabulary(tokenizer_path)))
 
     def run(batches: Batches) -> Batches:
-        cache = WordCache(TrieEncoder(load()), ID_LIST)
         for batch in batches:
-            yield batch.select(["doc_id"]).append_column("ids", encode_texts(batch["text"], cache))
+            yield batch.select(["doc_id"]).append_column("ids", load().encode(batch["text"]))
 
     return map_batches(docs.select(doc_id(), text()), run, "doc_id bigint, ids array<int>")
 
@@ -50,7 +49,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     Null and unknown ids are skipped, and a null list gives the empty text.
     """
     tables = Vocabulary(tokenizer_path)
-    load = broadcast_model(encoded, tables)
+    load = broadcast_model(encoded, lambda: tables)
     known = F.filter("ids", lambda each: each.between(0, len(tables.pieces) - 1))
     ids = F.coalesce(known, F.array()).cast("array<int>").alias("ids")
 
@@ -65,14 +64,12 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
 def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``encode`` and ``decode`` in one pass: ``doc_id``, ``ids`` and the ``decoded`` text."""
-    load = broadcast_model(docs, Vocabulary(tokenizer_path))
+    load = broadcast_model(docs, partial(TrieEncoder, Vocabulary(tokenizer_path)))
 
     def run(batches: Batches) -> Batches:
-        vocabulary = load()
-        cache = WordCache(TrieEncoder(vocabulary), ID_LIST)
         for batch in batches:
-            ids = encode_texts(batch["text"], cache)
-            decoded = vocabulary.decode(ids)
+            ids = load().encode(batch["text"])
+            decoded = load().vocabulary.decode(ids)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, "decoded": decoded})
 
     schema = "doc_id bigint, ids array<int>, decoded string"
@@ -160,24 +157,29 @@ class Vocabulary:
 
 
 class TrieEncoder:
-    """Encodes lots of distinct words within one task."""
+    """Encodes texts within one Python worker, by way of the words that it hasn't seen yet."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._vocabulary = vocabulary
+        self.vocabulary = vocabulary
         self._stay_apart = lru_cache(1 << 17)(vocabulary.stay_apart)
         longest_first = sorted(vocabulary.special, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._cache = WordCache(self._encode_words, ID_LIST)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        return encode_texts(texts, self._cache)
 
-    def __call__(self, spaced: pa.Array) -> pa.Array:
+    def _encode_words(self, spaced: pa.Array) -> pa.Array:
         parts = [self._split(each) for each in spaced.to_pylist()]
         ids = self._walk({word for each in parts for word in each if isinstance(word, str)})
-        ids.update((token, [token]) for token in self._vocabulary.special.values())
+        ids.update((token, [token]) for token in self.vocabulary.special.values())
         joined = [[token for word in each for token in ids[word]] for each in parts]
         return pa.array(joined, ID_LIST)
 
     def _split(self, spaced: str) -> list[str | int]:
         """Ids of special tokens and, between them, normalized and pre-tokenized words."""
-        vocabulary, parts = self._vocabulary, []
+        vocabulary, parts = self.vocabulary, []
         for stretch in self._special.split(spaced):
             if stretch in vocabulary.special:
                 parts.append(vocabulary.special[stretch])
@@ -192,11 +194,11 @@ class TrieEncoder:
         root: dict = {}
         for word in words:
             node = root
-            for symbol in self._vocabulary.spell(word):
+            for symbol in self.vocabulary.spell(word):
                 node = node.setdefault(symbol, {})
             node[""] = word
 
-        endings, stay_apart, encoded = self._vocabulary.endings, self._stay_apart, {}
+        endings, stay_apart, encoded = self.vocabulary.endings, self._stay_apart, {}
         # The last token and its length for each prefix of the current path.
         states: list[tuple[int, int]] = []
         pending = [(0, symbol, child) for symbol, child in root.items()]

@@ -56,10 +56,20 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows, compression="zstd")
 
 
-def broadcast_model(rows: DataFrame, model: Model) -> Callable[[], Model]:
-    """Send a model of bounded size to the executors, code included. A task loads it by a call."""
-    pickled = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
-    return lambda: cloudpickle.loads(pickled.value)
+def broadcast_model(rows: DataFrame, build: Callable[[], Model]) -> Callable[[], Model]:
+    """Send the executors a function, with the bounded data that it holds, that builds a model.
+
+    A task calls the returned function for the model. Each Python worker builds it once, so what
+    the model has cached serves that worker's later tasks too.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
+
+    def load() -> Model:
+        if "model" not in shared.value:
+            shared.value["model"] = cloudpickle.loads(shared.value["build"])()
+        return shared.value["model"]
+
+    return load
 
 
 def map_batches(

@@ -126,19 +126,18 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     if not model.languages:
         unknown = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)}
         return docs.select(doc_id()).withColumns(unknown)
-    load, width = broadcast_model(docs, model), len(model.languages)
+    width = len(model.languages)
 
-    def run(batches: Batches) -> Batches:
-        model = load()
+    def score(words: pa.Array) -> pa.Array:
+        return pa.FixedSizeListArray.from_arrays(model.log_likelihoods(words).ravel(), width)
 
-        def score_words(words: pa.Array) -> pa.Array:
-            return pa.FixedSizeListArray.from_arrays(model.log_likelihoods(words).ravel(), width)
+    load = broadcast_model(docs, lambda: (model, WordCache(score, pa.list_(pa.float64(), width))))
 
-        cache = WordCache(score_words, pa.list_(pa.float64(), width))
+    def run(batches: Batches) -> Batches:
         for batch in batches:
             sizes = pc.binary_length(batch["text"]).to_numpy()
             for part in portions(sizes, 128 * _LATTICE_CELLS // width):
-                yield _predict(batch[part], model, cache)
+                yield _predict(batch[part], *load())
 
     rows = docs.select(doc_id(), text(), text().rlike(r"\p{L}").alias("lettered"))
     return map_batches(rows, run, "doc_id bigint, lang_pred string, score double")
@@ -175,7 +174,7 @@ def _label_words(batches: Batches) -> Batches:
 
 def _expected_counts(words: DataFrame, model: LanguageModel) -> np.ndarray:
     """How often each language is expected to use each piece, over all segmentations."""
-    load = broadcast_model(words, (model.vocabulary, model.log_probabilities))
+    load = broadcast_model(words, lambda: (model.vocabulary, model.log_probabilities))
 
     def run(batches: Batches) -> Batches:
         vocabulary, table = load()

@@ -16,7 +16,7 @@ from laneledger.llm.arrays import binary_values, ranges
 from laneledger.llm.corpus import Batches, doc_id, map_batches, stored, text
 from laneledger.llm.groups import numbered
 from laneledger.llm.pack_plan import Pattern, plan_packing
-from laneledger.llm.tokens import TOKEN, encode_batches, load_tokenizer
+from laneledger.llm.tokens import TOKEN, document_encoder, load_tokenizer
 from laneledger.operators.tables import literal_table
 
 
@@ -62,18 +62,19 @@ def sequences(pieces: DataFrame, pad_id: int, window: int = 1024) -> DataFrame:
 
 
 def _pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: int) -> DataFrame:
-    definition = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path).to_str())
+    encode = document_encoder(docs, load_tokenizer(tokenizer_path), end_id)
 
     def cut(batches: Batches) -> Batches:
-        for ids, tokens, offsets in encode_batches(batches, definition.value, end_id):
+        for batch in batches:
+            tokens, offsets = encode(batch["text"])
             sizes = np.diff(offsets)
             counts = -(-sizes // window)
-            owners = np.arange(len(ids)).repeat(counts)
+            owners = np.arange(len(batch)).repeat(counts)
             starts = window * ranges(np.zeros_like(counts), counts)
             bounds = np.append(offsets[owners] + starts, len(tokens))
             yield pa.record_batch(
                 {
-                    "doc_id": ids.take(owners),
+                    "doc_id": batch["doc_id"].take(owners),
                     "start": starts,
                     "length": np.diff(bounds),
                     "doc_tokens": sizes[owners],

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from laneledger.llm.arrays import binary_values, portions
 from laneledger.llm.corpus import Batches, doc_id, map_batches, stored, text
 from laneledger.llm.part_files import PartFolder, new_folder, open_folder, part_name, write_manifest
-from laneledger.llm.tokens import TOKEN, encode_batches, load_tokenizer
+from laneledger.llm.tokens import TOKEN, document_encoder, load_tokenizer
 
 _OFFSET = np.dtype("<u8")
 _DOCUMENTS = pa.schema({"doc_id": pa.int64()})
@@ -30,7 +30,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     """
     spark, tokenizer = docs.sparkSession, load_tokenizer(tokenizer_path)
     folder = new_folder(spark, path)
-    definition = spark.sparkContext.broadcast(tokenizer.to_str())
+    encode = document_encoder(docs, tokenizer, end_id)
     dtype = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else "<u4"
 
     def write(batches: Batches) -> Batches:
@@ -42,11 +42,12 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             pa.ipc.new_file(sink, _DOCUMENTS) as listing,
         ):
             index.write(np.zeros(1, _OFFSET).tobytes())
-            for ids, tokens, offsets in encode_batches(batches, definition.value, end_id):
+            for batch in batches:
+                tokens, offsets = encode(batch["text"])
                 flat.write(tokens.astype(dtype).tobytes())
                 index.write((written + offsets[1:]).astype(_OFFSET).tobytes())
-                listing.write_batch(pa.record_batch([ids], schema=_DOCUMENTS))
-                documents, written = documents + len(ids), written + len(tokens)
+                listing.write_batch(pa.record_batch([batch["doc_id"]], schema=_DOCUMENTS))
+                documents, written = documents + len(batch), written + len(tokens)
         part = {"name": name, "dtype": dtype, "documents": documents, "tokens": written}
         yield pa.RecordBatch.from_pylist([part])
 

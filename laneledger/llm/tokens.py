@@ -4,20 +4,26 @@ A ``tokens`` column is binary and holds ids as little-endian unsigned 32-bit int
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from laneledger.llm.corpus import Batches
+from laneledger.llm.corpus import broadcast_model
 from laneledger.llm.words import WordCache, spaced_words
 
 TOKEN = np.dtype("<u4")
 ID_LIST = pa.list_(pa.int32())
 
-_SPACING_PROBE = "One,  two's\n\n three\t4 . of the end "
+_SPACING_PROBE = "One,  two's\n\n three\t4 . of the end. "
+
+# Keeps words apart within one call. No word can hold it, since it would be cut at the space.
+_FENCE = "< >"
+_WORDS_PER_CALL = 200
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -52,24 +58,38 @@ def encode_texts(texts: pa.Array, cache: WordCache) -> pa.ListArray:
     return pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
 
 
-def encode_batches(
-    batches: Batches, definition: str, end_id: int
-) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """For each batch of documents: their ids, all their tokens, and the offsets between them.
+def document_encoder(
+    docs: DataFrame, tokenizer: Tokenizer, end_id: int
+) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function for tasks, from texts to all their tokens and the offsets between the texts.
 
-    ``definition`` is the tokenizer as JSON. Every document's tokens end with ``end_id``.
+    Every text's tokens end with ``end_id``.
     """
-    # A task has one core.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
-
-    def encode_words(words: pa.Array) -> pa.Array:
-        encodings = tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], ID_LIST)
+    load = broadcast_model(docs, partial(_word_encoder, tokenizer.to_str()))
 
-    cache = WordCache(encode_words, ID_LIST)
-    for batch in batches:
-        ids = encode_texts(batch["text"], cache)
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = encode_texts(texts, load())
         offsets = ids.offsets.to_numpy()
         tokens = np.insert(ids.values.to_numpy().astype(TOKEN), offsets[1:], end_id)
-        yield batch["doc_id"], tokens, offsets + np.arange(len(offsets))
+        return tokens, offsets + np.arange(len(offsets))
+
+    return encode
+
+
+def _word_encoder(definition: str) -> WordCache:
+    # A task has one core.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.add_special_tokens([_FENCE])
+
+    def encode(words: pa.Array) -> pa.Array:
+        """One call for many words costs half of what a call for each does."""
+        lots = (words[n : n + _WORDS_PER_CALL] for n in range(0, len(words), _WORDS_PER_CALL))
+        texts = (_FENCE.join([*lot.to_numpy(False), ""]) for lot in lots)
+        coded = (tokenizer.encode_batch_fast([each], add_special_tokens=False)[0] for each in texts)
+        ids = np.concatenate([np.array(each.ids, np.int32) for each in coded])
+        fences = np.flatnonzero(ids == tokenizer.token_to_id(_FENCE))
+        offsets = np.append(0, fences - np.arange(len(words))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, fences))
+
+    return WordCache(encode, ID_LIST)

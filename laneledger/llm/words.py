@@ -1,6 +1,7 @@
-"""Working on each distinct word of a task once, however often it occurs."""
+"""Working on each distinct word once, however often it occurs."""
 
 from collections.abc import Callable
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -11,19 +12,21 @@ from laneledger.llm.arrays import binary_values, flat_bytes, portions
 # The first bytes of all Unicode white space in UTF-8.
 _WHITESPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 
-_CACHE_BYTES = 32 << 20
 _LOT_BYTES = 128 << 10
 
 
 def spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that leads a word; joined again, the words are the texts.
+    """Cut texts before each space that leads a word, and before a stop or comma that ends one.
 
-    Returns all words and, for each text, the offset of its first word, then their total.
+    Joined again, the words are the texts. Returns them all and, for each text, the offset of its
+    first word, then their total.
     """
     data, offsets = flat_bytes(texts)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     starts = np.zeros(len(data) + 1, bool)
     starts[spaces] = ~np.isin(data[spaces + 1], np.frombuffer(_WHITESPACE_LEADS, np.uint8))
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    starts[stops] = np.isin(data[stops - 1], np.frombuffer(ascii_letters.encode(), np.uint8))
     starts[offsets] = True
     cuts = np.flatnonzero(starts)
     return binary_values(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
@@ -35,14 +38,19 @@ class WordCache:
     ``compute`` gets small lots of new words in sorted order and returns one value for each.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], value_type: pa.DataType) -> None:
-        self._compute = compute
+    def __init__(
+        self,
+        compute: Callable[[pa.Array], pa.Array],
+        value_type: pa.DataType,
+        max_bytes: int = 48 << 20,
+    ) -> None:
+        self._compute, self._max_bytes = compute, max_bytes
         self._words = pa.array([], pa.string())
         self._values = pa.array([], value_type)
 
     def lookup(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """An array of values, and the place of each word's value in it."""
-        while self._words.nbytes + self._values.nbytes > _CACHE_BYTES:
+        while self._words.nbytes + self._values.nbytes > self._max_bytes:
             # The words that came first tend to be the common ones.
             half = len(self._words) // 2
             self._words, self._values = self._words[:half], self._values[:half]

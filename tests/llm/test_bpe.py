@@ -10,12 +10,12 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, models
 
 from laneledger.llm import bpe, queries, words
-from laneledger.llm.tokens import ID_LIST, encode_texts, load_tokenizer, tokenizer_file
+from laneledger.llm.tokens import document_encoder, load_tokenizer, tokenizer_file
 from laneledger.operators.tables import literal_table
 from tests.comparing import bag_of, by_key
 from tests.llm.corpora import odd_rows, prose, read_rows
 
-FRAGMENTS = [" ", "  ", "\n", " ", " ", "'s", "'", "a", "aa", "the", "1", "<|endoftext|>"]
+FRAGMENTS = [*" \n\u00a0\u2003'a1.,<>\u0301", "  ", "'s", "aa", "the", "< >", "<|endoftext|>"]
 
 
 def test_the_report_matches_the_library(spark, corpus):
@@ -30,15 +30,18 @@ def test_the_report_matches_the_library(spark, corpus):
 
 
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])
-def test_any_text_and_every_token_encode_as_in_the_library(name):
+def test_any_text_and_every_token_encode_as_in_the_library(spark, name):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     vocabulary = bpe.Vocabulary(tokenizer_file(name))
     encoder = bpe.TrieEncoder(vocabulary)
+    by_words = document_encoder(spark.range(0), tokenizer, end_id=7)
 
     def check(texts):
-        ids = encode_texts(pa.array(texts, pa.string()), words.WordCache(encoder, ID_LIST))
+        ids = encoder.encode(pa.array(texts, pa.string()))
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert ids.to_pylist() == expected
+        flat, _ = by_words(pa.array(texts, pa.string()))
+        assert flat.tolist() == [token for each in expected for token in (*each, 7)]
         assert vocabulary.decode(ids).to_pylist() == [tokenizer.decode(x, False) for x in expected]
 
     texts = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join)
@@ -64,10 +67,9 @@ def test_decoding_skips_null_and_unknown_ids(spark):
     assert by_key(decoded, "doc_id", "text") == {1: '!"', 2: ""}
 
 
-def test_a_full_cache_forgets_words_but_stays_right(monkeypatch):
-    monkeypatch.setattr(words, "_CACHE_BYTES", 1000)
+def test_a_full_cache_forgets_words_but_stays_right():
     computed = []
-    cache = words.WordCache(lambda new: computed.extend(new.to_pylist()) or new, pa.string())
+    cache = words.WordCache(lambda new: computed.extend(new.to_pylist()) or new, pa.string(), 1000)
 
     for seed in range(5):
         asked = pa.array(prose(seed, 500).split())
