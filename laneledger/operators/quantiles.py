@@ -7,7 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laneledger.functions.columns import div
-from laneledger.sources.scratch import materialize
+from laneledger.sources.scratch import materialize_measuring
+
+# Into how many buckets a crowded one is split.
+_REFINEMENT = 1000
 
 
 def exact_quantiles(
@@ -16,50 +19,46 @@ def exact_quantiles(
     value: str,
     quantiles: Mapping[str, Fraction],
     bucket_width: int,
+    task_rows: int = 1_000_000,
 ) -> DataFrame:
     """Per group, one column for each named quantile of a non-null integer ``value``.
 
     Quantile q of n values is the one at ascending place ``ceil(q * n)``. A histogram finds the
-    bucket that holds this place, and a second pass counts the values in that bucket alone. So a
-    task sorts at most one group's buckets or one bucket's distinct values, never a group's rows.
-    ``rows`` is read twice. Null keys form groups like any others.
+    bucket that holds this place, and finer ones follow while it has more than ``task_rows`` rows.
+    A last pass counts the values in that bucket alone, so no task ever sorts a group's rows.
+    ``rows`` is read once for each pass. Null keys form groups like any others.
     """
-    values = rows.select(
-        F.struct(*keys).alias("group"),
-        div(F.col(value), bucket_width).alias("bucket"),
-        F.col(value).alias("value"),
-    )
-    targets = materialize(_target_buckets(values, quantiles))
-    ascending = Window.partitionBy("group", "quantile").orderBy("value")
-    at_or_past_place = (
-        values.join(targets, ["group", "bucket"])
-        .groupBy("group", "quantile", "place", "value")
-        .count()
-        .withColumn("through", F.sum("count").over(ascending))
-        .where(F.col("through") >= F.col("place"))
+    values = rows.select(F.struct(*keys).alias("group"), F.col(value).alias("value"))
+    values = values.withColumn("bucket", div(F.col("value"), bucket_width))
+    size = F.sum("count").over(Window.partitionBy("group"))
+    places = (
+        F.struct(F.lit(name).alias("quantile"), _place(share).alias("place"))
+        for name, share in quantiles.items()
     )
+    histogram = values.groupBy("group", "bucket").count().withColumn("size", size)
+    histogram = histogram.select("*", F.inline(F.array(*places)))
+    while True:
+        targets = _holding_place(histogram, "bucket")
+        targets, largest = materialize_measuring(targets, F.max("count"))
+        shared = [name for name in ("group", "quantile", "bucket") if name in values.columns]
+        values = values.drop("place", "count").join(targets, shared)
+        if (largest or 0) <= task_rows or bucket_width == 1:
+            break
+        bucket_width = max(bucket_width // _REFINEMENT, 1)
+        values = values.withColumn("bucket", div(F.col("value"), bucket_width))
+        histogram = values.groupBy("group", "quantile", "place", "bucket").count()
+    exact = _holding_place(values.groupBy("group", "quantile", "place", "value").count(), "value")
     found = [F.min(F.when(F.col("quantile") == q, F.col("value"))).alias(q) for q in quantiles]
-    return at_or_past_place.groupBy("group").agg(*found).select("group.*", *quantiles)
+    return exact.groupBy("group").agg(*found).select("group.*", *quantiles)
 
 
-def _target_buckets(values: DataFrame, quantiles: Mapping[str, Fraction]) -> DataFrame:
-    """For each group and quantile, its bucket and its ``place`` within that bucket."""
-    group = Window.partitionBy("group")
-    histogram = values.groupBy("group", "bucket").count().withColumns(
-        {
-            "before": F.sum("count").over(group.orderBy("bucket")) - F.col("count"),
-            "size": F.sum("count").over(group),
-        }
-    )
-    places = [
-        F.struct(F.lit(name).alias("quantile"), (_place(share) - F.col("before")).alias("place"))
-        for name, share in quantiles.items()
-    ]
-    return (
-        histogram.select("group", "bucket", "count", F.inline(F.array(*places)))
-        .where(F.col("place").between(1, F.col("count")))
-        .drop("count")
-    )
+def _holding_place(histogram: DataFrame, bar: str) -> DataFrame:
+    """For each group and quantile, the bar that holds its ``place``, and the place within that."""
+    ascending = Window.partitionBy("group", "quantile").orderBy(bar)
+    before = F.sum("count").over(ascending) - F.col("count")
+    within = (F.col("place") - before).alias("place")
+    bars = histogram.select("group", "quantile", bar, "count", within)
+    return bars.where(F.col("place").between(1, F.col("count")))
 
 
 def _place(share: Fraction) -> Column:

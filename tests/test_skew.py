@@ -60,8 +60,10 @@ def test_timelines_cope_with_as_many_cuts_as_a_large_cluster_asks_for(spark):
     assert joined.where("next_id = id + 1").count() == 39_998
 
 
-@pytest.mark.parametrize("bucket_width", [1, 7, 10**6])
-def test_exact_quantiles_match_sorting(spark, bucket_width):
+@pytest.mark.parametrize(
+    ("bucket_width", "task_rows"), [(1, 1000), (7, 1000), (10**6, 1000), (20_000, 10)]
+)
+def test_exact_quantiles_match_sorting(spark, bucket_width, task_rows):
     random = Random(bucket_width)
     groups = {
         key: sorted(random.choice([5, random.randrange(-50, 50)]) for _ in range(size))
@@ -71,7 +73,7 @@ def test_exact_quantiles_match_sorting(spark, bucket_width):
     shares = {"low": Fraction(0), "q1": Fraction(1, 4), "p90": Fraction(9, 10), "top": Fraction(1)}
     table = literal_table(spark, rows, "key string, value bigint")
 
-    found = exact_quantiles(table, ["key"], "value", shares, bucket_width)
+    found = exact_quantiles(table, ["key"], "value", shares, bucket_width, task_rows)
 
     assert by_key(found, "key", *shares) == {
         key: tuple(values[max(ceil(share * len(values)), 1) - 1] for share in shares.values())
