@@ -1,6 +1,7 @@
 """Every report that SQL can state gives exactly DuckDB's answer."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from laneledger.plans.catalog import REPORTS
 from laneledger.plans.sql import statements
@@ -24,12 +25,26 @@ SORTED_REPORTS = {
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "Python", "InPandas")
 
 
+@pytest.fixture
+def plans(monkeypatch) -> list[str]:
+    """Gathers the plan of every table that is written, since a job's result only reads those."""
+    gathered, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, *arguments, **options):
+        gathered.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    return gathered
+
+
 @pytest.mark.parametrize("name", [name for name in REPORTS if name in SQL])
-def test_report_matches_sql(spark, sample_dir, awkward_dir, empty_dir, name):
+def test_report_matches_sql(spark, sample_dir, awkward_dir, empty_dir, plans, name):
     def check(data_dir):
         report = REPORTS[name](spark, data_dir)
         assert_matches_sql(report, SQL[name], data_dir, ordered=name in SORTED_REPORTS)
-        plan = plan_of(report)
-        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+        plans.append(plan_of(report))
 
     concurrently(spark, check, [sample_dir, awkward_dir, empty_dir])
+
+    assert not [operator for operator in UNSCALABLE_OPERATORS if operator in "".join(plans)]
