@@ -1,9 +1,15 @@
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame
 
 from laneledger.llm.queries import read_documents
 from tests.llm.corpora import odd_rows, write_corpus
 
+settings.register_profile(
+    "repeatable", derandomize=True, deadline=None, suppress_health_check=[HealthCheck.too_slow]
+)
+settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def odd_corpus(tmp_path_factory) -> str:

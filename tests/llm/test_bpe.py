@@ -45,7 +45,7 @@ def test_any_text_and_every_token_encode_as_in_the_library(spark, name):
         assert vocabulary.decode(ids).to_pylist() == [tokenizer.decode(x, False) for x in expected]
 
     texts = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join)
-    settings(max_examples=200, deadline=None, database=None)(given(st.lists(texts))(check))()
+    settings(max_examples=200)(given(st.lists(texts))(check))()
     tokens = (tokenizer.decode([token]) for token in range(tokenizer.get_vocab_size()))
     check([token.removesuffix("</w>") for token in tokens])
 

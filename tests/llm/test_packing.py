@@ -6,7 +6,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -54,7 +54,6 @@ def test_sequences_hold_their_pieces_in_order_and_then_padding(spark):
         assert np.frombuffer(tokens, TOKEN).tolist() == [*np.concatenate(parts), 9, 9, 9][:4]
 
 
-@settings(deadline=None, database=None)
 @given(HISTOGRAMS)
 def test_a_plan_uses_every_length_exactly(histogram):
     used = np.zeros_like(histogram)
@@ -65,7 +64,6 @@ def test_a_plan_uses_every_length_exactly(histogram):
     assert used.tolist() == histogram.tolist()
 
 
-@settings(deadline=None, database=None)
 @given(HISTOGRAMS)
 def test_the_repeats_are_optimal_among_all_exact_fits(histogram):
     lengths = [*np.flatnonzero(histogram)[::-1], 0]

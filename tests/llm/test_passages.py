@@ -34,7 +34,7 @@ def brute_force(rows: Rows, length: int) -> dict:
     return results
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300)
 @given(st.lists(TEXTS, max_size=6))
 def test_each_text_gets_its_sorted_suffixes(texts):
     offsets = offsets_of(np.array([len(text) for text in texts], np.int64))
