@@ -134,3 +134,17 @@ def test_a_delivery_curve_with_lost_unscanned_and_out_of_order_parcels(spark):
         2: (4, 0, 1, 20),
         3: (3, 2, 0, 60),
     }
+
+
+def test_undelivered_parcels_are_counted_by_last_stage_and_silence(spark, example):
+    scans = [
+        ("1", "A", "SHIPPED", at("2024-05-01")),
+        ("2", "A", "LOST", at("2024-05-03")),
+        ("3", "B", "SHIPPED", at("2024-05-04")),
+        ("4", "C", "SHIPPED", at("2024-05-09")),
+        ("5", "SHP1", "DELIVERED", at("2024-05-11")),
+    ]
+
+    found = unfinished.undelivered_parcels(frame(spark, "stage_events", scans), example.shipments)
+
+    assert by_key(found, *found.columns) == {"LOST": (1, 1, 8), "SHIPPED": (2, 0, 4.5)}
