@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from laneledger.llm.arrays import flat_bytes, offsets_of, portions, ranges, runs, runs_between
 from laneledger.llm.corpus import DOCUMENT_KEY, Batches, document_key, map_batches, stored, text
-from laneledger.llm.groups import group_totals, join_groups
+from laneledger.llm.groups import group_totals, join_groups, screened
 from laneledger.llm.suffix_array import suffix_arrays
 from laneledger.operators.tables import union_all
 
@@ -79,7 +79,9 @@ def _with_spans(docs: DataFrame, length: int) -> DataFrame:
     if not 1 <= length <= _PIECE_WINDOWS:
         raise ValueError(f"length must be between 1 and {_PIECE_WINDOWS}")
     spans = stored(_spans(_marks(docs, length), length))
-    rows = docs.select(document_key(), F.struct("*").alias("row")).join(spans, "doc", "left")
+    rows = screened(docs.select(document_key(), F.struct("*").alias("row")), spans, "doc")
+    cut = rows.where("suspect").join(spans.hint("merge"), "doc", "left")
+    rows = cut.unionByName(rows.where("NOT suspect"), allowMissingColumns=True)
     data = F.coalesce("row.text", F.lit("")).cast("binary")
     return rows.withColumns({"data": data, "spans": F.coalesce("spans", F.array())})
 
