@@ -3,7 +3,7 @@
 Each language has its own probability for every piece. A text's likelihood is the sum over all ways
 of cutting it into pieces, which the forward algorithm finds, and the probabilities are learned by
 expectation-maximization over the same lattice. No piece reaches across the start of a word, so both
-only ever look at distinct words.
+only ever look at distinct words. Text without spaces starts a new word after every kilobyte.
 """
 
 import base64
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.llm.arrays import flat_bytes, portions, runs, runs_between
+from laneledger.llm.arrays import binary_values, flat_bytes, portions, ranges, runs, runs_between
 from laneledger.llm.corpus import Batches, broadcast_model, doc_id, map_batches, stored, text
 from laneledger.llm.words import WordCache, spaced_words
 
@@ -27,6 +27,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 
 _LATTICE_CELLS = 1 << 18
+_WORD_BYTES = 1 << 10
 
 
 class PieceTrie:
@@ -143,8 +144,23 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return map_batches(rows, run, "doc_id bigint, lang_pred string, score double")
 
 
+def bounded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The ``spaced_words``, with long ones cut between characters so that lattices stay small."""
+    words, first_words = spaced_words(texts)
+    data, offsets = flat_bytes(words)
+    long = np.flatnonzero(np.diff(offsets) > _WORD_BYTES)
+    counts = (offsets[long + 1] - offsets[long] - 1) // _WORD_BYTES
+    owners = long.repeat(counts)
+    cuts = offsets[owners] + _WORD_BYTES * ranges(np.ones_like(counts), counts)
+    # A character has at most three continuation bytes, each of the form 10xxxxxx.
+    for _ in range(3):
+        cuts -= data[cuts] >> 6 == 0b10
+    parts = binary_values(data, np.insert(offsets, owners + 1, cuts)).view(pa.string())
+    return parts, first_words + np.searchsorted(owners, first_words)
+
+
 def _predict(batch: pa.RecordBatch, model: LanguageModel, cache: WordCache) -> pa.RecordBatch:
-    words, first_words = spaced_words(batch["text"])
+    words, first_words = bounded_words(batch["text"])
     known, places = cache.lookup(words)
     owners = np.arange(len(batch)).repeat(np.diff(first_words))
     by_language = known.flatten().to_numpy().reshape(-1, len(model.languages)).T
@@ -167,7 +183,7 @@ def _log_shares(counts: np.ndarray) -> np.ndarray:
 
 def _label_words(batches: Batches) -> Batches:
     for batch in batches:
-        words, first_words = spaced_words(batch["text"])
+        words, first_words = bounded_words(batch["text"])
         labels = batch["label"].to_numpy().repeat(np.diff(first_words))
         yield pa.record_batch({"label": labels, "word": words})
 

@@ -80,3 +80,23 @@ def test_without_training_rows_nothing_is_identified(spark, empty_corpus):
 
     assert rows_of(language.identify(documents(spark, ["ab"]), model)) == [(0, "und", 0)]
     assert queries.predicted_languages(spark, empty_corpus).isEmpty()
+
+
+def test_text_without_spaces_is_cut_between_characters_and_loses_nothing():
+    texts = ["", "a" * 1024, "a" * 1025, f"one x{'中' * 3000} two", "", "a" + "\U0001f600" * 999]
+
+    words, firsts = language.bounded_words(pa.array(texts))
+
+    words = words.to_pylist()
+    assert ["".join(words[start:stop]) for start, stop in zip(firsts, firsts[1:])] == texts
+    assert all(0 < len(word.encode()) < 1024 + 4 for word in words)
+
+
+def test_the_far_end_of_a_very_long_word_decides_its_language(spark):
+    rows = [(1, "ab" * 500_000, "xx"), (2, "é" * 500_000, "yy")]
+    labelled = literal_table(spark, rows, "doc_id bigint, text string, lang string")
+    texts = ["ab" * 200_000 + "é" * 50_000, "ab" * 200_000 + "é" * 800_000]
+
+    found = language.identify(documents(spark, texts), language.fit(labelled, PIECES))
+
+    assert by_key(found, "doc_id", "lang_pred") == {0: "xx", 1: "yy"}
