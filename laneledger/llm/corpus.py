@@ -42,6 +42,11 @@ def document_key() -> Column:
     return F.struct(doc_id(), F.hash(text()).alias("version")).alias("doc")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, computing or copying the value once even if the body uses it in a loop."""
+    return F.transform(F.array(value), body)[0]
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many ways the session splits a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -25,7 +25,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laneledger.llm.arrays import flat_bytes, offsets_of, portions, ranges, runs, runs_between
-from laneledger.llm.corpus import DOCUMENT_KEY, Batches, document_key, map_batches, stored, text
+from laneledger.llm.corpus import (
+    DOCUMENT_KEY,
+    Batches,
+    document_key,
+    let,
+    map_batches,
+    stored,
+    text,
+)
 from laneledger.llm.groups import group_totals, join_groups, screened
 from laneledger.llm.suffix_array import suffix_arrays
 from laneledger.operators.tables import union_all
@@ -53,7 +61,7 @@ def repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
         "doc.doc_id",
         F.length("data").cast("bigint").alias("n_bytes"),
         "spans",
-        F.array_join(_kept_stretches(), "").cast("binary").alias("kept"),
+        _around_spans(whole_characters=False).cast("binary").alias("kept"),
     )
 
 
@@ -62,13 +70,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
 
     A character goes if any of its bytes does. Rows that thereby lose all their text are dropped.
     """
-
-    def whole_characters(stretch: Column) -> Column:
-        mended = F.btrim(F.make_valid_utf8(stretch), F.lit("\N{REPLACEMENT CHARACTER}"))
-        return F.when(F.is_valid_utf8(stretch), stretch).otherwise(mended)
-
     untouched = F.size("spans") == 0
-    rest = F.array_join(F.transform(_kept_stretches(), whole_characters), "")
+    rest = _around_spans(whole_characters=True)
     row = F.col("row").withField("text", F.when(untouched, F.col("row.text")).otherwise(rest))
     rows = _with_spans(docs, length).withColumn("row", row)
     return rows.where(untouched | (F.col("row.text") != "")).select("row.*")
@@ -86,11 +89,27 @@ def _with_spans(docs: DataFrame, length: int) -> DataFrame:
     return rows.withColumns({"data": data, "spans": F.coalesce("spans", F.array())})
 
 
-def _kept_stretches() -> Column:
-    """The bytes around the spans, typed as strings though they may end inside a character."""
-    starts = F.array_prepend(F.col("spans.stop"), 0)
-    stops = F.array_append(F.col("spans.start"), F.length("data"))
-    return F.zip_with(starts, stops, lambda a, b: F.substr("data", a + 1, b - a).cast("string"))
+def _around_spans(whole_characters: bool) -> Column:
+    """The bytes outside the spans, typed as a string even if characters were cut in two."""
+
+    def stretches(data: Column) -> Column:
+        def stretch(start: Column, stop: Column) -> Column:
+            if whole_characters:
+                start, stop = _character_border(data, start, 1), _character_border(data, stop, -1)
+            return F.substr(data, start + 1, stop - start).cast("string")
+
+        starts = F.array_prepend(F.col("spans.stop"), 0)
+        return F.zip_with(starts, F.array_append(F.col("spans.start"), F.length(data)), stretch)
+
+    # Read from its row, the whole text would be copied once for every span.
+    return F.array_join(let(F.col("data"), stretches), "")
+
+
+def _character_border(data: Column, place: Column, step: int) -> Column:
+    """The nearest place in one direction that isn't before a UTF-8 continuation byte."""
+    near = [place + step * n for n in range(4)]
+    inside = (F.substr(data, at + 1, F.lit(1)).between(b"\x80", b"\xbf") for at in near)
+    return F.coalesce(*(F.when(~within, at) for within, at in zip(inside, near)), place)
 
 
 def _marks(docs: DataFrame, length: int) -> DataFrame:

@@ -5,13 +5,12 @@ rules needs no further look at the texts. Everything here is built-in Spark expr
 is shuffled.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laneledger.llm.corpus import doc_id, text
+from laneledger.llm.corpus import doc_id, let, text
 
 WINDOW_WORDS = 5
 
@@ -140,7 +139,7 @@ def _measurements(words: Column) -> Column:
         }
         return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
-    return _let(F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD)), measure)
+    return let(F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD)), measure)
 
 
 def _repeated_words(words: Column) -> Column:
@@ -163,16 +162,11 @@ def _repeated_words(words: Column) -> Column:
 
     def count(each: Column) -> Column:
         placed = F.transform(each, lambda w, n: F.struct(w.alias("window"), n.alias("start")))
-        repeats = _let(_let(F.sort_array(placed), repeated_starts), covered)
+        repeats = let(let(F.sort_array(placed), repeated_starts), covered)
         return F.when(F.size(F.array_distinct(each)) < F.size(each), repeats).otherwise(0)
 
-    return F.when(F.size(words) > WINDOW_WORDS, _let(windows, count)).otherwise(0)
+    return F.when(F.size(words) > WINDOW_WORDS, let(windows, count)).otherwise(0)
 
 
 def _window(words: Column, start: Column) -> Column:
     return F.concat_ws(" ", *(F.element_at(words, start + n) for n in range(WINDOW_WORDS)))
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, computing the value once even if the body uses it inside a loop."""
-    return F.transform(F.array(value), body)[0]

@@ -84,3 +84,21 @@ def test_cut_texts_hold_whole_characters_and_emptied_rows_go(spark):
     cut = passages.remove_repeated_passages(documents(spark, texts))
 
     assert by_key(cut, "doc_id", "text") == {0: texts[0], 1: "cd", 3: None, 4: "", 5: "\ufffd"}
+
+
+def test_a_texts_own_replacement_characters_stay_beside_a_cut(spark):
+    quote = prose(1, 30)
+    texts = [f"\U0001f600{quote}\U0001f601", f"\ufffda\ufffd\U0001f640{quote}\U0001f602\ufffd"]
+
+    cut = passages.remove_repeated_passages(documents(spark, texts))
+
+    assert by_key(cut, "doc_id", "text") == {0: texts[0], 1: "\ufffda\ufffd\ufffd"}
+
+
+def test_a_very_long_text_with_thousands_of_spans_matches_brute_force(spark):
+    text = "".join(f"{n * 7919:x} {prose(1, 20)} {n:x}\n" for n in range(5000))
+
+    found = passages.repeated_passages(documents(spark, [text]))
+
+    (expected,) = brute_force([(0, text)], 100).values()
+    assert by_key(found, "doc_id", "spans", "kept") == {0: expected} and len(expected[0]) > 1000
