@@ -190,35 +190,51 @@ class TrieEncoder:
         return parts
 
     def _walk(self, words: Iterable[str]) -> dict[str | int, list[int]]:
-        """Each word's ids, from a depth-first walk that finds the last token of every node."""
+        """Each word's ids, from a depth-first walk that finds the last token of every prefix."""
         root: dict = {}
         for word in words:
-            node = root
-            for symbol in self.vocabulary.spell(word):
-                node = node.setdefault(symbol, {})
-            node[""] = word
+            _insert(root, self.vocabulary.spell(word), word)
 
         endings, stay_apart, encoded = self.vocabulary.endings, self._stay_apart, {}
         # The last token and its length for each prefix of the current path.
         states: list[tuple[int, int]] = []
-        pending = [(0, symbol, child) for symbol, child in root.items()]
+        pending = [(0, "", edge) for edge in root.values()]
         while pending:
-            depth, tail, node = pending.pop()
+            depth, tail, (label, node) = pending.pop()
             del states[depth:]
-            while tail not in endings:
-                tail = tail[1:]
-            for token, length in endings[tail]:
-                if length > depth or stay_apart(states[depth - length][0], token):
-                    states.append((token, length))
-                    break
-            for symbol, child in node.items():
-                if symbol:
-                    pending.append((depth + 1, tail + symbol, child))
-                else:
-                    encoded[child] = _read_back(states)
+            for symbol in label:
+                tail += symbol
+                while tail not in endings:
+                    tail = tail[1:]
+                for state in endings[tail]:
+                    token, length = state
+                    if length > depth or stay_apart(states[depth - length][0], token):
+                        states.append(state)
+                        break
+                depth += 1
+            if "" in node:
+                encoded[node.pop("")] = _read_back(states)
+            pending += [(depth, tail, edge) for edge in node.values()]
         return encoded
 
 
+def _insert(node: dict, symbols: str, word: str) -> None:
+    """Add a word to a trie that has nodes only where words part or end, however long they are.
+
+    A node maps an edge's first symbol to its label and child, and "" to the word that ends there.
+    """
+    while symbols:
+        label, child = node.setdefault(symbols[0], (symbols, {}))
+        if not symbols.startswith(label):
+            shared = 1
+            while label[shared] == symbols[shared : shared + 1]:
+                shared += 1
+            label, child = label[:shared], {label[shared]: (label[shared:], child)}
+            node[symbols[0]] = label, child
+        node, symbols = child, symbols[len(label) :]
+    node[""] = word
+
+
 def _read_back(states: list[tuple[int, int]]) -> list[int]:
     tokens, end = [], len(states)
     while end:

@@ -84,3 +84,13 @@ def test_a_tokenizer_that_merges_across_words_is_refused(tmp_path):
 
     with pytest.raises(ValueError, match="across"):
         load_tokenizer(path)
+
+
+def test_very_long_words_with_a_common_start_encode_as_in_the_library():
+    path, stem = tokenizer_file(queries.BYTE_TOKENIZER), prose(1, 20_000).replace(" ", "")
+    texts = [stem, f"{stem}more", f"{stem[:-9]}other", stem[:70_000], "z" * 200_000]
+
+    ids = bpe.TrieEncoder(bpe.Vocabulary(path)).encode(pa.array(texts))
+
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert ids.to_pylist() == [each.ids for each in expected]
