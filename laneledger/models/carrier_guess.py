@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
@@ -15,27 +16,41 @@ from laneledger.functions.clock import DAY, date_of
 from laneledger.functions.delivery import DISTANCE_RATE
 from laneledger.models.learner import Features, TrainedModel, before, log_days
 from laneledger.operators.orders import join_orders
+from laneledger.sources.scratch import materialize_measuring
 
 # Carriers revise their terms, so a shipment counts half as much for every this many days of age.
 _HALF_LIFE_DAYS = 120
 _LEAST_WEIGHT = 0.01
 
+MIN_SHARE = 0.001
+
 
 class CarrierModel(TrainedModel):
     """A naive Bayes classifier, over shipments joined with their order and lane."""
 
     @classmethod
-    def train(cls, shipments: DataFrame, cutoff: date) -> CarrierModel:
-        """Learn from the shipments that have a carrier and were ordered before the cut-off."""
+    def train(
+        cls, shipments: DataFrame, cutoff: date, min_share: float = MIN_SHARE
+    ) -> CarrierModel:
+        """Learn from all shipments that have a carrier and were ordered before the cut-off.
+
+        Stray ids grow with the data. So carriers with less than ``min_share`` of the weight, but
+        never the busiest, are learned as one class, which lowers confidence and isn't suggested.
+        """
         known, features = shipments.where(_is_training_row(cutoff)), _features()
         age = F.datediff(F.lit(cutoff), date_of("order_ts"))
         weight = F.greatest(F.pow(0.5, age / _HALF_LIFE_DAYS), F.lit(_LEAST_WEIGHT))
         stages = [
-            StringIndexer(inputCol="label", outputCol="carrier", stringOrderType="alphabetAsc"),
+            StringIndexer(
+                inputCol="label",
+                outputCol="carrier",
+                stringOrderType="alphabetAsc",
+                handleInvalid="keep",
+            ),
             NaiveBayes(labelCol="carrier", weightCol="weight", smoothing=0.1),
         ]
         examples = features.class_examples(known, F.col("carrier_id"), weight)
-        return cls(features.fit(examples, lambda _: stages))
+        return cls(features.fit(_pool_rare_labels(examples, min_share), lambda _: stages))
 
     def score(self, shipments: DataFrame, *keep: Column | str) -> DataFrame:
         """The columns to ``keep``, the likeliest carrier and its probability; null if untrained."""
@@ -45,8 +60,9 @@ class CarrierModel(TrainedModel):
             scored = _features().of(shipments, "*")
             for stage in (encoder, assembler, classifier):
                 scored = stage.transform(scored)
-            carrier = F.lit(indexer.labels)[F.col("prediction").cast("int")]
-            confidence = F.array_max(vector_to_array("probability"))
+            named = F.slice(vector_to_array("probability"), 1, len(indexer.labels))
+            confidence = F.array_max(named)
+            carrier = F.lit(indexer.labels)[F.array_position(named, confidence).cast("int") - 1]
         return scored.select(
             *keep,
             carrier.cast("string").alias("suggested_carrier_id"),
@@ -65,6 +81,15 @@ def suggest_carriers(
     return model.score(described.where(~_is_training_row(cutoff)), "shipment_id", "carrier_id")
 
 
+def _pool_rare_labels(examples: DataFrame, min_share: float) -> DataFrame:
+    """Set the label of rare classes to null. At most ``1 / min_share`` labels remain."""
+    examples, total = materialize_measuring(examples, F.sum("weight"))
+    weights = examples.groupBy("label").agg(F.sum("weight").alias("weight"))
+    busiest = weights.orderBy(F.desc("weight"), "label").take(math.ceil(1 / min_share))
+    named = [row.label for row in busiest if row is busiest[0] or row.weight >= min_share * total]
+    return examples.withColumn("label", F.when(F.col("label").isin(named), F.col("label")))
+
+
 def _is_training_row(cutoff: date) -> Column:
     return F.col("carrier_id").isNotNull() & before("order_ts", cutoff)
 

@@ -12,6 +12,7 @@ from laneledger.functions import durations
 from laneledger.functions.clock import DAY
 from laneledger.functions.delivery import is_late
 from laneledger.models.anomalies import journey_anomaly_scores
+from laneledger.models.carrier_guess import suggest_carriers
 from laneledger.models.delivery import LateRiskModel, PromiseModel, TransitTimeModel
 from laneledger.models.forecast import order_volume_forecast
 from laneledger.models.learner import before
@@ -113,6 +114,25 @@ def test_only_carriers_seen_in_training_are_suggested(spark, example_dir, cutoff
     assert set(rows_of(found, "suggested_carrier_id", "confidence")) == {(guess, guess and 1.0)}
 
 
+@pytest.mark.parametrize("stray_every", [3, 1])
+def test_stray_carrier_ids_get_no_classes_of_their_own(spark, sample_dir, stray_every):
+    data = Dataset(spark, sample_dir)
+    # Made up: every so many shipments get a carrier id that no other has.
+    stray = F.crc32("shipment_id") % stray_every == 0
+    carrier = F.when(stray, F.col("shipment_id")).otherwise(F.col("carrier_id"))
+    shipments = data.shipments.withColumn("carrier_id", carrier)
+
+    rows = rows_of(suggest_carriers(shipments, data.orders, data.read("lanes"), predictions.CUTOFF))
+
+    assert all(guess and 0 <= confidence <= 1 for *_, guess, confidence in rows)
+    strays = {guess for *_, guess, _ in rows if guess.startswith("SHP")}
+    if stray_every == 1:
+        assert len(strays) == 1
+    else:
+        checks = [actual == guess for key, actual, guess, _ in rows if actual not in (None, key)]
+        assert not strays and np.mean(checks) >= 0.7
+
+
 def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir):
     placed = rows_of(Dataset(spark, sample_dir).orders, "warehouse_id", "order_ts")
     counts = Counter((warehouse, moment.date()) for warehouse, moment in placed)
