@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from laneledger.llm.corpus import Batches, map_batches, stored
-from laneledger.llm.groups import group_totals, join_groups
+from laneledger.llm.groups import group_totals, join_groups, screened
 from laneledger.llm.part_files import PartFolder, new_folder, open_folder, part_name, write_manifest
 
 RECORDS = pa.schema(
@@ -59,7 +59,7 @@ def write_archives(
     and the others are revisits of it. Rows that tie for that id are all responses. Null html is an
     empty payload, a null id is the least, and a null url is ``about:blank``. Characters that a URI
     can't hold are percent-encoded. Other columns are ignored. Records are dated ``captured``, by
-    default now.
+    default now. Only payloads that may be repeated are shuffled.
     """
     folder = new_folder(pages.sparkSession, path)
     date = f"{(captured or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
@@ -70,10 +70,11 @@ def write_archives(
     ).withColumn("digest", F.unhex(F.sha2("payload", 256)))
     large = F.length("payload") >= revisit_bytes
     latest = F.max(F.struct("page_id", "url")).alias("original")
-    # Small payloads are counted too, so that a very common one is salted like any other.
-    groups = group_totals(rows, ["digest"], latest).where(F.col("group_size") > 1)
-    rows = join_groups(rows, stored(groups), ["digest"], "page_id", "left")
-    revisits = large & ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
+    groups = stored(group_totals(rows.where(large), ["digest"], latest).where("group_size > 1"))
+    rows, suspect = screened(rows, groups, "digest"), large & F.col("suspect")
+    repeated = join_groups(rows.where(suspect), groups, ["digest"], "page_id", "left")
+    rows = repeated.unionByName(rows.where(~suspect), allowMissingColumns=True)
+    revisits = ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
     original = F.when(revisits, F.col("original")).alias("original")
 
     def write(batches: Batches) -> Batches:

@@ -8,10 +8,10 @@ import pytest
 import zstandard
 from pyspark.errors import PythonException
 
-from laneledger.llm import queries, reference_sql, warc
+from laneledger.llm import groups, queries, reference_sql, warc
 from laneledger.operators.tables import literal_table
 from tests.comparing import assert_matches_sql, rows_of
-from tests.llm.corpora import odd_rows
+from tests.llm.corpora import odd_rows, write_corpus
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -63,3 +63,17 @@ def test_leftovers_are_ignored_but_damage_and_overwriting_are_not(spark, tmp_pat
         warc.read_archives(spark, str(tmp_path)).collect()
     with pytest.raises(FileExistsError):
         warc.write_archives(pages, str(tmp_path))
+
+
+@pytest.mark.parametrize("filter_words", [1, 1 << 22])
+def test_hot_payloads_are_revisited_however_full_the_filter(
+    spark, configure, monkeypatch, tmp_path, filter_words
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(groups, "_FILTER_WORDS", filter_words)
+    pairs = [f"{n // 2:01000}" for n in range(200)]
+    singles = [f"{n:01001}" for n in range(100)]
+    htmls = ["x" * 1000] * 400 + ["x" * 999] * 400 + pairs + singles
+    folder = write_corpus(tmp_path, list(enumerate(htmls)))
+
+    assert_matches_sql(queries.archived_pages(spark, folder), reference_sql.ARCHIVED_PAGES, folder)
