@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from laneledger.jobs import load
-from laneledger.sources.schema import STAR_SCHEMA
+from laneledger.operators import constraints
+from laneledger.sources.schema import STAGE_EVENTS, STAR_SCHEMA
 from laneledger.sources.store import REMOVED
-from tests.comparing import bag_of
+from tests.comparing import bag_of, rows_of
 from tests.test_batch_cost import rows_by_stage
 
 
@@ -61,3 +62,15 @@ def test_compressed_extracts_load_into_compressed_tables(example, store):
     assert {file.suffix for file in Path(source).glob("*/part-*")} == {".gz"}
     files = map(pq.read_metadata, Path(store.root).glob("shipments/*/*.parquet"))
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_no_task_compares_more_than_its_share_of_keys(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    key = "string(CASE WHEN id % 2 = 0 THEN NULL WHEN id = 3 THEN 1 ELSE id END) AS event_id"
+    events = spark.range(0, 1_600_000, 1, 40).selectExpr(key)
+
+    with tasks_run(spark, tmp_path) as tasks:
+        found = rows_of(constraints.key_violations({"stage_events": events}, [STAGE_EVENTS]))
+
+    assert found == [("stage_events", "event_id", "DUPLICATE", 800_000)]
+    assert max(shuffled(tasks)) < 700_000
