@@ -13,6 +13,7 @@ from laneledger.operators import constraints
 from laneledger.sources.schema import STAGE_EVENTS, STAR_SCHEMA
 from laneledger.sources.store import REMOVED
 from tests.comparing import bag_of, rows_of
+from tests.examples import changed, worked_example, write_extracts
 from tests.test_batch_cost import rows_by_stage
 
 
@@ -74,3 +75,22 @@ def test_no_task_compares_more_than_its_share_of_keys(spark, configure, tmp_path
 
     assert found == [("stage_events", "event_id", "DUPLICATE", 800_000)]
     assert max(shuffled(tasks)) < 700_000
+
+
+def test_a_load_counts_broken_keys_exactly_over_many_tasks(store, tmp_path, monkeypatch):
+    monkeypatch.setattr(constraints, "_KEYS_PER_TASK", 10)
+    monkeypatch.setattr(constraints, "_SAMPLED_PER_TASK", 10)
+    tables = changed(worked_example(), "shipments", "SHP2", order_id="ORD0")
+    tables = changed(tables, "shipments", "SHP3", order_id="ORD00")
+    tables["shipments"] += [row for row in tables["shipments"] if row[0] in ("SHP1", "SHP2")] * 20
+    tables["stage_events"].append(tables["stage_events"][0])
+
+    with pytest.raises(load.LoadRejected) as rejection, store.transaction() as tx:
+        load.load_star_schema(tx, write_extracts(tmp_path / "csv", tables))
+
+    assert rejection.value.problems == {
+        "shipments.shipment_id DUPLICATE": 40,
+        "shipments.order_id UNKNOWN": 22,
+        "stage_events.event_id DUPLICATE": 1,
+    }
+    assert ("orders", 16, 14, "REJECTED") in rows_of(rejection.value.report)
