@@ -5,7 +5,7 @@ import pytest
 
 from laneledger import cli
 from laneledger.jobs import refresh, reporting
-from laneledger.operators import marts
+from laneledger.operators import constraints, marts
 from tests.comparing import bag_of, by_key, rows_of
 from tests.examples import at, changed, numbers, worked_example, write_extracts, write_rows
 
@@ -72,6 +72,19 @@ def test_a_refresh_that_fails_among_the_marts_resumes_there(spark, source, store
     assert contents(resumed) == contents(unbroken)
 
 
+def test_a_refresh_that_checked_its_keys_in_many_tasks_resumes_to_the_same_tables(
+    spark, source, store, unbroken, monkeypatch
+):
+    monkeypatch.setattr(constraints, "_KEYS_PER_TASK", 10)
+    monkeypatch.setattr(constraints, "_SAMPLED_PER_TASK", 2)
+    stopped = refresh.full_refresh(spark, source, store.root, until="repair")
+
+    resumed = refresh.full_refresh(spark, source, store.root)
+
+    assert all(resumed.folders(name) == stopped.folders(name) for name in stopped)
+    assert contents(resumed) == contents(unbroken)
+
+
 def test_a_stopped_refresh_starts_over_if_the_extracts_changed(spark, store, tmp_path):
     source = write_extracts(tmp_path / "csv", worked_example())
     refresh.full_refresh(spark, source, store.root, until="load")
