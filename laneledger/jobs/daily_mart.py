@@ -3,10 +3,13 @@
 The store keeps each parcel's journey rather than its scans, and each date's exact totals beside its
 rounded figures. A batch takes the shipments that it touches out of those totals as they were, and
 puts them back as they are now. So the scan log is never read again, and no date is summed again.
-Every table is sorted by its key, and a batch reads only the pages that its keys lie in.
+Every table is sorted by its key, and a batch reads only the pages that its keys lie in. However
+scattered those are, it shuffles little more than their rows.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laneledger.jobs.corrections import merge_updates, reset_updates
@@ -15,7 +18,7 @@ from laneledger.operators.journeys import merge_journeys, pivot_journeys
 from laneledger.operators.lifecycle import clean_shipments, with_complete_journey
 from laneledger.operators.marts import daily_figures, order_date
 from laneledger.operators.quality import repair_flags
-from laneledger.operators.tables import matching, near_keys, union_all
+from laneledger.operators.tables import narrowing, union_all
 from laneledger.session import concurrently
 from laneledger.sources.network import Network
 from laneledger.sources.store import REMOVED, Snapshot, Store, Transaction
@@ -64,27 +67,31 @@ def apply_batch(
         touched = union_all(rows.select("shipment_id") for rows in changed.values())
         if touched.isEmpty():
             return False
-        near = near_keys(touched, "shipment_id")
-        old, new = (_travelled(state, touched, near) for state in (before, tx))
+        narrow = narrowing(touched, "shipment_id")
+        old, new = (_travelled(state, touched, narrow) for state in (before, tx))
         versions = tx.materialize(totals.signed(old, new))
-        orders = tx.read("orders").where(near_keys(versions, "order_id"))
+        orders = tx.read_part("orders", narrowing(versions, "order_id"))
         _correct_days(tx, _dated_clean_rows(tx, versions, orders))
     return True
 
 
 def _add_events(tx: Transaction, events: DataFrame) -> DataFrame:
     """Fold the scans not seen before into the stored journeys, and return those that changed."""
-    seen = matching(tx.read(_SEEN), events, "event_id")
+    events = tx.materialize(events)
+    seen = tx.read_part(_SEEN, narrowing(events, "event_id"))
     unseen = tx.materialize(events.dropDuplicates(["event_id"]).join(seen, "event_id", "left_anti"))
     tx.append(_SEEN, unseen.select("event_id").sortWithinPartitions("event_id"))
-    known = matching(tx.read(_JOURNEYS), unseen, "shipment_id")
+    nearby = tx.read_part(_JOURNEYS, narrowing(unseen, "shipment_id"))
+    known = nearby.join(unseen.select("shipment_id").distinct(), "shipment_id")
     journeys = merge_journeys(pivot_journeys(unseen).unionByName(known))
     return tx.upsert(_JOURNEYS, journeys, ["shipment_id"])
 
 
-def _travelled(state: Snapshot, ids: DataFrame, near: Column) -> DataFrame:
+def _travelled(
+    state: Snapshot, ids: DataFrame, narrow: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The stored shipments of some ids, with their complete journeys."""
-    shipments, journeys = (state.read(name).where(near) for name in ("shipments", _JOURNEYS))
+    shipments, journeys = (state.read_part(name, narrow) for name in ("shipments", _JOURNEYS))
     return with_complete_journey(shipments.join(ids, "shipment_id", "left_semi"), journeys)
 
 

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from laneledger.jobs import load
+from laneledger.jobs import daily_mart, load
 from laneledger.operators import constraints
 from laneledger.sources.schema import STAGE_EVENTS, STAR_SCHEMA
 from laneledger.sources.store import REMOVED
@@ -37,6 +37,21 @@ def shuffled(tasks):
     return [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
 
 
+def many_parcels(example, count):
+    """The example's first order, shipment and scans, repeated under made-up ids."""
+
+    def repeated(rows, *ids):
+        numbered = rows.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(count))))
+        renamed = {name: F.concat(F.md5(F.col("n").cast("string")), name) for name in ids}
+        return numbered.withColumns(renamed).drop("n")
+
+    return (
+        repeated(example.orders.where("order_id = 'ORD1'"), "order_id"),
+        repeated(example.shipments.where("shipment_id = 'SHP1'"), "shipment_id", "order_id"),
+        repeated(example.events.where("shipment_id = 'SHP1'"), "event_id", "shipment_id"),
+    )
+
+
 def test_a_pass_over_a_patched_table_shuffles_only_the_patched_rows(spark, store, tmp_path):
     rows = spark.range(20_000).selectExpr("nullif(string(id), '1') AS key", "id AS value")
     changes = rows.where("value % 200 = 0").withColumn(REMOVED, F.col("value") % 400 == 0)
@@ -94,3 +109,16 @@ def test_a_load_counts_broken_keys_exactly_over_many_tasks(store, tmp_path, monk
         "stage_events.event_id DUPLICATE": 1,
     }
     assert ("orders", 16, 14, "REJECTED") in rows_of(rejection.value.report)
+
+
+def test_a_scattered_batch_shuffles_no_whole_table(spark, example, store, tmp_path):
+    orders, shipments, events = many_parcels(example, 20_000)
+    is_late = F.expr("stage = 'PACKED' AND crc32(event_id) % 200 = 0")
+    daily_mart.build_daily_mart(store, orders, shipments, events.where(~is_late), example.network)
+    events.where(is_late).write.parquet(str(tmp_path / "late"))
+
+    with rows_by_stage(spark, tmp_path / "log") as rows:
+        assert daily_mart.apply_batch(store, spark.read.parquet(str(tmp_path / "late")))
+
+    assert rows_of(store.read(daily_mart.MART), "shipments") == [(20_000,)]
+    assert max(count for (_, kind), count in rows.items() if kind == "shuffled") < 10_000
