@@ -10,7 +10,7 @@ from laneledger.operators.journeys import pivot_journeys
 from laneledger.operators.lifecycle import order_lifecycle
 from laneledger.operators.orders import earliest_orders
 from laneledger.operators.quality import repair_flags
-from laneledger.operators.tables import matching, near_keys, row_counts, union_all
+from laneledger.operators.tables import literal_table, matching, narrowing, near_keys, union_all
 from laneledger.session import concurrently
 from laneledger.sources.network import Network
 from laneledger.sources.schema import FACTS, STAR_SCHEMA, Table
@@ -43,21 +43,19 @@ def append_drops(tx: Transaction, lines: DataFrame) -> DataFrame:
 def growth(before: Snapshot, after: Snapshot) -> DataFrame:
     """The rows of the fact tables, lifecycle and marts at two times, with the later totals."""
     names = [*(table.name for table in FACTS), reporting.LIFECYCLE, *reporting.MART_TABLES]
-
-    def sizes(state: Snapshot, column: str) -> DataFrame:
-        return row_counts({name: state.read(name) for name in names}).toDF("table_name", column)
-
+    sizes = concurrently(after.spark, lambda name: (before.count(name), after.count(name)), names)
+    columns = "table_name string, rows_before bigint, rows_after bigint"
+    both = literal_table(after.spark, [(name, *rows) for name, rows in sizes.items()], columns)
     summed = F.when(F.col("table_name").isin(*reporting.MART_TABLES), F.col("shipments"))
     controls = control_totals(after).drop("row_count").withColumn("shipments", summed)
-    both = sizes(before, "rows_before").join(sizes(after, "rows_after"), "table_name")
     return both.join(controls, "table_name", "left")
 
 
 def _merge_orders(tx: Transaction, offered: DataFrame) -> DataFrame:
     """Store the new and the earlier versions of orders; return the shipments of replaced ones."""
-    shipments = tx.read("shipments")
+    shipments, offered = tx.read("shipments"), tx.materialize(offered.drop("drop_id"))
     stored = tx.materialize(matching(tx.read("orders"), offered, "order_id"))
-    earliest = earliest_orders(stored.unionByName(offered.drop("drop_id")))
+    earliest = earliest_orders(stored.unionByName(offered))
     changed = tx.upsert("orders", earliest.exceptAll(stored), ["order_id"])
     replaced = changed.join(stored, "order_id", "left_semi")
     return matching(shipments, replaced, "order_id").select(_SHIPMENT)
@@ -74,22 +72,28 @@ def _merge_by_precedence(tx: Transaction, table: Table, offered: DataFrame) -> D
         rivals = tx.read(origins).where(near).withColumnRenamed("drop_id", "rival").join(rows, key)
         standing = stored.join(rivals.where("drop_id < rival"), key, "left_anti")
     winners = tx.materialize(rows.join(standing, key, "left_anti"))
+    if origins in tx and winners.isEmpty():
+        return winners.select(_SHIPMENT)
     tx.upsert(origins, winners.select(key, "drop_id"), [key])
     tx.upsert(table.name, winners.drop("drop_id"), [key])
     return winners.select(_SHIPMENT).union(stored.join(winners, key, "left_semi").select(_SHIPMENT))
 
 
 def _rejoin(tx: Transaction, touched: DataFrame) -> None:
-    near = near_keys(touched, *_SHIPMENT)
+    narrow = narrowing(touched, *_SHIPMENT)
+    links = {"orders": "order_id", "stage_events": "shipment_id"}
+
+    def theirs(name: str) -> DataFrame:
+        return tx.materialize(tx.read_part(name, narrow).join(touched, _SHIPMENT, "left_semi"))
 
-    def theirs(rows: DataFrame) -> DataFrame:
-        return rows.where(near).join(touched, _SHIPMENT, "left_semi")
+    def linked(name: str) -> DataFrame:
+        return tx.read_part(name, narrowing(shipments, links[name]))
 
-    shipments = tx.materialize(repair_flags(theirs(tx.read("shipments"))))
-    orders = tx.read("orders").where(near_keys(shipments, "order_id"))
-    journeys = pivot_journeys(tx.read("stage_events").where(near))
-    rebuilt = order_lifecycle(shipments, orders, journeys, Network.read(tx.read))
-    old = tx.materialize(theirs(tx.read(reporting.LIFECYCLE)))
+    shipments, old = concurrently(tx.spark, theirs, ("shipments", reporting.LIFECYCLE)).values()
+    # Only ids with a shipment need their scans. Those of a placeholder label lie all over the log.
+    orders, events = concurrently(tx.spark, linked, links).values()
+    journeys = pivot_journeys(events)
+    rebuilt = order_lifecycle(repair_flags(shipments), orders, journeys, Network.read(tx.read))
     changes = rebuilt.join(old.select(_SHIPMENT), _SHIPMENT, "full")
     changes = changes.withColumn(REMOVED, F.isnull("order_id"))
     reporting.correct_kpi_marts(tx, old, tx.upsert(reporting.LIFECYCLE, changes, _SHIPMENT))

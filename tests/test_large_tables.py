@@ -8,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from laneledger.jobs import daily_mart, load
+from laneledger.jobs import additions, daily_mart, load, reporting
 from laneledger.operators import constraints
 from laneledger.sources.schema import STAGE_EVENTS, STAR_SCHEMA
 from laneledger.sources.store import REMOVED
-from tests.comparing import bag_of, rows_of
+from tests.comparing import bag_of, by_key, rows_of
 from tests.examples import changed, worked_example, write_extracts
 from tests.test_batch_cost import rows_by_stage
+from tests.test_drops import lines_of
 
 
 @pytest.fixture(autouse=True)
@@ -122,3 +123,25 @@ def test_a_scattered_batch_shuffles_no_whole_table(spark, example, store, tmp_pa
 
     assert rows_of(store.read(daily_mart.MART), "shipments") == [(20_000,)]
     assert max(count for (_, kind), count in rows.items() if kind == "shuffled") < 10_000
+
+
+def test_appending_a_placeholders_scan_leaves_the_scan_log_unshuffled(
+    spark, example, store, tmp_path
+):
+    # Made-up scans that all carry one placeholder label.
+    unlabelled = many_parcels(example, 3000)[2].withColumn("shipment_id", F.lit("NONE"))
+    lines = lines_of(spark, (1, "stage_events.csv", ["NEW,NONE,PICKED,2024-01-01T00:00:00"]))
+    tables = {"orders": example.orders, "stage_events": example.events.union(unlabelled)}
+    with store.transaction() as tx:
+        tx.replace_all(example.extracts() | tables)
+        reporting.build_kpi_marts(tx, tx.replace(reporting.LIFECYCLE, example.lifecycle))
+    before = store.snapshot()
+
+    with tasks_run(spark, tmp_path) as tasks:
+        with store.transaction() as tx:
+            additions.append_drops(tx, lines)
+        growth = additions.growth(before, store.snapshot())
+        sizes = by_key(growth, "table_name", "rows_before", "rows_after")
+
+    assert (sizes["stage_events"], sizes[reporting.LIFECYCLE]) == ((18_080, 18_081), (7, 7))
+    assert sum(shuffled(tasks)) < 2000
