@@ -53,6 +53,17 @@ def many_parcels(example, count):
     )
 
 
+def loadable_parcels(example, count):
+    """``many_parcels`` by table name, with ids cut to a length that the load accepts."""
+
+    def shortened(rows):
+        ids = {"order_id", "shipment_id", "event_id"}.intersection(rows.columns)
+        return rows.withColumns({name: F.right(name, F.lit(15)) for name in ids})
+
+    names = ("orders", "shipments", "stage_events")
+    return dict(zip(names, map(shortened, many_parcels(example, count))))
+
+
 def test_a_pass_over_a_patched_table_shuffles_only_the_patched_rows(spark, store, tmp_path):
     rows = spark.range(20_000).selectExpr("nullif(string(id), '1') AS key", "id AS value")
     changes = rows.where("value % 200 = 0").withColumn(REMOVED, F.col("value") % 400 == 0)
@@ -112,6 +123,28 @@ def test_a_load_counts_broken_keys_exactly_over_many_tasks(store, tmp_path, monk
     assert ("orders", 16, 14, "REJECTED") in rows_of(rejection.value.report)
 
 
+def test_orders_that_were_all_sent_twice_are_compared_in_many_tasks(
+    spark, example, store, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(constraints, "_KEYS_PER_TASK", 1000)
+    monkeypatch.setattr("laneledger.operators.tables._BLOOM_WORDS", 128)
+    orders = loadable_parcels(example, 5000)["orders"]
+    later = orders.withColumn("order_ts", F.expr("order_ts + INTERVAL 1 DAY"))
+    # Made-up resubmissions that flood one order id, from several files.
+    copies = spark.range(0, 4000, 1, 8)
+    flood = copies.crossJoin(F.broadcast(later.limit(1))).drop("id")
+    sent = example.orders.union(later.withColumn("units", F.lit(0))).union(orders).union(flood)
+    with store.transaction() as tx:
+        source = load.export_extracts(tx, example.extracts() | {"orders": sent})
+
+    with tasks_run(spark, tmp_path) as tasks, store.transaction() as tx:
+        report = load.load_star_schema(tx, source)
+
+    assert ("orders", 14_014, 5014, "LOADED") in rows_of(report)
+    assert bag_of(store.read("orders")) == bag_of(example.orders.union(orders))
+    assert max(shuffled(tasks)) < 3000
+
+
 def test_a_scattered_batch_shuffles_no_whole_table(spark, example, store, tmp_path):
     orders, shipments, events = many_parcels(example, 20_000)
     is_late = F.expr("stage = 'PACKED' AND crc32(event_id) % 200 = 0")
