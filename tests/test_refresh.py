@@ -3,11 +3,12 @@
 import pyarrow.parquet as pq
 import pytest
 
-from laneledger import cli
-from laneledger.jobs import refresh, reporting
+from laneledger import cli, session
+from laneledger.jobs import load, refresh, reporting
 from laneledger.operators import constraints, marts
 from tests.comparing import bag_of, by_key, rows_of
 from tests.examples import at, changed, numbers, worked_example, write_extracts, write_rows
+from tests.test_large_tables import loadable_parcels, shuffled, tasks_run
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +86,31 @@ def test_a_refresh_that_checked_its_keys_in_many_tasks_resumes_to_the_same_table
     assert contents(resumed) == contents(unbroken)
 
 
+def test_a_resumed_refresh_joins_more_rows_in_more_tasks(
+    spark, example, store, configure, tmp_path, monkeypatch
+):
+    with store.transaction() as tx:
+        source = load.export_extracts(tx, example.extracts() | loadable_parcels(example, 3000))
+    refresh.full_refresh(spark, source, store.root, until="load")
+    monkeypatch.setattr(session, "_ROWS_PER_PARTITION", 2000)
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+        }
+    )
+    settings = spark.conf.getAll
+
+    with tasks_run(spark, tmp_path) as tasks:
+        resumed = refresh.full_refresh(spark, source, store.root, until="quality")
+
+    assert rows_of(resumed.read("lifecycle_summary"), "total_shipments_clean") == [(3000,)]
+    assert rows_of(resumed.read("dq_report"), "bad_rows") == [(0,)] * 7
+    assert max(shuffled(tasks)) < 1000
+    assert spark.conf.getAll == settings
+
+
 def test_a_stopped_refresh_starts_over_if_the_extracts_changed(spark, store, tmp_path):
     source = write_extracts(tmp_path / "csv", worked_example())
     refresh.full_refresh(spark, source, store.root, until="load")
